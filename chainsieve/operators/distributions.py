@@ -170,9 +170,11 @@ def _distribution(groups: list[dict]) -> Distribution:
     finite.sort(key=lambda group: group["low"])
     starts = accumulate((group["size"] for group in finite), initial=0)
     bands = [Band(group["low"], group["high"], before, group["size"]) for group, before in zip(finite, starts)]
-    # Keeping a mean within its band makes that of equal values exact.
+    # Summing leaves a trace of spread even among equal values, and a constant column must have none.
     moments = Moments.pooled(
-        Moments(group["size"], min(max(group["mean"], group["low"]), group["high"]), group["variance"] * group["size"])
+        Moments(group["size"], group["low"])
+        if group["low"] == group["high"]
+        else Moments(group["size"], group["mean"], group["variance"] * group["size"])
         for group in finite
     )
     return Distribution(moments, bands, size_at(None), size_at(-math.inf), size_at(math.inf))

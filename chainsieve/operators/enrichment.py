@@ -38,4 +38,4 @@ def with_balances(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
     for address, balance in (("from_address", "sender_balance"), ("to_address", "receiver_balance")):
         enriched = lookup(enriched, balances.toDF(address, balance), [address], estimate_busy_keys(rows, [address]))
         enriched = enriched.withColumn(balance, F.zeroifnull(balance))
-    return enriched.select(*rows.columns, "sender_balance", "receiver_balance")
+    return enriched

@@ -41,7 +41,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], busy: BusyKey
     if busy is None:
         busy = estimate_busy_keys(rows, keys)
     if not busy:
-        return rows.join(table, list(keys), "left")
+        return _left_join(rows, table, keys)
 
     # At most MAX_BUSY_KEYS rows of two integers.
     pieces = F.broadcast(small_table(rows.sparkSession, busy.items(), "_key bigint, _pieces int"))
@@ -54,7 +54,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], busy: BusyKey
     # The input partition as salt spreads even identical rows, and is the same when a task is retried.
     left = salted(rows, F.spark_partition_id() % piece_count)
     right = salted(table, F.explode(F.sequence(F.lit(0), piece_count - 1)))
-    return left.join(right, [*keys, "_salt"], "left").drop("_salt")
+    return _left_join(left, right, [*keys, "_salt"]).drop("_salt")
 
 
 def lookup_small(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,4 +62,9 @@ def lookup_small(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
     head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS:
         return lookup(rows, table, keys)
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, table.schema)), list(keys), "left")
+    return _left_join(rows, F.broadcast(rows.sparkSession.createDataFrame(head, table.schema)), keys)
+
+
+def _left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The join with the rows' own columns first, in their order."""
+    return rows.join(table, list(keys), "left").select(*dict.fromkeys([*rows.columns, *table.columns]))

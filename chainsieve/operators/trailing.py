@@ -35,7 +35,7 @@ def trailing_address_features(transactions: DataFrame, window_seconds: int = DAY
         named = [value.alias(name) for name, value in statistics[address]]
         table = seen.select(F.col("address").alias(address), "timestamp", *named)
         rows = lookup(rows, table, [address, "timestamp"], busy)
-    return rows.select("hash", *_PAIR, "timestamp", *SENDER_FEATURES, *RECEIVER_FEATURES)
+    return rows
 
 
 def _contacts(transactions: DataFrame, window_seconds: int) -> DataFrame:

@@ -18,6 +18,8 @@ def build_session(name: str = "chainsieve", settings: Mapping[str, str] | None =
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording the call site of every column expression slows the building of wide plans severalfold.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
