@@ -80,13 +80,13 @@ def matches(text: Column, pattern: str) -> Column:
     if digits is None:
         return text.rlike(rf"\A(?:{pattern})\z")
     # Nearly every job checks hashes and addresses, and decoding is far cheaper than matching.
-    decoded = F.try_to_binary(F.substring(text, 3, digits), F.lit("hex"))
+    decoded = F.try_to_binary(F.substr(text, F.lit(3)), F.lit("hex"))
     return (F.octet_length(text) == digits + 2) & text.startswith("0x") & decoded.isNotNull()
 
 
 def error_text(fields: Mapping[FieldRule, Field]) -> Column:
     """All of a row's error messages, joined; the empty string if it has none."""
-    return F.concat_ws(ERROR_SEPARATOR, *(F.when(broken, message) for broken, message in _faults(fields)))
+    return F.concat_ws(ERROR_SEPARATOR, *error_messages(fields))
 
 
 def passes(fields: Mapping[FieldRule, Field]) -> Column:
@@ -103,8 +103,8 @@ def passes(fields: Mapping[FieldRule, Field]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
-def _faults(fields: Mapping[FieldRule, Field]) -> list[tuple[Column, str]]:
-    """Each way to be invalid, with its message: missing fields, then types, then constraints."""
+def error_messages(fields: Mapping[FieldRule, Field]) -> list[Column]:
+    """Every possible message, null where it does not apply: missing fields, then types, then constraints."""
     missing, mistyped, broken = [], [], []
     for rule, field in fields.items():
         missing.append((~field.present, f"Missing required field: {rule.name}"))
@@ -116,4 +116,4 @@ def _faults(fields: Mapping[FieldRule, Field]) -> list[tuple[Column, str]]:
             broken.append((field.number < rule.minimum, f"Invalid value for {rule.name}: must be >= {rule.minimum}"))
         if rule.maximum is not None:
             broken.append((field.number > rule.maximum, f"Invalid value for {rule.name}: must be <= {rule.maximum}"))
-    return missing + mistyped + broken
+    return [F.when(applies, message) for applies, message in missing + mistyped + broken]

@@ -86,6 +86,9 @@ def _literal(field: T.StructField) -> Column:
     text = plain_text(field)
     if not isinstance(field.dataType, T.StringType):
         return text
-    for character, escaped in _ESCAPES.items():
-        text = F.replace(text, F.lit(character), F.lit(escaped))
-    return F.concat(F.lit("'"), text, F.lit("'"))
+    escaped = text
+    for character, spelling in _ESCAPES.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(spelling))
+    # Hardly any value needs escaping, and one search is cheaper than five.
+    needs_escaping = text.rlike("[" + "".join(_ESCAPES.values()) + "]")
+    return F.concat(F.lit("'"), F.when(needs_escaping, escaped).otherwise(text), F.lit("'"))

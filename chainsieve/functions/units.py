@@ -33,10 +33,13 @@ def to_wei(amount: Column, decimals: int) -> Column:
 
 
 def _shortest_text(number: Column) -> Column:
-    """The fewest digits that read back as the same double. Java before 19 can print a few more."""
-    printed = number.cast("string")
-    shortest = F.when(F.length(printed) <= 16, printed)
-    for digits in (15, 16):
-        candidate = F.format_string(f"%.{digits - 1}E", number)
-        shortest = shortest.when(candidate.cast("double") == number, candidate)
-    return shortest.otherwise(F.format_string("%.16E", number))
+    """The fewest significant digits that read back as the same double, for numbers below 1e20.
+
+    From 2**53 on, Java before 19 prints more. There the number is whole, and its exact digits are
+    shortened as far as they can be.
+    """
+    word = 2**32
+    exact = F.floor(number / word).cast("decimal(20,0)") * word + F.pmod(number, F.lit(word)).cast("bigint")
+    shortened = [F.bround(exact, -digits) for digits in range(5, -1, -1)]
+    shortest = F.coalesce(*(F.when(whole.cast("double") == number, whole.cast("string")) for whole in shortened))
+    return F.when(F.abs(number) < 2.0**53, number.cast("string")).otherwise(shortest)

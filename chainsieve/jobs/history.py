@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chainsieve import schemas
 from chainsieve.operators.profiles import FEATURE_WINDOW_HOURS, History, history_of
 from chainsieve.operators.validation import invalid_rows, valid_rows
-from chainsieve.session import concurrently
+from chainsieve.session import cached, concurrently
 from chainsieve.sources.chain_tables import quarantine_table, with_block_bucket
 from chainsieve.sources.stores import KeyedTable
 from chainsieve.sources.tables import read_parquet
@@ -59,6 +59,6 @@ def load_profiles(spark: SparkSession, path: str) -> History:
 
 def _admitted(transactions: DataFrame, output: str) -> DataFrame:
     """Quarantine the invalid rows, and return the valid ones with one row per hash."""
-    rejected = with_block_bucket(invalid_rows(transactions).distinct())
-    quarantine_table(transactions.sparkSession, output).append_unseen(rejected)
+    with cached(with_block_bucket(invalid_rows(transactions).distinct())) as rejected:
+        quarantine_table(transactions.sparkSession, output).append_unseen(rejected)
     return one_row_per_hash(valid_rows(transactions))

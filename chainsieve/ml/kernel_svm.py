@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsieve.ml.batch_math import radial_kernel, to_lists, to_matrix
-from chainsieve.ml.mllib import labelled_vectors
 from chainsieve.ml.preparation import INPUTS, TrainingSet
 from chainsieve.operators.splitting import DRAW
 from chainsieve.session import cached
@@ -25,6 +24,8 @@ from chainsieve.sources import files
 
 # Directions in which the landmarks differ less than this are numerical noise.
 _SMALLEST_EIGENVALUE = 1e-8
+# The linear machine refuses labels that are all 0 unless both classes are declared.
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,8 @@ class KernelSvm:
 
         penalty = 1 / (self.cost * training.size)
         machine = LinearSVC(regParam=penalty, maxIter=self.max_iterations, standardization=False)
-        linear = machine.fit(labelled_vectors(training.rows, embed(INPUTS)))
+        embedded = training.rows.select(array_to_vector(embed(INPUTS)).alias("features"), "label")
+        linear = machine.fit(embedded.withMetadata("label", _TWO_CLASSES))
         model = KernelSvmModel(landmarks, whitening @ linear.coefficients.toArray(), linear.intercept, gamma)
         slope, offset = _fit_sigmoid(training.rows.select(model.margin().alias("margin"), "label"), training.size)
         return replace(model, slope=slope, offset=offset)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel, classification
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsieve.ml.preparation import INPUTS, TrainingSet
@@ -17,13 +17,6 @@ _COLUMNS = {
     "probabilityCol": "_probability",
     "predictionCol": "_class",
 }
-# Declaring both classes spares a pass, and keeps two probabilities when only one class occurs.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
-
-def labelled_vectors(rows: DataFrame, inputs: Column, name: str = "features") -> DataFrame:
-    """An array column and the ``label`` in the form that MLlib's classifiers read."""
-    return rows.select(array_to_vector(inputs).alias(name), F.col("label").alias("label", metadata=_TWO_CLASSES))
 
 
 @dataclass(frozen=True)
@@ -37,16 +30,18 @@ class MllibModel:
     @classmethod
     def fit(cls, classifier: classification.ProbabilisticClassifier, training: TrainingSet) -> "MllibModel":
         wired = classifier.copy({classifier.getParam(param): name for param, name in _COLUMNS.items()})
-        return cls(Pipeline(stages=[wired]).fit(labelled_vectors(training.rows, F.col(INPUTS), "_vector")))
+        return cls(Pipeline(stages=[wired]).fit(_with_vector(training.rows)))
 
     @property
     def model(self) -> classification.ProbabilisticClassificationModel:
         return self.fitted.stages[0]
 
     def classify(self, rows: DataFrame) -> DataFrame:
+        # A model that never saw fraud may give no probability for it.
+        fraud_probability = F.zeroifnull(F.get(vector_to_array(F.col("_probability")), 1))
         return (
-            self.fitted.transform(rows.withColumn("_vector", array_to_vector(F.col(INPUTS))))
-            .withColumn("confidence", vector_to_array(F.col("_probability"))[1])
+            self.fitted.transform(_with_vector(rows))
+            .withColumn("confidence", fraud_probability)
             .withColumn("prediction", (F.col("confidence") > FRAUD_PROBABILITY_ABOVE).cast("int"))
             .drop(*_COLUMNS.values())
         )
@@ -66,7 +61,7 @@ class RandomForest:
     trees: int = 100
     max_depth: int = 10
     min_leaf_rows: int = 1
-    max_bins: int = 32
+    max_bins: int = 64
 
     name = "random_forest"
 
@@ -111,3 +106,7 @@ class CustomClassifier:
 
     def fit(self, training: TrainingSet, seed: int) -> MllibModel:
         return MllibModel.fit(self.classifier, training)
+
+
+def _with_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_vector", array_to_vector(F.col(INPUTS)))

@@ -8,12 +8,13 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from chainsieve.functions.numeric import column, numeric_columns
-from chainsieve.operators.cleaning import Fill, median_fills
+from chainsieve.functions.numeric import column, numeric_columns, ratio
+from chainsieve.operators.cleaning import Fill, filled, median_fills
 from chainsieve.operators.distributions import Distribution, Moments, describe_columns
 from chainsieve.operators.splitting import DRAW, SEED, with_draws
-from chainsieve.schemas import IDENTIFIERS
+from chainsieve.schemas import DOUBLE, IDENTIFIERS, record
 from chainsieve.sources import files
 from chainsieve.sources.workspace import checkpointed
 
@@ -25,7 +26,10 @@ _MAX_ROWS_PER_PARTITION = 500_000
 
 
 class PreparedInput(NamedTuple):
-    """One input's fill values, and the mean and population deviation of the filled training column."""
+    """One input's fill values, and the mean and population deviation of the filled training column.
+
+    The deviation is 0 for a column that was constant or never finite, and such an input is always 0.
+    """
 
     name: str
     missing_fill: float | None
@@ -33,13 +37,6 @@ class PreparedInput(NamedTuple):
     mean: float
     deviation: float
 
-    def filled(self) -> Column:
-        return Fill(self.missing_fill, self.infinite_fill).apply(column(self.name))
-
-    def scaled(self) -> Column:
-        """The standard score; always 0 for a column that was constant or never finite in training."""
-        return (self.filled() - self.mean) / self.deviation if 0 < self.deviation < math.inf else F.lit(0.0)
-
 
 @dataclass(frozen=True)
 class Preparation:
@@ -58,22 +55,30 @@ class Preparation:
         return [prepared.name for prepared in self.inputs]
 
     def scaled(self) -> list[Column]:
-        return [prepared.scaled().alias(prepared.name) for prepared in self.inputs]
+        """Each input filled and standardised, as a column of its own name."""
+        return [_standard_score(column(name), *map(F.lit, statistics)).alias(name) for name, *statistics in self.inputs]
 
     def with_inputs(self, rows: DataFrame) -> DataFrame:
-        """Add ``INPUTS``, leaving the rows' own columns as they are."""
+        """Add ``INPUTS``, the same values as one array, leaving the rows' own columns as they are."""
         if absent := [name for name in self.names if name not in rows.columns]:
             raise ValueError(f"The rows lack the model inputs {', '.join(absent)}")
-        return rows.withColumn(INPUTS, F.array(*self.scaled()))
+        # One expression over a constant array keeps the plan that every task of every pass carries small.
+        names = PreparedInput._fields[1:]
+        statistics = F.from_json(F.lit(self._to_json()), ArrayType(record(**dict.fromkeys(names, DOUBLE))))
+        values = F.array(*(column(name).cast(DOUBLE) for name in self.names))
+        scores = F.zip_with(values, statistics, lambda value, own: _standard_score(value, *map(own.getField, names)))
+        return rows.withColumn(INPUTS, scores)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        records = [prepared._asdict() for prepared in self.inputs]
-        files.write_text(spark, f"{path}/preparation.json", json.dumps(records, indent=2))
+        files.write_text(spark, f"{path}/preparation.json", self._to_json())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Preparation":
         records = json.loads(files.read_text(spark, f"{path}/preparation.json"))
-        return cls([PreparedInput(**record) for record in records])
+        return cls([PreparedInput(**entry) for entry in records])
+
+    def _to_json(self) -> str:
+        return json.dumps([prepared._asdict() for prepared in self.inputs], indent=2)
 
 
 @dataclass(frozen=True)
@@ -110,11 +115,17 @@ def training_set(rows: DataFrame, inputs: Sequence[str] | None = None, seed: int
     return TrainingSet(preparation.with_inputs(stored).drop(*inputs), size, preparation)
 
 
+def _standard_score(value: Column, missing: Column, infinite: Column, mean: Column, deviation: Column) -> Column:
+    return ratio(filled(value, missing, infinite) - mean, deviation, 0.0)
+
+
 def _prepared(name: str, distribution: Distribution, fill: Fill) -> PreparedInput:
     """The filled column's moments follow from those of its finite values, without another pass."""
     if not distribution.count:
         return PreparedInput(name, None, None, 0.0, 0.0)
     infinities = distribution.negative_infinities + distribution.positive_infinities
     parts = [distribution.moments, Moments(distribution.missing, fill.missing), Moments(infinities, fill.infinite)]
-    filled = Moments.pooled(parts)
-    return PreparedInput(name, fill.missing, fill.infinite, filled.mean, filled.population_std)
+    moments = Moments.pooled(parts)
+    if not math.isfinite(moments.population_std):
+        raise ValueError(f"The values of {name} are too large to be scaled")
+    return PreparedInput(name, fill.missing, fill.infinite, moments.mean, moments.population_std)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,8 +30,10 @@ class Activations:
     def current(self) -> str | None:
         return next(reversed(self.versions()), None)
 
-    def switch(self, version: str, metrics: Mapping, reason: str | None, first_replaces: str = NO_VERSION) -> None:
-        """Put a version to use, unless it is in use. The change is audited before it takes effect."""
+    def switch(
+        self, version: str, metrics: Mapping, reason: str | None, time: datetime, first_replaces: str = NO_VERSION
+    ) -> None:
+        """Put a version to use from ``time`` on, unless it is in use. The change is audited before it takes effect."""
         earlier = self.versions()
         if earlier and earlier[-1] == version:
             return
@@ -38,7 +41,7 @@ class Activations:
             **metrics.get("train", {}),
             "event_type": "model_change",
             "event_id": f"{version}#{len(earlier)}" if version in earlier else version,
-            "event_time": utc_now(),
+            "event_time": time,
             "model_version": version,
             "old_version": earlier[-1] if earlier else first_replaces,
             "change_reason": reason,
@@ -84,11 +87,13 @@ class ModelStore:
             "change_reason": reason,
         }
         self.register(small_table(self.spark, [entry], schemas.MODEL_REGISTRY))
-        self._activations.switch(model.version, model.metrics, reason, latest.version if latest else NO_VERSION)
+        registered_before = latest.version if latest else NO_VERSION
+        self._activations.switch(model.version, model.metrics, reason, utc_now(), registered_before)
 
     def activate(self, version: str, reason: str | None = None) -> None:
         """Make a saved version the active one, for instance to roll back."""
-        self._activations.switch(version, read_metadata(self.spark, self.model_path(version))["metrics"], reason)
+        saved = read_metadata(self.spark, self.model_path(version))
+        self._activations.switch(version, saved["metrics"], reason, utc_now())
 
     def active_version(self) -> str:
         """One folder listing, so a stream can ask before every micro-batch."""

@@ -24,16 +24,18 @@ class Fill(NamedTuple):
     missing: float | None
     infinite: float | None
 
-    def apply(self, number: Column) -> Column:
-        value = number.cast("double")
-        return F.when(is_finite(value), value).when(is_infinite(value), self.infinite).otherwise(self.missing)
-
 
 class Cleaned(NamedTuple):
     rows: DataFrame
     removed: int
 
 
+def filled(number: Column, missing: Column | float | None, infinite: Column | float | None) -> Column:
+    """A number as a double, or the matching fill value if it is not finite."""
+    value = number.cast("double")
+    return F.when(is_finite(value), value).when(is_infinite(value), infinite).otherwise(missing)
+
+
 def median_fills(table: DataFrame, distributions: Mapping[str, Distribution]) -> dict[str, Fill]:
     """The exact medians that fill each column, in two steps.
 
@@ -53,7 +55,7 @@ def median_fills(table: DataFrame, distributions: Mapping[str, Distribution]) ->
 def impute_median(table: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The table with its numeric columns, or the given ones, as doubles filled by ``median_fills``."""
     fills = median_fills(table, describe_columns(table, numeric_columns(table) if columns is None else columns))
-    return table.withColumns({name: fill.apply(column(name)) for name, fill in fills.items()})
+    return table.withColumns({name: filled(column(name), *fill) for name, fill in fills.items()})
 
 
 def count_copies(table: DataFrame, name: str = "copies") -> DataFrame:

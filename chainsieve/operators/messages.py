@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsieve import schemas
-from chainsieve.functions.fields import TRANSACTION_RULES, Field, FieldRule, error_text
+from chainsieve.functions.fields import ERROR_SEPARATOR, TRANSACTION_RULES, Field, FieldRule, error_messages
 from chainsieve.functions.json_values import as_long, as_number, as_text, is_present, parse_object
 from chainsieve.operators.features import DEFAULT_SETTINGS, FeatureSettings, context_free_features
 from chainsieve.operators.validation import with_verdict
@@ -29,7 +29,9 @@ def check_messages(messages: DataFrame, rules: Sequence[FieldRule] = TRANSACTION
     body = F.col("body")
     values = {rule.name: (as_text if rule.kind == "string" else as_number)(body[rule.name]) for rule in rules}
     typed = parsed.withColumns({**values, "input": as_text(body["input"])})
-    errors = F.when(body.isNull(), "Invalid JSON").otherwise(error_text({rule: _field(rule) for rule in rules}))
+    # As a list, the messages stay out of the stage's generated method, which would outgrow the JIT compiler.
+    applicable = F.array_compact(F.array(*error_messages({rule: _field(rule) for rule in rules})))
+    errors = F.when(body.isNull(), "Invalid JSON").otherwise(F.array_join(applicable, ERROR_SEPARATOR))
     return with_verdict(typed, errors).drop("payload", "body")
 
 

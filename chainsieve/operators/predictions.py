@@ -9,8 +9,13 @@ from chainsieve.functions.times import hour_start
 from chainsieve.operators.ranking import first_rows
 
 ALL = "All"
-RISK_LEVELS = ("Low", "Medium", "High")
-FRAUD_STATUSES = {"Fraudulent": True, "Legitimate": False}
+# For each choice of a filter, the score that its rows lie above and the one that they do not exceed.
+RISK_LEVELS = {
+    "Low": (-1, rules.MEDIUM_RISK_ABOVE),
+    "Medium": (rules.MEDIUM_RISK_ABOVE, rules.HIGH_RISK_ABOVE),
+    "High": (rules.HIGH_RISK_ABOVE, 1),
+}
+FRAUD_STATUSES = {"Legitimate": (-1, rules.FRAUD_ABOVE), "Fraudulent": (rules.FRAUD_ABOVE, 1)}
 HASH_PREFIX_LENGTH = 20
 
 MAX_FRAUD_RATE = 0.05
@@ -149,12 +154,12 @@ def _hash_prefix() -> Column:
 
 
 def _selected(level: str, status: str) -> Column:
+    """Both filters as bounds on the score, which unlike tests of the grades reach the scan."""
+    selected, score = F.lit(True), F.col("fraud_score")
     for choice, choices in ((level, RISK_LEVELS), (status, FRAUD_STATUSES)):
-        if choice not in (ALL, *choices):
+        if choice in choices:
+            above, at_most = choices[choice]
+            selected &= (score > above) & (score <= at_most)
+        elif choice != ALL:
             raise ValueError(f"Unknown filter {choice!r}; choose from {', '.join((ALL, *choices))}")
-    selected = F.lit(True)
-    if level != ALL:
-        selected &= F.col("risk_level") == level
-    if status != ALL:
-        selected &= F.col("is_fraud") == FRAUD_STATUSES[status]
     return selected

@@ -32,7 +32,8 @@ REQUIRED_FEATURES = (
 
 def with_verdict(rows: DataFrame, errors: Column) -> DataFrame:
     """Add ``is_valid`` and ``errors``, the joined messages, which are empty for a valid row."""
-    return rows.withColumns({"is_valid": errors == "", "errors": errors})
+    others = [name for name in rows.columns if name not in ("is_valid", "errors")]
+    return rows.withColumn("errors", errors).select(*others, (F.col("errors") == "").alias("is_valid"), "errors")
 
 
 def check_rows(rows: DataFrame, rules: Sequence[FieldRule] = TRANSACTION_RULES) -> DataFrame:
@@ -105,7 +106,8 @@ def error_counts(checked: Mapping[str, DataFrame]) -> DataFrame:
     """Per named dataset of checked rows: how many rows have each error message."""
     return (
         _verdict_counts(checked)
-        .select("dataset", "rows", F.explode("messages").alias("error"))
+        .select("dataset", "rows", F.explode_outer("messages").alias("error"))
+        .where(F.isnotnull("error"))
         .groupBy("dataset", "error")
         .agg(F.sum("rows").alias("occurrences"))
     )

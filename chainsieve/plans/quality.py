@@ -21,8 +21,7 @@ def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with its errors, as read back from the valid table and from quarantine."""
     transactions = read_table(spark, data_dir, "chain_transactions")
     valid, quarantined = screen_transactions(transactions, scratch_folder(spark, "screened"))
-    stored = validation.with_verdict(valid.withColumn("errors", F.lit("")).unionByName(quarantined), F.col("errors"))
-    return stored.select(*transactions.columns, "is_valid", "errors")
+    return validation.with_verdict(valid.withColumn("errors", F.lit("")).unionByName(quarantined), F.col("errors"))
 
 
 def quarantine_invalid(spark: SparkSession, data_dir: str) -> DataFrame:

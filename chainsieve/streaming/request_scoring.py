@@ -1,6 +1,7 @@
 """Scoring requests with a saved model as they arrive, with every prediction in the audit trail."""
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chainsieve import schemas
-from chainsieve.functions.times import processing_time
+from chainsieve.functions.times import processing_time, utc_now
 from chainsieve.jobs.scoring import predict_requests
 from chainsieve.ml.model import FraudModel
 from chainsieve.ml.store import Activations, ModelStore
@@ -40,7 +41,7 @@ def start_request_scoring(
 ) -> StreamingQuery:
     """Score every request with the one model saved at ``model_path``."""
     model = FraudModel.load(requests.sparkSession, model_path)
-    return _start(requests, lambda: model, output, interval_seconds, history)
+    return _start(requests, lambda _: model, output, interval_seconds, history)
 
 
 def start_scoring_with_active_model(
@@ -57,18 +58,18 @@ def start_scoring_with_active_model(
     load = lru_cache(maxsize=1)(store.load)
     served = Activations(store.spark, f"{output}/served_versions", scoring_trail(store.spark, output))
 
-    def active_model() -> FraudModel:
+    def active_model(time: datetime) -> FraudModel:
         model = load(store.active_version())
-        served.switch(model.version, model.metrics, "taken up by the scoring stream")
+        served.switch(model.version, model.metrics, "taken up by the scoring stream", time)
         return model
 
-    active_model()
+    active_model(utc_now())
     return _start(requests, active_model, output, interval_seconds, history)
 
 
 def _start(
     requests: DataFrame,
-    current_model: Callable[[], FraudModel],
+    model_at: Callable[[datetime], FraudModel],
     output: str,
     interval_seconds: float | None,
     history: History | None,
@@ -77,14 +78,14 @@ def _start(
         spark = batch.sparkSession
         with cached(batch):
             # A replayed batch keeps its time, so its rows meet their first copies in the same partition.
-            batch_time = batch.select("batch_time").first()
-            if batch_time is None:
+            first = batch.select("batch_time").first()
+            if first is None:
                 return
-            time = F.lit(batch_time[0]).cast("timestamp_ntz")
+            model, time = model_at(first.batch_time), F.lit(str(first.batch_time)).cast("timestamp_ntz")
             accepted, rejected = normalize_requests(batch)
             rejected_request_table(spark, output).append_unseen(rejected.withColumn("rejected_date", time.cast("date")))
-            predictions = predict_requests(accepted, current_model(), history).withColumn("prediction_time", time)
+            predictions = predict_requests(accepted, model, history).withColumn("prediction_time", time)
             scoring_trail(spark, output).append(request_prediction_events(predictions))
 
-    timed = requests.withColumn("batch_time", processing_time().cast("string"))
+    timed = requests.withColumn("batch_time", processing_time())
     return start_batches(timed, score, output, interval_seconds)
