@@ -1,5 +1,7 @@
 """The transaction history with one row per hash, and the profiles stored from it for later scoring."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from chainsieve.sources.chain_tables import quarantine_table, with_block_bucket
 from chainsieve.sources.stores import KeyedTable
 from chainsieve.sources.tables import read_parquet
 
+log = logging.getLogger(__name__)
+
 
 def history_table(spark: SparkSession, output: str) -> KeyedTable:
     """``origin`` tells how a row got there: ``kept`` from the first load, ``inserted`` or ``replaced`` later."""
@@ -36,8 +40,12 @@ def merge_into_history(transactions: DataFrame, output: str) -> None:
     Only the new rows are written, and they take effect at once, so a stopped merge can simply be rerun.
     """
     table = history_table(transactions.sparkSession, output)
-    stored = table.read().select("hash", F.lit("replaced").alias("origin"))
-    table.upsert(_admitted(transactions, output).join(stored, "hash", "left").fillna({"origin": "inserted"}))
+    with cached(_admitted(transactions, output)) as new:
+        # Once counted, the new rows have a known size. If it is small, the history is only scanned for them.
+        log.info("Merging %d transactions into %s", new.count(), table.path)
+        stored = table.read().join(new.select("hash"), "hash", "left_semi")
+        replaced = stored.select("hash", F.lit("replaced").alias("origin"))
+        table.upsert(new.join(replaced, "hash", "left").fillna({"origin": "inserted"}))
 
 
 def store_profiles(transactions: DataFrame, output: str, window_hours: float = FEATURE_WINDOW_HOURS) -> None:

@@ -10,7 +10,7 @@ from chainsieve import schemas
 from chainsieve.jobs.collection import set_aside
 from chainsieve.ml.model import FraudModel
 from chainsieve.operators.audit import input_json, request_prediction_events
-from chainsieve.operators.features import context_free_features, features_from_history
+from chainsieve.operators.features import features_from_history
 from chainsieve.operators.profiles import History
 from chainsieve.operators.requests import normalize_requests
 from chainsieve.session import concurrently
@@ -32,12 +32,10 @@ class ScoringRun(NamedTuple):
 def predict_requests(normalized: DataFrame, model: FraudModel, history: History | None = None) -> DataFrame:
     """Each normalised request with its features, its prediction and itself as JSON in ``input_data``.
 
-    Models are trained on rows with context, so they judge better when a ``history`` is given.
+    Models are trained on rows with context, so they do better when a ``history`` is given.
     """
     described = normalized.withColumn("input_data", input_json(normalized, schemas.TRANSACTION.names))
-    keep = ["request_id", "input_data"]
-    features = features_from_history(described, history, keep) if history else context_free_features(described, keep)
-    return model.predict(features)
+    return model.predict(features_from_history(described, history, keep=["request_id", "input_data"]))
 
 
 def score_requests(requests: DataFrame, model_path: str, output: str, history: History | None = None) -> ScoringRun:

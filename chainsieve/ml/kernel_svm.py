@@ -68,11 +68,15 @@ class KernelSvmModel:
 
 @dataclass(frozen=True)
 class KernelSvm:
-    """Settings of the machine. More ``landmarks`` bring it closer to the exact kernel."""
+    """Settings of the machine. More ``landmarks`` bring it closer to the exact kernel.
+
+    An iteration takes two or three passes over the rows, and those after the fortieth or so barely
+    lower the loss.
+    """
 
     cost: float = 1.0
     landmarks: int = 128
-    max_iterations: int = 100
+    max_iterations: int = 40
 
     name = "svm"
 

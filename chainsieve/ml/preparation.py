@@ -108,13 +108,17 @@ def training_set(rows: DataFrame, inputs: Sequence[str] | None = None, seed: int
     size = chosen.count()
     if not size:
         raise ValueError("There are no rows to train on")
-    # Each partition costs a learner a fixed amount per pass, so their number grows slowly at first.
-    partitions = math.ceil(max(math.sqrt(size / 1_000), size / _MAX_ROWS_PER_PARTITION))
-    stored = checkpointed(with_draws(chosen, seed).repartition(partitions, DRAW).sortWithinPartitions(DRAW))
+    stored = checkpointed(with_draws(chosen, seed).repartition(_partitions_for(size), DRAW).sortWithinPartitions(DRAW))
     preparation = Preparation.fit(stored, inputs)
     return TrainingSet(preparation.with_inputs(stored).drop(*inputs), size, preparation)
 
 
+def _partitions_for(size: int) -> int:
+    """A power of two. Each partition costs a learner a fixed amount per pass, so it grows slowly at first."""
+    wanted = math.ceil(max(math.sqrt(size / 2_000), size / _MAX_ROWS_PER_PARTITION))
+    return 2 ** (wanted - 1).bit_length()
+
+
 def _standard_score(value: Column, missing: Column, infinite: Column, mean: Column, deviation: Column) -> Column:
     return ratio(filled(value, missing, infinite) - mean, deviation, 0.0)
 

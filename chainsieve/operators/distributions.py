@@ -144,10 +144,11 @@ def exact_quantiles(
     }
     neighbours = {name: {*map(math.floor, wanted), *map(math.ceil, wanted)} for name, wanted in places.items()}
     found = values_at_ranks(table, distributions, neighbours)
-    return {
-        name: [interpolate(found[name][math.floor(place)], found[name][math.ceil(place)], place % 1) for place in wanted]
-        for name, wanted in places.items()
-    }
+
+    def value_at(name: str, place: float) -> float:
+        return interpolate(found[name][math.floor(place)], found[name][math.ceil(place)], place % 1)
+
+    return {name: [value_at(name, place) for place in wanted] for name, wanted in places.items()}
 
 
 def exact_quantile(table: DataFrame, name: str, fraction: float) -> float | None:
@@ -194,7 +195,8 @@ def _narrowed(table: DataFrame, bands: Mapping[tuple[str, int], Band]) -> dict[t
     )
 
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    part = F.when(F.col("size") <= SORTABLE_VALUES, value).otherwise(F.floor((value - low) / (high - low) * FINER_BANDS))
+    finer_band = F.floor((value - low) / (high - low) * FINER_BANDS)
+    part = F.when(F.col("size") <= SORTABLE_VALUES, value).otherwise(finer_band)
     in_order = Window.partitionBy("place", "before").orderBy("low")
     finer = (
         stacked_values(table, columns)

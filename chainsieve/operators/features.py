@@ -79,7 +79,7 @@ def with_sender_features(rows: DataFrame, history: History, busy: BusyKeys | Non
         F.col("unique_recipients_count").alias("sender_unique_recipients"),
         age.alias("sender_account_age_hours"),
     )
-    return lookup(rows, senders, [*history.by, "from_address"], busy).fillna(0, list(SENDER_FEATURES))
+    return lookup(rows, senders, ["from_address", *history.by], busy).fillna(0, list(SENDER_FEATURES))
 
 
 def with_receiver_features(rows: DataFrame, history: History, busy: BusyKeys | None = None) -> DataFrame:
@@ -90,7 +90,7 @@ def with_receiver_features(rows: DataFrame, history: History, busy: BusyKeys | N
         F.col("total_received").alias("receiver_total_received"),
         F.col("unique_senders_count").alias("receiver_unique_senders"),
     )
-    return lookup(rows, receivers, [*history.by, "to_address"], busy).fillna(0, list(RECEIVER_FEATURES))
+    return lookup(rows, receivers, ["to_address", *history.by], busy).fillna(0, list(RECEIVER_FEATURES))
 
 
 def with_network_context(rows: DataFrame, history: History) -> DataFrame:
@@ -123,18 +123,23 @@ def fraud_features(
     """
     history = summarize_history(transactions, by, settings.window_hours)
     busy_senders, busy_receivers = (
-        busy_keys(history.addresses, [*by, "address"], F.col(count))
+        busy_keys(history.addresses, ["address", *by], F.col(count))
         for count in ("transaction_count", "received_transactions")
     )
     return _in_context(transactions, history, by, settings, busy_senders, busy_receivers)
 
 
 def features_from_history(
-    transactions: DataFrame, history: History, keep: Sequence[str] = (), settings: FeatureSettings = DEFAULT_SETTINGS
+    transactions: DataFrame,
+    history: History | None,
+    keep: Sequence[str] = (),
+    settings: FeatureSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """One feature row per new transaction, in the context of a history that it adds nothing to."""
+    """One feature row per new transaction, in the context of a history that it adds nothing to, or of none."""
+    if history is None:
+        return context_free_features(transactions, keep, settings)
     busy_senders, busy_receivers = (
-        estimate_busy_keys(transactions, [*history.by, address]) for address in ("from_address", "to_address")
+        estimate_busy_keys(transactions, [address, *history.by]) for address in ("from_address", "to_address")
     )
     return _in_context(transactions, history, [*history.by, *keep], settings, busy_senders, busy_receivers)
 
@@ -143,9 +148,9 @@ def context_free_features(
     transactions: DataFrame, keep: Sequence[str] = (), settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """One feature row per transaction when no history is at hand. No shuffle, so it suits streams."""
-    no_addresses = {name: F.lit(0).cast(schemas.FEATURES[name].dataType) for name in SENDER_FEATURES + RECEIVER_FEATURES}
-    no_network = dict.fromkeys(NETWORK_CONTEXT, F.lit(0.0))
-    return _scored(basic_features(transactions, keep, settings).withColumns(no_addresses | no_network), keep, settings)
+    zeros = {name: F.lit(0).cast(schemas.FEATURES[name].dataType) for name in SENDER_FEATURES + RECEIVER_FEATURES}
+    zeros |= dict.fromkeys(NETWORK_CONTEXT, F.lit(0.0))
+    return _scored(basic_features(transactions, keep, settings).withColumns(zeros), keep, settings)
 
 
 def _in_context(

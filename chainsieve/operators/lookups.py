@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 
 from chainsieve.session import small_table
 
-ROWS_PER_PIECE = 100_000
+ROWS_PER_PIECE = 10_000
 MAX_PIECES = 10_000
 MAX_BUSY_KEYS = 50_000
 SAMPLE_FRACTION = 0.001
 MAX_BROADCAST_ROWS = 100_000
 
+# Columns that tell most rows of one key apart, where the rows have them.
+_ROW_IDS = ("hash", "transaction_hash")
+
 # For the 64-bit hash of each busy key, the number of pieces that its rows are cut into.
 BusyKeys = dict[int, int]
 
 
 def busy_keys(counts: DataFrame, keys: Sequence[str], row_count: Column) -> BusyKeys:
-    """The keys with more rows than a task should get, from a table that counts each key's rows."""
+    """The keys with more rows than one piece holds, from a table that counts each key's rows."""
     sizes = counts.select(F.xxhash64(*keys).alias("key"), row_count.alias("rows"))
     busiest = sizes.where(F.col("rows") > ROWS_PER_PIECE).orderBy(F.desc("rows")).limit(MAX_BUSY_KEYS)
     return {key: min(math.ceil(rows / ROWS_PER_PIECE), MAX_PIECES) for key, rows in busiest.collect()}
@@ -51,8 +54,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], busy: BusyKey
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(pieces, key_hash == F.col("_key"), "left").withColumn("_salt", salt).drop("_key", "_pieces")
 
-    # The input partition as salt spreads even identical rows, and is the same when a task is retried.
-    left = salted(rows, F.spark_partition_id() % piece_count)
+    # The input partition spreads even identical rows. Unlike a random salt, it is the same when a task is retried.
+    spread = F.xxhash64(F.spark_partition_id(), *(name for name in _ROW_IDS if name in rows.columns))
+    left = salted(rows, F.pmod(spread, piece_count))
     right = salted(table, F.explode(F.sequence(F.lit(0), piece_count - 1)))
     return _left_join(left, right, [*keys, "_salt"]).drop("_salt")
 

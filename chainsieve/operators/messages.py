@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from chainsieve import schemas
 from chainsieve.functions.fields import ERROR_SEPARATOR, TRANSACTION_RULES, Field, FieldRule, error_messages
 from chainsieve.functions.json_values import as_long, as_number, as_text, is_present, parse_object
-from chainsieve.operators.features import DEFAULT_SETTINGS, FeatureSettings, context_free_features
+from chainsieve.operators.features import DEFAULT_SETTINGS, FeatureSettings, features_from_history
+from chainsieve.operators.profiles import History
 from chainsieve.operators.validation import with_verdict
 
 _RESULT_FEATURES = [name for name in schemas.FEATURES.names if name not in ("from_address", "to_address")]
@@ -35,9 +36,11 @@ def check_messages(messages: DataFrame, rules: Sequence[FieldRule] = TRANSACTION
     return with_verdict(typed, errors).drop("payload", "body")
 
 
-def score_messages(messages: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Every message with a ``status``: features and a risk score if it is valid, else its errors."""
-    features = context_free_features(check_messages(messages), ["message_id", "received_at", "errors"], settings)
+def score_messages(
+    checked: DataFrame, history: History | None = None, settings: FeatureSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Every checked message with a ``status``: features and a risk score if it is valid, else its errors."""
+    features = features_from_history(checked, history, ["message_id", "received_at", "errors"], settings)
     is_valid = F.col("errors") == ""
     return features.select(
         "message_id",

@@ -92,7 +92,8 @@ def prediction_totals(log: DataFrame) -> DataFrame:
 
 def daily_overview(log: DataFrame) -> DataFrame:
     """Each day's headline figures, with their change on the calendar day before if that has any."""
-    daily = scored_rows(log).groupBy(log_day()).agg(F.count("*").alias("total"), F.count_if("is_fraud").alias("flagged"))
+    counts = F.count("*").alias("total"), F.count_if("is_fraud").alias("flagged")
+    daily = scored_rows(log).groupBy(log_day()).agg(*counts)
     # Each day also stands in as the yesterday of the next.
     twice = daily.select("*", F.explode(F.lit([0, 1])).alias("days_ago"))
 

@@ -5,7 +5,7 @@ Wei are summed as decimals and converted once, so totals and means do not depend
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +46,11 @@ class History:
     network: DataFrame
     by: Sequence[str] = ()
 
+    def involving(self, transactions: DataFrame) -> "History":
+        """Just the addresses of some transactions. For a small batch, the profiles are then scanned, not shuffled."""
+        involved = transactions.select(F.explode(F.array("from_address", "to_address")).alias("address")).distinct()
+        return replace(self, addresses=self.addresses.join(involved, "address", "left_semi"))
+
 
 def is_contract_call(call_data: Column) -> Column:
     """Whether there is call data beyond the bare ``0x``."""
@@ -101,7 +106,8 @@ def run_metadata(
 ) -> DataFrame:
     """What a feature run over the transactions records: its counts and its ``network_profile``."""
     addresses = transactions.select(*by, F.explode(F.array("from_address", "to_address")).alias("address"))
-    counted = addresses.where(F.col("address") != "").groupBy(*by).agg(F.count_distinct("address").alias("address_count"))
+    named = addresses.where(F.col("address") != "")
+    counted = named.groupBy(*by).agg(F.count_distinct("address").alias("address_count"))
     network = _network_statistics(transactions, by, window_hours)
     described = network.join(counted, list(by), "left") if by else network.withColumn("address_count", counted.scalar())
     return described.select(

@@ -11,8 +11,9 @@ from chainsieve.functions.fields import ERROR_SEPARATOR
 from chainsieve.functions.numeric import is_finite
 from chainsieve.functions.units import ETH_DECIMALS, GWEI_DECIMALS, to_wei
 from chainsieve.operators.predictions import with_grades
+from chainsieve.schemas import IDENTIFIERS
 
-QUICK_SCORE_FIELDS = ("transaction_hash", "from_address", "to_address", "value", "gas_price", "gas_used", "block_number")
+QUICK_SCORE_FIELDS = (*IDENTIFIERS, "value", "gas_price", "gas_used", "block_number")
 MODEL_SCORE_FIELDS = (*QUICK_SCORE_FIELDS, "timestamp")
 
 # From these sizes on, in ETH and Gwei, an amount in Wei no longer fits its column.

@@ -6,7 +6,9 @@ aggregates. They run over one row per address and second, so even the busiest ad
 than two windows' worth of seconds into one task.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chainsieve.functions.times import DAY_SECONDS, HOUR_SECONDS, floor_to
@@ -59,14 +61,14 @@ def _contacts(transactions: DataFrame, window_seconds: int) -> DataFrame:
             }
         )
     )
-    ends = spans.select("*", F.posexplode(F.array(first, last)).alias("end", "timestamp"))
-    is_first = F.col("end") == 0
+    ends = spans.withColumn("timestamp", F.explode(F.when(first < last, F.array(first, last)).otherwise(F.array(last))))
+    is_first, is_last = F.col("timestamp") == first, F.col("timestamp") == last
     return ends.select(
         *_PAIR,
         "timestamp",
         F.when(is_first, 1 - F.col("continues")).alias("arriving"),
         F.when(is_first, F.col("continues")).alias("staying"),
-        F.when(~is_first, 1 - F.col("continued")).alias("leaving"),
+        F.when(is_last, 1 - F.col("continued")).alias("leaving"),
     )
 
 
@@ -93,29 +95,30 @@ def _window_totals(activity: DataFrame, window_seconds: int) -> DataFrame:
             "second": F.pmod(time, F.lit(window_seconds)),
         }
     )
-    period = Window.partitionBy("side", "address", "period")
+    # Sorts compare a prefix of their first key before whole rows, so the most telling key leads.
+    period = Window.partitionBy("address", "side", "period")
     up_to_now, from_now_on = period.orderBy("second"), period.orderBy(F.desc("second"))
     throughout = up_to_now.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def own(name: str) -> Column:
-        return F.when(~carried, F.col(name))
+    def own(aggregate: Callable[[Column], Column], name: str, frame: WindowSpec = up_to_now) -> Column:
+        return aggregate(F.when(~carried, F.col(name))).over(frame)
 
-    def earlier(name: str) -> Column:
-        return F.when(carried, F.col(name))
+    def earlier(aggregate: Callable[[Column], Column], name: str) -> Column:
+        return aggregate(F.when(carried, F.col(name))).over(from_now_on)
 
-    def total(own_column: str, earlier_column: str) -> Column:
-        own_part, earlier_part = F.sum(own(own_column)).over(up_to_now), F.sum(earlier(earlier_column)).over(from_now_on)
-        return F.zeroifnull(own_part) + F.zeroifnull(earlier_part)
+    def total(*parts: Column) -> Column:
+        return sum(map(F.zeroifnull, parts))
 
+    in_view = total(own(F.sum, "arriving"), own(F.sum, "staying", throughout), earlier(F.sum, "leaving"))
     totals = twice.select(
         "side",
         "address",
         time,
         carried,
         F.col("transactions").alias("simultaneous"),
-        total("transactions", "transactions").alias("transactions"),
-        total("amount", "amount").alias("amount"),
-        (total("arriving", "leaving") + F.zeroifnull(F.sum(own("staying")).over(throughout))).alias("counterparties"),
-        F.least(F.min(own("timestamp")).over(up_to_now), F.min(earlier("timestamp")).over(from_now_on)).alias("earliest"),
+        total(own(F.sum, "transactions"), earlier(F.sum, "transactions")).alias("transactions"),
+        total(own(F.sum, "amount"), earlier(F.sum, "amount")).alias("amount"),
+        in_view.alias("counterparties"),
+        F.least(own(F.min, "timestamp"), earlier(F.min, "timestamp")).alias("earliest"),
     )
     return totals.where(~carried).drop("carried")

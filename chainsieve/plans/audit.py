@@ -12,7 +12,9 @@ from chainsieve.sources.workspace import scratch_folder
 
 def audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event of the one audit table: predictions, model changes, data accesses and security events."""
-    events = _loaded(spark, data_dir, predictions="prediction_log", registry="model_registry", service_log="service_log")
+    events = _loaded(
+        spark, data_dir, predictions="prediction_log", registry="model_registry", service_log="service_log"
+    )
     return events.select("event_type", "event_id", "event_time", "event_date", "model_version", "user_id")
 
 

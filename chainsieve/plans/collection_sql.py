@@ -35,7 +35,8 @@ WHERE next_number - number > 1
 CHAIN_HEAD = f"""
 SELECT latest_block,
     coalesce((
-        SELECT median(gas_price::DOUBLE) FROM ({BLOCK_TRANSACTIONS}) WHERE block_number = latest_block AND gas_price >= 0
+        SELECT median(gas_price::DOUBLE) FROM ({BLOCK_TRANSACTIONS})
+        WHERE block_number = latest_block AND gas_price >= 0
     ), 0) AS gas_price,
     'ethereum' AS network, 1 AS chain_id
 FROM (SELECT max(number) AS latest_block FROM chain_blocks)

@@ -116,7 +116,7 @@ BATCH_METADATA = f"SELECT * EXCLUDE (run_date) FROM ({_metadata_per('NULL::DATE'
 RUN_MANIFEST_STORE = _metadata_per(_RUN_DATE)
 
 _ALL_IN_CONTEXT = features_of(
-    "SELECT * FROM chain_transactions", VALID_TRANSACTIONS, keep="hash, from_address AS sender, to_address AS recipient,"
+    "SELECT * FROM chain_transactions", VALID_TRANSACTIONS, "hash, from_address AS sender, to_address AS recipient,"
 )
 
 SENDER_FEATURES = f"""
@@ -198,7 +198,9 @@ def _exact_wei(amount: str, decimals: int) -> str:
     return f"(if({amount} < 0, '-0', '0') || {digits})::HUGEINT"
 
 
-_COMPLETE_REQUESTS = "SELECT * FROM scoring_requests WHERE COLUMNS(* EXCLUDE (timestamp, nonce, input_data)) IS NOT NULL"
+_COMPLETE_REQUESTS = """
+SELECT * FROM scoring_requests WHERE COLUMNS(* EXCLUDE (timestamp, nonce, input_data)) IS NOT NULL
+"""
 
 NORMALIZE_REQUESTS = f"""
 SELECT request_id, transaction_hash AS hash, from_address, to_address,

@@ -115,7 +115,8 @@ SELECT {_POSITION}, log_id, hash_prefix, value_eth, fraud_score, risk_level FROM
 
 HISTOGRAM = """
 WITH cells AS (
-    SELECT * FROM (SELECT gas_price, value_eth FROM prediction_log) UNPIVOT (x FOR column_name IN (gas_price, value_eth))
+    SELECT * FROM (SELECT gas_price, value_eth FROM prediction_log)
+    UNPIVOT (x FOR column_name IN (gas_price, value_eth))
     WHERE isfinite(x)
 ),
 bins AS (SELECT column_name, min(x) AS lo, max(x) AS hi, unnest(range(20))::INT AS bin FROM cells GROUP BY column_name)

@@ -28,7 +28,9 @@ PREPROCESS_FEATURES = f"""
 SELECT * EXCLUDE (transaction_hash, from_address, to_address) FROM (SELECT DISTINCT * FROM ({IMPUTE_MEDIAN}))
 """
 
-_STANDARD_SCORE = "if(min({x}) OVER () < max({x}) OVER (), ({x} - avg({x}) OVER ()) / stddev_pop({x}) OVER (), 0) AS {x}"
+_STANDARD_SCORE = """
+    if(min({x}) OVER () < max({x}) OVER (), ({x} - avg({x}) OVER ()) / stddev_pop({x}) OVER (), 0) AS {x}
+"""
 
 STANDARDIZE_FEATURES = f"""
 SELECT transaction_hash, {for_each(_STANDARD_SCORE, [name for name in NUMERIC_FEATURES if name != "risk_score"])}, label

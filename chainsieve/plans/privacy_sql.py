@@ -29,7 +29,9 @@ MASK_COLUMNS = f"SELECT * REPLACE ({for_each(_MASKED, ('hash', 'from_address', '
 
 AUDIT_HASH = f"SELECT hash, block_number, {_DIGEST} AS audit_hash FROM chain_transactions"
 
-SECURE_ID = f"SELECT hash, block_number, left(sha256(concat_ws('|', {_PAIRS})), 16) AS secure_id FROM chain_transactions"
+SECURE_ID = f"""
+SELECT hash, block_number, left(sha256(concat_ws('|', {_PAIRS})), 16) AS secure_id FROM chain_transactions
+"""
 
 VERIFY_INTEGRITY = f"""
 WITH sealed AS ({BLOCK_TRANSACTIONS})

@@ -22,7 +22,8 @@ FROM ({CHECKED_PAYLOADS}) LEFT JOIN ({features_of(_VALID_PAYLOADS, NO_HISTORY, "
 
 STREAM_NETWORK_WINDOWS = f"""
 SELECT window_start, window_start + 86400 AS window_end, count(*) AS transaction_count,
-    count(*) / 24 AS transaction_frequency, avg(gas_price / 1e9) AS avg_gas_price, max(gas_price / 1e9) AS max_gas_price,
+    count(*) / 24 AS transaction_frequency,
+    avg(gas_price / 1e9) AS avg_gas_price, max(gas_price / 1e9) AS max_gas_price,
     sum(eth) AS total_transaction_volume, avg(eth) AS avg_transaction_value, avg(is_call) AS contract_interaction_rate
 FROM (
     SELECT gas_price, value::DOUBLE / 1e18 AS eth, if(length(input) > 2, 1, 0) AS is_call,

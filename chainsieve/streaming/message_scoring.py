@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainsieve import schemas
 from chainsieve.operators.features import DEFAULT_SETTINGS, FeatureSettings
-from chainsieve.operators.messages import SCORED_MESSAGE, score_messages
+from chainsieve.operators.messages import SCORED_MESSAGE, check_messages, score_messages
+from chainsieve.operators.profiles import History
 from chainsieve.session import cached
 from chainsieve.sources.stores import AppendOnlyTable
 from chainsieve.streaming.runner import BLOCK_SECONDS, start_batches
@@ -21,6 +22,7 @@ def start_message_scoring(
     messages: DataFrame,
     output: str,
     interval_seconds: float | None = BLOCK_SECONDS,
+    history: History | None = None,
     settings: FeatureSettings = DEFAULT_SETTINGS,
 ) -> StreamingQuery:
     """Write one result per message id: its features and risk score, or its errors.
@@ -28,9 +30,10 @@ def start_message_scoring(
     A redelivery is a copy of the original, so it is recognised in that day's results however late it is.
     """
 
-    def store(batch: DataFrame, _: int) -> None:
-        with cached(batch.distinct()) as results:
-            scored_message_table(batch.sparkSession, output).append_unseen(results)
+    def score(batch: DataFrame, _: int) -> None:
+        with cached(check_messages(batch).distinct()) as checked:
+            results = score_messages(checked, history and history.involving(checked), settings)
+            dated = results.withColumn("received_date", F.col("received_at").cast("date"))
+            scored_message_table(batch.sparkSession, output).append_unseen(dated)
 
-    scored = score_messages(messages, settings).withColumn("received_date", F.col("received_at").cast("date"))
-    return start_batches(scored, store, output, interval_seconds)
+    return start_batches(messages, score, output, interval_seconds)

@@ -84,7 +84,8 @@ def _start(
             model, time = model_at(first.batch_time), F.lit(str(first.batch_time)).cast("timestamp_ntz")
             accepted, rejected = normalize_requests(batch)
             rejected_request_table(spark, output).append_unseen(rejected.withColumn("rejected_date", time.cast("date")))
-            predictions = predict_requests(accepted, model, history).withColumn("prediction_time", time)
+            context = history and history.involving(accepted)
+            predictions = predict_requests(accepted, model, context).withColumn("prediction_time", time)
             scoring_trail(spark, output).append(request_prediction_events(predictions))
 
     timed = requests.withColumn("batch_time", processing_time())

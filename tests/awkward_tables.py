@@ -115,7 +115,7 @@ def _balances(random: Random) -> list[dict]:
 def _messages(random: Random, transactions: list[dict]) -> list[dict]:
     good = json.dumps(transaction())
     payloads = [None, "", "null", "7", '"text"', "{}", f"[{good}]", good[:-5], f"{good} x", good + good, f" {good}\n"]
-    payloads += [f"{good},1]", good.replace('"', "'"), good.replace("hash", "Hash"), json.dumps({"inner": transaction()})]
+    payloads += [f"{good},1]", good.replace('"', "'"), good.replace("hash", "Hash"), f'{{"inner": {good}}}']
     payloads += [json.dumps(row, indent=random.choice([None, 2])) for row in transactions[:60]]
     odd_values = ["null", "true", '"12"', "[1]", '{"a": 1}', "-1", "-0", "7.0", "-0.5", "1e3", "1.5E+21", "9" * 30]
     for name in schemas.TRANSACTION.names:

@@ -131,4 +131,6 @@ def _sort_key(row: tuple) -> tuple:
     """Text first, then numbers at a precision that the last digits of a sum cannot disturb."""
     numbers = [cell for cell in row if isinstance(cell, (int, float, Decimal))]
     others = [repr(cell) if not isinstance(cell, (int, float, Decimal)) else "" for cell in row]
-    return others, [f"{float(number) + 1e-3 * math.pi:.5e}" for number in numbers], [n if n == n else 0 for n in numbers]
+    # The shift moves short decimals off the points at which their last printed digit would tip.
+    coarse = [f"{float(number) + math.pi / 1000:.5e}" for number in numbers]
+    return others, coarse, [0 if math.isnan(number) else number for number in numbers]

@@ -70,7 +70,8 @@ def test_counterparty_estimates_are_close_to_the_exact_counts(spark, data_dir):
 
 
 def test_repeats_and_row_order_change_no_estimate_of_a_large_count(spark):
-    rows = spark.range(60_000, numPartitions=1).selectExpr("string(int(log2(id + 1))) from_address", "hex(id) to_address")
+    doubling_senders = "string(int(log2(id + 1))) AS from_address"
+    rows = spark.range(60_000, numPartitions=1).selectExpr(doubling_senders, "hex(id) AS to_address")
     once, twice = (
         approx_counterparties(table).where("sent_count > 0").select("address", "unique_recipients")
         for table in (rows, rows.union(rows).repartition(9))

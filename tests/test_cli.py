@@ -29,7 +29,8 @@ def run(spark, awkward_dir, tmp_path, capsys):
 def test_from_blocks_to_scored_requests(spark, run, tmp_path):
     manifest = json.loads(run("feature-run IN/chain_blocks.parquet OUT/runs --hours-back 48"))
     assert manifest["last_block"] - manifest["first_block"] == 14_400
-    assert "isolation_forest" in run(f"train OUT/runs/run_{manifest['run_id']}/all OUT/store --algorithm isolation_forest")
+    report = run(f"train OUT/runs/run_{manifest['run_id']}/all OUT/store --algorithm isolation_forest")
+    assert "isolation_forest" in report
 
     version = ModelStore(spark, f"{tmp_path}/store").active_version()
     run(f"activate OUT/store {version}")
@@ -44,7 +45,7 @@ def test_jobs_over_transactions(spark, run, awkward_dir, tmp_path):
     assert "quarantined" in run("validate IN/chain_transactions.parquet OUT/screened")
     assert "archive_" in run("archive IN/chain_transactions.parquet OUT/archives")
     assert "transactions" in run("export-blocks IN/chain_blocks.parquet 0 9 OUT/export")
-    assert "total" in run("sweep IN/chain_transactions.parquet IN/feature_exports.parquet OUT/kept 2025-02-15 --days 40")
+    assert "total" in run("sweep IN/chain_transactions.parquet IN/feature_exports.parquet OUT/kept 2025-02-15 --days 9")
 
     run("merge-history IN/chain_blocks.parquet OUT/merged --first-load IN/chain_transactions.parquet")
     merged = history_table(spark, f"{tmp_path}/merged").read()

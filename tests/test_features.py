@@ -103,10 +103,8 @@ def test_features_are_equal_to_the_bit_in_any_row_order(spark, sample_dir):
 @pytest.mark.parametrize("window", [1, 10])
 def test_trailing_features_equal_a_scan_of_each_window(spark, window):
     random = Random(window)
-    rows = [
-        transaction(n, random.choice("aaabc"), random.choice("abcdef"), random.randrange(5), timestamp=random.randrange(90))
-        for n in range(150)
-    ]
+    pairs = [(random.choice("aaabc"), random.choice("abcdef")) for _ in range(150)]
+    rows = [transaction(n, *pair, random.randrange(5), timestamp=random.randrange(90)) for n, pair in enumerate(pairs)]
     rows += rows[:20]
 
     def by_scan(row: dict) -> tuple:

@@ -62,8 +62,8 @@ def test_grades_on_their_thresholds(spark):
 def test_risk_rules_are_strict_and_add_up_exactly(spark):
     schema = schemas.record(**{rule.column: schemas.FEATURES[rule.column].dataType for rule in rules.RISK_RULES})
     rows = [(2.5, 6, 2, True, 15, 150, 150), (2, 5, 3, False, 10, 100, 100), (3, NAN, 9, True, None, NAN, NAN), {}]
-    scored = small_table(spark, rows, schema).select(rules.rule_score(), rules.rule_score(base_points=30), rules.reasons())
-    assert rows_of(scored) == [
+    table = small_table(spark, rows, schema)
+    assert rows_of(table.select(rules.rule_score(), rules.rule_score(base_points=30), rules.reasons())) == [
         (1.0, 1.0, ",".join(rule.name for rule in rules.RISK_RULES)),
         (0.0, 0.3, ""),
         (0.3, 0.6, "high_gas,contract_call"),
@@ -94,7 +94,8 @@ def test_masks_keep_the_length_in_characters(spark):
 def test_calendar_arithmetic_ignores_the_session_zone(spark):
     skipped_hour = datetime(2025, 3, 9, 2, 30, 15)
     assert evaluate(spark, times.hour_start, [skipped_hour], "timestamp_ntz") == [datetime(2025, 3, 9, 2)]
-    assert evaluate(spark, times.parse_utc_time, ["2025-03-09T02:30:15Z", "2025-03-09"], "string") == [skipped_hour, None]
+    texts = ["2025-03-09T02:30:15Z", "2025-03-09"]
+    assert evaluate(spark, times.parse_utc_time, texts, "string") == [skipped_hour, None]
     days = evaluate(spark, times.utc_date, [0, 86_399, 86_400, 2**62], "bigint")
     assert days == [date(1970, 1, 1), date(1970, 1, 1), date(1970, 1, 2), None]
     (now,) = evaluate(spark, lambda _: times.processing_time(), [0], "int")
@@ -116,8 +117,5 @@ def test_calendar_arithmetic_ignores_the_session_zone(spark):
     ],
 )
 def test_only_one_well_formed_object_parses(spark, text, is_object):
-    (parsed,) = values(
-        spark.range(1).select(json_values.parse_object(F.lit(text), ["a"]).alias("x")).select(F.isnotnull("x").alias("y")),
-        "y",
-    )
-    assert parsed == is_object
+    parsed = spark.range(1).select(json_values.parse_object(F.lit(text), ["a"]).alias("members"))
+    assert rows_of(parsed.select(F.isnotnull("members"))) == [(is_object,)]

@@ -19,7 +19,18 @@ from chainsieve.session import small_table
 from chainsieve.sources.chain_tables import quarantine_table
 from chainsieve.sources.csv_files import read_csv
 from chainsieve.sources.tables import read_table
-from tests.support import NAN, NEW_YEAR, address, assert_same_rows, block, rows_of, run_sql, transaction, tx_hash, values
+from tests.support import (
+    NAN,
+    NEW_YEAR,
+    address,
+    assert_same_rows,
+    block,
+    rows_of,
+    run_sql,
+    transaction,
+    tx_hash,
+    values,
+)
 
 DAY = 86_400
 
@@ -102,7 +113,7 @@ def test_rebuilding_a_date_replaces_that_date_and_no_other(spark, output):
 
 def test_merging_the_same_rows_again_changes_no_transaction(spark, output):
     old = transactions(spark, transaction(1), transaction(2, block_number=999), transaction(7, value=None))
-    new = transactions(spark, transaction(2, nonce=None), transaction(2, nonce=4), transaction(3), transaction(hash="x"))
+    new = transactions(spark, transaction(2, nonce=None), transaction(2, nonce=4), transaction(3), transaction(hash=""))
     for _ in range(2):
         history.start_history(old, output)
         history.merge_into_history(new, output)
@@ -114,7 +125,8 @@ def test_merging_the_same_rows_again_changes_no_transaction(spark, output):
 def test_a_sweep_keeps_rows_on_the_cutoff_or_without_a_time_and_a_second_one_expires_nothing(spark, tmp_path):
     rows = small_table(spark, [(time,) for time in (NEW_YEAR - 0.5, NEW_YEAR, None, NAN)], "time double")
     for folder, expected in (("first", (4, 1, 3)), ("second", (3, 0, 3))):
-        report = retention.sweep(spark, {"raw": retention.Aged(rows, "time")}, f"{tmp_path}/{folder}", datetime(2025, 1, 31))
+        datasets = {"raw": retention.Aged(rows, "time")}
+        report = retention.sweep(spark, datasets, f"{tmp_path}/{folder}", datetime(2025, 1, 31))
         assert rows_of(report) == [("raw", *expected), ("total", *expected)]
         rows = spark.read.parquet(f"{tmp_path}/{folder}/raw")
 

@@ -1,6 +1,7 @@
 """The model queries with their full settings, judged on held-out rows of the largest sample."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -105,7 +106,7 @@ def test_feature_importance(spark, large_dir):
 
 def test_cross_validation(spark, large_dir, scaled):
     result = models.cross_validate(spark, large_dir).toPandas()
-    assert sorted(zip(result.max_depth, result.fold, strict=True)) == [(d, fold) for d in (5, 10) for fold in range(1, 6)]
+    assert sorted(zip(result.max_depth, result.fold, strict=True)) == list(product((5, 10), range(1, 6)))
     per_depth = result.groupby("max_depth")
     assert (per_depth.holdout_rows.sum() == len(scaled)).all()
     assert result.mean_auc.tolist() == pytest.approx(per_depth.auc.transform("mean").tolist())

@@ -41,7 +41,8 @@ def prepared_rings(rings):
 def test_preparation_applies_the_training_statistics_by_name(spark):
     fitted_on = small_table(spark, [(0.0, 7, None), (4.0, 7, None)], "a double, constant int, never double")
     preparation = Preparation.fit(fitted_on)
-    others = small_table(spark, [(1.0, 9, value) for value in (6.0, NAN, -INF, None)], "never double, constant int, a double")
+    new_rows = [(1.0, 9, value) for value in (6.0, NAN, -INF, None)]
+    others = small_table(spark, new_rows, "never double, constant int, a double")
     expected = [(2.0, 0, 0), *[(0, 0, 0)] * 3]
     assert rows_of(others.select(*preparation.scaled())) == expected
     assert rows_of(values(preparation.with_inputs(others), INPUTS)) == expected
@@ -154,7 +155,8 @@ def test_the_store_registers_versions_and_audits_each_change(spark, awkward_dir,
     store.activate(first.version, "no change")
 
     assert store.load().version == first.version
-    assert rows_of(store.trail.read().orderBy("event_time").select("old_version", "model_version", "change_reason")) == [
+    changes = store.trail.read().orderBy("event_time")
+    assert rows_of(changes.select("old_version", "model_version", "change_reason")) == [
         ("v2", first.version, "first"),
         (first.version, second.version, "second"),
         (second.version, first.version, "rollback"),

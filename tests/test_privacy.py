@@ -27,7 +27,8 @@ def test_encryption_is_randomised_and_reversible(spark, awkward_dir):
     nonce_and_tag = 12 + 16
     sizes = [len(base64.b64decode(text, validate=True)) - nonce_and_tag for text in ciphertexts]
     assert sorted(sizes) == sorted(len(text.encode()) for text in plain)
-    assert_same_rows(privacy.decrypt_columns(spark.createDataFrame(encrypted), EXAMPLE_KEY, SENSITIVE_COLUMNS), original)
+    decrypted = privacy.decrypt_columns(spark.createDataFrame(encrypted), EXAMPLE_KEY, SENSITIVE_COLUMNS)
+    assert_same_rows(decrypted, original)
 
 
 def test_a_published_aes_gcm_vector_opens(spark):
@@ -74,7 +75,8 @@ def test_secrets_stay_out_of_query_plans(spark, sample_dir):
 
 
 def test_pseudonyms_can_be_salted_and_blind_to_case(spark):
-    rows = small_table(spark, [transaction(sender="A", recipient="a"), transaction(to_address=None)], schemas.TRANSACTION)
+    two_spellings = transaction(sender="A", recipient="a")
+    rows = small_table(spark, [two_spellings, transaction(to_address=None)], schemas.TRANSACTION)
     expected = hashlib.sha256(KEY + address("a").encode()).hexdigest()
     pseudonyms = privacy.pseudonymize(rows, salt=KEY, ignore_case=True).select("from_address", "to_address")
     assert rows_of(pseudonyms) == [(expected, expected), (expected, None)]

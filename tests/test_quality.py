@@ -46,7 +46,9 @@ def test_the_fast_filter_agrees_with_the_full_check(spark, awkward_dir):
 
 def test_an_absent_feature_fails_every_row_and_negative_infinity_fails_twice(spark):
     checked = validation.check_features(small_table(spark, [(-INF,)], "a double"), ["a", "b"])
-    assert values(checked, "errors") == ["Feature a is infinite; Missing required feature: b; Feature a outside valid range"]
+    assert values(checked, "errors") == [
+        "Feature a is infinite; Missing required feature: b; Feature a outside valid range"
+    ]
 
 
 def test_rejected_requests_say_why(spark):
@@ -86,7 +88,9 @@ def test_ten_thousand_rows_are_preprocessed_within_ten_seconds(spark):
     assert time.monotonic() - started < 10
 
 
-@pytest.mark.parametrize(("size", "share", "held_out"), [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (101, 0.5, 51), (9, 0, 0)])
+@pytest.mark.parametrize(
+    ("size", "share", "held_out"), [(0, 0.2, 0), (1, 0.2, 1), (15, 0.2, 3), (101, 0.5, 51), (9, 0, 0)]
+)
 def test_split_sizes_are_exact(spark, size, share, held_out):
     sides = values(train_test_split(spark.range(size).select((F.col("id") % 4).alias("x")), share), "split")
     assert (len(sides), sides.count("test")) == (size, held_out)

@@ -28,7 +28,8 @@ def largest_partition_share(rows: DataFrame) -> float:
 @pytest.mark.usefixtures("small_pieces")
 @pytest.mark.parametrize("busy_key", [7, -1, None], ids=["matched", "unmatched", "null"])
 def test_lookup_spreads_a_busy_key_and_keeps_every_row(spark, busy_key):
-    rows = spark.range(6_000, numPartitions=60).select(F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(busy_key).alias("k"))
+    key = F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(busy_key)
+    rows = spark.range(6_000, numPartitions=60).select(key.alias("k"))
     table = spark.range(3_000).selectExpr("CAST(id AS INT) AS k", "id * 2 AS doubled")
     plain, salted = rows.join(table, "k", "left"), lookups.lookup(rows, table, ["k"])
     assert_same_rows(salted, plain)

@@ -26,7 +26,8 @@ def notes(spark, *rows):
 
 
 def failing_notes(spark):
-    return spark.range(2).selectExpr("id AS key", "IF(id = 0, 'lost', raise_error('stopped')) AS text", "DATE '2025-01-06' AS day")
+    text = "IF(id = 0, 'lost', raise_error('stopped')) AS text"
+    return spark.range(2).selectExpr("id AS key", text, f"DATE '{MONDAY}' AS day")
 
 
 def test_json_arrays_keep_every_digit_and_an_empty_one_gives_no_rows(spark, tmp_path):

@@ -76,9 +76,10 @@ def test_the_chain_monitor_emits_each_transaction_once(spark, feed, output, awkw
 def test_a_failing_callback_loses_no_transaction(spark, tmp_path, output):
     write_files(tmp_path / "landing", schemas.BLOCK, [block(1, [transaction()])])
     blocks, handed_over = stream_parquet(spark, f"{tmp_path}/landing", schemas.BLOCK), []
+    start = partial(start_chain_monitor, blocks, output, UNTIL_CAUGHT_UP)
     with pytest.raises(Exception, match="ZeroDivisionError"):
-        start_chain_monitor(blocks, output, UNTIL_CAUGHT_UP, lambda _: 1 / 0).awaitTermination()
-    start_chain_monitor(blocks, output, UNTIL_CAUGHT_UP, lambda new: handed_over.extend(rows_of(new))).awaitTermination()
+        start(lambda _: 1 / 0).awaitTermination()
+    start(lambda new: handed_over.extend(rows_of(new))).awaitTermination()
     assert len(handed_over) == transaction_table(spark, output).read().count() == 1
 
 
@@ -104,6 +105,15 @@ def test_a_redelivered_message_is_scored_once(spark, feed, output, awkward_dir):
     assert_same_rows(scored, run_sql(streams_sql.STREAM_TRANSACTION_SCORING, awkward_dir))
 
 
+def test_messages_can_be_scored_against_a_history(spark, feed, output):
+    history = history_of(small_table(spark, [transaction(eth=2)] * 3, schemas.TRANSACTION))
+    payloads = [json.dumps(transaction()), json.dumps(transaction(sender="c")), None]
+    messages = [ROWS["tx_messages"][0] | {"message_id": n, "payload": text} for n, text in enumerate(payloads)]
+    feed(partial(start_message_scoring, history=history), "tx_messages", [messages])
+    scored = scored_message_table(spark, output).read().select("message_id", "sender_total_sent", "risk_score")
+    assert_same_rows(scored, [(0, 6, 0), (1, 0, 0.15), (2, None, None)])
+
+
 @pytest.mark.parametrize(
     ("start", "source", "table", "sql"),
     [
@@ -137,9 +147,9 @@ def test_streamed_requests_get_the_batch_verdict_once_each(spark, feed, tmp_path
 
 
 def test_audit_events_give_back_the_normalised_amounts(spark, awkward_dir):
-    events = streams.stream_request_scoring(spark, awkward_dir).select("request_id", "prediction_id", "value", "gas_price")
-    normalised = run_sql(features_sql.NORMALIZE_REQUESTS, awkward_dir)
-    assert_same_rows(events, normalised.select(["request_id", "hash", "value", "gas_price"]))
+    events = streams.stream_request_scoring(spark, awkward_dir).withColumnRenamed("prediction_id", "hash")
+    columns = ["request_id", "hash", "value", "gas_price"]
+    assert_same_rows(events.select(columns), run_sql(features_sql.NORMALIZE_REQUESTS, awkward_dir).select(columns))
 
 
 def test_a_running_stream_follows_the_active_model_and_audits_each_switch(spark, tmp_path, output, two_models):
