@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 from chainsieve.functions.numeric import column, numeric_columns, ratio
 from chainsieve.operators.cleaning import Fill, filled, median_fills
 from chainsieve.operators.distributions import Distribution, Moments, describe_columns
-from chainsieve.operators.splitting import DRAW, SEED, with_draws
+from chainsieve.operators.splitting import DRAW, SEED, uniform, with_draws
 from chainsieve.schemas import DOUBLE, IDENTIFIERS, record
 from chainsieve.sources import files
 from chainsieve.sources.workspace import checkpointed
@@ -21,7 +21,7 @@ from chainsieve.sources.workspace import checkpointed
 # The array of prepared inputs that every algorithm reads.
 INPUTS = "_inputs"
 
-_NEVER_INPUTS = (*IDENTIFIERS, "risk_score", "label", "fold")
+_NEVER_INPUTS = (*IDENTIFIERS, "risk_score", "label", "fold", DRAW)
 _MAX_ROWS_PER_PARTITION = 500_000
 
 
@@ -104,11 +104,14 @@ def training_set(rows: DataFrame, inputs: Sequence[str] | None = None, seed: int
     inputs = model_inputs(rows) if inputs is None else list(inputs)
     if not inputs:
         raise ValueError("There are no numeric columns to train on")
-    chosen = rows.select(*map(column, inputs), *(["label"] if "label" in rows.columns else []))
-    size = chosen.count()
+    carried = [name for name in ("label", DRAW) if name in rows.columns]
+    drawn = with_draws(rows.select(*map(column, inputs), *carried), seed)
+    size = drawn.count()
     if not size:
         raise ValueError("There are no rows to train on")
-    stored = checkpointed(with_draws(chosen, seed).repartition(_partitions_for(size), DRAW).sortWithinPartitions(DRAW))
+    # One side of a split holds only part of the range of draws, so they are mixed once more.
+    mixed = drawn.withColumn(DRAW, uniform(F.col(DRAW)))
+    stored = checkpointed(mixed.repartition(_partitions_for(size), DRAW).sortWithinPartitions(DRAW))
     preparation = Preparation.fit(stored, inputs)
     return TrainingSet(preparation.with_inputs(stored).drop(*inputs), size, preparation)
 

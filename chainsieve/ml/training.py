@@ -12,7 +12,7 @@ from chainsieve.ml.model import DEFAULT_ALGORITHM, Algorithm, FraudModel, choose
 from chainsieve.ml.preparation import model_inputs
 from chainsieve.operators.lookups import lookup
 from chainsieve.operators.risk import features_with_outcomes
-from chainsieve.operators.splitting import SEED, TEST_SHARE, train_test_split
+from chainsieve.operators.splitting import SEED, TEST_SHARE, train_test_split, with_draws
 from chainsieve.sources.workspace import checkpointed
 
 
@@ -47,7 +47,7 @@ def train(
     """Split, label and fit. Without a ``label`` or a ``risk_score``, outliers stand in for fraud."""
     algorithm = choose_algorithm(algorithm)
     inputs = model_inputs(features) if inputs is None else inputs
-    rows = train_test_split(features, test_share, seed)
+    rows = train_test_split(with_draws(features, seed), test_share, seed)
     if {"label", "risk_score"} & set(features.columns):
         rows = with_known_labels(rows)
     else:

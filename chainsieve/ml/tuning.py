@@ -13,7 +13,7 @@ from chainsieve.ml.model import DEFAULT_ALGORITHM, Algorithm, choose_algorithm,
 from chainsieve.ml.preparation import training_set
 from chainsieve.ml.training import with_known_labels
 from chainsieve.operators.evaluation import metrics_with_auc
-from chainsieve.operators.splitting import SEED, with_folds
+from chainsieve.operators.splitting import SEED, with_draws, with_folds
 from chainsieve.schemas import BOOLEAN, DOUBLE, INT, LONG, record
 from chainsieve.session import concurrently, small_table
 
@@ -32,7 +32,7 @@ def cross_validate(
     """
     combinations = [dict(zip(grid, values, strict=True)) for values in product(*grid.values())]
     candidates = [replace(choose_algorithm(algorithm), **settings) for settings in combinations]
-    rows = with_known_labels(with_folds(features, folds, seed))
+    rows = with_known_labels(with_folds(with_draws(features, seed), folds, seed))
     trials = [partial(_hold_out, rows, fold, candidates, seed) for fold in range(1, folds + 1)]
     per_candidate = list(zip(*concurrently(features.sparkSession, *trials), strict=True))
 

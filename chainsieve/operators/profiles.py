@@ -15,7 +15,7 @@ from chainsieve import schemas
 from chainsieve.functions.numeric import ratio
 from chainsieve.functions.times import HOUR_SECONDS
 from chainsieve.functions.units import to_eth, to_gwei
-from chainsieve.sources.workspace import checkpointed
+from chainsieve.sources.workspace import stored
 
 # Frequencies are counts divided by this many hours, whatever time the rows span.
 FEATURE_WINDOW_HOURS = 24
@@ -133,16 +133,16 @@ def summarize_history(
     sums = ("transactions", "wei", "outsized_wei", "gas_price_wei", "contract_calls")
     unused = ("max_transaction_value", "min_transaction_value")
     profiled = totals.select(*by, "address", *_profile_columns(), "received_transactions", *sums)
-    stored = checkpointed(profiled.drop(*unused))
+    addresses = stored(profiled.drop(*unused))
 
     count = F.zeroifnull(F.sum("transactions"))
-    network = stored.groupBy(*by).agg(
+    network = addresses.groupBy(*by).agg(
         ratio(to_gwei(F.sum("gas_price_wei")), count, 0.0).alias("avg_gas_price"),
         ratio(_total_eth(F.sum("wei"), F.sum("outsized_wei")), count, 0.0).alias("avg_transaction_value"),
         (count / window_hours).alias("transaction_frequency"),
         ratio(F.sum("contract_calls"), count, 0.0).alias("contract_interaction_rate"),
     )
-    return History(stored.where(F.col("address") != "").drop(*sums), network, tuple(by))
+    return History(addresses.where(F.col("address") != "").drop(*sums), network, tuple(by))
 
 
 def approx_counterparties(transactions: DataFrame, register_bits: int = 14) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chainsieve.functions.numeric import column
 from chainsieve.operators.cleaning import count_copies
 from chainsieve.operators.distributions import describe_columns, values_at_ranks
-from chainsieve.sources.workspace import checkpointed
+from chainsieve.sources.workspace import stored
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -28,13 +28,17 @@ def uniform(*values: Column) -> Column:
 def with_draws(rows: DataFrame, seed: int = SEED, distinct: bool = False) -> DataFrame:
     """Add ``DRAW``, an independent uniform number for each row and for each copy of a row.
 
-    ``distinct`` promises that there are no copies, which saves the shuffle that numbers them.
+    Rows that have one keep it. ``distinct`` promises that there are no copies, which saves the
+    shuffle that counts them. The result is stored, so a pass over the draws reads no other columns.
     """
+    if DRAW in rows.columns:
+        return rows
     values = [column(name) for name in rows.columns]
     # The hash skips nulls, so it has to be told where they are.
-    content = [F.lit(seed), *values, *(value.isNull() for value in values)]
-    numbered = rows.withColumn("_copy", F.lit(0).cast("bigint")) if distinct else _numbered_copies(rows)
-    return numbered.select(*values, uniform(*content, F.col("_copy")).alias(DRAW))
+    content = F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))
+    counted = rows.withColumn("_copies", F.lit(1).cast("bigint")) if distinct else count_copies(rows, "_copies")
+    numbered = _numbered_copies(stored(counted.withColumn("_content", content)))
+    return numbered.select(*values, uniform(F.col("_content"), F.col("_copy")).alias(DRAW))
 
 
 def train_test_split(
@@ -43,17 +47,18 @@ def train_test_split(
     """Add ``split``: ``test`` for exactly ``ceil(n * test_share)`` random rows, ``train`` for the rest."""
     if not 0 <= test_share <= 1:
         raise ValueError(f"The test share must lie between 0 and 1, got {test_share}")
-    drawn = checkpointed(with_draws(rows, seed, distinct))
+    drawn = with_draws(rows, seed, distinct)
     part = _part_number(drawn, [Fraction(str(test_share))])
-    return drawn.withColumn("split", F.when(part == 1, "test").otherwise("train")).drop(DRAW)
+    return drawn.select(*map(column, rows.columns), F.when(part == 1, "test").otherwise("train").alias("split"))
 
 
 def with_folds(rows: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 1 to ``folds``. The folds' sizes differ by one row at most."""
     if folds < 2:
         raise ValueError(f"At least two folds are needed, got {folds}")
-    drawn = checkpointed(with_draws(rows, seed))
-    return drawn.withColumn("fold", _part_number(drawn, [Fraction(cut, folds) for cut in range(1, folds)])).drop(DRAW)
+    drawn = with_draws(rows, seed)
+    part = _part_number(drawn, [Fraction(cut, folds) for cut in range(1, folds)])
+    return drawn.select(*map(column, rows.columns), part.alias("fold"))
 
 
 def _part_number(drawn: DataFrame, cuts: Sequence[Fraction]) -> Column:
@@ -64,17 +69,18 @@ def _part_number(drawn: DataFrame, cuts: Sequence[Fraction]) -> Column:
     return sum(((F.col(DRAW) > last_draws.get(rank, -1.0)).cast("int") for rank in ranks), F.lit(1))
 
 
-def _numbered_copies(rows: DataFrame) -> DataFrame:
-    """The same rows with ``_copy``, which numbers equal rows from 0.
+def _numbered_copies(counted: DataFrame) -> DataFrame:
+    """Each row as often as its ``_copies`` say, numbered from 0 in ``_copy``.
 
-    Copies are counted and then made again, since a window would bring them all to one task. Rows
-    with very many are made in chunks that are spread over the cluster first.
+    Numbering by a window would bring all copies to one task. Here a row with very many is made
+    again in chunks, which are spread over the cluster first.
     """
-    counted, copies, start = count_copies(rows, "_copies"), F.col("_copies"), F.col("_start")
-    chunk = F.lit(COPIES_PER_CHUNK).cast("bigint")
-    further_chunks = counted.where(copies > chunk).withColumn("_start", F.explode(F.sequence(chunk, copies - 1, chunk)))
-    # Chunks are small until they are expanded. An explicit number keeps Spark from merging their partitions.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = further_chunks.repartition(partitions, *map(column, further_chunks.columns))
-    chunks = counted.withColumn("_start", F.lit(0).cast("bigint")).unionByName(spread)
-    return chunks.withColumn("_copy", F.explode(F.sequence(start, F.least(start + chunk, copies) - 1)))
+    copies, start, size = F.col("_copies"), F.col("_start"), F.lit(COPIES_PER_CHUNK).cast("bigint")
+    chunks = counted.withColumn("_start", F.lit(0).cast("bigint"))
+    numerous = counted.where(copies > size)
+    if numerous.count():
+        # Chunks are small until they are expanded. An explicit number keeps Spark from merging their partitions.
+        partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        further = numerous.withColumn("_start", F.explode(F.sequence(size, copies - 1, size)))
+        chunks = chunks.unionByName(further.repartition(partitions, "_content", "_start"))
+    return chunks.withColumn("_copy", F.explode(F.sequence(start, F.least(start + size, copies) - 1)))

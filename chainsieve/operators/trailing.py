@@ -15,14 +15,14 @@ from chainsieve.functions.times import DAY_SECONDS, HOUR_SECONDS, floor_to
 from chainsieve.functions.units import to_eth
 from chainsieve.operators.features import RECEIVER_FEATURES, SENDER_FEATURES
 from chainsieve.operators.lookups import busy_keys, lookup
-from chainsieve.sources.workspace import checkpointed
+from chainsieve.sources.workspace import stored
 
 _PAIR = ("from_address", "to_address")
 
 
 def trailing_address_features(transactions: DataFrame, window_seconds: int = DAY_SECONDS) -> DataFrame:
     """Each valid transaction with exact statistics of the window up to it, both ends included."""
-    windows = checkpointed(_window_totals(_activity(transactions, window_seconds), window_seconds))
+    windows = stored(_window_totals(_activity(transactions, window_seconds), window_seconds))
     amount, count, counterparties = F.col("amount"), F.col("transactions"), F.col("counterparties")
     age = (F.col("timestamp") - F.col("earliest")) / HOUR_SECONDS
     statistics = {

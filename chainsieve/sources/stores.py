@@ -71,6 +71,7 @@ class AppendOnlyTable(PartitionedTable):
         if not self.partitions():
             return rows
         leading = self.keys[0]
+        # One row per folder that the append would write to.
         extents = rows.groupBy(self.partition).agg(F.min(leading), F.max(leading)).collect()
         if not extents:
             return rows
@@ -133,9 +134,12 @@ class KeyedTable:
         whether the rows were written.
         """
         upcoming = self.versions.next_number()
-        if version is not None and version < upcoming:
+        version = upcoming if version is None else version
+        if version < upcoming - 1:
+            raise ValueError(f"{self.path} is already past version {version}; it belongs to another checkpoint")
+        if version < upcoming:
             return False
-        self._write(rows, upcoming if version is None else version, is_full=False)
+        self._write(rows, version, is_full=False)
         if len(self._live()) > self.compact_after:
             self.compact()
         return True

@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsieve.sources import files
+from chainsieve.sources.tables import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -40,6 +41,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet: dearer to write, and far cheaper to read in part."""
+    return write_parquet(rows, scratch_folder(rows.sparkSession, "stored"))
+
+
 @cache
 def _temporary_folder() -> tempfile.TemporaryDirectory:
     """Made on first use, and removed when the process ends."""

@@ -19,6 +19,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
+        # Tests run many plans briefly, for which the optimising JIT compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's zone, so the tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/St_Johns",

@@ -2,7 +2,9 @@
 
 import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,6 +12,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -80,6 +83,17 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[pytest.Item, Future]]:
+    """Start ``run`` with the parameters of each selected test of a module, since one alone leaves most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {test: pool.submit(run, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     if isinstance(table, pa.Table):

@@ -10,7 +10,23 @@ import pytest
 from chainsieve.plans import models
 from chainsieve.plans.features_sql import FRAUD_FEATURES, NO_HISTORY, NORMALIZE_REQUESTS, features_of
 from chainsieve.plans.preparation_sql import STANDARDIZE_FEATURES
-from tests.support import assert_same_rows, pairwise_auc, run_sql
+from tests.support import assert_same_rows, pairwise_auc, run_sql, side_by_side
+
+
+def result_of(query):
+    """Give a test the query's rows as its ``result``."""
+    return pytest.mark.parametrize("query", [query], ids=[query.__name__])
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, large_dir):
+    with side_by_side(request, lambda query: query(spark, large_dir).toPandas()) as started:
+        yield started
+
+
+@pytest.fixture
+def result(request, running, query) -> pd.DataFrame:
+    return running[request.node].result()
 
 
 @pytest.fixture(scope="module")
@@ -27,8 +43,8 @@ def assert_covers_all_rows(result: pd.DataFrame, scaled: pd.DataFrame, *columns:
     assert len(held_out(result)) == math.ceil(len(scaled) / 5)
 
 
-def test_random_forest(spark, large_dir, scaled):
-    result = models.random_forest(spark, large_dir).toPandas()
+@result_of(models.random_forest)
+def test_random_forest(result, scaled):
     assert_covers_all_rows(result, scaled, "transaction_hash", "label")
     assert (result.prediction == (result.confidence > 0.5)).all()
     unseen = held_out(result)
@@ -36,16 +52,17 @@ def test_random_forest(spark, large_dir, scaled):
     assert 2 * (unseen.label * unseen.prediction).sum() / (unseen.label + unseen.prediction).sum() >= 0.7
 
 
-def test_svm(spark, large_dir, scaled):
-    result = models.svm(spark, large_dir).toPandas().sort_values("margin")
+@result_of(models.svm)
+def test_svm(result, scaled):
+    result = result.sort_values("margin")
     assert_covers_all_rows(result, scaled, "transaction_hash", "label")
     assert (result.prediction == (result.margin > 0)).all()
     assert result.confidence.is_monotonic_increasing
     assert pairwise_auc(held_out(result).label, held_out(result).confidence) >= 0.9
 
 
-def test_logistic_regression_reaches_the_minimum_that_newton_steps_find(spark, large_dir, scaled):
-    result = models.logistic_regression(spark, large_dir).toPandas()
+@result_of(models.logistic_regression)
+def test_logistic_regression_reaches_the_minimum_that_newton_steps_find(result, scaled):
     inputs = scaled.assign(intercept=1.0)[result.term].to_numpy() * (2 * scaled.label.to_numpy()[:, None] - 1)
     penalised = np.diag((result.term != "intercept").to_numpy(float))
 
@@ -67,8 +84,8 @@ def test_logistic_regression_needs_both_labels(spark, empty_dir):
     assert models.logistic_regression(spark, empty_dir).isEmpty()
 
 
-def test_isolation_forest(spark, large_dir, scaled):
-    result = models.isolation_forest(spark, large_dir).toPandas()
+@result_of(models.isolation_forest)
+def test_isolation_forest(result, scaled):
     assert len(result) == len(scaled)
     assert 0.09 <= result.prediction.mean() <= 0.11
     assert result.anomaly_score.between(0, 1, inclusive="right").all()
@@ -77,8 +94,8 @@ def test_isolation_forest(spark, large_dir, scaled):
     assert pairwise_auc(judged.extreme, judged.anomaly_score) >= 0.85
 
 
-def test_training_on_outlier_labels(spark, large_dir, scaled):
-    result = models.synthetic_label_training(spark, large_dir).toPandas()
+@result_of(models.synthetic_label_training)
+def test_training_on_outlier_labels(result, scaled):
     assert_covers_all_rows(result, scaled, "transaction_hash")
     seen = result[result.split == "train"]
     assert (result.label == (result.anomaly_score > seen.anomaly_score.quantile(0.9))).all()
@@ -86,8 +103,8 @@ def test_training_on_outlier_labels(spark, large_dir, scaled):
     assert pairwise_auc(held_out(result).label, held_out(result).confidence) >= 0.9
 
 
-def test_training_on_reviewed_outcomes(spark, large_dir):
-    result = models.confirmed_label_training(spark, large_dir).toPandas()
+@result_of(models.confirmed_label_training)
+def test_training_on_reviewed_outcomes(result, large_dir):
     outcomes = "SELECT transaction_hash, max(label) AS label FROM prediction_log WHERE label IN (0, 1) GROUP BY ALL"
     labelled = f"SELECT transaction_hash, label FROM ({FRAUD_FEATURES}) JOIN ({outcomes}) USING (transaction_hash)"
     assert_same_rows(result[["transaction_hash", "label"]].to_numpy(), run_sql(labelled, large_dir))
@@ -95,8 +112,9 @@ def test_training_on_reviewed_outcomes(spark, large_dir):
     assert pairwise_auc(held_out(result).label, held_out(result).confidence) >= 0.7
 
 
-def test_feature_importance(spark, large_dir):
-    result = models.feature_importance(spark, large_dir).toPandas().sort_values("position").set_index("feature")
+@result_of(models.feature_importance)
+def test_feature_importance(result):
+    result = result.sort_values("position").set_index("feature")
     assert result.position.tolist() == list(range(1, 22))
     assert result.importance.is_monotonic_decreasing
     assert result.importance.sum() == pytest.approx(1)
@@ -104,8 +122,8 @@ def test_feature_importance(spark, large_dir):
     assert telling.max() < result.position.filter(regex="^(block_time|network_)").min()
 
 
-def test_cross_validation(spark, large_dir, scaled):
-    result = models.cross_validate(spark, large_dir).toPandas()
+@result_of(models.cross_validate)
+def test_cross_validation(result, scaled):
     assert sorted(zip(result.max_depth, result.fold, strict=True)) == list(product((5, 10), range(1, 6)))
     per_depth = result.groupby("max_depth")
     assert (per_depth.holdout_rows.sum() == len(scaled)).all()
@@ -114,8 +132,8 @@ def test_cross_validation(spark, large_dir, scaled):
     assert result.mean_auc.max() >= 0.95
 
 
-def test_a_saved_model_ranks_the_history_like_the_rules(spark, large_dir):
-    result = models.predict_transactions(spark, large_dir).toPandas()
+@result_of(models.predict_transactions)
+def test_a_saved_model_ranks_the_history_like_the_rules(result, large_dir):
     expected = run_sql(f"SELECT transaction_hash, risk_score FROM ({FRAUD_FEATURES})", large_dir)
     assert_same_rows(result[expected.column_names].to_numpy(), expected)
     assert (result.is_fraud == (result.confidence > 0.5)).all()

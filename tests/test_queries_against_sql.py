@@ -1,14 +1,12 @@
 """Every query that SQL can state, compared with that SQL on ordinary, awkward and empty tables."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from chainsieve.plans.catalog import all_queries
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, side_by_side
 
 QUERIES = all_queries()
 
@@ -19,22 +17,17 @@ def sql_of(name: str) -> str | None:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected queries, started side by side, since each alone leaves most cores idle."""
+def folders(sample_dir, awkward_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
-    def run(name: str, data_dir: str):
-        return QUERIES[name](spark, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+@pytest.fixture(scope="module")
+def running(request, spark, folders):
+    with side_by_side(request, lambda name, tables: QUERIES[name](spark, folders[tables]).toArrow()) as started:
+        yield started
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_equals_its_sql(request, results, name, tables):
-    assert_same_table(results[name, tables].result(), run_sql(sql_of(name), request.getfixturevalue(tables)))
+def test_query_equals_its_sql(request, running, folders, name, tables):
+    assert_same_table(running[request.node].result(), run_sql(sql_of(name), folders[tables]))

@@ -92,6 +92,8 @@ def test_upserts_replace_by_key_and_survive_replays_stops_and_compaction(spark,
     assert table.upsert(notes(spark, (2, None, TUESDAY)), 2)
     assert_same_rows(table.read(), [(1, "a", MONDAY), (2, None, TUESDAY), (3, "d", MONDAY)])
     assert table.obsolete_folders() == []
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.upsert(notes(spark), 0)
 
     table.upsert(notes(spark, (3, "e", MONDAY)))
     table.upsert(notes(spark, (1, "f", MONDAY)))
