@@ -2,23 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, VariantType
 
+from chainsieve.schemas import LONG, STRING, record
 
-def parse_object(text: Column, keys: Sequence[str]) -> Column:
-    """A struct of the object's top-level ``keys`` as variants; null unless the text is one JSON object.
+_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
-    The result is a one-row generator, so it must be selected as a column of its own. That keeps the
-    optimizer from copying the parse into each filter that follows.
-    """
-    # Spark stops reading after the first value. Inside a list that has to end in the text's own
-    # checksum, anything that trails the object breaks the parse or displaces the checksum.
+
+def with_parsed_object(rows: DataFrame, name: str, text: Column, keys: Sequence[str]) -> DataFrame:
+    """Add a struct of the text's top-level ``keys`` as variants; null unless it is one well-formed JSON object."""
+    # Spark stops reading after the first value. So the text goes into a list between two copies of its
+    # own checksum, where anything that trails the object breaks the parse or displaces one of them.
     checksum = F.xxhash64(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
-    members = "struct<" + ", ".join(f"`{key}`: variant" for key in keys) + ">"
-    stands_alone = F.try_variant_get(parsed, "$[1]", "bigint") == checksum
-    return F.explode(F.array(F.when(stands_alone, F.try_variant_get(parsed, "$[0]", members))))
+    mark = F.concat(F.lit('{"_checksum":'), checksum.cast("string"), F.lit("}"))
+    framed = F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+    members = record(_checksum=LONG, **dict.fromkeys(keys, VariantType()))
+    parsed = F.from_json(framed, record(items=ArrayType(members), error=STRING), _STRICT_SYNTAX)
+
+    before, content, after = (F.get("_parsed.items", place) for place in range(3))
+    is_one_object = F.isnull("_parsed.error") & (before["_checksum"] == checksum) & (after["_checksum"] == checksum)
+    return (
+        rows.withColumn("_parsed", _evaluated_once(parsed))
+        .withColumn(name, _evaluated_once(F.when(is_one_object, content)))
+        .drop("_parsed")
+    )
 
 
 def is_present(value: Column) -> Column:
@@ -40,3 +49,8 @@ def as_number(value: Column) -> Column:
 def as_long(value: Column) -> Column:
     """A JSON number without fraction or exponent that fits 64 bits; null for any other value."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
+
+
+def _evaluated_once(value: Column) -> Column:
+    """The value as a one-row generator, which the optimizer does not copy into each filter that uses it."""
+    return F.explode_outer(F.array(value))

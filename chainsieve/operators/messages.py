@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsieve import schemas
-from chainsieve.functions.fields import ERROR_SEPARATOR, TRANSACTION_RULES, Field, FieldRule, error_messages
-from chainsieve.functions.json_values import as_long, as_number, as_text, is_present, parse_object
+from chainsieve.functions.fields import ERROR_SEPARATOR, TRANSACTION_RULES, Field, FieldRule, error_messages, passes
+from chainsieve.functions.json_values import as_long, as_number, as_text, is_present, with_parsed_object
 from chainsieve.operators.features import DEFAULT_SETTINGS, FeatureSettings, features_from_history
 from chainsieve.operators.profiles import History
 from chainsieve.operators.validation import with_verdict
@@ -26,13 +26,14 @@ SCORED_MESSAGE = schemas.record(
 def check_messages(messages: DataFrame, rules: Sequence[FieldRule] = TRANSACTION_RULES) -> DataFrame:
     """Every message with the fields of its payload, numbers as doubles, and its verdict."""
     keys = [*(rule.name for rule in rules), "input"]
-    parsed = messages.select("*", parse_object(F.col("payload"), keys).alias("body"))
+    parsed = with_parsed_object(messages, "body", F.col("payload"), keys)
     body = F.col("body")
     values = {rule.name: (as_text if rule.kind == "string" else as_number)(body[rule.name]) for rule in rules}
     typed = parsed.withColumns({**values, "input": as_text(body["input"])})
+    fields = {rule: _field(rule) for rule in rules}
     # As a list, the messages stay out of the stage's generated method, which would outgrow the JIT compiler.
-    applicable = F.array_compact(F.array(*error_messages({rule: _field(rule) for rule in rules})))
-    errors = F.when(body.isNull(), "Invalid JSON").otherwise(F.array_join(applicable, ERROR_SEPARATOR))
+    applicable = F.array_join(F.array_compact(F.array(*error_messages(fields))), ERROR_SEPARATOR)
+    errors = F.when(body.isNull(), "Invalid JSON").when(passes(fields), "").otherwise(applicable)
     return with_verdict(typed, errors).drop("payload", "body")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainsieve.functions.json_values import as_long, as_number, as_text, parse_object
+from chainsieve.functions.json_values import as_long, as_number, as_text, with_parsed_object
 from chainsieve.functions.times import parse_utc_time
 
 SLOW_SECONDS = 1.0
@@ -26,7 +26,7 @@ _URL_PATH = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/?#]*)?([^?#]*)"
 def parse_log(log: DataFrame) -> DataFrame:
     """Every line with ``is_readable``, its ``event_time`` and its fields, null if absent or mistyped."""
     fields, entry = _ACCESS_FIELDS | _REQUEST_FIELDS, F.col("entry")
-    return log.select("*", parse_object(F.col("line"), ["timestamp", *fields]).alias("entry")).select(
+    return with_parsed_object(log, "entry", F.col("line"), ["timestamp", *fields]).select(
         "line_id",
         "line",
         entry.isNotNull().alias("is_readable"),

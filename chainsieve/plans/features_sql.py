@@ -159,7 +159,7 @@ RISK_SCORE = f"""
 SELECT transaction_hash, risk_score AS exported_score, {_SCORE} AS risk_score, {_REASONS} AS reasons
 FROM (
     SELECT transaction_hash, risk_score, is_contract_interaction,
-        coalesce(nullif(COLUMNS('_(anomaly|count|ratio|amount)$'), 'NaN'::DOUBLE), 0)
+        coalesce(replace(COLUMNS('_(anomaly|count|ratio|amount)$')::VARCHAR, 'nan', '0')::DOUBLE, 0)
     FROM feature_exports
 )
 """

@@ -106,16 +106,22 @@ def test_calendar_arithmetic_ignores_the_session_zone(spark):
     ("text", "is_object"),
     [
         ('{"a": 1}', True),
+        ('{"a": 1, "a": 2}', True),
         (' {"b": [1, {"a": 2}]}\n', True),
         ('{"a": 1} trailing', False),
         ('{"a": 1}{"a": 2}', False),
         ('{"a": 1},5]', False),
+        ('{"a": 1}, {"a": 2}', False),
+        ('{"a": 1}], "items": [{}, {"a": 2}', False),
         ('{"a": 1,}', False),
+        ('{"a": tru, "b": 1}', False),
+        ('{"b": "\\x", "a": 1}', False),
+        ('{"b": [1 2], "a": 1}', False),
         ('{"a": NaN}', False),
         ('[{"a": 1}]', False),
         ('"{}"', False),
     ],
 )
 def test_only_one_well_formed_object_parses(spark, text, is_object):
-    parsed = spark.range(1).select(json_values.parse_object(F.lit(text), ["a"]).alias("members"))
+    parsed = json_values.with_parsed_object(spark.range(1), "members", F.lit(text), ["a"])
     assert rows_of(parsed.select(F.isnotnull("members"))) == [(is_object,)]
