@@ -49,6 +49,12 @@ _STREAMS = {
 }
 
 
+def queries() -> None:
+    """List the ready-made queries and what each returns."""
+    for name, function in all_queries().items():
+        print(f"{name:32}{function.__doc__}")
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> None:
     """Run a ready-made query over a folder of tables, and show its first rows or write all as Parquet."""
     result = all_queries()[name](spark, data_dir)
@@ -178,6 +184,7 @@ def stream(spark: SparkSession, name: str, landing: str, output: str, interval:
 
 
 COMMANDS = (
+    queries,
     query,
     feature_run,
     export_blocks,
@@ -210,12 +217,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chainsieve").setLevel(logging.INFO)
-    options.pop("command")(SparkSession.getActiveSession() or build_session(), **options)
+    command = options.pop("command")
+    if "spark" in inspect.signature(command).parameters:
+        options["spark"] = SparkSession.getActiveSession() or build_session()
+    command(**options)
 
 
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable, names: Sequence[str] | None) -> None:
     parser.set_defaults(command=command)
-    _, *parameters = inspect.signature(command).parameters.values()
+    parameters = [parameter for name, parameter in inspect.signature(command).parameters.items() if name != "spark"]
     for parameter in parameters:
         option, default = "--" + parameter.name.replace("_", "-"), parameter.default
         if parameter.name == "name":

@@ -76,7 +76,8 @@ def run_features(blocks: DataFrame, output: str, settings: RunSettings = DEFAULT
         return manifest
 
     try:
-        outcome = _process(blocks, f"{output}/run_{run['run_id']}", started, settings)
+        folder = files.qualified(blocks.sparkSession, f"{output}/run_{run['run_id']}")
+        outcome = _process(blocks, folder, started, settings)
     except Exception as error:
         finish({"status": "error", "error": str(error)})
         raise

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainsieve.jobs.history import load_profiles, store_profiles
 from chainsieve.jobs.scoring import score_requests
 from chainsieve.ml import inspection, tuning
 from chainsieve.ml.model import FraudModel, fit_model
@@ -75,6 +76,15 @@ def batch_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.predictions.select("request_id", *_VERDICT)
 
 
+def request_scoring_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict of a saved model on each request in the context of stored profiles, as in training."""
+    profiles, output = scratch_folder(spark, "profiles"), scratch_folder(spark, "scoring")
+    store_profiles(read_table(spark, data_dir, "chain_transactions"), profiles)
+    requests = read_table(spark, data_dir, "scoring_requests")
+    run = score_requests(requests, save_default_model(spark, data_dir), output, load_profiles(spark, profiles))
+    return run.predictions.select("request_id", *_VERDICT)
+
+
 def save_default_model(spark: SparkSession, data_dir: str) -> str:
     """Train the default classifier on the exported features, save it, and return its path."""
     path = scratch_folder(spark, "model")

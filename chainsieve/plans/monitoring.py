@@ -12,7 +12,7 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same measures day by day."""
+    """Accuracy, precision, recall, F1 and fraud rates of logged predictions, day by day."""
     dated = _reviewed(spark, data_dir).withColumn("day", predictions.log_day())
     return evaluation.classification_metrics(dated, ["day"]).select("day", "samples", *evaluation.RATES)
 

@@ -8,7 +8,6 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +39,14 @@ class PartitionedTable:
         prefix = f"{self.partition}="
         return [name.removeprefix(prefix) for name in files.children(self.spark, self.path) if name.startswith(prefix)]
 
+    def folders(self, values: Iterable) -> list[str]:
+        """The folders of those of the values that have one."""
+        present = set(map(_folder_value, values)) & set(self.partitions())
+        return [f"{self.path}/{self.partition}={value}" for value in sorted(present)]
+
     def read_partitions(self, values: Iterable) -> DataFrame:
         """Some partitions, without listing the files of the others."""
-        present = sorted(set(map(_folder_value, values)) & set(self.partitions()))
-        if not present:
-            return small_table(self.spark, [], self.schema)
-        folders = [f"{self.path}/{self.partition}={value}" for value in present]
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return _read_folders(self.spark, self.path, self.folders(values), self.schema)
 
     def append(self, rows: DataFrame) -> None:
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
@@ -88,6 +87,7 @@ class Version(NamedTuple):
     number: int
     is_full: bool
     folder: str
+    marker: str
 
 
 @dataclass(frozen=True)
@@ -99,8 +99,7 @@ class Versions:
 
     def committed(self) -> list[Version]:
         """Oldest first. A full version makes all before it obsolete."""
-        names = files.children(self.spark, f"{self.path}/_committed")
-        return sorted(Version(int(name.split("-")[0]), "-full-" in name, f"{self.path}/{name}") for name in names)
+        return sorted(map(self._version, files.children(self.spark, f"{self.path}/_committed")))
 
     def next_number(self) -> int:
         return max((version.number for version in self.committed()), default=-1) + 1
@@ -108,9 +107,13 @@ class Versions:
     @contextmanager
     def writing(self, number: int, is_full: bool = False) -> Iterator[str]:
         """A new folder, committed if the ``with`` block ends without an error."""
-        name = f"{number:012d}-{'full' if is_full else 'changes'}-{uuid.uuid4().hex}"
-        yield f"{self.path}/{name}"
-        files.write_text(self.spark, f"{self.path}/_committed/{name}", "")
+        version = self._version(f"{number:012d}-{'full' if is_full else 'changes'}-{uuid.uuid4().hex}")
+        yield version.folder
+        files.write_text(self.spark, version.marker, "")
+
+    def _version(self, name: str) -> Version:
+        number, kind, _ = name.split("-")
+        return Version(int(number), kind == "full", f"{self.path}/commit={name}", f"{self.path}/_committed/{name}")
 
 
 @dataclass(frozen=True)
@@ -146,13 +149,10 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         live = [version.folder for version in self._live()]
-        if not live:
-            return small_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(record(self.schema, _version=LONG))
-        base = reader.parquet(live[0]).select(*self.schema.names)
-        if len(live) == 1:
+        base = _read_folders(self.spark, self.path, live[:1], self.schema)
+        if len(live) <= 1:
             return base
-        changes = reader.parquet(*live[1:])
+        changes = _read_folders(self.spark, self.path, live[1:], record(self.schema, _version=LONG))
         values = [F.max_by(name, "_version").alias(name) for name in self.schema.names if name not in self.keys]
         unchanged = base.join(changes.select(*self.keys), list(self.keys), "left_anti")
         return unchanged.unionByName(changes.groupBy(*self.keys).agg(*values)).select(*self.schema.names)
@@ -163,10 +163,10 @@ class KeyedTable:
         if len(live) > 1:
             self._write(self.read(), live[-1].number, is_full=True)
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders that compaction has replaced, for the storage's own clean-up to remove."""
+    def obsolete_versions(self) -> list[Version]:
+        """Those that compaction has replaced. The storage's own clean-up may remove their folders and markers."""
         live = self._live()
-        return [version.folder for version in self.versions.committed() if version not in live]
+        return [version for version in self.versions.committed() if live and version < live[0]]
 
     def _live(self) -> list[Version]:
         committed = self.versions.committed()
@@ -196,17 +196,22 @@ class RebuildableTable:
             files.write_text(self.spark, f"{folder}/_partitions", "\n".join(sorted(covered)))
 
     def read(self) -> DataFrame:
-        parts, replaced = [], set()
+        folders, replaced = [], set()
         for version in reversed(Versions(self.spark, self.path).committed()):
-            current = set(files.read_text(self.spark, f"{version.folder}/_partitions").split()) - replaced
-            if current:
-                parts.append(self._build(version.folder).read_partitions(current))
-                replaced |= current
-        return reduce(DataFrame.unionByName, parts) if parts else small_table(self.spark, [], self.schema)
+            covered = set(files.read_text(self.spark, f"{version.folder}/_partitions").split())
+            folders += self._build(version.folder).folders(covered - replaced)
+            replaced |= covered
+        return _read_folders(self.spark, self.path, folders, self.schema)
 
     def _build(self, folder: str) -> PartitionedTable:
         return PartitionedTable(self.spark, folder, self.schema, self.partition)
 
 
+def _read_folders(spark: SparkSession, table_path: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+    if not folders:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).option("basePath", table_path).parquet(*folders).select(*schema.names)
+
+
 def _folder_value(value) -> str:
     return _NULL_PARTITION if value is None else str(value)

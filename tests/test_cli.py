@@ -57,6 +57,7 @@ def test_jobs_over_transactions(spark, run, awkward_dir, tmp_path):
 
 
 def test_queries_audit_and_streams(spark, run, awkward_dir, tmp_path):
+    assert "The newest landed block" in run("queries")
     assert "latest_block" in run("query chain_head IN")
     run("load-audit OUT/trail --registry IN/model_registry.parquet")
     assert spark.read.parquet(f"{tmp_path}/trail/audit").count() == 3

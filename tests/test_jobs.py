@@ -73,7 +73,7 @@ def test_the_batch_run_writes_every_output_and_lists_it_in_its_manifest(spark, o
     assert set(run.paths) == {"archive", "all", "train", "test"}
     assert collection.read_archive(spark, run.paths["archive"]).count() == 3
     assert read_csv(spark, run.paths["all"], feature_run.CLEANED_FEATURES).count() == 2
-    assert list(Path(run.paths["test"]).glob("*.csv.gz"))
+    assert list(Path(run.paths["test"].removeprefix("file:")).glob("*.csv.gz"))
     quarantined = spark.read.parquet(f"{output}/run_{run.run_id}/quarantine")
     assert values(quarantined, "errors") == ["Missing required field: to_address"]
 

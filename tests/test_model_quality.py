@@ -8,7 +8,13 @@ import pandas as pd
 import pytest
 
 from chainsieve.plans import models
-from chainsieve.plans.features_sql import FRAUD_FEATURES, NO_HISTORY, NORMALIZE_REQUESTS, features_of
+from chainsieve.plans.features_sql import (
+    FRAUD_FEATURES,
+    NO_HISTORY,
+    NORMALIZE_REQUESTS,
+    REQUEST_FEATURES_WITH_HISTORY,
+    features_of,
+)
 from chainsieve.plans.preparation_sql import STANDARDIZE_FEATURES
 from tests.support import assert_same_rows, pairwise_auc, run_sql, side_by_side
 
@@ -140,6 +146,13 @@ def test_a_saved_model_ranks_the_history_like_the_rules(result, large_dir):
     assert pairwise_auc(result.risk_score > 0.5, result.confidence) >= 0.9
 
 
+@result_of(models.request_scoring_with_history)
+def test_with_stored_profiles_a_model_ranks_requests_like_the_rules(result, large_dir):
+    expected = run_sql(f"SELECT request_id, risk_score FROM ({REQUEST_FEATURES_WITH_HISTORY})", large_dir)
+    assert_same_rows(zip(result.request_id, result.risk_score, strict=True), expected)
+    assert pairwise_auc(result.risk_score > 0.5, result.confidence) >= 0.9
+
+
 def test_every_accepted_request_is_scored_without_history(spark, awkward_dir):
     result = models.batch_request_scoring(spark, awkward_dir)
     expected = run_sql(features_of(NORMALIZE_REQUESTS, NO_HISTORY, "request_id,"), awkward_dir)

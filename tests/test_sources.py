@@ -91,15 +91,15 @@ def test_upserts_replace_by_key_and_survive_replays_stops_and_compaction(spark,
         table.upsert(failing_notes(spark), 2)
     assert table.upsert(notes(spark, (2, None, TUESDAY)), 2)
     assert_same_rows(table.read(), [(1, "a", MONDAY), (2, None, TUESDAY), (3, "d", MONDAY)])
-    assert table.obsolete_folders() == []
+    assert table.obsolete_versions() == []
     with pytest.raises(ValueError, match="another checkpoint"):
         table.upsert(notes(spark), 0)
 
     table.upsert(notes(spark, (3, "e", MONDAY)))
     table.upsert(notes(spark, (1, "f", MONDAY)))
     assert_same_rows(table.read(), [(1, "f", MONDAY), (2, None, TUESDAY), (3, "e", MONDAY)])
-    assert len(table.obsolete_folders()) == 4
-    assert not any(folder in path for folder in table.obsolete_folders() for path in table.read().inputFiles())
+    assert len(table.obsolete_versions()) == 4
+    assert not any(old.folder in path for old in table.obsolete_versions() for path in table.read().inputFiles())
 
 
 def test_a_rebuild_replaces_its_partitions_at_once_or_not_at_all(spark, output):
