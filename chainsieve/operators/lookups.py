@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from chainsieve.session import small_table
 
+# A key is busy once its rows fill MIN_PIECES pieces. Fewer rows are no burden for one task.
 ROWS_PER_PIECE = 10_000
+MIN_PIECES = 10
 MAX_PIECES = 10_000
+# Only the busiest keys are salted. Each of the others then holds too small a share of the rows to matter.
 MAX_BUSY_KEYS = 50_000
 SAMPLE_FRACTION = 0.001
 MAX_BROADCAST_ROWS = 100_000
@@ -22,9 +25,9 @@ BusyKeys = dict[int, int]
 
 
 def busy_keys(counts: DataFrame, keys: Sequence[str], row_count: Column) -> BusyKeys:
-    """The keys with more rows than one piece holds, from a table that counts each key's rows."""
+    """The keys whose rows should be spread, from a table that counts each key's rows."""
     sizes = counts.select(F.xxhash64(*keys).alias("key"), row_count.alias("rows"))
-    busiest = sizes.where(F.col("rows") > ROWS_PER_PIECE).orderBy(F.desc("rows")).limit(MAX_BUSY_KEYS)
+    busiest = sizes.where(F.col("rows") > MIN_PIECES * ROWS_PER_PIECE).orderBy(F.desc("rows")).limit(MAX_BUSY_KEYS)
     return {key: min(math.ceil(rows / ROWS_PER_PIECE), MAX_PIECES) for key, rows in busiest.collect()}
 
 

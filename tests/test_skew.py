@@ -17,6 +17,7 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 def small_pieces(monkeypatch):
     """Treat a key as busy from a handful of rows on."""
     monkeypatch.setattr(lookups, "ROWS_PER_PIECE", 3)
+    monkeypatch.setattr(lookups, "MIN_PIECES", 1)
     monkeypatch.setattr(lookups, "SAMPLE_FRACTION", 0.5)
 
 
