@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsieve import schemas
@@ -29,6 +29,11 @@ class ScoringRun(NamedTuple):
     rejected: int
 
 
+def scoring_trail(spark: SparkSession, output: str) -> AuditTrail:
+    """The audit trail of a scoring run or stream. The events of one append all have the same date."""
+    return AuditTrail(spark, f"{output}/audit", rebalance=False)
+
+
 def predict_requests(normalized: DataFrame, model: FraudModel, history: History | None = None) -> DataFrame:
     """Each normalised request with its features, its prediction and itself as JSON in ``input_data``.
 
@@ -49,7 +54,7 @@ def score_requests(requests: DataFrame, model_path: str, output: str, history: H
         spark,
         predictions.agg(F.count("*"), F.count_if("is_fraud")).first,
         lambda: set_aside(rejected, f"{output}/rejected"),
-        lambda: AuditTrail(spark, f"{output}/audit").append(request_prediction_events(predictions)),
+        lambda: scoring_trail(spark, output).append(request_prediction_events(predictions)),
     )
     log.info("Model %s scored %d requests and flagged %d", model.version, scored, flagged)
     return ScoringRun(predictions, scored, flagged, rejected_count)

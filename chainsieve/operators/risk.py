@@ -11,6 +11,7 @@ from chainsieve.operators.features import DEFAULT_SETTINGS, FeatureSettings, fra
 from chainsieve.operators.lookups import estimate_busy_keys, lookup
 from chainsieve.operators.predictions import reviewed_outcomes
 from chainsieve.operators.ranking import first_rows
+from chainsieve.operators.validation import valid_rows
 from chainsieve.schemas import IDENTIFIERS
 
 
@@ -24,9 +25,11 @@ def riskiest(features: DataFrame, count: int = 100, rules: Sequence[Rule] = RISK
 def features_with_outcomes(
     transactions: DataFrame, log: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The transactions' features with the reviewed ``label`` of their hash, null if there is none."""
+    """The features of the valid transactions with the reviewed ``label`` of their hash, null if there is none."""
+    # Sampled before validation, this reads no column but the hash.
     busy = estimate_busy_keys(transactions, ["hash"])
-    return lookup(fraud_features(transactions, settings=settings), reviewed_outcomes(log), ["transaction_hash"], busy)
+    features = fraud_features(valid_rows(transactions), settings=settings)
+    return lookup(features, reviewed_outcomes(log), ["transaction_hash"], busy)
 
 
 def backtest_rules(labelled: DataFrame, rules: Sequence[Rule] = RISK_RULES) -> DataFrame:

@@ -89,8 +89,8 @@ def riskiest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each risk rule fires, and how well it matches reviewed fraud."""
-    log = read_table(spark, data_dir, "prediction_log")
-    return risk.backtest_rules(risk.features_with_outcomes(_valid_history(spark, data_dir), log))
+    transactions, log = (read_table(spark, data_dir, name) for name in ("chain_transactions", "prediction_log"))
+    return risk.backtest_rules(risk.features_with_outcomes(transactions, log))
 
 
 def batch_feature_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,8 +48,8 @@ def synthetic_label_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confirmed_label_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default classifier's predictions when it learns reviewed outcomes from raw transactions."""
-    transactions = valid_rows(read_table(spark, data_dir, "chain_transactions"))
-    return _both_sides(train_on_outcomes(transactions, read_table(spark, data_dir, "prediction_log")))
+    transactions, log = (read_table(spark, data_dir, name) for name in ("chain_transactions", "prediction_log"))
+    return _both_sides(train_on_outcomes(transactions, log))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

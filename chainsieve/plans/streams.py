@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsieve import schemas
+from chainsieve.jobs.scoring import scoring_trail
 from chainsieve.plans.models import save_default_model
 from chainsieve.sources.chain_tables import transaction_table
 from chainsieve.sources.tables import stream_table
@@ -12,7 +13,7 @@ from chainsieve.streaming.chain_monitor import start_chain_monitor
 from chainsieve.streaming.fraud_rate import fraud_rate_table, start_fraud_rate
 from chainsieve.streaming.message_scoring import scored_message_table, start_message_scoring
 from chainsieve.streaming.network_windows import network_window_table, start_network_windows
-from chainsieve.streaming.request_scoring import scoring_trail, start_request_scoring
+from chainsieve.streaming.request_scoring import start_request_scoring
 from chainsieve.streaming.runner import UNTIL_CAUGHT_UP
 
 

@@ -15,6 +15,7 @@ class AuditTrail:
 
     spark: SparkSession
     path: str
+    rebalance: bool = True
 
     def append(self, events: DataFrame) -> None:
         """Add the ``AUDIT_EVENT`` rows that are not there yet, so a repeated load doubles nothing."""
@@ -26,4 +27,5 @@ class AuditTrail:
     @property
     def _table(self) -> AppendOnlyTable:
         schema = schemas.record(schemas.AUDIT_EVENT, event_date=schemas.DATE)
-        return AppendOnlyTable(self.spark, self.path, schema, "event_date", ("event_id", "event_type"))
+        keys = ("event_id", "event_type")
+        return AppendOnlyTable(self.spark, self.path, schema, "event_date", keys, rebalance=self.rebalance)

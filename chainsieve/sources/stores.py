@@ -7,7 +7,7 @@ at, and a reader is never left with files vanishing under it.
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +24,17 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A plain Parquet table with a folder for each value of a date or integer column."""
+    """A plain Parquet table with a folder for each value of a date or integer column.
+
+    ``rebalance`` shuffles an append so that a small partition becomes one file and a large one is
+    still written by many tasks. It is of no use where each append falls into a single partition.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition: str
+    rebalance: bool = field(default=True, kw_only=True)
 
     def read(self) -> DataFrame:
         return read_if_written(self.spark, self.path, self.schema)
@@ -49,8 +54,8 @@ class PartitionedTable:
         return _read_folders(self.spark, self.path, self.folders(values), self.schema)
 
     def append(self, rows: DataFrame) -> None:
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.partition)
+        ordered = rows.select(*self.schema.names)
+        balanced = ordered.hint("rebalance", self.partition) if self.rebalance else ordered
         balanced.write.mode("append").partitionBy(self.partition).parquet(self.path)
 
 

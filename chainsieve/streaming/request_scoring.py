@@ -10,23 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainsieve import schemas
 from chainsieve.functions.times import processing_time, utc_now
-from chainsieve.jobs.scoring import predict_requests
+from chainsieve.jobs.scoring import predict_requests, scoring_trail
 from chainsieve.ml.model import FraudModel
 from chainsieve.ml.store import Activations, ModelStore
 from chainsieve.operators.audit import request_prediction_events
 from chainsieve.operators.profiles import History
 from chainsieve.operators.requests import normalize_requests
 from chainsieve.session import cached
-from chainsieve.sources.audit_trail import AuditTrail
 from chainsieve.sources.stores import AppendOnlyTable
 from chainsieve.streaming.runner import BLOCK_SECONDS, start_batches
 
 
-def scoring_trail(spark: SparkSession, output: str) -> AuditTrail:
-    """A scoring stream's predictions and model changes."""
-    return AuditTrail(spark, f"{output}/audit")
-
-
 def rejected_request_table(spark: SparkSession, output: str) -> AppendOnlyTable:
     schema = schemas.record(schemas.SCORING_REQUEST, reason=schemas.STRING, rejected_date=schemas.DATE)
     return AppendOnlyTable(spark, f"{output}/rejected", schema, "rejected_date", ["request_id"])

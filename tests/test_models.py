@@ -15,7 +15,6 @@ from chainsieve.ml.model import FraudModel, fit_model, fit_prepared
 from chainsieve.ml.preparation import INPUTS, Preparation, training_set
 from chainsieve.ml.store import ModelStore
 from chainsieve.ml.training import train, train_on_outcomes
-from chainsieve.operators.validation import valid_rows
 from chainsieve.session import small_table
 from chainsieve.sources.tables import read_table
 from tests.support import INF, NAN, assert_same_rows, pairwise_auc, rows_of, values
@@ -116,7 +115,7 @@ def test_a_model_does_not_depend_on_how_its_rows_were_stored(rings):
 
 
 def test_held_out_outcomes_never_influence_the_model(spark, awkward_dir):
-    transactions = valid_rows(read_table(spark, awkward_dir, "chain_transactions"))
+    transactions = read_table(spark, awkward_dir, "chain_transactions")
     log = read_table(spark, awkward_dir, "prediction_log").where("label IN (0, 1)")
 
     def confidences(reviews):

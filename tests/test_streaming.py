@@ -9,7 +9,7 @@ import pytest
 
 from chainsieve import schemas
 from chainsieve.jobs.feature_run import RunSettings
-from chainsieve.jobs.scoring import score_requests
+from chainsieve.jobs.scoring import score_requests, scoring_trail
 from chainsieve.ml.mllib import RandomForest
 from chainsieve.ml.model import fit_prepared
 from chainsieve.ml.preparation import training_set
@@ -139,7 +139,7 @@ def test_streamed_requests_get_the_batch_verdict_once_each(spark, feed, tmp_path
 
     batch = score_requests(requests, model_path, f"{tmp_path}/batch")
     columns = ["request_id", "input_data", "risk_score", "prediction", "confidence", "model_version"]
-    events = request_scoring.scoring_trail(spark, output).read()
+    events = scoring_trail(spark, output).read()
     assert_same_rows(events.select(*columns), batch.predictions.select(*columns), tolerance=0)
     assert list(json.loads(events.first().input_data)) == schemas.TRANSACTION.names
     assert request_scoring.rejected_request_table(spark, output).read().count() == batch.rejected
@@ -174,7 +174,7 @@ def test_a_running_stream_follows_the_active_model_and_audits_each_switch(spark,
         query.stop()
 
     # A switch bears the time of the first batch that the new model scores.
-    events = request_scoring.scoring_trail(spark, output).read().orderBy("event_time", "event_type")
+    events = scoring_trail(spark, output).read().orderBy("event_time", "event_type")
     assert rows_of(events.select("request_id", "risk_score", "old_version", "model_version")) == [
         (None, None, "none", first.version),
         (1, 0, None, first.version),
