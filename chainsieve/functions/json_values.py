@@ -9,6 +9,18 @@ from pyspark.sql.types import ArrayType, VariantType
 from chainsieve.schemas import LONG, STRING, record
 
 _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+# The parser refuses a number with more characters than this.
+_LONGEST_NUMBER = 1_000
+_STRING_OR_OVERLONG_DIGITS = r'("(?:[^"\\]++|\\.)*+"?)|(?<!\d)(\d{400})\d++(?![\d.]*+[eE])'
+
+
+def shorten_numbers(text: Column) -> Column:
+    """JSON text with overlong numbers cut to a length that the parser accepts. Strings stay whole.
+
+    The digits that remain are more than a double can hold or reach, so it reads the same.
+    """
+    shortened = F.regexp_replace(text, _STRING_OR_OVERLONG_DIGITS, "$1$2")
+    return F.when(F.octet_length(text) > _LONGEST_NUMBER, shortened).otherwise(text)
 
 
 def with_parsed_object(rows: DataFrame, name: str, text: Column, keys: Sequence[str]) -> DataFrame:

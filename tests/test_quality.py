@@ -1,5 +1,6 @@
 """Validation with the caller's own rules, outlier flags, cleaning and splits."""
 
+import json
 import math
 import time
 from collections import Counter
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from chainsieve import schemas
 from chainsieve.functions.fields import FieldRule
 from chainsieve.operators import cleaning, outliers, predictions, summaries, validation
+from chainsieve.operators.messages import check_messages
 from chainsieve.operators.requests import normalize_requests
 from chainsieve.operators.splitting import train_test_split, with_folds
 from chainsieve.plans import preparation
 from chainsieve.session import small_table
 from chainsieve.sources.tables import read_table
-from tests.support import INF, NAN, assert_same_rows, request, rows_of, values
+from tests.support import INF, NAN, assert_same_rows, request, rows_of, transaction, values
 
 
 def test_errors_come_as_missing_then_mistyped_then_out_of_bounds(spark):
@@ -51,6 +53,20 @@ def test_an_absent_feature_fails_every_row_and_negative_infinity_fails_twice(spa
     ]
 
 
+def test_json_numbers_of_any_length_are_numbers_and_long_strings_stay_whole(spark):
+    digits = "1" * 3_000
+    call_data = f'0x"{digits}'
+    template = json.dumps(transaction(value="?", block_number="?", input=call_data))
+    payloads = [(template.replace('"?"', number),) for number in (digits, f"-{digits}", f"2.{digits}")]
+    checked = check_messages(small_table(spark, payloads, "payload string"))
+    assert rows_of(checked.select("value", "errors")) == [
+        (INF, ""),
+        (-INF, "Invalid value for value: must be >= 0; Invalid value for block_number: must be >= 0"),
+        (float(f"2.{digits}"), "Invalid type for block_number"),
+    ]
+    assert values(checked, "input") == [call_data] * 3
+
+
 def test_rejected_requests_say_why(spark):
     rows = [request(1), request(2, to_address=None, value=NAN), request(3, gas_price=9e9)]
     accepted, rejected = normalize_requests(small_table(spark, rows, schemas.SCORING_REQUEST))
