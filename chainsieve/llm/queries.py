@@ -95,7 +95,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_warc(warc.page_records(read(spark, data_dir, "pages")), folder)
 
     def records(kind: str, **options) -> DataFrame:
-        chosen = warc.read_warc(spark, folder, **options).where(F.col("record_type") == kind)
+        chosen = warc.read_warc(spark, folder, F.col("record_type") == kind, **options)
         return chosen.withColumn("page_id", warc.page_id().cast("long"))
 
     facts = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": warc.base32_sha1(F.col("payload"))}

@@ -1,5 +1,7 @@
 """Web pages into WARC archives, with repeated payloads stored once, and back out of them."""
 
+import uuid
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,21 +16,28 @@ from chainsieve.sources.workspace import checkpointed
 PAGE_ID_HEADER = "page-id"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_registered: weakref.WeakSet[SparkSession] = weakref.WeakSet()
+
 
 def register_warc(spark: SparkSession) -> None:
     """Make ``format("warc")`` available, and let the session hand conditions to Python data sources."""
-    ship_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcSource)
+    if spark not in _registered:
+        ship_library(spark)
+        spark.dataSource.register(WarcSource)
+        _registered.add(spark)
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True, **options: str | int) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, where: Column | None = None, **options: str | int) -> DataFrame:
     """The records of one archive, or of all below a folder. A damaged file fails the read, which names it.
 
-    Conditions on the header columns, such as ``record_type``, are tested before a record's block is decoded.
+    What ``where`` asks of the header columns, such as ``record_type``, is tested before a record's block is decoded.
     """
     register_warc(spark)
-    return spark.read.format("warc").options(payloads=payloads, **options).load(files.qualified(spark, path))
+    records = spark.read.format("warc").options(**options).load(files.qualified(spark, path))
+    # Spark 4.1 keeps one set of pushed conditions per loaded Python source, and would apply the latest to every use of
+    # the table. Later conditions cannot pass an observation, so the result is safe to filter in several ways.
+    return (records if where is None else records.where(where)).observe(f"warc-{uuid.uuid4().hex}", F.count(F.lit(1)))
 
 
 def write_warc(records: DataFrame, folder: str, **options: str | int) -> None:

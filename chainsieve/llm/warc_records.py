@@ -28,23 +28,23 @@ class Record:
         self.headers, self._stream = headers, stream
         if not headers.get("content-length", "").isdecimal():
             raise MalformedArchive("A record has no valid Content-Length")
-        self._unread = int(headers["content-length"])
+        self.unread = int(headers["content-length"])
 
     def block(self) -> bytes:
-        return self._take(self._unread)
+        return self._take(self.unread)
 
     def skip(self) -> None:
-        if self._unread > 1 and self._stream.seekable():
-            self._stream.seek(self._unread - 1, io.SEEK_CUR)
-            self._unread = 1
-        while self._unread:
-            self._take(min(self._unread, _SKIPPED_AT_ONCE))
+        if self.unread > 1 and self._stream.seekable():
+            self._stream.seek(self.unread - 1, io.SEEK_CUR)
+            self.unread = 1
+        while self.unread:
+            self._take(min(self.unread, _SKIPPED_AT_ONCE))
 
     def _take(self, size: int) -> bytes:
         data = self._stream.read(size)
         if len(data) < size:
             raise MalformedArchive("A record is cut off")
-        self._unread -= size
+        self.unread -= size
         return data
 
 
@@ -61,7 +61,11 @@ def read_records(file: io.BufferedReader) -> Iterator[Record]:
         if len(member) < member_size:
             raise MalformedArchive("A record is cut off")
         stream = io.BufferedReader(_Inflating(member), 1024)
-        yield Record(_read_headers(stream) or {}, stream)
+        record = Record(_read_headers(stream) or {}, stream)
+        yield record
+        if not record.unread:
+            # Reading on to the end has the checksum verified.
+            stream.read()
 
     file.seek(-len(head), io.SEEK_CUR)
     stream = gzip.GzipFile(fileobj=file, mode="rb") if head.startswith(_GZIP_MAGIC) else file
@@ -113,5 +117,7 @@ class _Inflating(io.RawIOBase):
 
     def readinto(self, buffer) -> int:
         data = self._inflater.decompress(self._compressed, len(buffer))
+        if not data and not self._inflater.eof:
+            raise MalformedArchive("A gzip member is damaged")
         self._compressed, buffer[: len(data)] = self._inflater.unconsumed_tail, data
         return len(data)

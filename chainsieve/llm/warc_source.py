@@ -2,6 +2,8 @@
 
 Read options: ``partitionBytes``, the bytes of files that one task gets, and ``payloads=false`` for headers alone.
 Write options: ``compression`` (``gzip`` or ``none``) and ``fileBytes``, the size at which a task starts a new file.
+
+Spark shares pushed conditions among all uses of one ``load()``. Load anew for each filter, or use ``read_warc``.
 """
 
 import io
