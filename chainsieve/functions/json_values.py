@@ -4,42 +4,38 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, VariantType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
-from chainsieve.schemas import LONG, STRING, record
+from chainsieve.schemas import STRING, record
 
-_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
-# The parser refuses a number with more characters than this.
-_LONGEST_NUMBER = 1_000
-_STRING_OR_OVERLONG_DIGITS = r'("(?:[^"\\]++|\\.)*+"?)|(?<!\d)(\d{400})\d++(?![\d.]*+[eE])'
+_UNLIMITED = str(2**31 - 1)
+_STRICT_SYNTAX = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_error",
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
+}
+# Only for parses that build no variant, since building one recurses as deep as the text is nested.
+_ANY_DEPTH = _STRICT_SYNTAX | {"maxNestingDepth": _UNLIMITED}
+_BRACKET_OR_WHAT_LIES_BETWEEN = r'[\[\]{}]|(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++)++'
 
 
-def shorten_numbers(text: Column) -> Column:
-    """JSON text with overlong numbers cut to a length that the parser accepts. Strings stay whole.
+def with_parsed_object(rows: DataFrame, name: str, text: Column, keys: Sequence[str]) -> DataFrame:
+    """Add a struct of the text's top-level ``keys`` as variants; null unless it is one well-formed JSON object.
 
-    The digits that remain are more than a double can hold or reach, so it reads the same.
+    A variant cannot hold repeated keys or very deep nesting. In the rare text that has either, objects and arrays
+    below the top level read as empty.
     """
-    shortened = F.regexp_replace(text, _STRING_OR_OVERLONG_DIGITS, "$1$2")
-    return F.when(F.octet_length(text) > _LONGEST_NUMBER, shortened).otherwise(text)
+    members = record(**dict.fromkeys(keys, VariantType()))
+    is_well_formed = _one_object(text, record(), _ANY_DEPTH).isNotNull()
+    second_try = F.when(is_well_formed, F.from_json(_top_level(text), record(members, _checksum=STRING), _STRICT_SYNTAX))
+    return rows.withColumn(name, _evaluated_once(F.coalesce(_one_object(text, members, _STRICT_SYNTAX), second_try)))
 
 
-def with_parsed_object(rows: DataFrame, name: str, text: Column, keys: Sequence[str]) -> DataFrame:
-    """Add a struct of the text's top-level ``keys`` as variants; null unless it is one well-formed JSON object."""
-    # Spark stops reading after the first value. So the text goes into a list between two copies of its
-    # own checksum, where anything that trails the object breaks the parse or displaces one of them.
-    checksum = F.xxhash64(text)
-    mark = F.concat(F.lit('{"_checksum":'), checksum.cast("string"), F.lit("}"))
-    framed = F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
-    members = record(_checksum=LONG, **dict.fromkeys(keys, VariantType()))
-    parsed = F.from_json(framed, record(items=ArrayType(members), error=STRING), _STRICT_SYNTAX)
-
-    before, content, after = (F.get("_parsed.items", place) for place in range(3))
-    is_one_object = F.isnull("_parsed.error") & (before["_checksum"] == checksum) & (after["_checksum"] == checksum)
-    return (
-        rows.withColumn("_parsed", _evaluated_once(parsed))
-        .withColumn(name, _evaluated_once(F.when(is_one_object, content)))
-        .drop("_parsed")
-    )
+def as_written(text: Column, key: str) -> Column:
+    """The notation of the number that a well-formed object holds under a top-level key."""
+    return F.from_json(text, record(**{key: STRING}), _ANY_DEPTH)[key]
 
 
 def is_present(value: Column) -> Column:
@@ -63,6 +59,36 @@ def as_long(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
 
 
+def _one_object(text: Column, members: StructType, syntax: dict[str, str]) -> Column:
+    """The given members of the text, or null if it does not parse as exactly one object."""
+    # Spark stops reading after the first value. So the text goes into a list between two copies of its
+    # own checksum, where anything that trails the object breaks the parse or displaces one of them.
+    checksum = F.xxhash64(text).cast("string")
+    mark = F.concat(F.lit('{"_checksum":"'), checksum, F.lit('"}'))
+    framed = F.concat(F.lit('{"items":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+    # Any JSON value can be read as a string, so a key of the same name in the text itself does no harm.
+    frame = record(items=ArrayType(record(members, _checksum=STRING)), _error=STRING)
+
+    def content_if_intact(parsed: Column) -> Column:
+        before, content, after = (F.get(parsed["items"], place) for place in range(3))
+        is_intact = parsed["_error"].isNull() & (before["_checksum"] == checksum) & (after["_checksum"] == checksum)
+        return F.when(is_intact, content)
+
+    return F.transform(F.array(F.from_json(framed, frame, syntax)), content_if_intact)[0]
+
+
+def _top_level(text: Column) -> Column:
+    """A well-formed object with every object and array inside it emptied."""
+
+    def take(state: Column, part: Column) -> Column:
+        depth = state["depth"] + part.isin("{", "[").cast("int") - part.isin("}", "]").cast("int")
+        kept = F.when(F.least(state["depth"], depth) <= 1, F.concat(state["kept"], part)).otherwise(state["kept"])
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
+
+    parts = F.regexp_extract_all(text, F.lit(_BRACKET_OR_WHAT_LIES_BETWEEN), 0)
+    return F.aggregate(parts, F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept")), take)["kept"]
+
+
 def _evaluated_once(value: Column) -> Column:
     """The value as a one-row generator, which the optimizer does not copy into each filter that uses it."""
     return F.explode_outer(F.array(value))

@@ -7,14 +7,7 @@ from pyspark.sql import functions as F
 
 from chainsieve import schemas
 from chainsieve.functions.fields import ERROR_SEPARATOR, TRANSACTION_RULES, Field, FieldRule, error_messages, passes
-from chainsieve.functions.json_values import (
-    as_long,
-    as_number,
-    as_text,
-    is_present,
-    shorten_numbers,
-    with_parsed_object,
-)
+from chainsieve.functions.json_values import as_long, as_number, as_text, as_written, is_present, with_parsed_object
 from chainsieve.operators.features import DEFAULT_SETTINGS, FeatureSettings, features_from_history
 from chainsieve.operators.profiles import History
 from chainsieve.operators.validation import with_verdict
@@ -33,8 +26,7 @@ SCORED_MESSAGE = schemas.record(
 def check_messages(messages: DataFrame, rules: Sequence[FieldRule] = TRANSACTION_RULES) -> DataFrame:
     """Every message with the fields of its payload, numbers as doubles, and its verdict."""
     keys = [*(rule.name for rule in rules), "input"]
-    parsable = messages.withColumn("payload", shorten_numbers(F.col("payload")))
-    parsed = with_parsed_object(parsable, "body", F.col("payload"), keys)
+    parsed = with_parsed_object(messages, "body", F.col("payload"), keys)
     body = F.col("body")
     values = {rule.name: (as_text if rule.kind == "string" else as_number)(body[rule.name]) for rule in rules}
     typed = parsed.withColumns({**values, "input": as_text(body["input"])})
@@ -71,4 +63,4 @@ def _field(rule: FieldRule) -> Field:
 
 def _written_as_integer(key: str) -> Column:
     """Beyond 64 bits, parsing no longer tells an integer from a fraction, but the payload's text does."""
-    return as_long(F.col("body")[key]).isNotNull() | F.get_json_object("payload", f"$.{key}").rlike(r"^-?\d+$")
+    return as_long(F.col("body")[key]).isNotNull() | as_written(F.col("payload"), key).rlike(r"^-?\d+$")
