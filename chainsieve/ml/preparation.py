@@ -133,6 +133,6 @@ def _prepared(name: str, distribution: Distribution, fill: Fill) -> PreparedInpu
     infinities = distribution.negative_infinities + distribution.positive_infinities
     parts = [distribution.moments, Moments(distribution.missing, fill.missing), Moments(infinities, fill.infinite)]
     moments = Moments.pooled(parts)
-    if not math.isfinite(moments.population_std):
+    if not math.isfinite(distribution.maximum - distribution.minimum):
         raise ValueError(f"The values of {name} are too large to be scaled")
     return PreparedInput(name, fill.missing, fill.infinite, moments.mean, moments.population_std)

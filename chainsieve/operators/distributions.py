@@ -24,6 +24,9 @@ BANDS_PER_LOG_UNIT = 16
 FINER_BANDS = 8_192
 # A band with no more values than this is cut into its single values.
 SORTABLE_VALUES = 250_000
+# Values beyond about 1e100, or below 1e-100, are summed in this unit or its inverse, so that their squares fit.
+_HUGE_UNIT = 2.0**600
+_FIRST_HUGE_BAND = 230 * BANDS_PER_LOG_UNIT
 
 
 class Band(NamedTuple):
@@ -37,11 +40,11 @@ class Band(NamedTuple):
 
 @dataclass(frozen=True)
 class Moments:
-    """Count, mean and sum of squared deviations of some numbers."""
+    """Count, mean and population deviation of some numbers. Unlike a sum of squares, these cannot overflow."""
 
     count: int
     mean: float
-    squares: float = 0.0
+    population_std: float = 0.0
 
     @classmethod
     def pooled(cls, parts: Iterable["Moments"]) -> "Moments":
@@ -49,18 +52,16 @@ class Moments:
         count = sum(part.count for part in filled)
         if not count:
             return cls(0, 0.0)
-        origin = max(filled, key=lambda part: part.count).mean
-        mean = origin + sum((part.mean - origin) * (part.count / count) for part in filled)
-        squares = sum(part.squares + part.count * (part.mean - mean) * (part.mean - mean) for part in filled)
-        return cls(count, mean, squares)
+        unit = _HUGE_UNIT if max(abs(part.mean) for part in filled) > _HUGE_UNIT else 1.0
+        scaled = [(part.count / count, part.mean / unit, part.population_std / unit) for part in filled]
+        origin = max(scaled)[1]
+        mean = origin + sum(share * (own - origin) for share, own, _ in scaled)
+        deviation = math.hypot(*(math.sqrt(share) * math.hypot(spread, own - mean) for share, own, spread in scaled))
+        return cls(count, mean * unit, deviation * unit)
 
     @property
     def sample_std(self) -> float | None:
-        return math.sqrt(self.squares / (self.count - 1)) if self.count > 1 else None
-
-    @property
-    def population_std(self) -> float:
-        return math.sqrt(self.squares / self.count) if self.count else 0.0
+        return self.population_std * math.sqrt(self.count / (self.count - 1)) if self.count > 1 else None
 
 
 @dataclass(frozen=True)
@@ -101,17 +102,19 @@ def describe_columns(table: DataFrame, columns: Sequence[str]) -> dict[str, Dist
     """The distribution of each column, in one pass."""
     value = F.col("value")
     # Missing values, zero and each infinity end up in groups of their own.
-    band = F.floor(F.log(F.abs(value)) * BANDS_PER_LOG_UNIT)
+    band, own_band = F.col("band"), F.floor(F.log(F.abs(value)) * BANDS_PER_LOG_UNIT)
+    unit = F.when(band > _FIRST_HUGE_BAND, _HUGE_UNIT).when(band < -_FIRST_HUGE_BAND, 1 / _HUGE_UNIT).otherwise(1.0)
     groups = (
         stacked_values(table, columns)
         .withColumn("value", nan_to_null(value))
-        .groupBy("place", (value < 0).alias("negative"), band.alias("band"))
+        .withColumn("band", own_band)
+        .groupBy("place", (value < 0).alias("negative"), band)
         .agg(
             F.count("*").alias("size"),
             F.min(value).alias("low"),
             F.max(value).alias("high"),
-            F.avg(value).alias("mean"),
-            F.var_pop(value).alias("variance"),
+            (F.avg(value / unit) * unit).alias("mean"),
+            (F.stddev_pop(value / unit) * unit).alias("deviation"),
         )
     )
     per_column = [[] for _ in columns]
@@ -175,7 +178,7 @@ def _distribution(groups: list[dict]) -> Distribution:
     moments = Moments.pooled(
         Moments(group["size"], group["low"])
         if group["low"] == group["high"]
-        else Moments(group["size"], group["mean"], group["variance"] * group["size"])
+        else Moments(group["size"], group["mean"], group["deviation"])
         for group in finite
     )
     return Distribution(moments, bands, size_at(None), size_at(-math.inf), size_at(math.inf))

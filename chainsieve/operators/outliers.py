@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsieve.functions.numeric import column, nan_to_null, numeric_columns
-from chainsieve.operators.distributions import describe_columns, exact_quantiles, stacked_values
+from chainsieve.operators.distributions import Moments, describe_columns, exact_quantiles, stacked_values
 from chainsieve.operators.summaries import QUANTILE_ACCURACY, approx_numeric_summary
 from chainsieve.session import small_table
 
@@ -23,7 +23,7 @@ def flag_extremes(
     """Add a flag per numeric column for values more than ``deviations`` sample deviations from its mean."""
     columns = _checked_columns(table, columns, suffix)
     flags = {
-        name: F.abs(_number(name) - found.moments.mean) / found.moments.sample_std > deviations
+        name: _distance(_number(name), found.moments) > deviations
         for name, found in describe_columns(table, columns).items()
         if found.moments.sample_std
     }
@@ -64,6 +64,13 @@ def approx_outlier_counts(table: DataFrame, reach: float = FENCE_REACH, accuracy
     )
 
 
+def _distance(value: Column, moments: Moments) -> Column:
+    """How many sample deviations a value lies from the mean. Large numbers are quartered, lest a difference overflow."""
+    unit = 4.0 if moments.population_std > 1 else 1.0
+    scaled = Moments(moments.count, moments.mean / unit, moments.population_std / unit)
+    return F.abs(value / unit - scaled.mean) / scaled.sample_std
+
+
 def _fences(q1: float | Column, q3: float | Column, reach: float) -> tuple:
     return q1 - reach * (q3 - q1), q3 + reach * (q3 - q1)
 

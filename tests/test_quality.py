@@ -2,6 +2,7 @@
 
 import json
 import math
+import statistics
 import time
 from collections import Counter
 
@@ -96,6 +97,22 @@ def test_preprocessing_counts_removed_rows_and_keeps_those_that_differ_by_hash(s
     assert (rows_of(cleaned), removed) == ([(2.0,)] * 3, 1)
 
 
+def test_extreme_magnitudes_overflow_neither_moments_nor_flags(spark):
+    ordinary = [float(number) for number in range(100)]
+    columns = {
+        "one": [*ordinary, 50.0, 1e200],
+        "two": [*ordinary, 1.7e308, 1.69e308],
+        "opposed": [*[-1.7e308] * 101, 1.7e308],
+        "tiny": [*(number * 1e-250 for number in ordinary), 0.0, 1e-240],
+    }
+    rows = small_table(spark, zip(*columns.values(), strict=True), ", ".join(f"{name} double" for name in columns))
+    flagged = outliers.flag_extremes(rows).toArrow()
+    assert [sum(flagged[f"{name}_extreme"].to_pylist()) for name in columns] == [1, 2, 1, 1]
+    for row in summaries.numeric_summary(rows).collect():
+        exact = statistics.mean(columns[row.column_name]), statistics.stdev(columns[row.column_name])
+        assert (row.mean, row.std) == pytest.approx(exact, rel=1e-9, abs=0)
+
+
 def test_ten_thousand_rows_are_preprocessed_within_ten_seconds(spark):
     rows = spark.range(10_000).select(*(F.randn(seed).alias(f"feature_{seed}") for seed in range(4)))
     cleaning.preprocess(rows.limit(100))
