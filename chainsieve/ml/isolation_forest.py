@@ -95,13 +95,11 @@ class IsolationForest:
     def _offers(self, training: TrainingSet, seed: int) -> DataFrame:
         """For each tree, random rows enough to be sure of its sample, which is those with the lowest tickets.
 
-        They come from a random pool as large as all offers together, so the table is not repeated per tree.
+        Every tree draws from the whole table, independently. That costs a hash per row and tree, within
+        the scan, and only the offers are shuffled.
         """
-        per_tree = 2 * self.sample_size + 100
-        pool_size = min(self.trees * per_tree, training.size)
         return (
-            training.rows.where(F.col(DRAW) < pool_size / training.size)
-            .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(self.trees))))
+            training.rows.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(self.trees))))
             .select("tree", uniform(F.lit(seed), F.col("tree"), F.col(DRAW)).alias("ticket"), INPUTS)
-            .where(F.col("ticket") < per_tree / pool_size)
+            .where(F.col("ticket") < (2 * self.sample_size + 100) / training.size)
         )

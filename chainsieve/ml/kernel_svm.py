@@ -6,6 +6,7 @@ that on all rows. Probabilities come from a sigmoid over the margin (Platt, 1999
 """
 
 import json
+import logging
 import math
 from dataclasses import dataclass, replace
 
@@ -22,6 +23,8 @@ from chainsieve.operators.splitting import DRAW
 from chainsieve.session import cached
 from chainsieve.sources import files
 
+log = logging.getLogger(__name__)
+
 # Directions in which the landmarks differ less than this are numerical noise.
 _SMALLEST_EIGENVALUE = 1e-8
 # The linear machine refuses labels that are all 0 unless both classes are declared.
@@ -70,13 +73,14 @@ class KernelSvmModel:
 class KernelSvm:
     """Settings of the machine. More ``landmarks`` bring it closer to the exact kernel.
 
-    An iteration takes two or three passes over the rows, and those after the fortieth or so barely
-    lower the loss.
+    The fit ends once twenty iterations together lower the loss by less than ``tolerance`` of its
+    starting value. Reaching ``max_iterations`` first is logged as a warning.
     """
 
     cost: float = 1.0
     landmarks: int = 128
-    max_iterations: int = 40
+    tolerance: float = 1e-4
+    max_iterations: int = 1_000
 
     name = "svm"
 
@@ -93,9 +97,11 @@ class KernelSvm:
             return to_lists(radial_kernel(to_matrix(inputs), landmarks, gamma) @ whitening)
 
         penalty = 1 / (self.cost * training.size)
-        machine = LinearSVC(regParam=penalty, maxIter=self.max_iterations, standardization=False)
+        machine = LinearSVC(regParam=penalty, maxIter=self.max_iterations, tol=self.tolerance, standardization=False)
         embedded = training.rows.select(array_to_vector(embed(INPUTS)).alias("features"), "label")
         linear = machine.fit(embedded.withMetadata("label", _TWO_CLASSES))
+        if linear.summary().totalIterations >= self.max_iterations:
+            log.warning("The support-vector machine had not converged after %d iterations", self.max_iterations)
         model = KernelSvmModel(landmarks, whitening @ linear.coefficients.toArray(), linear.intercept, gamma)
         slope, offset = _fit_sigmoid(training.rows.select(model.margin().alias("margin"), "label"), training.size)
         return replace(model, slope=slope, offset=offset)

@@ -12,9 +12,10 @@ from chainsieve.ml.isolation_forest import IsolationForest
 from chainsieve.ml.kernel_svm import KernelSvm
 from chainsieve.ml.mllib import CustomClassifier, LogisticRegression, RandomForest
 from chainsieve.ml.model import FraudModel, fit_model, fit_prepared
-from chainsieve.ml.preparation import INPUTS, Preparation, training_set
+from chainsieve.ml.preparation import INPUTS, Preparation, TrainingSet, training_set
 from chainsieve.ml.store import ModelStore
 from chainsieve.ml.training import train, train_on_outcomes
+from chainsieve.operators.splitting import DRAW
 from chainsieve.session import small_table
 from chainsieve.sources.tables import read_table
 from tests.support import INF, NAN, assert_same_rows, pairwise_auc, rows_of, values
@@ -68,6 +69,22 @@ def test_a_single_honest_row_is_enough_to_fit(spark, algorithm):
     assert values(fit_model(rows, algorithm).predict(rows), "prediction") == [0]
 
 
+def test_the_svm_stops_on_its_tolerance_or_warns(prepared_rings, caplog):
+    fit_prepared(prepared_rings, KernelSvm(max_iterations=300))
+    assert "not converged" not in caplog.text
+    fit_prepared(prepared_rings, KernelSvm(max_iterations=2))
+    assert "not converged after 2 iterations" in caplog.text
+
+
+def test_each_isolation_tree_draws_independently_from_the_whole_of_a_large_table(spark):
+    size = 1_000_000
+    rows = spark.range(size).select(F.array("id").alias(INPUTS), (F.col("id") / size).alias(DRAW))
+    offers = IsolationForest()._offers(TrainingSet(rows, size, Preparation([])), seed=1)
+    offered = offers.select("tree", F.col(INPUTS)[0].alias("row")).toPandas()
+    assert (offered.groupby("tree").row.agg(np.ptp) > 0.95 * size).sum() == 100
+    assert offered.row.nunique() > 0.96 * len(offered)
+
+
 def test_any_mllib_classifier_can_be_plugged_in(rings, prepared_rings):
     model = fit_prepared(prepared_rings, CustomClassifier(DecisionTreeClassifier(maxDepth=6)))
     assert model.algorithm == "DecisionTreeClassifier"
