@@ -1,6 +1,4 @@
-"""Queries that pseudonymise, mask, encrypt, seal and verify transactions."""
-
-import hashlib
+"""Queries that pseudonymise, mask, seal and verify transactions."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +8,6 @@ from chainsieve.sources.tables import read_table
 from chainsieve.sources.workspace import scratch_folder
 
 SENSITIVE_COLUMNS = ("hash", "from_address", "to_address")
-# Public, and so only good for trying the query out. The operators and the command line require a key.
-EXAMPLE_KEY = hashlib.sha256(b"example-key-a").digest()
 
 
 def pseudonymize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +20,6 @@ def mask_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.mask_columns(read_table(spark, data_dir, "chain_transactions"), SENSITIVE_COLUMNS)
 
 
-def encrypt_columns(spark: SparkSession, data_dir: str, key: bytes = EXAMPLE_KEY) -> DataFrame:
-    """The transactions with hash and addresses under randomised, authenticated encryption."""
-    return privacy.encrypt_columns(read_table(spark, data_dir, "chain_transactions"), key, SENSITIVE_COLUMNS)
-
-
 def audit_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's seal: a digest of all its fields, for later proof that nothing changed."""
     sealed = privacy.with_audit_hash(read_table(spark, data_dir, "chain_transactions"))

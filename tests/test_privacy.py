@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from chainsieve import schemas
 from chainsieve.operators import privacy
-from chainsieve.plans.privacy import EXAMPLE_KEY, SENSITIVE_COLUMNS, encrypt_columns
+from chainsieve.plans.privacy import SENSITIVE_COLUMNS
 from chainsieve.session import small_table
 from chainsieve.sources.tables import read_table
 from tests.support import address, assert_same_rows, plan_of, rows_of, transaction, values
@@ -19,15 +19,15 @@ OTHER_KEY = b"made-up-key-for-these-tests-0002"
 
 
 def test_encryption_is_randomised_and_reversible(spark, awkward_dir):
-    encrypted = encrypt_columns(spark, awkward_dir).toArrow()
     original = read_table(spark, awkward_dir, "chain_transactions")
+    encrypted = privacy.encrypt_columns(original, KEY, SENSITIVE_COLUMNS).toArrow()
     ciphertexts = [text for name in SENSITIVE_COLUMNS for text in encrypted[name].to_pylist() if text is not None]
     plain = [text for name in SENSITIVE_COLUMNS for text in values(original, name) if text is not None]
     assert len(set(ciphertexts)) == len(plain)
     nonce_and_tag = 12 + 16
     sizes = [len(base64.b64decode(text, validate=True)) - nonce_and_tag for text in ciphertexts]
     assert sorted(sizes) == sorted(len(text.encode()) for text in plain)
-    decrypted = privacy.decrypt_columns(spark.createDataFrame(encrypted), EXAMPLE_KEY, SENSITIVE_COLUMNS)
+    decrypted = privacy.decrypt_columns(spark.createDataFrame(encrypted), KEY, SENSITIVE_COLUMNS)
     assert_same_rows(decrypted, original)
 
 
