@@ -18,7 +18,8 @@ _LINE_IDS_PER_PARTITION = 1_000_000_000
 
 def unreadable_line_table(spark: SparkSession, output: str) -> AppendOnlyTable:
     schema = schemas.record(schemas.SERVICE_LOG, line_bucket=schemas.LONG)
-    return AppendOnlyTable(spark, f"{output}/unreadable_lines", schema, "line_bucket", ["line_id"])
+    million = F.floor(F.col("line_id") / 1_000_000)
+    return AppendOnlyTable(spark, f"{output}/unreadable_lines", schema, "line_bucket", ["line_id"], million)
 
 
 def load_audit_trail(
@@ -52,5 +53,5 @@ def _sort_out_log(service_log: DataFrame, unreadable_lines: AppendOnlyTable) ->
     relevant = parse_log(service_log).where(unreadable | is_access_event())
     entries = checkpointed(relevant.withColumn("line", F.when(unreadable, F.col("line"))))
     bucket = floor_to(F.col("line_id"), _LINE_IDS_PER_PARTITION)
-    unreadable_lines.append_unseen(entries.where(unreadable).withColumn("line_bucket", bucket))
+    unreadable_lines.append(entries.where(unreadable).withColumn("line_bucket", bucket))
     return service_events(entries)

@@ -15,6 +15,9 @@ from chainsieve.sources.tables import read_parquet
 
 log = logging.getLogger(__name__)
 
+# Up to so many hashes are named to the scan, which then skips the parts of the sorted history that lack them.
+MAX_HASHES_IN_FILTER = 1_000
+
 
 def history_table(spark: SparkSession, output: str) -> KeyedTable:
     """``origin`` tells how a row got there: ``kept`` from the first load, ``inserted`` or ``replaced`` later."""
@@ -31,21 +34,29 @@ def start_history(transactions: DataFrame, output: str) -> None:
     """Store the first load of the history. If there is one already, nothing happens."""
     table = history_table(transactions.sparkSession, output)
     if not table.versions.committed():
-        table.upsert(_admitted(transactions, output).withColumn("origin", F.lit("kept")))
+        table.load(_admitted(transactions, output).withColumn("origin", F.lit("kept")))
 
 
 def merge_into_history(transactions: DataFrame, output: str) -> None:
     """Upsert newly collected transactions, which win over stored ones.
 
-    Only the new rows are written, and they take effect at once, so a stopped merge can simply be rerun.
+    Only the new rows are written, and they take effect at once. A merge is known by a digest of its
+    rows and is skipped if it was the last one made, so a rerun has the same outcome wherever it stopped.
     """
     table = history_table(transactions.sparkSession, output)
     with cached(_admitted(transactions, output)) as new:
-        # Once counted, the new rows have a known size. If it is small, the history is only scanned for them.
-        log.info("Merging %d transactions into %s", new.count(), table.path)
-        stored = table.read().join(new.select("hash"), "hash", "left_semi")
-        replaced = stored.select("hash", F.lit("replaced").alias("origin"))
-        table.upsert(new.join(replaced, "hash", "left").fillna({"origin": "inserted"}))
+        content = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
+        count, checksum = new.agg(F.count("*"), F.sum(content)).first()
+        merge_id = f"_{count}_{int(checksum or 0) % 2**64:x}"
+        if any(latest.label == merge_id for latest in table.versions.committed()[-1:]):
+            log.info("These %d transactions are already merged into %s", count, table.path)
+            return
+        log.info("Merging %d transactions into %s", count, table.path)
+        stored = table.read()
+        if count <= MAX_HASHES_IN_FILTER:
+            stored = stored.where(F.col("hash").isin([row.hash for row in new.select("hash").collect()]))
+        replaced = stored.join(new.select("hash"), "hash", "left_semi").select("hash", F.lit("replaced").alias("origin"))
+        table.upsert(new.join(replaced, "hash", "left").fillna({"origin": "inserted"}), label=merge_id)
 
 
 def store_profiles(transactions: DataFrame, output: str, window_hours: float = FEATURE_WINDOW_HOURS) -> None:

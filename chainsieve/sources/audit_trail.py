@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsieve import schemas
+from chainsieve.functions.times import minute_number
 from chainsieve.sources.stores import AppendOnlyTable
 
 
@@ -19,7 +20,7 @@ class AuditTrail:
 
     def append(self, events: DataFrame) -> None:
         """Add the ``AUDIT_EVENT`` rows that are not there yet, so a repeated load doubles nothing."""
-        self._table.append_unseen(events.withColumn("event_date", F.col("event_time").cast("date")))
+        self._table.append(events.withColumn("event_date", F.col("event_time").cast("date")))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -28,4 +29,6 @@ class AuditTrail:
     def _table(self) -> AppendOnlyTable:
         schema = schemas.record(schemas.AUDIT_EVENT, event_date=schemas.DATE)
         keys = ("event_id", "event_type")
-        return AppendOnlyTable(self.spark, self.path, schema, "event_date", keys, rebalance=self.rebalance)
+        # A change of model that is retried comes with a later time, so these few events share one position.
+        minute = F.when(F.col("event_type") != "model_change", minute_number(F.col("event_time")))
+        return AppendOnlyTable(self.spark, self.path, schema, "event_date", keys, minute, rebalance=self.rebalance)

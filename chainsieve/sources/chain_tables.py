@@ -7,8 +7,8 @@ from chainsieve import schemas
 from chainsieve.functions.times import floor_to
 from chainsieve.sources.stores import AppendOnlyTable
 
-# About a week of blocks.
-BLOCKS_PER_PARTITION = 50_000
+# About three days of blocks. An append lists the names in its partition, one per earlier append.
+BLOCKS_PER_PARTITION = 20_000
 
 
 def with_block_bucket(rows: DataFrame, number: str = "block_number") -> DataFrame:
@@ -28,5 +28,4 @@ def quarantine_table(spark: SparkSession, output: str) -> AppendOnlyTable:
 
 def _by_block(spark: SparkSession, path: str, **further_columns) -> AppendOnlyTable:
     schema = schemas.record(schemas.TRANSACTION, **further_columns, block_bucket=schemas.LONG)
-    keys = list(dict.fromkeys(["block_number", *schemas.TRANSACTION.names]))
-    return AppendOnlyTable(spark, path, schema, "block_bucket", keys)
+    return AppendOnlyTable(spark, path, schema, "block_bucket", schemas.TRANSACTION.names, F.col("block_number"))

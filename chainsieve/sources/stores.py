@@ -1,16 +1,16 @@
 """Parquet tables that can be appended to, upserted or rebuilt safely when a job is run again.
 
-No write here overwrites or deletes. A stopped job leaves at worst a folder that no reader looks
-at, and a reader is never left with files vanishing under it.
+No write here overwrites or deletes. A stopped job leaves at worst a folder that no reader looks at.
 """
 
+import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,9 @@ from chainsieve.sources import files
 from chainsieve.sources.tables import read_if_written
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# An append is filed by stretches of this many positions, unless it has more of them than the second number.
+_STRETCH, _MAX_STRETCHES = 100, 32
+_EXTENT = "extent"
 
 
 @dataclass(frozen=True)
@@ -54,38 +57,94 @@ class PartitionedTable:
         return _read_folders(self.spark, self.path, self.folders(values), self.schema)
 
     def append(self, rows: DataFrame) -> None:
-        ordered = rows.select(*self.schema.names)
+        self._write(rows)
+
+    def _write(self, rows: DataFrame, *subfolders: str) -> None:
+        ordered = rows.select(*self.schema.names, *subfolders)
         balanced = ordered.hint("rebalance", self.partition) if self.rebalance else ordered
-        balanced.write.mode("append").partitionBy(self.partition).parquet(self.path)
+        balanced.write.mode("append").partitionBy(self.partition, *subfolders).parquet(self.path)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class AppendOnlyTable(PartitionedTable):
     """A partitioned table that takes each key once, however often it is offered.
 
-    Rows with equal keys must have the same partition, and the first key must not be null. Offered
-    rows are then compared with their own partitions alone, and there only with the stretch of the
-    first key that they span, so the cost of an append does not grow with the table.
+    ``position`` is a whole number that rises about as fast as appends follow each other, such as a
+    block number or a minute. Rows with equal keys must agree in it and in their partition. Within a
+    partition, each append goes to subfolders named after the ``extent`` of positions that they hold.
+    Offered rows are compared only with the subfolders that overlap their own positions, so an append
+    opens a bounded number of files however many there are, and usually none.
     """
 
     keys: Sequence[str]
+    position: Column
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows``, which have distinct keys, that the table does not hold yet."""
-        if not self.partitions():
-            return rows
-        leading = self.keys[0]
-        # One row per folder that the append would write to.
-        extents = rows.groupBy(self.partition).agg(F.min(leading), F.max(leading)).collect()
-        if not extents:
+        return self._unseen(rows, self._stretches(rows))
+
+    def append(self, rows: DataFrame, on_new: Callable[[DataFrame], None] | None = None) -> None:
+        """Add the ``unseen`` rows, which ``on_new`` gets just before they are stored."""
+        stretches = self._stretches(rows)
+        if not stretches:
+            return
+        new = self._unseen(rows, stretches)
+        if on_new:
+            on_new(new)
+        extent = F.lit(_extent_name(stretches))
+        if len(stretches) <= _MAX_STRETCHES:
+            # So a late row does not widen the extent of the punctual ones. A backlog stays in few files.
+            for number in {stretch.number for stretch in stretches}:
+                name = _extent_name([stretch for stretch in stretches if stretch.number == number])
+                extent = F.when(self._stretch_number == number, name).otherwise(extent)
+        self._write(new.withColumn(_EXTENT, extent), _EXTENT)
+
+    @property
+    def _stretch_number(self) -> Column:
+        return F.floor(F.zeroifnull(self.position) / _STRETCH)
+
+    def _stretches(self, rows: DataFrame) -> list[Row]:
+        """One row per partition and stretch of positions, so their number follows the time spanned, not the volume."""
+        position = F.zeroifnull(self.position)
+        groups = rows.groupBy(F.col(self.partition).alias("value"), self._stretch_number.alias("number"))
+        return groups.agg(F.min(position).alias("low"), F.max(position).alias("high")).collect()
+
+    def _unseen(self, rows: DataFrame, stretches: Sequence[Row]) -> DataFrame:
+        overlapping = []
+        for folder in self.folders(stretch.value for stretch in stretches):
+            own = [stretch for stretch in stretches if folder.endswith(f"={_folder_value(stretch.value)}")]
+            for name in files.children(self.spark, folder):
+                low, high = map(int, name.removeprefix(f"{_EXTENT}=").split("_"))
+                if any(stretch.low <= high and low <= stretch.high for stretch in own):
+                    overlapping.append(f"{folder}/{name}")
+        if not overlapping:
             return rows
-        touched, lows, highs = zip(*extents, strict=True)
-        stored = self.read_partitions(touched).where(F.col(leading).between(min(lows), max(highs)))
+        offered = self.position.between(min(each.low for each in stretches), max(each.high for each in stretches))
+        stored = _read_folders(self.spark, self.path, overlapping, self.schema).where(offered | self.position.isNull())
         same_key = [F.col(f"offered.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in self.keys]
         return rows.alias("offered").join(stored.alias("stored"), same_key, "left_anti")
 
-    def append_unseen(self, rows: DataFrame) -> None:
-        self.append(self.unseen(rows))
+
+@dataclass(frozen=True)
+class RebuildableTable(PartitionedTable):
+    """A partitioned table whose partitions can be built anew. Any Parquet reader sees one build of each."""
+
+    def replace(self, rows: DataFrame, partitions: Iterable = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, and empty any further ones named.
+
+        Nothing changes until all rows are written. The folders are then swapped one by one, and the earlier
+        ones are kept under ``_earlier``, from where they can be restored. After a stop, repeat the call.
+        """
+        build_id = uuid.uuid4().hex
+        build = PartitionedTable(self.spark, f"{self.path}/_builds/{build_id}", self.schema, self.partition)
+        build.append(rows)
+        built, present = set(build.partitions()), set(self.partitions())
+        for value in sorted(built | set(map(_folder_value, partitions))):
+            name = f"{self.partition}={value}"
+            if value in present:
+                files.move(self.spark, f"{self.path}/{name}", f"{self.path}/_earlier/{build_id}/{name}")
+            if value in built:
+                files.move(self.spark, f"{build.path}/{name}", f"{self.path}/{name}")
 
 
 class Version(NamedTuple):
@@ -93,6 +152,7 @@ class Version(NamedTuple):
     is_full: bool
     folder: str
     marker: str
+    label: str
 
 
 @dataclass(frozen=True)
@@ -110,32 +170,41 @@ class Versions:
         return max((version.number for version in self.committed()), default=-1) + 1
 
     @contextmanager
-    def writing(self, number: int, is_full: bool = False) -> Iterator[str]:
+    def writing(self, number: int, is_full: bool = False, label: str = "") -> Iterator[str]:
         """A new folder, committed if the ``with`` block ends without an error."""
-        version = self._version(f"{number:012d}-{'full' if is_full else 'changes'}-{uuid.uuid4().hex}")
+        version = self._version(f"{number:012d}-{'full' if is_full else 'changes'}-{uuid.uuid4().hex}{label}")
         yield version.folder
         files.write_text(self.spark, version.marker, "")
 
     def _version(self, name: str) -> Version:
-        number, kind, _ = name.split("-")
-        return Version(int(number), kind == "full", f"{self.path}/commit={name}", f"{self.path}/_committed/{name}")
+        number, kind, label = re.fullmatch(r"(\d+)-(\w+)-[0-9a-f]{32}(\w*)", name).groups()
+        folder, marker = f"{self.path}/commit={name}", f"{self.path}/_committed/{name}"
+        return Version(int(number), kind == "full", folder, marker, label)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key. An upsert writes just the changed rows, and reads merge them."""
+    """A table with one row per key. An upsert writes just the changed rows, and reads merge them.
+
+    ``compact`` is a job of its own, which may run beside the writer. Only a table that stays small
+    whatever the volume should have it done within an upsert, by setting ``compact_after`` versions.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    compact_after: int = 50
+    compact_after: int | None = None
 
     @property
     def versions(self) -> Versions:
         return Versions(self.spark, self.path)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
+    def load(self, rows: DataFrame) -> None:
+        """Make ``rows``, which have distinct keys, the table's whole content."""
+        self._write(self._by_key(rows), self.versions.next_number(), is_full=True)
+
+    def upsert(self, rows: DataFrame, version: int | None = None, label: str = "") -> bool:
         """Insert or replace ``rows``, which have distinct keys, all at once.
 
         A stream passes its batch id as ``version``, so that a replayed batch is skipped. Returns
@@ -147,26 +216,27 @@ class KeyedTable:
             raise ValueError(f"{self.path} is already past version {version}; it belongs to another checkpoint")
         if version < upcoming:
             return False
-        self._write(rows, version, is_full=False)
-        if len(self._live()) > self.compact_after:
+        self._write(rows, version, is_full=False, label=label)
+        if self.compact_after and len(self._live()) > self.compact_after:
             self.compact()
         return True
 
     def read(self) -> DataFrame:
-        live = [version.folder for version in self._live()]
-        base = _read_folders(self.spark, self.path, live[:1], self.schema)
-        if len(live) <= 1:
-            return base
-        changes = _read_folders(self.spark, self.path, live[1:], record(self.schema, _version=LONG))
-        values = [F.max_by(name, "_version").alias(name) for name in self.schema.names if name not in self.keys]
-        unchanged = base.join(changes.select(*self.keys), list(self.keys), "left_anti")
-        return unchanged.unionByName(changes.groupBy(*self.keys).agg(*values)).select(*self.schema.names)
+        return self._merged(self._live())
+
+    def needs_compaction(self, changed_share: float = 0.2, max_versions: int = 1_000) -> bool:
+        """Whether the changes have grown large relative to the base, or many."""
+        live = self._live()
+        if not 1 < len(live) <= max_versions:
+            return len(live) > max_versions
+        base, *changes = (files.size(self.spark, version.folder) for version in live)
+        return sum(changes) > changed_share * base
 
     def compact(self) -> None:
         """Write the merged rows as a full version, which spares later reads the merge."""
         live = self._live()
         if len(live) > 1:
-            self._write(self.read(), live[-1].number, is_full=True)
+            self._write(self._by_key(self._merged(live)), live[-1].number, is_full=True, label=live[-1].label)
 
     def obsolete_versions(self) -> list[Version]:
         """Those that compaction has replaced. The storage's own clean-up may remove their folders and markers."""
@@ -177,39 +247,27 @@ class KeyedTable:
         committed = self.versions.committed()
         return committed[max((place for place, version in enumerate(committed) if version.is_full), default=0) :]
 
-    def _write(self, rows: DataFrame, number: int, is_full: bool) -> None:
-        with self.versions.writing(number, is_full) as folder:
-            rows.select(*self.schema.names, F.lit(number).cast(LONG).alias("_version")).write.parquet(folder)
-
+    def _merged(self, live: Sequence[Version]) -> DataFrame:
+        folders = [version.folder for version in live]
+        base = _read_folders(self.spark, self.path, folders[:1], self.schema)
+        if len(live) <= 1:
+            return base
+        changes = _read_folders(self.spark, self.path, folders[1:], record(self.schema, _version=LONG))
+        values = [F.max_by(name, "_version").alias(name) for name in self.schema.names if name not in self.keys]
+        unchanged = base.join(changes.select(*self.keys), list(self.keys), "left_anti")
+        return unchanged.unionByName(changes.groupBy(*self.keys).agg(*values)).select(*self.schema.names)
 
-@dataclass(frozen=True)
-class RebuildableTable:
-    """A partitioned table in which each partition is read from the latest build that covered it."""
+    def _by_key(self, rows: DataFrame) -> DataFrame:
+        """A base is sorted by key, so that a search for a few keys skips most of it."""
+        return rows.orderBy(*self.keys)
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partition: str
+    def _write(self, rows: DataFrame, number: int, is_full: bool, label: str = "") -> None:
+        with self.versions.writing(number, is_full, label) as folder:
+            rows.select(*self.schema.names, F.lit(number).cast(LONG).alias("_version")).write.parquet(folder)
 
-    def replace(self, rows: DataFrame, partitions: Iterable = ()) -> None:
-        """Replace, all at once, the partitions that ``rows`` fall in and any further ones named."""
-        versions = Versions(self.spark, self.path)
-        with versions.writing(versions.next_number()) as folder:
-            build = self._build(folder)
-            build.append(rows)
-            covered = {*build.partitions(), *map(_folder_value, partitions)}
-            files.write_text(self.spark, f"{folder}/_partitions", "\n".join(sorted(covered)))
 
-    def read(self) -> DataFrame:
-        folders, replaced = [], set()
-        for version in reversed(Versions(self.spark, self.path).committed()):
-            covered = set(files.read_text(self.spark, f"{version.folder}/_partitions").split())
-            folders += self._build(version.folder).folders(covered - replaced)
-            replaced |= covered
-        return _read_folders(self.spark, self.path, folders, self.schema)
-
-    def _build(self, folder: str) -> PartitionedTable:
-        return PartitionedTable(self.spark, folder, self.schema, self.partition)
+def _extent_name(stretches: Sequence[Row]) -> str:
+    return f"{min(stretch.low for stretch in stretches)}_{max(stretch.high for stretch in stretches)}"
 
 
 def _read_folders(spark: SparkSession, table_path: str, folders: Sequence[str], schema: StructType) -> DataFrame:

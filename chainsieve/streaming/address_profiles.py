@@ -29,7 +29,7 @@ def start_address_profiles(
 
     Spark's state holds each address's totals and each pair of addresses met so far. A pair adds to
     the two distinct counts only when first met, which keeps them exact, and a micro-batch costs in
-    proportion to its own size, not to the history's.
+    proportion to its own size, not to the history's. Compact the table from time to time, in a job of its own.
     """
     spark, valid = transactions.sparkSession, valid_rows(transactions)
     new_pairs = _locally_distinct(valid.select("from_address", "to_address")).dropDuplicates()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainsieve.operators.blocks import block_transactions
 from chainsieve.operators.validation import invalid_rows, valid_rows
-from chainsieve.session import cached
+from chainsieve.session import cached, concurrently
 from chainsieve.sources.chain_tables import quarantine_table, transaction_table, with_block_bucket
 from chainsieve.streaming.runner import BLOCK_SECONDS, start_batches
 
@@ -27,13 +27,17 @@ def start_chain_monitor(
     It misses none, but after a stop it may get the last ones again.
     """
 
+    def announce(new: DataFrame) -> None:
+        if on_transactions:
+            on_transactions(new.drop("block_bucket"))
+
     def take_in(batch: DataFrame, _: int) -> None:
-        table = transaction_table(batch.sparkSession, output)
+        spark = batch.sparkSession
         with cached(with_block_bucket(block_transactions(batch))) as listed:
-            quarantine_table(batch.sparkSession, output).append_unseen(invalid_rows(listed))
-            new = table.unseen(valid_rows(listed))
-            if on_transactions:
-                on_transactions(new.drop("block_bucket"))
-            table.append(new)
+            concurrently(
+                spark,
+                lambda: quarantine_table(spark, output).append(invalid_rows(listed)),
+                lambda: transaction_table(spark, output).append(valid_rows(listed), announce),
+            )
 
     return start_batches(blocks, take_in, output, interval_seconds)

@@ -12,7 +12,7 @@ HOURLY_RATE = record(hour_start=UTC_TIME, total_predictions=LONG, fraud_count=LO
 
 
 def fraud_rate_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/fraud_rate", HOURLY_RATE, ["hour_start"])
+    return KeyedTable(spark, f"{output}/fraud_rate", HOURLY_RATE, ["hour_start"], compact_after=50)
 
 
 def start_fraud_rate(

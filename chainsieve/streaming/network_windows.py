@@ -14,7 +14,7 @@ DAILY_WINDOWS = SlidingWindows()
 
 
 def network_window_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/network_windows", WINDOW, ["window_start"])
+    return KeyedTable(spark, f"{output}/network_windows", WINDOW, ["window_start"], compact_after=50)
 
 
 def start_network_windows(
@@ -28,7 +28,7 @@ def start_network_windows(
     The state is one row per step of time, whatever the volume. It is kept for good, so a late
     transaction corrects its windows however late it is.
     """
-    panes = KeyedTable(transactions.sparkSession, f"{output}/panes", PANE, ["pane_start"])
+    panes = KeyedTable(transactions.sparkSession, f"{output}/panes", PANE, ["pane_start"], compact_after=50)
     windows = network_window_table(transactions.sparkSession, output)
 
     def update(changed: DataFrame, batch_id: int) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chainsieve import schemas
-from chainsieve.functions.times import processing_time, utc_now
+from chainsieve.functions.times import minute_number, processing_time, utc_now
 from chainsieve.jobs.scoring import predict_requests, scoring_trail
 from chainsieve.ml.model import FraudModel
 from chainsieve.ml.store import Activations, ModelStore
@@ -22,8 +22,9 @@ from chainsieve.streaming.runner import BLOCK_SECONDS, start_batches
 
 
 def rejected_request_table(spark: SparkSession, output: str) -> AppendOnlyTable:
-    schema = schemas.record(schemas.SCORING_REQUEST, reason=schemas.STRING, rejected_date=schemas.DATE)
-    return AppendOnlyTable(spark, f"{output}/rejected", schema, "rejected_date", ["request_id"])
+    added = schemas.record(reason=schemas.STRING, rejected_at=schemas.UTC_TIME, rejected_date=schemas.DATE)
+    schema, minute = schemas.record(schemas.SCORING_REQUEST, added), minute_number(F.col("rejected_at"))
+    return AppendOnlyTable(spark, f"{output}/rejected", schema, "rejected_date", ["request_id"], minute)
 
 
 def start_request_scoring(
@@ -71,13 +72,14 @@ def _start(
     def score(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         with cached(batch):
-            # A replayed batch keeps its time, so its rows meet their first copies in the same partition.
+            # A replayed batch keeps its time, so its rows meet their first copies in the same minute.
             first = batch.select("batch_time").first()
             if first is None:
                 return
             model, time = model_at(first.batch_time), F.lit(str(first.batch_time)).cast("timestamp_ntz")
             accepted, rejected = normalize_requests(batch)
-            rejected_request_table(spark, output).append_unseen(rejected.withColumn("rejected_date", time.cast("date")))
+            dated = rejected.withColumns({"rejected_at": time, "rejected_date": time.cast("date")})
+            rejected_request_table(spark, output).append(dated)
             context = history and history.involving(accepted)
             predictions = predict_requests(accepted, model, context).withColumn("prediction_time", time)
             scoring_trail(spark, output).append(request_prediction_events(predictions))

@@ -1,11 +1,13 @@
 """Exchange files, the tables that jobs keep, and the shared folder."""
 
 import json
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from chainsieve import schemas
 from chainsieve.jobs.feature_files import load_features, save_features
@@ -67,21 +69,45 @@ def test_a_header_that_differs_from_the_schema_is_refused(spark, tmp_path):
 
 
 def test_an_append_only_table_takes_each_key_once(spark, output):
-    table = AppendOnlyTable(spark, output, NOTE, "day", ["key", "text"])
+    table = AppendOnlyTable(spark, output, NOTE, "day", ["key", "text"], F.col("key"))
     assert table.read().isEmpty()
     first, second = [(1, "a", MONDAY), (2, None, None)], [(2, "", None), (3, "c", TUESDAY)]
     for offered in (first, [], first + second, second):
-        table.append_unseen(notes(spark, *offered))
+        table.append(notes(spark, *offered))
     assert_same_rows(table.read(), first + second)
 
 
 def test_an_append_reads_only_the_partitions_that_it_touches(spark, output):
-    table = AppendOnlyTable(spark, output, NOTE, "day", ["key"])
+    table = AppendOnlyTable(spark, output, NOTE, "day", ["key"], F.lit(0))
     table.append(notes(spark, (1, "a", MONDAY), (2, "b", TUESDAY)))
     (compared_file,) = table.unseen(notes(spark, (3, "c", TUESDAY))).inputFiles()
     assert f"day={TUESDAY}" in compared_file
 
 
+def test_an_append_opens_no_more_files_after_thousands_of_appends(spark, output):
+    table = AppendOnlyTable(spark, output, NOTE, "day", ["key"], F.col("key"))
+    table.append(notes(spark, (7, "late", MONDAY), (4_000, "punctual", MONDAY)))
+    # Copies stand in for the appends of the positions in between.
+    partition = Path(output, f"day={MONDAY}")
+    for position in range(8, 4_000):
+        shutil.copytree(partition / "extent=7_7", partition / f"extent={position}_{position}")
+    assert table.unseen(notes(spark, (4_001, "new", MONDAY))).inputFiles() == []
+    mixed = table.unseen(notes(spark, (7, "again", MONDAY), (4_000, "again", MONDAY), (4_001, "new", MONDAY)))
+    assert len(mixed.inputFiles()) == 2
+    assert rows_of(mixed) == [(4_001, "new", MONDAY)]
+
+
+def test_upserts_leave_compaction_to_a_job_that_sorts_by_key(spark, output):
+    table = KeyedTable(spark, output, NOTE, ["key"])
+    table.load(notes(spark, *((-key, str(key**3), MONDAY) for key in range(5_000))))
+    table.upsert(notes(spark, (1, "new", MONDAY)))
+    assert [version.is_full for version in table.versions.committed()] == [True, False]
+    assert table.needs_compaction(changed_share=0.001) and not table.needs_compaction()
+    table.compact()
+    assert not table.needs_compaction(changed_share=0)
+    assert [row.key for row in table.read().collect()] == list(range(-4_999, 2))
+
+
 def test_upserts_replace_by_key_and_survive_replays_stops_and_compaction(spark, output):
     table = KeyedTable(spark, output, NOTE, ["key"], compact_after=3)
     assert table.upsert(notes(spark, (1, "a", MONDAY), (2, "b", MONDAY)), 0)
@@ -111,6 +137,7 @@ def test_a_rebuild_replaces_its_partitions_at_once_or_not_at_all(spark, output):
     assert_same_rows(table.read(), [(1, "a", MONDAY), (1, "a", MONDAY), (4, "d", TUESDAY), (3, "c", None)])
     table.replace(notes(spark), [MONDAY])
     assert_same_rows(table.read(), [(4, "d", TUESDAY), (3, "c", None)])
+    assert_same_rows(spark.read.parquet(output), table.read())
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
