@@ -1,17 +1,72 @@
 """Feature tables as CSV files, checked on their way out and in. Findings warn but change nothing."""
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
-from chainsieve.operators.summaries import table_findings
-from chainsieve.schemas import DOUBLE, FEATURES, LONG, record
+from chainsieve.functions.fields import ERROR_SEPARATOR
+from chainsieve.functions.numeric import column
+from chainsieve.operators.summaries import (
+    FINDING,
+    NUMERIC_SUMMARY,
+    categorical_summary,
+    numeric_summary,
+    table_findings,
+)
+from chainsieve.operators.validation import check_features
+from chainsieve.schemas import DOUBLE, FEATURES, LONG, STRING, record
+from chainsieve.session import concurrently
 from chainsieve.sources.csv_files import read_csv, read_header, write_csv
+from chainsieve.sources.workspace import stored
 
 log = logging.getLogger(__name__)
 
+TABLE_REPORT = record(
+    row_count=LONG,
+    columns=ArrayType(record(column_name=STRING, data_type=STRING, missing_count=LONG)),
+    findings=ArrayType(FINDING),
+    feature_warnings=MapType(STRING, LONG),
+    summary=ArrayType(NUMERIC_SUMMARY),
+    text_summary=ArrayType(record(column_name=STRING, unique_count=LONG, most_common=STRING, most_common_count=LONG)),
+)
+
+_INFERRED_TYPES = ("int", "bigint", "double", "boolean")
+
+
+def report_on(features: DataFrame, name: str) -> dict:
+    """Check a feature table and its rows, warning of what is amiss, and describe it as a ``TABLE_REPORT``."""
+    has_text = "string" in dict(features.dtypes).values()
+    findings, verdicts, summary, text_summary = concurrently(
+        features.sparkSession,
+        lambda: warn_of_findings(features, name),
+        # One row per combination of the few possible messages.
+        check_features(features).groupBy("errors").count().collect,
+        lambda: numeric_summary(features).collect(),
+        lambda: categorical_summary(features).collect() if has_text else [],
+    )
+    warnings = Counter()
+    for errors, rows in verdicts:
+        warnings.update({message: rows for message in errors.split(ERROR_SEPARATOR) if message})
+    if warnings:
+        log.warning("Rows with feature findings in %s: %s", name, dict(warnings))
+    missing = {found["column_name"]: found["occurrences"] for found in findings if found["finding"] == "null_values"}
+    return {
+        "row_count": sum(rows for _, rows in verdicts),
+        "columns": [
+            {"column_name": own, "data_type": kind, "missing_count": missing.get(own, 0)}
+            for own, kind in features.dtypes
+        ],
+        "findings": findings,
+        "feature_warnings": dict(warnings),
+        "summary": [row.asDict() for row in summary],
+        "text_summary": [row.asDict() for row in text_summary],
+    }
+
 
 def warn_of_findings(table: DataFrame, name: str, expected_columns: Sequence[str] = ()) -> list[dict]:
     """Log and return the table's findings, of which there are two per column at most."""
@@ -30,19 +85,25 @@ def save_features(features: DataFrame, path: str, compress: bool = True, expecte
 def load_features(
     spark: SparkSession, path: str, schema: StructType | None = None, expected_columns: Sequence[str] = ()
 ) -> DataFrame:
-    """Load plain or gzip feature files, with the given schema or else with the columns of their header."""
-    features = read_csv(spark, path, schema or _schema_from_header(spark, path))
+    """Load plain or gzip feature files, with the given schema or else with the columns of their header.
+
+    The files are parsed once, into Parquet in the shared folder. Known features keep their types, but counts
+    are doubles, as filled files hold fractions in them. Other columns get the first type that all their values fit.
+    """
+    types, unknown = {field.name: DOUBLE if field.dataType == LONG else field.dataType for field in FEATURES}, []
+    if schema is None:
+        names = read_header(spark, path)
+        schema = record(**{name: types.get(name, STRING) for name in names})
+        unknown = [name for name in names if name not in types]
+    features = _with_inferred_types(stored(read_csv(spark, path, schema)), unknown)
     warn_of_findings(features, path, expected_columns)
     return features
 
 
-def _schema_from_header(spark: SparkSession, path: str) -> StructType:
-    """Known features keep their types, but counts are doubles, as filled files hold fractions in them.
-
-    Only a file with unknown columns needs a pass to infer types.
-    """
-    names = read_header(spark, path)
-    types = {field.name: DOUBLE if field.dataType == LONG else field.dataType for field in FEATURES}
-    if not types.keys() >= set(names):
-        types = {field.name: field.dataType for field in read_csv(spark, path).schema} | types
-    return record(**{name: types[name] for name in names})
+def _with_inferred_types(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    if not names:
+        return rows
+    trials = list(product(names, _INFERRED_TYPES))
+    fits = rows.agg(*(F.count(column(name).try_cast(kind)) == F.count(column(name)) for name, kind in trials)).first()
+    chosen = dict(reversed([trial for trial, fit in zip(trials, fits, strict=True) if fit]))
+    return rows.withColumns({name: column(name).cast(kind) for name, kind in chosen.items()})

@@ -6,6 +6,7 @@ The dialect is RFC 4180. Null is an empty field and the empty string is ``""``.
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -23,15 +24,26 @@ def write_csv(rows: DataFrame, path: str, compress: bool = False) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read plain or gzip files. Without a schema, an extra pass over them infers the types.
 
-    A header that differs from the schema, or a value that does not fit its type, fails the job.
+    A header that differs from the schema, or a value that does not fit its type, fails the job. A plain
+    file is split among tasks unless some value holds a line break, which a quick parallel scan finds out.
     """
-    return _reader(spark).csv(path, schema, inferSchema=schema is None)
+    reader = _reader(spark).option("multiLine", not _is_splittable(spark, path))
+    return reader.csv(path, schema, inferSchema=schema is None)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     return _reader(spark).csv(path).columns
 
 
+def _is_splittable(spark: SparkSession, path: str) -> bool:
+    """A line break within a value leaves its line with an odd number of quotes. Gzip cannot be split in any case."""
+    lines = spark.read.text(path)
+    if all(name.endswith(".gz") for name in lines.inputFiles()):
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not lines.where(quotes % 2 == 1).count()
+
+
 def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(
         header=True,

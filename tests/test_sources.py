@@ -62,6 +62,15 @@ def test_feature_files_keep_odd_text(spark, output, compress, suffix):
     assert_same_rows(load_features(spark, output, record(text=STRING, key=LONG)), rows.select("text", "key"))
 
 
+@pytest.mark.parametrize(("last_text", "is_split"), [('"a, ""b"""', True), ('"a\nb"', False)])
+def test_one_large_file_is_read_by_several_tasks_unless_a_value_spans_lines(spark, tmp_path, last_text, is_split):
+    (tmp_path / "large.csv").write_text("key,text\n" + f"1,{'x' * 200}\n" * 50_000 + f"2,{last_text}\n")
+    rows = read_csv(spark, str(tmp_path), record(key=LONG, text=STRING))
+    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    expected = [(1, "x" * 200, 50_000), (2, last_text[1:-1].replace('""', '"'), 1)]
+    assert_same_rows(rows.groupBy("key", "text").count(), expected)
+
+
 def test_a_header_that_differs_from_the_schema_is_refused(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="header does not conform"):
