@@ -9,18 +9,22 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from chainsieve import schemas
-from chainsieve.jobs import backfill, collection, history, retention
+from chainsieve.jobs import archive_rebuild, backfill, collection, history, retention
 from chainsieve.jobs.audit import load_audit_trail
 from chainsieve.jobs.feature_run import RunSettings, run_features
+from chainsieve.jobs.first_model import build_first_model
 from chainsieve.jobs.scoring import score_requests
 from chainsieve.jobs.training import run_training, training_report
-from chainsieve.ml.model import DEFAULT_ALGORITHM
+from chainsieve.ml.mllib import RandomForest
+from chainsieve.ml.model import DEFAULT_ALGORITHM, Algorithm, choose_algorithm
 from chainsieve.ml.store import ModelStore
 from chainsieve.operators import privacy
 from chainsieve.operators.blocks import LOOK_BACK_HOURS, block_transactions
@@ -28,25 +32,26 @@ from chainsieve.operators.profiles import History
 from chainsieve.operators.splitting import SEED, TEST_SHARE
 from chainsieve.plans.catalog import all_queries
 from chainsieve.session import build_session
+from chainsieve.sources.json_files import read_json_arrays
 from chainsieve.sources.tables import read_parquet, stream_parquet
-from chainsieve.streaming.address_profiles import start_address_profiles
+from chainsieve.streaming.address_profiles import address_profile_table, start_address_profiles
 from chainsieve.streaming.chain_monitor import start_chain_monitor
-from chainsieve.streaming.feature_refresh import REFRESH_SECONDS, start_feature_refresh
+from chainsieve.streaming.feature_refresh import REFRESH_SECONDS, keep_features_fresh, refresh_features
 from chainsieve.streaming.fraud_rate import start_fraud_rate
 from chainsieve.streaming.message_scoring import start_message_scoring
 from chainsieve.streaming.network_windows import start_network_windows
 from chainsieve.streaming.request_scoring import start_scoring_with_active_model
 from chainsieve.streaming.runner import BLOCK_SECONDS, UNTIL_CAUGHT_UP
 
-# For each stream that needs no model: what it reads, how it starts, and its usual interval.
+# For each stream that needs no model: what it reads and how it starts.
 _STREAMS = {
-    "chain-monitor": (schemas.BLOCK, start_chain_monitor, BLOCK_SECONDS),
-    "feature-refresh": (schemas.BLOCK, start_feature_refresh, REFRESH_SECONDS),
-    "message-scoring": (schemas.MESSAGE, start_message_scoring, BLOCK_SECONDS),
-    "address-profiles": (schemas.TRANSACTION, start_address_profiles, BLOCK_SECONDS),
-    "network-windows": (schemas.TRANSACTION, start_network_windows, BLOCK_SECONDS),
-    "fraud-rate": (schemas.PREDICTION_LOG, start_fraud_rate, BLOCK_SECONDS),
+    "chain-monitor": (schemas.BLOCK, start_chain_monitor),
+    "message-scoring": (schemas.MESSAGE, start_message_scoring),
+    "address-profiles": (schemas.TRANSACTION, start_address_profiles),
+    "network-windows": (schemas.TRANSACTION, start_network_windows),
+    "fraud-rate": (schemas.PREDICTION_LOG, start_fraud_rate),
 }
+_KEYED_TABLES = {"history": history.history_table, "address-profiles": address_profile_table}
 
 
 def queries() -> None:
@@ -64,15 +69,68 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> No
         result.show()
 
 
-def feature_run(spark: SparkSession, blocks: str, output: str, hours_back: float = LOOK_BACK_HOURS) -> None:
+def feature_run(
+    spark: SparkSession,
+    blocks: str,
+    output: str,
+    hours_back: float = LOOK_BACK_HOURS,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    salt_file: str = "",
+) -> None:
     """Turn the last hours of landed blocks into an archive, cleaned features, and train and test files."""
-    manifest = run_features(read_parquet(spark, blocks, schemas.BLOCK), output, RunSettings(hours_back))
-    print(json.dumps(manifest, indent=2, default=str))
+    settings = RunSettings(hours_back, test_share, seed, _read_salt(salt_file))
+    _print_json(run_features(_blocks(spark, blocks), output, settings))
+
+
+def feature_refresh(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    hours_back: float = LOOK_BACK_HOURS,
+    interval: float = REFRESH_SECONDS,
+    salt_file: str = "",
+    once: bool = False,
+) -> None:
+    """Repeat the feature run at every interval over the blocks landed so far, and carry on after a failure."""
+    blocks = stream_parquet(spark, landing, schemas.BLOCK)
+    settings = RunSettings(hours_back, salt=_read_salt(salt_file))
+    if once:
+        _print_json(refresh_features(blocks, output, settings))
+    else:
+        keep_features_fresh(blocks, output, interval, settings, _print_json)
+
+
+def rebuild_features(spark: SparkSession, archives: str, output: str, json_lines: bool = False) -> None:
+    """Rebuild a checked and summarised feature file from a folder of overlapping JSON archives."""
+    _print_json(archive_rebuild.rebuild_features(spark, archives, output, json_lines))
+
+
+def first_model(
+    spark: SparkSession,
+    blocks: str,
+    output: str,
+    hours_back: float = LOOK_BACK_HOURS,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    algorithm: str = DEFAULT_ALGORITHM,
+    trees: int = RandomForest.trees,
+    max_depth: int = RandomForest.max_depth,
+    min_leaf_rows: int = RandomForest.min_leaf_rows,
+    registry: str = "",
+    salt_file: str = "",
+) -> None:
+    """Go from landed blocks through feature files to a published model and its predictions."""
+    settings = RunSettings(hours_back, test_share, seed, _read_salt(salt_file))
+    learner = _algorithm(algorithm, trees=trees, max_depth=max_depth, min_leaf_rows=min_leaf_rows)
+    earlier = read_parquet(spark, registry, schemas.MODEL_REGISTRY) if registry else None
+    built = build_first_model(_blocks(spark, blocks), output, settings, learner, earlier)
+    _print_json({"status": built.manifest["status"], "model_version": built.version, "seconds": built.seconds})
 
 
 def export_blocks(spark: SparkSession, blocks: str, first: int, last: int, output: str) -> None:
     """Export the valid transactions of a range of blocks as CSV."""
-    print(collection.export_block_range(read_parquet(spark, blocks, schemas.BLOCK), first, last, output))
+    print(collection.export_block_range(_blocks(spark, blocks), first, last, output))
 
 
 def validate(spark: SparkSession, transactions: str, output: str) -> None:
@@ -83,15 +141,14 @@ def validate(spark: SparkSession, transactions: str, output: str) -> None:
 
 def archive(spark: SparkSession, transactions: str, output: str, salt_file: str = "") -> None:
     """Archive valid transactions as sealed JSON with pseudonymised addresses."""
-    salt = _read_secret(salt_file) if salt_file else b""
-    print(collection.archive_transactions(_transactions(spark, transactions), output, salt=salt))
+    print(collection.archive_transactions(_transactions(spark, transactions), output, salt=_read_salt(salt_file)))
 
 
 def merge_history(spark: SparkSession, blocks: str, output: str, first_load: str = "") -> None:
     """Upsert the transactions of landed blocks into the history, which a table of transactions may start."""
     if first_load:
         history.start_history(_transactions(spark, first_load), output)
-    history.merge_into_history(block_transactions(read_parquet(spark, blocks, schemas.BLOCK)), output)
+    history.merge_into_history(block_transactions(_blocks(spark, blocks)), output)
 
 
 def store_profiles(spark: SparkSession, transactions: str, output: str) -> None:
@@ -141,11 +198,15 @@ def train(
     algorithm: str = DEFAULT_ALGORITHM,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
+    trees: int = RandomForest.trees,
+    max_depth: int = RandomForest.max_depth,
+    min_leaf_rows: int = RandomForest.min_leaf_rows,
     reason: str = "training run",
 ) -> None:
     """Train on feature CSV, then save, register, audit and activate the model in a model store."""
     models = ModelStore(spark, store)
-    model = run_training(models, data_path, algorithm, test_share, seed, reason)
+    learner = _algorithm(algorithm, trees=trees, max_depth=max_depth, min_leaf_rows=min_leaf_rows)
+    model, _ = run_training(models, data_path, learner, test_share, seed, reason)
     training_report(models, model.version).show(truncate=False, vertical=True)
 
 
@@ -158,7 +219,7 @@ def score(spark: SparkSession, requests: str, model_path: str, output: str, prof
     """Score a table of requests with a saved model, in the context of stored profiles if any are given."""
     table = read_parquet(spark, requests, schemas.SCORING_REQUEST)
     run = score_requests(table, model_path, output, _profiles(spark, profiles))
-    print(f"{run.scored} scored, {run.flagged} flagged, {run.rejected} rejected")
+    print(f"{run.scored} scored, {run.flagged} flagged, {run.rejected} rejected in {run.seconds:.1f} s")
 
 
 def score_stream(
@@ -176,17 +237,28 @@ def score_stream(
     start_scoring_with_active_model(requests, ModelStore(spark, store), output, seconds, context).awaitTermination()
 
 
-def stream(spark: SparkSession, name: str, landing: str, output: str, interval: float = 0, once: bool = False) -> None:
-    """Follow a landing folder at the stream's usual interval or a given one, or just catch up once."""
-    schema, start, usual_interval = _STREAMS[name]
-    seconds = UNTIL_CAUGHT_UP if once else interval or usual_interval
-    start(stream_parquet(spark, landing, schema), output, seconds).awaitTermination()
+def stream(
+    spark: SparkSession, name: str, landing: str, output: str, interval: float = BLOCK_SECONDS, once: bool = False
+) -> None:
+    """Follow a landing folder at an interval, or just catch up once."""
+    schema, start = _STREAMS[name]
+    start(stream_parquet(spark, landing, schema), output, UNTIL_CAUGHT_UP if once else interval).awaitTermination()
+
+
+def compact(spark: SparkSession, name: str, output: str, force: bool = False) -> None:
+    """Merge an upserted table's changes into its base, if they have grown large or many. Its writer may keep running."""
+    table = _KEYED_TABLES[name](spark, output)
+    if force or table.needs_compaction():
+        table.compact()
 
 
 COMMANDS = (
     queries,
     query,
     feature_run,
+    feature_refresh,
+    rebuild_features,
+    first_model,
     export_blocks,
     validate,
     archive,
@@ -202,13 +274,14 @@ COMMANDS = (
     score,
     score_stream,
     stream,
+    compact,
 )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="chainsieve", description="Fraud analytics for blockchain transactions")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    names = {query: list(all_queries()), stream: list(_STREAMS)}
+    names = {query: list(all_queries()), stream: list(_STREAMS), compact: list(_KEYED_TABLES)}
     for command in COMMANDS:
         about = command.__doc__
         command_parser = commands.add_parser(command.__name__.replace("_", "-"), help=about, description=about)
@@ -239,14 +312,37 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable, names: Se
             parser.add_argument(option, type=parameter.annotation, default=default, help=about)
 
 
+def _print_json(report: dict) -> None:
+    print(json.dumps(report, indent=2, default=str), flush=True)
+
+
+def _algorithm(name: str, **settings: int) -> Algorithm:
+    """The named algorithm, with those of the settings that it has."""
+    algorithm = choose_algorithm(name)
+    return replace(algorithm, **{setting: value for setting, value in settings.items() if hasattr(algorithm, setting)})
+
+
+def _landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Parquet, or files of one JSON array each if the path or pattern ends in ``.json``."""
+    return (read_json_arrays if path.endswith(".json") else read_parquet)(spark, path, schema)
+
+
+def _blocks(spark: SparkSession, path: str) -> DataFrame:
+    return _landed(spark, path, schemas.BLOCK)
+
+
 def _transactions(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet(spark, path, schemas.TRANSACTION)
+    return _landed(spark, path, schemas.TRANSACTION)
 
 
 def _profiles(spark: SparkSession, path: str) -> History | None:
     return history.load_profiles(spark, path) if path else None
 
 
+def _read_salt(path: str) -> bytes:
+    return _read_secret(path) if path else b""
+
+
 def _read_secret(path: str) -> bytes:
     """Secrets come from files, as arguments show up in process lists and shell histories."""
     return bytes.fromhex(Path(path).read_text())

@@ -4,7 +4,7 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from chainsieve import schemas
 from chainsieve.functions.fields import BLOCK_RULES
@@ -31,7 +31,9 @@ class Collected(NamedTuple):
 
 def set_aside(rows: DataFrame, path: str) -> int:
     """Write rows that a job cannot use, warn if there are any, and return their number."""
-    count = write_parquet(rows, path).count()
+    written = Observation()
+    rows.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    count = written.get["rows"]
     if count:
         log.warning("Set %d rows aside in %s", count, path)
     return count

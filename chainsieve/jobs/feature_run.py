@@ -1,58 +1,40 @@
-"""The batch run: from landed blocks to a secured archive, cleaned features, and train and test files.
+"""The batch run: from landed blocks to a secured archive, cleaned features, and train and test files."""
 
-Each run writes into a folder of its own and, as its last step, appends a manifest to
-``<output>/manifests``. Readers find a run through its manifest, so they never see half of one.
-"""
-
-import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType
 
-from chainsieve.functions.times import time_label, utc_now
 from chainsieve.jobs.collection import collect_blocks, write_archive
-from chainsieve.jobs.feature_files import warn_of_findings
+from chainsieve.jobs.feature_files import report_on
+from chainsieve.jobs.runs import recorded_run
 from chainsieve.operators.blocks import LOOK_BACK_HOURS, block_range, head_number, look_back
 from chainsieve.operators.cleaning import drop_identifiers
-from chainsieve.operators.features import DEFAULT_SETTINGS, FeatureSettings, fraud_features
-from chainsieve.operators.profiles import run_metadata
-from chainsieve.operators.splitting import SEED, TEST_SHARE, train_test_split
-from chainsieve.operators.summaries import FINDING, NUMERIC_SUMMARY, numeric_summary
-from chainsieve.schemas import DOUBLE, FEATURES, IDENTIFIERS, LONG, RUN_METADATA, STRING, UTC_TIME, record
+from chainsieve.operators.features import DEFAULT_SETTINGS, FeatureSettings, features_and_metadata
+from chainsieve.operators.splitting import SEED, TEST_SHARE, held_out_count, train_test_split
+from chainsieve.schemas import FEATURES, IDENTIFIERS, STRING, record
 from chainsieve.session import concurrently, small_table
-from chainsieve.sources import files
 from chainsieve.sources.csv_files import read_csv, write_csv
-from chainsieve.sources.json_files import read_json, write_json
 from chainsieve.sources.tables import write_parquet
 
-log = logging.getLogger(__name__)
-
-CLEANED_FEATURES = record(**{field.name: field.dataType for field in FEATURES if field.name not in IDENTIFIERS})
-
-MANIFEST = record(
-    record(run_id=STRING, status=STRING, error=STRING, started_at=UTC_TIME, duration_seconds=DOUBLE),
-    record(first_block=LONG, last_block=LONG, invalid_headers=LONG, quarantined_transactions=LONG),
-    RUN_METADATA,
-    record(removed_rows=LONG, train_samples=LONG, test_samples=LONG),
-    paths=MapType(STRING, STRING),
-    findings=ArrayType(FINDING),
-    summary=ArrayType(NUMERIC_SUMMARY),
-)
+CLEANED_FEATURES = record(**{own.name: own.dataType for own in FEATURES if own.name not in IDENTIFIERS})
 
 _SIDES = ("train", "test")
 
 
 @dataclass(frozen=True)
 class RunSettings:
-    """``keep_snapshot`` also stores the features before cleaning, which hold addresses in clear."""
+    """``salt`` goes into the archive's pseudonyms.
+
+    ``keep_snapshot`` also stores the features before cleaning, which hold addresses in clear.
+    """
 
     hours_back: float = LOOK_BACK_HOURS
     test_share: float = TEST_SHARE
     seed: int = SEED
+    salt: bytes = field(default=b"", repr=False)
     features: FeatureSettings = DEFAULT_SETTINGS
     keep_snapshot: bool = False
 
@@ -61,38 +43,11 @@ DEFAULT_RUN = RunSettings()
 
 
 def run_features(blocks: DataFrame, output: str, settings: RunSettings = DEFAULT_RUN) -> dict:
-    """Process the last hours of blocks and return the run's ``MANIFEST``.
+    """Process the last hours of blocks as a ``recorded_run``, and return its manifest.
 
-    Its status is ``success``, or ``no_data`` if they hold no valid transaction. A failed run is
-    recorded with the status ``error`` and then raises.
+    The status is ``success``, or ``no_data`` if they hold no valid transaction.
     """
-    started = utc_now()
-    run = {"run_id": time_label(started), "started_at": started}
-
-    def finish(outcome: dict) -> dict:
-        manifest = run | outcome | {"duration_seconds": (utc_now() - started).total_seconds()}
-        write_json(small_table(blocks.sparkSession, [manifest], MANIFEST), f"{output}/manifests", append=True)
-        log.info("Feature run %s ended with status %s", manifest["run_id"], manifest["status"])
-        return manifest
-
-    try:
-        folder = files.qualified(blocks.sparkSession, f"{output}/run_{run['run_id']}")
-        outcome = _process(blocks, folder, started, settings)
-    except Exception as error:
-        finish({"status": "error", "error": str(error)})
-        raise
-    return finish(outcome)
-
-
-def read_manifests(spark: SparkSession, output: str) -> DataFrame:
-    """One row per finished run."""
-    path = f"{output}/manifests"
-    return read_json(spark, path, MANIFEST) if files.exists(spark, path) else small_table(spark, [], MANIFEST)
-
-
-def latest_manifest(spark: SparkSession, output: str) -> Row | None:
-    """The latest run that did not fail."""
-    return read_manifests(spark, output).where(F.col("status") != "error").orderBy(F.desc("started_at")).first()
+    return recorded_run(blocks.sparkSession, output, partial(process_blocks, blocks, settings))
 
 
 def read_split_files(spark: SparkSession, manifest: dict | Row) -> DataFrame:
@@ -105,7 +60,8 @@ def read_split_files(spark: SparkSession, manifest: dict | Row) -> DataFrame:
     return train.unionByName(test)
 
 
-def _process(blocks: DataFrame, folder: str, started: datetime, settings: RunSettings) -> dict:
+def process_blocks(blocks: DataFrame, settings: RunSettings, folder: str, started: datetime) -> dict:
+    """Write all outputs of a run into its folder, and return what its manifest is to say."""
     first, last = look_back(head_number(blocks) or 0, settings.hours_back)
     transactions, quarantined, invalid_headers = collect_blocks(block_range(blocks, first, last), folder)
     collected = {
@@ -117,32 +73,27 @@ def _process(blocks: DataFrame, folder: str, started: datetime, settings: RunSet
     if transactions.isEmpty():
         return collected | {"status": "no_data", "total_transactions": 0, "paths": {}}
 
-    archive, metadata, written = concurrently(
+    archive, written = concurrently(
         blocks.sparkSession,
-        lambda: write_archive(transactions, folder, started),
-        lambda: run_metadata(transactions, window_hours=settings.features.window_hours).first().asDict(),
-        lambda: _write_features(fraud_features(transactions, settings=settings.features), folder, settings),
+        lambda: write_archive(transactions, folder, started, settings.salt),
+        lambda: _write_features(transactions, folder, settings),
     )
-    removed = metadata["processed_transactions"] - written["train_samples"] - written["test_samples"]
-    paths = written["paths"] | {"archive": archive}
-    return collected | metadata | written | {"status": "success", "removed_rows": removed, "paths": paths}
+    return collected | written | {"status": "success", "paths": written["paths"] | {"archive": archive}}
 
 
-def _write_features(features: DataFrame, folder: str, settings: RunSettings) -> dict:
-    """Clean, split and save. Features of valid transactions have no gaps, so nothing needs filling."""
-    spark, paths = features.sparkSession, {name: f"{folder}/{name}" for name in ("all", *_SIDES)}
+def _write_features(transactions: DataFrame, folder: str, settings: RunSettings) -> dict:
+    """Derive, clean, split and save. Features of valid transactions have no gaps, so nothing needs filling."""
+    features, metadata = features_and_metadata(transactions, settings.features)
+    paths = {name: f"{folder}/{name}" for name in ("all", *_SIDES)}
     if settings.keep_snapshot:
         paths["snapshot"] = f"{folder}/snapshot"
         features = write_parquet(features, paths["snapshot"])
     split = drop_identifiers(train_test_split(features.distinct(), settings.test_share, settings.seed, distinct=True))
     tables = {"all": split.drop("split")} | {side: split.where(F.col("split") == side).drop("split") for side in _SIDES}
 
-    findings, summary, sizes = concurrently(
-        spark,
-        lambda: warn_of_findings(tables["all"], paths["all"]),
-        lambda: [row.asDict() for row in numeric_summary(tables["all"]).collect()],
-        lambda: dict(split.groupBy("split").count().collect()),
-    )
-    concurrently(spark, *(partial(write_csv, rows, paths[name], compress=True) for name, rows in tables.items()))
-    samples = {f"{side}_samples": sizes.get(side, 0) for side in _SIDES}
-    return samples | {"paths": paths, "findings": findings, "summary": summary}
+    report = report_on(tables["all"], paths["all"])
+    writes = (partial(write_csv, rows, paths[name], compress=True) for name, rows in tables.items())
+    concurrently(transactions.sparkSession, *writes)
+    kept, held_out = report["row_count"], held_out_count(report["row_count"], settings.test_share)
+    sizes = {"removed_rows": metadata["total_transactions"] - kept, "train_samples": kept - held_out}
+    return metadata | report | sizes | {"test_samples": held_out, "paths": paths}

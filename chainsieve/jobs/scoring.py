@@ -1,6 +1,7 @@
 """Scoring requests with a saved model."""
 
 import logging
+import time
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,13 @@ log = logging.getLogger(__name__)
 
 
 class ScoringRun(NamedTuple):
-    """The predictions as they were written, and the run's counts of requests."""
+    """The predictions as they were written, the run's counts of requests, and how long it took."""
 
     predictions: DataFrame
     scored: int
     flagged: int
     rejected: int
+    seconds: float
 
 
 def scoring_trail(spark: SparkSession, output: str) -> AuditTrail:
@@ -45,7 +47,7 @@ def predict_requests(normalized: DataFrame, model: FraudModel, history: History
 
 def score_requests(requests: DataFrame, model_path: str, output: str, history: History | None = None) -> ScoringRun:
     """Write ``predictions`` with the features used, their ``audit`` events, and the ``rejected`` requests."""
-    spark = requests.sparkSession
+    spark, began = requests.sparkSession, time.monotonic()
     model = FraudModel.load(spark, model_path)
     accepted, rejected = normalize_requests(requests)
     predicted = predict_requests(accepted, model, history).withColumn("features_used", F.lit(model.feature_names))
@@ -57,4 +59,4 @@ def score_requests(requests: DataFrame, model_path: str, output: str, history: H
         lambda: scoring_trail(spark, output).append(request_prediction_events(predictions)),
     )
     log.info("Model %s scored %d requests and flagged %d", model.version, scored, flagged)
-    return ScoringRun(predictions, scored, flagged, rejected_count)
+    return ScoringRun(predictions, scored, flagged, rejected_count, time.monotonic() - began)

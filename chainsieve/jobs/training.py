@@ -1,13 +1,15 @@
 """The training run: from a feature file to a saved, registered and audited model version."""
 
 import logging
+import time
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from chainsieve.jobs.feature_files import load_features
-from chainsieve.ml.model import DEFAULT_ALGORITHM, Algorithm, FraudModel, choose_algorithm, read_metadata
+from chainsieve.ml.model import DEFAULT_ALGORITHM, Algorithm, choose_algorithm, read_metadata
 from chainsieve.ml.store import ModelStore
-from chainsieve.ml.training import train
+from chainsieve.ml.training import Trained, train
 from chainsieve.operators.evaluation import COUNTS, RATES
 from chainsieve.operators.splitting import SEED, TEST_SHARE
 from chainsieve.schemas import DOUBLE, INT, LONG, STRING, record
@@ -33,14 +35,14 @@ def run_training(
     test_share: float = TEST_SHARE,
     seed: int = SEED,
     reason: str = "training run",
-) -> FraudModel:
+) -> Trained:
     """Train on plain or gzip feature CSV, measure both sides of the split, and publish the model."""
-    algorithm = choose_algorithm(algorithm)
+    algorithm, began = choose_algorithm(algorithm), time.monotonic()
     fitted, rows = train(load_features(store.spark, data_path), algorithm, test_share, seed)
-    model = fitted.evaluated(rows)
+    model = replace(fitted.evaluated(rows), training_seconds=time.monotonic() - began)
     store.publish(model, reason)
     log.info("Published %s model %s with metrics %s", model.algorithm, model.version, model.metrics)
-    return model
+    return Trained(model, rows)
 
 
 def training_report(store: ModelStore, version: str) -> DataFrame:

@@ -22,7 +22,7 @@ ALGORITHMS = {settings.name: settings for settings in (RandomForest, LogisticReg
 DEFAULT_ALGORITHM = RandomForest.name
 
 _CLASSIFIERS = {kind.__name__: kind for kind in (MllibModel, KernelSvmModel, IsolationForestModel)}
-_PLAIN_METADATA = ("algorithm", "parameters", "version", "train_samples", "metrics")
+_PLAIN_METADATA = ("algorithm", "parameters", "version", "train_samples", "metrics", "training_seconds")
 
 
 class Classifier(Protocol):
@@ -58,6 +58,7 @@ class FraudModel:
     preparation: Preparation
     classifier: Classifier
     metrics: Mapping[str, Mapping] = field(default_factory=dict)
+    training_seconds: float | None = None
 
     @property
     def feature_names(self) -> list[str]:
@@ -99,7 +100,7 @@ class FraudModel:
     def load(cls, spark: SparkSession, path: str) -> "FraudModel":
         metadata = read_metadata(spark, path)
         return cls(
-            **{name: metadata[name] for name in _PLAIN_METADATA},
+            **{name: metadata.get(name) for name in _PLAIN_METADATA},
             training_date=datetime.fromisoformat(metadata["training_date"]),
             preparation=Preparation.load(spark, path),
             classifier=_CLASSIFIERS[metadata["classifier"]].load(spark, f"{path}/classifier"),
@@ -135,7 +136,7 @@ def fit_model(
 
 def fit_prepared(training: TrainingSet, algorithm: Algorithm, seed: int = SEED) -> FraudModel:
     """Fit a model to a training set, which several fits may share."""
-    classifier, now = algorithm.fit(training, seed), utc_now()
+    began, classifier, now = utc_now(), algorithm.fit(training, seed), utc_now()
     return FraudModel(
         algorithm=algorithm.name,
         parameters=vars(algorithm) | {"seed": seed},
@@ -144,4 +145,5 @@ def fit_prepared(training: TrainingSet, algorithm: Algorithm, seed: int = SEED)
         train_samples=training.size,
         preparation=training.preparation,
         classifier=classifier,
+        training_seconds=(now - began).total_seconds(),
     )

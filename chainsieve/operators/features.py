@@ -12,7 +12,8 @@ from chainsieve.functions.rules import RISK_RULES, Rule, rule_score
 from chainsieve.functions.times import HOUR_SECONDS
 from chainsieve.functions.units import to_eth, to_gwei
 from chainsieve.operators.lookups import BusyKeys, busy_keys, estimate_busy_keys, lookup, lookup_small
-from chainsieve.operators.profiles import FEATURE_WINDOW_HOURS, History, is_contract_call, summarize_history
+from chainsieve.operators.profiles import FEATURE_WINDOW_HOURS, History, is_contract_call, run_metadata, summarize_history
+from chainsieve.session import concurrently
 
 SENDER_FEATURES = (
     "sender_total_sent",
@@ -121,12 +122,19 @@ def fraud_features(
 
     The context includes the row itself and later rows. ``trailing_address_features`` looks only back.
     """
-    history = summarize_history(transactions, by, settings.window_hours)
-    busy_senders, busy_receivers = (
-        busy_keys(history.addresses, ["address", *by], F.col(count))
-        for count in ("transaction_count", "received_transactions")
-    )
-    return _in_context(transactions, history, by, settings, busy_senders, busy_receivers)
+    return _in_own_context(transactions, summarize_history(transactions, by, settings.window_hours), settings)
+
+
+def features_and_metadata(transactions: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS) -> tuple[DataFrame, dict]:
+    """The ``fraud_features`` of one transaction or more, and their ``run_metadata``, from one set of profiles."""
+
+    def profiles() -> tuple[History, int]:
+        found = summarize_history(transactions, window_hours=settings.window_hours)
+        return found, found.addresses.count()
+
+    totals = run_metadata(transactions, window_hours=settings.window_hours).drop("address_count")
+    (history, address_count), metadata = concurrently(transactions.sparkSession, profiles, totals.first)
+    return _in_own_context(transactions, history, settings), metadata.asDict() | {"address_count": address_count}
 
 
 def features_from_history(
@@ -153,6 +161,15 @@ def context_free_features(
     return _scored(basic_features(transactions, keep, settings).withColumns(zeros), keep, settings)
 
 
+def _in_own_context(transactions: DataFrame, history: History, settings: FeatureSettings) -> DataFrame:
+    """The history is that of these very transactions, so it knows which addresses are busy."""
+    busy_senders, busy_receivers = (
+        busy_keys(history.addresses, ["address", *history.by], F.col(count))
+        for count in ("transaction_count", "received_transactions")
+    )
+    return _in_context(transactions, history, history.by, settings, busy_senders, busy_receivers)
+
+
 def _in_context(
     transactions: DataFrame,
     history: History,

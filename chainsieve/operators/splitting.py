@@ -36,8 +36,8 @@ def with_draws(rows: DataFrame, seed: int = SEED, distinct: bool = False) -> Dat
     values = [column(name) for name in rows.columns]
     # The hash skips nulls, so it has to be told where they are.
     content = F.xxhash64(F.lit(seed), *values, *(value.isNull() for value in values))
-    counted = rows.withColumn("_copies", F.lit(1).cast("bigint")) if distinct else count_copies(rows, "_copies")
-    numbered = _numbered_copies(stored(counted.withColumn("_content", content)))
+    counted = stored((rows if distinct else count_copies(rows, "_copies")).withColumn("_content", content))
+    numbered = counted.withColumn("_copy", F.lit(0).cast("bigint")) if distinct else _numbered_copies(counted)
     return numbered.select(*values, uniform(F.col("_content"), F.col("_copy")).alias(DRAW))
 
 
@@ -52,6 +52,11 @@ def train_test_split(
     return drawn.select(*map(column, rows.columns), F.when(part == 1, "test").otherwise("train").alias("split"))
 
 
+def held_out_count(rows: int, test_share: float = TEST_SHARE) -> int:
+    """How many of so many rows ``train_test_split`` puts on the test side."""
+    return math.ceil(Fraction(str(test_share)) * rows)
+
+
 def with_folds(rows: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 1 to ``folds``. The folds' sizes differ by one row at most."""
     if folds < 2:

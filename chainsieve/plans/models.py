@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainsieve.jobs.first_model import build_first_model
 from chainsieve.jobs.history import load_profiles, store_profiles
 from chainsieve.jobs.scoring import score_requests
 from chainsieve.ml import inspection, tuning
@@ -85,6 +86,14 @@ def request_scoring_with_history(spark: SparkSession, data_dir: str) -> DataFram
     return run.predictions.select("request_id", *_VERDICT)
 
 
+def blocks_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictions of a first model, trained from the last 24 hours of landed blocks, for all rows of that run."""
+    blocks, registry = (read_table(spark, data_dir, name) for name in ("chain_blocks", "model_registry"))
+    built = build_first_model(blocks, scratch_folder(spark, "first-model"), registry=registry)
+    own = ("transaction_amount", "gas_price", "gas_used", "block_time", "risk_score")
+    return built.predictions.select(*own, "split", "label", "prediction", "confidence", "model_version")
+
+
 def save_default_model(spark: SparkSession, data_dir: str) -> str:
     """Train the default classifier on the exported features, save it, and return its path."""
     path = scratch_folder(spark, "model")

@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
@@ -14,6 +17,8 @@ from chainsieve.sources.tables import write_parquet
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing = threading.Lock()
+# The intermediate results made so far within the innermost ``transient_results`` block.
+_made: ContextVar[list[str]] = ContextVar("made")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,12 +43,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, for a plan that reads them several times."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    result = rows.checkpoint()
+    if (made := _made.get(None)) is not None:
+        made.append(result._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return result
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: dearer to write, and far cheaper to read in part."""
-    return write_parquet(rows, scratch_folder(rows.sparkSession, "stored"))
+    folder = scratch_folder(rows.sparkSession, "stored")
+    _made.get([]).append(folder)
+    return write_parquet(rows, folder)
+
+
+@contextmanager
+def transient_results(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that ``checkpointed`` and ``stored`` made within it."""
+    made = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for folder in made:
+            system, location = files.locate(spark, folder)
+            system.delete(location, True)
 
 
 @cache

@@ -1,56 +1,80 @@
 """Keeping the features of the latest hours of blocks current, by repeating the batch run.
 
 Every row's features depend on exact statistics of the whole range, so each new block changes all
-rows. The stream therefore stores the blocks by number, and each refresh reads back just the range.
+rows. Each refresh therefore lets a stream store the newly landed blocks by number, and then reads
+back just the range. A block is stored before any run needs it, so a failed run loses none.
 """
 
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import datetime
+from threading import Event
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from chainsieve import schemas
-from chainsieve.jobs.feature_run import DEFAULT_RUN, RunSettings, latest_manifest, run_features
-from chainsieve.operators.blocks import block_range, head_number, look_back
-from chainsieve.session import cached, small_table
+from chainsieve.jobs.feature_run import DEFAULT_RUN, RunSettings, process_blocks
+from chainsieve.jobs.runs import RunFailed, latest_manifest, read_manifests, recorded_run
+from chainsieve.operators.blocks import look_back
+from chainsieve.session import small_table
 from chainsieve.sources.chain_tables import BLOCKS_PER_PARTITION, with_block_bucket
 from chainsieve.sources.stores import PartitionedTable
 from chainsieve.sources.tables import read_parquet
-from chainsieve.streaming.runner import start_batches
+from chainsieve.streaming.runner import UNTIL_CAUGHT_UP, start_batches
+
+log = logging.getLogger(__name__)
 
 REFRESH_SECONDS = 300
 
 
-def start_feature_refresh(
+def keep_features_fresh(
     blocks: DataFrame,
     output: str,
     interval_seconds: float | None = REFRESH_SECONDS,
     settings: RunSettings = DEFAULT_RUN,
     on_refresh: Callable[[dict], None] | None = None,
-) -> StreamingQuery:
-    """Refresh at the start and then at each interval in which blocks arrived. Refreshes never overlap.
+    stop: Event | None = None,
+) -> None:
+    """Refresh from a stream of blocks at once, and then at every interval until ``stop`` is set.
 
-    Each writes a snapshot and all outputs of the batch run, and hands its manifest to ``on_refresh``.
+    Refreshes never overlap, and happen whether or not blocks have landed. ``on_refresh`` gets each one's
+    manifest, be its status ``success``, ``no_data`` or ``error``. Without an interval, there is just one.
     """
-    settings = replace(settings, keep_snapshot=True)
+    stop = stop or Event()
+    while not stop.is_set():
+        began = time.monotonic()
+        try:
+            manifest = refresh_features(blocks, output, settings)
+        except RunFailed as failure:
+            log.error("A refresh failed, and the next will try again: %s", failure)
+            manifest = failure.manifest
+        if on_refresh:
+            on_refresh(manifest)
+        if interval_seconds is UNTIL_CAUGHT_UP:
+            return
+        stop.wait(began + interval_seconds - time.monotonic())
+
+
+def refresh_features(blocks: DataFrame, output: str, settings: RunSettings = DEFAULT_RUN) -> dict:
+    """Store what has landed, and write a snapshot and all outputs of the batch run, as a ``recorded_run``."""
     schema = schemas.record(schemas.BLOCK, block_bucket=schemas.LONG)
     landed = PartitionedTable(blocks.sparkSession, f"{output}/blocks", schema, "block_bucket")
 
-    def refresh(batch: DataFrame, _: int) -> None:
-        # The head never falls, so blocks too old for this batch's own head will never be needed.
-        # Those of a replayed batch are stored twice, which flattening undoes.
-        with cached(batch):
-            in_range = block_range(batch, *look_back(head_number(batch) or 0, settings.hours_back))
-            landed.append(with_block_bucket(in_range, "number"))
+    def store(batch: DataFrame, _: int) -> None:
+        # The blocks of a replayed batch are stored twice, which flattening undoes.
+        landed.append(with_block_bucket(batch, "number"))
+
+    def refresh(folder: str, started: datetime) -> dict:
+        start_batches(blocks, store, output, UNTIL_CAUGHT_UP).awaitTermination()
         buckets = list(map(int, landed.partitions()))
         earliest, _ = look_back(max(buckets, default=0), settings.hours_back)
         recent = landed.read_partitions(bucket for bucket in buckets if bucket + BLOCKS_PER_PARTITION > earliest)
-        manifest = run_features(recent, output, settings)
-        if on_refresh:
-            on_refresh(manifest)
+        return process_blocks(recent, replace(settings, keep_snapshot=True), folder, started)
 
-    return start_batches(blocks, refresh, output, interval_seconds)
+    return recorded_run(blocks.sparkSession, output, refresh)
 
 
 def current_snapshot(spark: SparkSession, output: str) -> DataFrame:
@@ -59,3 +83,22 @@ def current_snapshot(spark: SparkSession, output: str) -> DataFrame:
     if manifest is None or manifest.status != "success":
         return small_table(spark, [], schemas.FEATURES)
     return read_parquet(spark, manifest.paths["snapshot"], schemas.FEATURES)
+
+
+def run_log(spark: SparkSession, output: str) -> DataFrame:
+    """Each refresh in order, with its status and counts and the number of the latest that succeeded."""
+    # There is a row per refresh, whatever the volume.
+    in_order, succeeded = Window.orderBy("started_at"), F.col("status") == "success"
+    numbered = read_manifests(spark, output).withColumn("run_number", F.row_number().over(in_order))
+    return numbered.select(
+        "run_number",
+        "status",
+        F.col("total_transactions").alias("transactions_collected"),
+        F.col("processed_transactions").alias("features_created"),
+        "train_samples",
+        "test_samples",
+        F.when(succeeded, F.size("columns")).alias("feature_count"),
+        "error",
+        F.col("duration_seconds").alias("processing_duration"),
+        F.max(F.when(succeeded, F.col("run_number"))).over(in_order).alias("last_success"),
+    )

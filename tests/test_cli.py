@@ -11,7 +11,7 @@ from chainsieve.jobs.history import history_table
 from chainsieve.ml.store import ModelStore
 from chainsieve.plans import collection_sql, streams_sql
 from chainsieve.streaming.fraud_rate import fraud_rate_table
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, block, run_sql, transaction, values
 
 
 @pytest.fixture
@@ -27,18 +27,39 @@ def run(spark, awkward_dir, tmp_path, capsys):
 
 
 def test_from_blocks_to_scored_requests(spark, run, tmp_path):
-    manifest = json.loads(run("feature-run IN/chain_blocks.parquet OUT/runs --hours-back 48"))
+    manifest = json.loads(run("feature-run IN/chain_blocks.parquet OUT --hours-back 48 --test-share 0.5"))
     assert manifest["last_block"] - manifest["first_block"] == 14_400
-    report = run(f"train OUT/runs/run_{manifest['run_id']}/all OUT/store --algorithm isolation_forest")
+    assert manifest["test_samples"] - manifest["train_samples"] in (0, 1)
+    report = run(f"train OUT/runs/{manifest['run_id']}/all OUT/store --algorithm isolation_forest --trees 7")
     assert "isolation_forest" in report
 
-    version = ModelStore(spark, f"{tmp_path}/store").active_version()
+    store = ModelStore(spark, f"{tmp_path}/store")
+    model, version, fitted = store.load(), store.active_version(), manifest["row_count"] * 4 // 5
+    assert (model.parameters["trees"], len(model.classifier.cuts)) == (7, 7)
+    assert [model.metrics[side]["samples"] for side in ("train", "test")] == [fitted, manifest["row_count"] - fitted]
+    assert model.training_seconds > 0
+    assert_same_rows(store.registry().select("version", "train_samples"), [(version, fitted)])
+    changes = store.trail.read().select("event_type", "old_version", "model_version")
+    assert_same_rows(changes, [("model_change", "none", version)])
+
     run(f"activate OUT/store {version}")
     run("store-profiles IN/chain_transactions.parquet OUT/profiles")
     totals = run(f"score IN/scoring_requests.parquet OUT/store/models/{version} OUT/batch --profiles OUT/profiles")
     run("score-stream IN/scoring_requests.parquet OUT/store OUT/stream --once")
     streamed = spark.read.parquet(f"{tmp_path}/stream/audit").where("event_type = 'prediction'").count()
     assert totals.startswith(f"{streamed} scored")
+    assert re.search(r"in \d+\.\d s", totals)
+
+
+def test_one_command_makes_the_first_model_from_raw_json(spark, run, tmp_path):
+    (tmp_path / "blocks.json").write_text(json.dumps([block(1, [transaction(n, eth=n) for n in range(12)])]))
+    report = json.loads(run("first-model OUT/*.json OUT/first --trees 3 --max-depth 2 --registry IN/model_registry.parquet"))
+    assert list(report["seconds"]) == ["features", "training", "scoring"]
+    predictions = spark.read.parquet(f"{tmp_path}/first/predictions/{report['model_version']}")
+    assert_same_rows(predictions.groupBy("split").count(), [("test", 3), ("validation", 2), ("train", 7)])
+    assert sorted(values(predictions, "transaction_amount")) == list(range(12))
+    store = ModelStore(spark, f"{tmp_path}/first/store")
+    assert (store.registry().count(), store.load().parameters["max_depth"]) == (4, 2)
 
 
 def test_jobs_over_transactions(spark, run, awkward_dir, tmp_path):
@@ -48,6 +69,7 @@ def test_jobs_over_transactions(spark, run, awkward_dir, tmp_path):
     assert "total" in run("sweep IN/chain_transactions.parquet IN/feature_exports.parquet OUT/kept 2025-02-15 --days 9")
 
     run("merge-history IN/chain_blocks.parquet OUT/merged --first-load IN/chain_transactions.parquet")
+    run("compact history OUT/merged --force")
     merged = history_table(spark, f"{tmp_path}/merged").read()
     assert_same_rows(merged, run_sql(collection_sql.TRANSACTION_HISTORY_MERGE, awkward_dir))
 

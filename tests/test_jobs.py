@@ -1,5 +1,6 @@
 """What the batch jobs write besides their result, and what happens when they run again."""
 
+import hashlib
 import json
 import math
 from datetime import date, datetime
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainsieve import schemas
-from chainsieve.jobs import backfill, collection, feature_run, history, retention
+from chainsieve.jobs import archive_rebuild, backfill, collection, feature_run, history, retention, runs
 from chainsieve.jobs.audit import load_audit_trail, unreadable_line_table
 from chainsieve.plans import audit, audit_sql, features
 from chainsieve.plans.collection_sql import RECENT_TRANSACTIONS
@@ -62,8 +63,8 @@ def test_the_batch_run_writes_every_output_and_lists_it_in_its_manifest(spark, o
         block(700, [transaction(2), transaction(2, nonce=5), transaction(3, to_address=None)], hash="cut"),
         block(1000, [transaction(4, eth=3)]),
     )
-    feature_run.run_features(landed, output, feature_run.RunSettings(hours_back=1))
-    run = feature_run.latest_manifest(spark, output)
+    feature_run.run_features(landed, output, feature_run.RunSettings(hours_back=1, salt=b"made up"))
+    run = runs.latest_manifest(spark, output)
 
     assert (run.status, run.first_block, run.last_block) == ("success", 700, 1000)
     assert (run.total_transactions, run.quarantined_transactions, run.invalid_headers) == (3, 1, 1)
@@ -71,10 +72,15 @@ def test_the_batch_run_writes_every_output_and_lists_it_in_its_manifest(spark, o
     assert (run.address_count, run.total_transaction_volume) == (2, 5)
     assert {row.column_name: row.median for row in run.summary}["transaction_amount"] == 2
     assert set(run.paths) == {"archive", "all", "train", "test"}
-    assert collection.read_archive(spark, run.paths["archive"]).count() == 3
+    assert (run.row_count, len(run.columns)) == (2, 23)
+    assert ("is_contract_interaction", "boolean", 0) in rows_of(run.columns)
+    assert run.feature_warnings["Missing required feature: sender_balance"] == 2
+    pseudonyms = values(collection.read_archive(spark, run.paths["archive"]), "from_address")
+    assert len(pseudonyms) == 3
+    assert hashlib.sha256(address("a").encode()).hexdigest() not in pseudonyms
     assert read_csv(spark, run.paths["all"], feature_run.CLEANED_FEATURES).count() == 2
     assert list(Path(run.paths["test"].removeprefix("file:")).glob("*.csv.gz"))
-    quarantined = spark.read.parquet(f"{output}/run_{run.run_id}/quarantine")
+    quarantined = spark.read.parquet(f"{output}/runs/{run.run_id}/quarantine")
     assert values(quarantined, "errors") == ["Missing required field: to_address"]
 
 
@@ -84,8 +90,19 @@ def test_runs_without_data_and_failed_runs_are_recorded(spark, output):
     assert not list(Path(output).rglob("*.csv.gz"))
     with pytest.raises(Exception, match="number"):
         feature_run.run_features(spark.range(1), output)
-    assert sorted(values(feature_run.read_manifests(spark, output), "status")) == ["error", "no_data"]
-    assert feature_run.latest_manifest(spark, output).status == "no_data"
+    assert sorted(values(runs.read_manifests(spark, output), "status")) == ["error", "no_data"]
+    assert runs.latest_manifest(spark, output).status == "no_data"
+
+
+def test_features_are_rebuilt_from_overlapping_archives(spark, tmp_path, output):
+    for run in ([transaction(1), transaction(2, eth=2)], [transaction(2, eth=2), transaction(2, eth=4)]):
+        collection.archive_transactions(transactions(spark, *run), str(tmp_path))
+    run = archive_rebuild.rebuild_features(spark, f"{tmp_path}/archive_*", output, json_lines=True)
+    rebuilt = archive_rebuild.read_rebuilt_features(spark, run).select("transaction_amount", "sender_total_sent")
+    assert_same_rows(rebuilt, [(1, 7), (2, 7), (4, 7)])
+    assert (run["row_count"], len(run["columns"]), run["address_count"]) == (3, 26, 2)
+    hashes = {row["column_name"]: row for row in run["text_summary"]}["transaction_hash"]
+    assert (hashes["unique_count"], hashes["most_common"]) == (2, tx_hash(2))
 
 
 def test_the_archive_carries_its_time_and_no_clear_address(spark, output):

@@ -4,10 +4,13 @@ import json
 from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
+from threading import Event
+from unittest.mock import Mock
 
 import pytest
 
 from chainsieve import schemas
+from chainsieve.jobs import feature_run
 from chainsieve.jobs.feature_run import RunSettings
 from chainsieve.jobs.scoring import score_requests, scoring_trail
 from chainsieve.ml.mllib import RandomForest
@@ -20,10 +23,11 @@ from chainsieve.plans import features_sql, quality_sql, streams, streams_sql
 from chainsieve.session import small_table
 from chainsieve.sources.chain_tables import BLOCKS_PER_PARTITION, quarantine_table, transaction_table
 from chainsieve.sources.tables import TABLES, read_table, stream_parquet
+from chainsieve.sources.workspace import CHECKPOINT_SETTING
 from chainsieve.streaming import request_scoring
 from chainsieve.streaming.address_profiles import address_profile_table, start_address_profiles
 from chainsieve.streaming.chain_monitor import start_chain_monitor
-from chainsieve.streaming.feature_refresh import current_snapshot, start_feature_refresh
+from chainsieve.streaming.feature_refresh import current_snapshot, keep_features_fresh, run_log
 from chainsieve.streaming.fraud_rate import fraud_rate_table, start_fraud_rate
 from chainsieve.streaming.message_scoring import scored_message_table, start_message_scoring
 from chainsieve.streaming.network_windows import network_window_table, start_network_windows
@@ -83,19 +87,52 @@ def test_a_failing_callback_loses_no_transaction(spark, tmp_path, output):
     assert len(handed_over) == transaction_table(spark, output).read().count() == 1
 
 
-def test_a_refresh_takes_in_late_blocks_and_forgets_those_out_of_range(spark, feed, output):
-    edge, refreshes = BLOCKS_PER_PARTITION, []
-    deliveries = [
-        [block(edge - 400, [transaction(1, eth=50)]), block(edge - 200, [transaction(2)])],
-        [block(edge + 100, [transaction(3)])],
-        [block(edge - 201, [transaction(4)]), block(edge - 1, [transaction(5)]), block(edge - 200, [transaction(2)])],
-    ]
+def test_a_refresh_takes_in_late_blocks_and_keeps_those_out_of_range_for_a_wider_one(spark, tmp_path, output):
+    edge, refreshes, landing = BLOCKS_PER_PARTITION, [], tmp_path / "landing"
+
+    def restart(*delivery: dict, hours_back: int = 1) -> None:
+        write_files(landing, schemas.BLOCK, *filter(None, [delivery]))
+        blocks = stream_parquet(spark, str(landing), schemas.BLOCK)
+        keep_features_fresh(blocks, output, UNTIL_CAUGHT_UP, RunSettings(hours_back), refreshes.append)
+
     assert current_snapshot(spark, output).isEmpty()
-    start = partial(start_feature_refresh, settings=RunSettings(hours_back=1), on_refresh=refreshes.append)
-    feed(start, "chain_blocks", deliveries)
-    assert [(run["status"], run["total_transactions"]) for run in refreshes] == [("success", n) for n in (2, 2, 2, 3)]
+    restart(block(edge - 600, [transaction(1, eth=50)]), block(edge - 200, [transaction(2)]))
+    # Without its commit, the first batch is replayed.
+    for commit in (Path(output) / "checkpoint" / "commits").iterdir():
+        commit.unlink()
+    restart(block(edge + 100, [transaction(3)]))
+    restart(block(edge - 201, [transaction(4)]), block(edge - 1, [transaction(5)]), block(edge - 200, [transaction(2)]))
     snapshot = current_snapshot(spark, output).select("transaction_hash", "sender_total_sent")
     assert_same_rows(snapshot, [(tx_hash(number), 3) for number in (2, 3, 5)])
+    restart(hours_back=24)
+    assert [(run["status"], run["total_transactions"]) for run in refreshes] == [("success", n) for n in (1, 2, 3, 5)]
+
+
+def test_refreshes_report_every_status_outlive_a_failure_and_leave_no_intermediates(
+    spark, tmp_path, output, monkeypatch
+):
+    landing, stop, statuses = tmp_path / "landing", Event(), []
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    intermediates = set(shared.glob("*/*"))
+
+    def after_each(manifest: dict) -> None:
+        statuses.append(manifest["status"])
+        monkeypatch.undo()
+        if len(statuses) == 1:
+            write_files(landing, schemas.BLOCK, [block(1, [transaction(1), transaction(2, eth=2)])])
+            monkeypatch.setattr(feature_run, "write_csv", Mock(side_effect=OSError("disk full")))
+        if len(statuses) == 3:
+            stop.set()
+
+    landing.mkdir()
+    keep_features_fresh(stream_parquet(spark, str(landing), schemas.BLOCK), output, 0, on_refresh=after_each, stop=stop)
+    assert statuses == ["no_data", "error", "success"]
+    assert rows_of(run_log(spark, output).drop("processing_duration")) == [
+        (1, "no_data", 0, None, None, None, None, None, None),
+        (2, "error", None, None, None, None, None, "disk full", None),
+        (3, "success", 2, 2, 1, 1, 23, None, 3),
+    ]
+    assert set(shared.glob("*/*")) <= intermediates
 
 
 def test_a_redelivered_message_is_scored_once(spark, feed, output, awkward_dir):
