@@ -79,5 +79,5 @@ def load_profiles(spark: SparkSession, path: str) -> History:
 def _admitted(transactions: DataFrame, output: str) -> DataFrame:
     """Quarantine the invalid rows, and return the valid ones with one row per hash."""
     with cached(with_block_bucket(invalid_rows(transactions).distinct())) as rejected:
-        quarantine_table(transactions.sparkSession, output).append_unseen(rejected)
+        quarantine_table(transactions.sparkSession, output).append(rejected)
     return one_row_per_hash(valid_rows(transactions))
