@@ -22,12 +22,13 @@ def class_sizes(examples: DataFrame) -> dict[Hashable, int]:
     return dict(sizes)
 
 
-def sample_per_class(examples: DataFrame, sizes: dict[Hashable, int], limit: int) -> DataFrame:
+def sample_per_class(examples: DataFrame, limit: int) -> DataFrame:
     """Of each ``label``, at most ``limit`` distinct values of ``text``: those that draw lowest by a hash.
 
     A threshold on the draw thins a class to about twice the limit before anything is shuffled.
     """
-    thresholds = F.create_map(*(F.lit(x) for label, size in sizes.items() for x in (label, 2 * limit / size)))
+    variety = examples.dropna().groupBy("label").agg(F.approx_count_distinct("text")).limit(MAX_CLASSES).collect()
+    thresholds = F.create_map(*(F.lit(part) for label, texts in variety for part in (label, 2 * limit / texts)))
     draw = uniform(F.col("text"))
     thinned = examples.select("label", "text").where(draw < thresholds[F.col("label")]).distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy(draw))

@@ -134,7 +134,7 @@ def train_language_id(
             for code in codes
         ]
         sparse = in_slices(spark, _sparse_profiles, "struct<columns: binary, values: binary>", F.col("text"))
-        sample = with_fields(sample_per_class(examples, sizes, max_rows_per_language), sparse).drop("text")
+        sample = with_fields(sample_per_class(examples, max_rows_per_language), sparse).drop("text")
         # The number of languages is bounded, and so is that of their roles.
         entrants = sample.join(F.broadcast(small_table(spark, roles, "label string, duel int, sign int")), "label")
         machines = entrants.groupBy("duel").applyInArrow(lambda rows: _fit_svm(rows, cost), "duel int, weights binary")

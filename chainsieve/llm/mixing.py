@@ -103,7 +103,7 @@ def train_domain_classifier(
 
     spark, domains = labelled.sparkSession, list(sizes)
     profile = in_slices(spark, lambda texts: lists_of(profiles(texts, ORDERS, HASH_BITS)), "array<float>", F.col("text"))
-    sample = sample_per_class(examples, sizes, max(1, max_rows // len(sizes)))
+    sample = sample_per_class(examples, max(1, max_rows // len(sizes)))
     sample = sample.select("label", F.xxhash64("text").alias("order"), profile.alias("profile")).toArrow()
     sample = sample.sort_by([("label", "ascending"), ("order", "ascending")])
     rows, truth = matrix_of(sample["profile"]), sample["label"].to_numpy()[:, None] == np.array(domains, object)

@@ -79,7 +79,7 @@ def train_toxicity(
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.empty(0), 10.0 if 1 in sizes else -10.0)
 
     features, ratios = _log_count_ratios(examples, sizes, max_features)
-    finder, sample = _FeatureFinder(features), sample_per_class(examples, sizes, max_rows_per_class)
+    finder, sample = _FeatureFinder(features), sample_per_class(examples, max_rows_per_class)
     present = in_slices(labelled.sparkSession, lambda texts: pack(*finder(texts)), "binary", F.col("text"))
     rows = sample.select("label", present.alias("present")).toArrow()
     rows = rows.sort_by([("label", "ascending"), ("present", "ascending")])

@@ -23,7 +23,7 @@ def test_a_long_text_yields_each_ngram_once():
 def test_a_sample_is_bounded_per_class_and_holds_no_copies(spark):
     rows = [("many", f"text {at}") for at in range(2_000)] + [("few", "same")] * 3 + [("flood", "same")] * 5_000
     examples = small_table(spark, rows, "label string, text string")
-    sample = sample_per_class(examples, class_sizes(examples), 50)
+    sample = sample_per_class(examples, 50)
     assert class_sizes(sample) == {"few": 1, "flood": 1, "many": 50}
 
 

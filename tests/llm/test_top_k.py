@@ -23,7 +23,8 @@ def brute_force(queries, vectors, k):
 def clustered(count: int, spread: float) -> list:
     generator = np.random.default_rng(1)
     directions = generator.normal(size=(30, 6))[generator.integers(30, size=count)]
-    directions = directions / np.linalg.norm(directions, axis=1, keepdims=True) + 0.03 * generator.normal(size=(count, 6))
+    directions += 0.1 * generator.normal(size=(count, 6))
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
     return list(enumerate((200 * directions * generator.lognormal(0, spread, (count, 1))).astype(int).tolist()))
 
 
@@ -40,7 +41,7 @@ def test_the_search_equals_brute_force_across_blocks(spark):
     assert sorted(map(tuple, result.collect())) == brute_force(queries, vectors, 5)
 
 
-@pytest.mark.parametrize(("spread", "by_coordinates"), [(0.01, True), (1.5, False)])
+@pytest.mark.parametrize(("spread", "by_coordinates"), [(0.0, True), (1.5, False)])
 def test_buckets_are_pruned_by_coordinates_or_by_length(monkeypatch, spread, by_coordinates):
     vectors, computed, products = clustered(8_000, spread), {True: 0, False: 0}, top_k._products
 
