@@ -246,7 +246,7 @@ def stream(
 
 
 def compact(spark: SparkSession, name: str, output: str, force: bool = False) -> None:
-    """Merge an upserted table's changes into its base, if they have grown large or many. Its writer may keep running."""
+    """Merge an upserted table's changes into its base, if they are large or many. Its writer may keep running."""
     table = _KEYED_TABLES[name](spark, output)
     if force or table.needs_compaction():
         table.compact()

@@ -29,8 +29,9 @@ def with_parsed_object(rows: DataFrame, name: str, text: Column, keys: Sequence[
     """
     members = record(**dict.fromkeys(keys, VariantType()))
     is_well_formed = _one_object(text, record(), _ANY_DEPTH).isNotNull()
-    second_try = F.when(is_well_formed, F.from_json(_top_level(text), record(members, _checksum=STRING), _STRICT_SYNTAX))
-    return rows.withColumn(name, _evaluated_once(F.coalesce(_one_object(text, members, _STRICT_SYNTAX), second_try)))
+    flattened = F.from_json(_top_level(text), record(members, _checksum=STRING), _STRICT_SYNTAX)
+    parsed = F.coalesce(_one_object(text, members, _STRICT_SYNTAX), F.when(is_well_formed, flattened))
+    return rows.withColumn(name, _evaluated_once(parsed))
 
 
 def as_written(text: Column, key: str) -> Column:

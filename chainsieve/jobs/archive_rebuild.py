@@ -15,7 +15,11 @@ from chainsieve.sources.workspace import stored
 
 
 def rebuild_features(
-    spark: SparkSession, archives: str, output: str, json_lines: bool = False, settings: FeatureSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    archives: str,
+    output: str,
+    json_lines: bool = False,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
 ) -> dict:
     """Write the features of all archived records as gzip CSV, in a ``recorded_run``, and return its manifest.
 

@@ -52,10 +52,10 @@ def merge_into_history(transactions: DataFrame, output: str) -> None:
             log.info("These %d transactions are already merged into %s", count, table.path)
             return
         log.info("Merging %d transactions into %s", count, table.path)
-        stored = table.read()
+        stored, hashes = table.read(), new.select("hash")
         if count <= MAX_HASHES_IN_FILTER:
-            stored = stored.where(F.col("hash").isin([row.hash for row in new.select("hash").collect()]))
-        replaced = stored.join(new.select("hash"), "hash", "left_semi").select("hash", F.lit("replaced").alias("origin"))
+            stored = stored.where(F.col("hash").isin([row.hash for row in hashes.collect()]))
+        replaced = stored.join(hashes, "hash", "left_semi").select("hash", F.lit("replaced").alias("origin"))
         table.upsert(new.join(replaced, "hash", "left").fillna({"origin": "inserted"}), label=merge_id)
 
 

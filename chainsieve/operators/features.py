@@ -12,7 +12,13 @@ from chainsieve.functions.rules import RISK_RULES, Rule, rule_score
 from chainsieve.functions.times import HOUR_SECONDS
 from chainsieve.functions.units import to_eth, to_gwei
 from chainsieve.operators.lookups import BusyKeys, busy_keys, estimate_busy_keys, lookup, lookup_small
-from chainsieve.operators.profiles import FEATURE_WINDOW_HOURS, History, is_contract_call, run_metadata, summarize_history
+from chainsieve.operators.profiles import (
+    FEATURE_WINDOW_HOURS,
+    History,
+    is_contract_call,
+    run_metadata,
+    summarize_history,
+)
 from chainsieve.session import concurrently
 
 SENDER_FEATURES = (
@@ -125,7 +131,9 @@ def fraud_features(
     return _in_own_context(transactions, summarize_history(transactions, by, settings.window_hours), settings)
 
 
-def features_and_metadata(transactions: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS) -> tuple[DataFrame, dict]:
+def features_and_metadata(
+    transactions: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS
+) -> tuple[DataFrame, dict]:
     """The ``fraud_features`` of one transaction or more, and their ``run_metadata``, from one set of profiles."""
 
     def profiles() -> tuple[History, int]:

@@ -65,7 +65,7 @@ def approx_outlier_counts(table: DataFrame, reach: float = FENCE_REACH, accuracy
 
 
 def _distance(value: Column, moments: Moments) -> Column:
-    """How many sample deviations a value lies from the mean. Large numbers are quartered, lest a difference overflow."""
+    """How many sample deviations a value lies from the mean. Large numbers are quartered, so none overflows."""
     unit = 4.0 if moments.population_std > 1 else 1.0
     scaled = Moments(moments.count, moments.mean / unit, moments.population_std / unit)
     return F.abs(value / unit - scaled.mean) / scaled.sample_std

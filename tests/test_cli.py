@@ -53,7 +53,8 @@ def test_from_blocks_to_scored_requests(spark, run, tmp_path):
 
 def test_one_command_makes_the_first_model_from_raw_json(spark, run, tmp_path):
     (tmp_path / "blocks.json").write_text(json.dumps([block(1, [transaction(n, eth=n) for n in range(12)])]))
-    report = json.loads(run("first-model OUT/*.json OUT/first --trees 3 --max-depth 2 --registry IN/model_registry.parquet"))
+    options = "--trees 3 --max-depth 2 --registry IN/model_registry.parquet"
+    report = json.loads(run(f"first-model OUT/*.json OUT/first {options}"))
     assert list(report["seconds"]) == ["features", "training", "scoring"]
     predictions = spark.read.parquet(f"{tmp_path}/first/predictions/{report['model_version']}")
     assert_same_rows(predictions.groupBy("split").count(), [("test", 3), ("validation", 2), ("train", 7)])

@@ -91,7 +91,8 @@ def test_feature_drift(query):
 
 
 def test_chain_head_pools_rival_blocks(query):
-    first, rival = ([transaction(abs(price), gas_price=price) for price in prices] for prices in ((10, 30, -1), (30, 90, 20)))
+    first = [transaction(gas_price=price) for price in (10, 30, -1)]
+    rival = [transaction(gas_price=price) for price in (30, 90, 20)]
     blocks = [block(7, [transaction()]), block(8, first), block(8, rival, hash="rival")]
     assert rows_of(query("chain_head", chain_blocks=blocks)) == [(8, 25.0, "ethereum", 1)]
 
