@@ -1 +1 @@
-"""Operators that prepare text and embeddings for training language models. The rest of the library needs none of them."""
+"""Operators that prepare text and embeddings for training language models. Nothing else depends on them."""

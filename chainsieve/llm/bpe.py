@@ -24,16 +24,16 @@ CHUNK = 1 << 14
 POOLED_PIECES = 1 << 18
 _OUTDATED = -1
 
-# Letters and digits that came after Unicode 16, which the tokenizers library still splits off as symbols.
-_NEWER_THAN_UNICODE_16 = (
-    r"՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢꟱꭬꭭"
-    r"\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
-    r"\U00011db0-\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016ed3"
-    r"\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U000191d2\U0001b123-\U0001b128"
-    r"\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f"
-    r"\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
-)
-_LETTER, _DIGIT = (rf"[\p{{{category}}}--[[՘-\U0010ffff]&&[{_NEWER_THAN_UNICODE_16}]]]" for category in "LN")
+# The code points of letters and digits that came after Unicode 16, which the tokenizers library takes for symbols.
+_NEWER_THAN_UNICODE_16 = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DF1 1246F 12475-1247F 12550-12686 16EA0-16ED3 16FF2-16FF6 187F8-187FF
+    18CD6-18CDA 18D09-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479
+"""
+_NEWER = regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_THAN_UNICODE_16)
+# Ruling out Latin-1 first spares most characters the search through that list.
+_LETTER, _DIGIT = (rf"[\p{{{category}}}--[[^\x00-\xff]&&[{_NEWER}]]]" for category in "LN")
 # The pieces of byte-level pre-tokenisation. No merge crosses from one into the next.
 _PIECE = regex.compile(
     rf" ?{_LETTER}+|'(?:s|t|re|ve|m|ll|d)| ?{_DIGIT}+| ?[^\s{_LETTER}{_DIGIT}]+|\s+(?!\S)|\s+", regex.VERSION1
@@ -61,8 +61,8 @@ class Vocabulary:
         contents = {number: token.translate(stand_ins).encode("latin-1") for token, number in ids.items()}
         contents |= {number: token.encode() for token, number in special.items()}
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"])
-        merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int32).reshape(-1, 3)
-        return cls([contents.get(number, b"") for number in range(max(contents) + 1)], merges, special)
+        merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int32)
+        return cls([contents.get(number, b"") for number in range(max(contents) + 1)], merges.reshape(-1, 3), special)
 
     @cached_property
     def lookahead(self) -> int:

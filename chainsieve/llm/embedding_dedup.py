@@ -115,7 +115,8 @@ def _choose_pivots(vectors: DataFrame, wanted: int | None, at_least: int) -> dic
     for dimension, count in counts:
         size = max(at_least, wanted or min(max(8 * math.isqrt(count), MIN_PIVOTS), MAX_PIVOTS))
         thinned = vectors.where((F.size("vector") == dimension) & (draw < 2 * size / count))
-        sample = _directions(thinned.distinct().orderBy(draw).limit(size).toArrow()["vector"].combine_chunks(), dimension)
+        lowest = thinned.distinct().orderBy(draw).limit(size).toArrow()
+        sample = _directions(lowest["vector"].combine_chunks(), dimension)
         extra = np.random.default_rng(0).normal(size=(max(0, at_least - len(sample)), dimension))
         pivots[dimension] = _on_grid(np.vstack([sample, extra / np.linalg.norm(extra, axis=1, keepdims=True)]))
     return pivots

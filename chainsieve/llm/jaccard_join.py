@@ -140,7 +140,7 @@ class Forest:
         return np.divmod(np.concatenate(best), self.trees)
 
     def _shorten(self, longest: np.ndarray, cell: Cell) -> np.ndarray:
-        """The candidates. A text stops once the chance of having missed any link, given its matches so far, is small."""
+        """The candidates. A text stops once its chance of having missed a link, given its matches, is small."""
         candidates, others = np.zeros(longest.shape, bool), cell.left[:, None] != cell.right
         left_searching, right_searching = np.ones((len(cell.left), 1), bool), np.ones((1, len(cell.right)), bool)
         for depth in range(DEPTH, self.root_depth - 1, -1):

@@ -138,7 +138,8 @@ def _cells_by_node(nodes: DataFrame, tile_nodes: int) -> DataFrame:
     # A small group of near copies fills many lists alike, and is fetched once for all of them.
     merged = cells.groupBy("members", "two_sided").agg(F.collect_set("list").alias("judged"))
     places = merged.select(F.xxhash64("members", "two_sided").alias("cell"), "two_sided", "judged", F.inline("members"))
-    return places.groupBy("node").agg(F.collect_list(F.struct("cell", "two_sided", "is_right", "judged")).alias("cells"))
+    place = F.struct("cell", "two_sided", "is_right", "judged")
+    return places.groupBy("node").agg(F.collect_list(place).alias("cells"))
 
 
 def _with_content(wanted: DataFrame, items: DataFrame) -> DataFrame:
@@ -187,8 +188,8 @@ def _classes(nodes: DataFrame, verified: DataFrame) -> DataFrame:
     link_counts = verified.groupBy("node").agg(F.sum("links").alias("links"))
     linked = link_counts.join(connected_components(verified.select("node", "neighbour")), "node")
     members = nodes.where(F.size("lists") > 0).join(linked, "node", "left").where("links > 0 or copies > 1")
-    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    members = checkpointed(members.select("key", "id", n_links.alias("n_links"), F.coalesce("component", "node").alias("of")))
+    n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+    members = checkpointed(members.select("key", "id", n_links, F.coalesce("component", "node").alias("of")))
 
     leader = F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("leader")
     leaders = members.groupBy("of").agg(leader)

@@ -58,7 +58,8 @@ class Descent:
     def rates(self, posteriors: np.ndarray) -> np.ndarray:
         rates = previous = np.full(len(posteriors), self.start)
         for momentum, errors in self.steps:
-            rates, previous = (rates + momentum * (rates - previous) - posteriors @ errors).clip(0, self.max_rate), rates
+            moved = rates + momentum * (rates - previous) - posteriors @ errors
+            rates, previous = moved.clip(0, self.max_rate), rates
         return rates
 
 
@@ -71,7 +72,9 @@ class Mixture:
     target_tokens: dict[str, float]
     expected_tokens: dict[str, float]
 
-    def annotate(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", seed: int = 0) -> DataFrame:
+    def annotate(
+        self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", seed: int = 0
+    ) -> DataFrame:
         """Add ``n_tokens``, ``posteriors``, ``rate`` and ``copies``, which replace columns of the same names.
 
         ``copies`` is the rate, rounded up or down without bias by a hash of id and text; repeated rows fare alike.
@@ -102,7 +105,7 @@ def train_domain_classifier(
         return DomainClassifier(list(sizes) or ["all"], np.zeros(shape))
 
     spark, domains = labelled.sparkSession, list(sizes)
-    profile = in_slices(spark, lambda texts: lists_of(profiles(texts, ORDERS, HASH_BITS)), "array<float>", F.col("text"))
+    profile = in_slices(spark, lambda some: lists_of(profiles(some, ORDERS, HASH_BITS)), "array<float>", F.col("text"))
     sample = sample_per_class(examples, max(1, max_rows // len(sizes)))
     sample = sample.select("label", F.xxhash64("text").alias("order"), profile.alias("profile")).toArrow()
     sample = sample.sort_by([("label", "ascending"), ("order", "ascending")])
@@ -178,7 +181,8 @@ def _expected_tokens(table: DataFrame, descent: Descent, domain_count: int) -> n
             yield pa.record_batch({"tokens": lists_of(tokens[None])})
 
     totals = (F.sum(F.col("tokens")[domain]) for domain in range(domain_count))
-    return np.array([total or 0.0 for total in table.mapInArrow(subtotals, "tokens array<double>").agg(*totals).first()])
+    summed = table.mapInArrow(subtotals, "tokens array<double>").agg(*totals).first()
+    return np.array([total or 0.0 for total in summed])
 
 
 def _assess(docs: DataFrame, text_column: str, classifier: DomainClassifier, descent: Descent) -> Column:

@@ -4,6 +4,9 @@ The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality,
 embedding, label) and ``pages`` (page_id, url, html).
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from chainsieve.llm.top_k import top_k_products
 from chainsieve.llm.toxicity import train_toxicity
 from chainsieve.operators.lookups import lookup
 from chainsieve.sources.tables import table_path
-from chainsieve.sources.workspace import checkpointed, scratch_folder, stored
+from chainsieve.sources.workspace import checkpointed, scratch_folder, stored, transient_results
 
 SHARDS = 16
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -66,7 +69,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product, in units of 1/1024."""
     quantised = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
-    vectors = read(spark, data_dir, "embeddings").where(all_finite(F.col("embedding"))).withColumn("embedding", quantised)
+    finite = read(spark, data_dir, "embeddings").where(all_finite(F.col("embedding")))
+    vectors = finite.withColumn("embedding", quantised)
     return top_k_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 
@@ -85,12 +89,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, from a model that has not seen the labels of the held-out quarter."""
     held_out = _in_fold(2, of=4)
-    model = train_toxicity(labelled_documents(spark, data_dir, ~held_out))
-    return model.score(read(spark, data_dir, "documents")).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    with labelled_documents(spark, data_dir, ~held_out) as labelled:
+        scored = train_toxicity(labelled).score(read(spark, data_dir, "documents"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the pages, read the archives back, and give each page's record with the size and digest of its payload."""
+    """Archive the pages, read the archives back, and give each page's record with its payload's size and digest."""
     folder = scratch_folder(spark, "archives")
     warc.write_warc(warc.page_records(read(spark, data_dir, "pages")), folder)
 
@@ -99,7 +104,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         return chosen.withColumn("page_id", warc.page_id().cast("long"))
 
     facts = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": warc.base32_sha1(F.col("payload"))}
-    responses = checkpointed(records("response").withColumns(facts).select("page_id", *facts, "record_type", "record_id"))
+    measured = records("response").withColumns(facts)
+    responses = checkpointed(measured.select("page_id", *facts, "record_type", "record_id"))
     revisits = checkpointed(records("revisit", payloads=False).select("page_id", "record_type", "refers_to"))
     resolved = warc.resolve_revisits(revisits, responses, ["page_id", *facts]).select(
         "page_id", *(f"original.{fact}" for fact in facts), "record_type", F.col("original.page_id").alias("refers_to")
@@ -109,7 +115,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every 50 bytes that an earlier one holds are cut, and a digest of the rest."""
-    removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return remove_repeated_spans(read(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
         (F.length("kept_bytes") + removed).alias("n_bytes"),
@@ -129,21 +135,28 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def labelled_documents(spark: SparkSession, data_dir: str, among: Column | None = None) -> DataFrame:
-    """The documents that have labels, or those ``among`` them. Where labels disagree, the worse one holds."""
+@contextmanager
+def labelled_documents(spark: SparkSession, data_dir: str, among: Column | None = None) -> Iterator[DataFrame]:
+    """The documents that have labels, or those ``among`` them, stored for the few passes that training takes.
+
+    Where the labels of a document disagree, the worse one holds.
+    """
     worst = F.max("toxic").alias("toxic"), F.min("quality").alias("quality")
     labels, docs = read(spark, data_dir, "labels"), read(spark, data_dir, "documents").select("doc_id", "text", "lang")
     docs, verdicts = docs if among is None else docs.where(among), labels.groupBy("doc_id").agg(*worst)
     if labels.count() <= MAX_BROADCAST_LABELS:
-        return stored(docs.join(F.broadcast(verdicts), "doc_id"))
-    return stored(lookup(docs, verdicts, ["doc_id"]).where(F.coalesce("toxic", "quality").isNotNull()))
+        labelled = docs.join(F.broadcast(verdicts), "doc_id")
+    else:
+        labelled = lookup(docs, verdicts, ["doc_id"]).where(F.coalesce("toxic", "quality").isNotNull())
+    with transient_results(spark):
+        yield stored(labelled)
 
 
 def training_mixture(docs: DataFrame, data_dir: str, max_rate: float = 4.0) -> Mixture:
     """Rates that mix ``docs`` to ``DOMAIN_WEIGHTS``. A labelled document's domain is its language if it is any good."""
     domain = F.when(F.col("quality") == 0, LOW_QUALITY).when(F.col("quality") == 1, F.col("lang"))
-    labelled = labelled_documents(docs.sparkSession, data_dir).withColumn("domain", domain)
-    classifier = train_domain_classifier(labelled, "domain")
+    with labelled_documents(docs.sparkSession, data_dir) as labelled:
+        classifier = train_domain_classifier(labelled.withColumn("domain", domain), "domain")
     return fit_mixture(docs, classifier, DOMAIN_WEIGHTS, budget=TOKEN_BUDGET, max_rate=max_rate)
 
 

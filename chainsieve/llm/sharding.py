@@ -43,9 +43,8 @@ def assign_shards(
     key, range_count = named(key_column), max(1, RANGES // len(_weights(shards)))
     order = F.xxhash64(key.cast("string"), F.lit(seed))
     cell = shard, hash_range, piece = [spare_name(rows, name) for name in ("cell_shard", "cell_range", "cell_piece")]
-    placed = rows.withColumns(
-        {shard: shard_of(key, shards, seed), hash_range: F.pmod(order, F.lit(range_count)), piece: F.lit(0).cast("long")}
-    )
+    places = shard_of(key, shards, seed), F.pmod(order, F.lit(range_count)), F.lit(0).cast("long")
+    placed = rows.withColumns(dict(zip(cell, places, strict=True)))
 
     def cell_sizes():
         """At most RANGES rows, and one more for every ``rows_per_range`` rows of a split range."""

@@ -54,8 +54,8 @@ def top_k_products(
         raise ValueError("k must be at least 1")
     spark = vectors.sparkSession
     ship_library(spark)
-    exact = all(isinstance(side.schema[vector_column].dataType.elementType, IntegralType) for side in (queries, vectors))
-    number = "long" if exact else "double"
+    kinds = [side.schema[vector_column].dataType.elementType for side in (queries, vectors)]
+    number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     probes = _usable(vectors, id_column, vector_column, number)
     asked = _usable(queries, id_column, vector_column, number).groupBy("id").agg(F.min("vector").alias("vector"))
 
@@ -88,11 +88,10 @@ def top_k_products(
     floors = seeds.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
 
     reaches = bands.groupBy("dimension").agg(F.collect_list(F.struct("longest", "last_place")).alias("bands"))
-    asked = asked.join(floors, "id", "left").join(F.broadcast(reaches), "dimension").withColumn("own", _length("vector"))
+    asked = asked.join(floors, "id", "left").join(F.broadcast(reaches), "dimension")
+    asked = asked.withColumn("own", _length("vector") * (1 + _SLACK))
     # No product exceeds that of the two lengths.
-    worthwhile = F.filter(
-        "bands", lambda band: F.col("floor").isNull() | (band["longest"] * F.col("own") * (1 + _SLACK) >= F.col("floor"))
-    )
+    worthwhile = F.filter("bands", lambda band: F.isnull("floor") | (band["longest"] * F.col("own") >= F.col("floor")))
     last_block = F.floor(F.array_max(worthwhile["last_place"]) / block_rows)
     return search(probes, asked.withColumn("block", F.explode(F.sequence(F.lit(0), last_block))))
 
@@ -109,7 +108,8 @@ def _length(vector: str) -> Column:
 
 def _bands(probes: DataFrame) -> DataFrame:
     """Each band's longest vector, and the places that its members take when the longest come first."""
-    bands = probes.groupBy("dimension", "band").agg(F.count("*").alias("members"), F.max(_length("vector")).alias("longest"))
+    longest = F.max(_length("vector")).alias("longest")
+    bands = probes.groupBy("dimension", "band").agg(F.count("*").alias("members"), longest)
     end = F.sum("members").over(Window.partitionBy("dimension").orderBy(F.desc("band")))
     bands = bands.withColumns({"first_place": end - F.col("members"), "last_place": end - 1})
     collected = bands.limit(MAX_BANDS + 1).toArrow()

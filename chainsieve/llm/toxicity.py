@@ -72,8 +72,8 @@ def train_toxicity(
     """
     if not 0 < max_features < 1 << 16:
         raise ValueError("max_features must be between 1 and 65,535")
-    label = named(label_column).cast("double")
-    examples = labelled.where(label.isin(0, 1)).select(label.cast("int").alias("label"), text_of(text_column).alias("text"))
+    label, text = named(label_column).cast("double"), text_of(text_column)
+    examples = labelled.where(label.isin(0, 1)).select(label.cast("int").alias("label"), text.alias("text"))
     sizes = class_sizes(examples)
     if len(sizes) < 2:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.empty(0), 10.0 if 1 in sizes else -10.0)
@@ -130,7 +130,12 @@ def _weigh(shelf: pa.Table, sizes: dict[int, int]) -> pa.Table:
 
 
 def _fit(
-    labels: np.ndarray, columns: np.ndarray, offsets: np.ndarray, ratios: np.ndarray, sizes: dict[int, int], penalty: float
+    labels: np.ndarray,
+    columns: np.ndarray,
+    offsets: np.ndarray,
+    ratios: np.ndarray,
+    sizes: dict[int, int],
+    penalty: float,
 ) -> np.ndarray:
     """The coefficients, and last the intercept, of a logistic regression on damped count times ratio."""
     true_shares = np.array([sizes[0], sizes[1]]) / (sizes[0] + sizes[1])

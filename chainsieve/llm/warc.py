@@ -65,7 +65,8 @@ def page_records(
     # SHA-1 has known collisions, so equality is judged by a stronger digest than the one that is written.
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     large = rows.where(F.length("payload") >= min_revisit_bytes)
-    repeated = checkpointed(large.groupBy("content").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    groups = large.groupBy("content").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    repeated = checkpointed(groups.where("n > 1"))
     rows = lookup(rows, repeated, ["content"], busy_keys(repeated, ["content"], F.col("n")))
 
     revisits = F.col("n").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))

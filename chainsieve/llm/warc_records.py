@@ -77,12 +77,14 @@ def read_records(file: io.BufferedReader) -> Iterator[Record]:
 
 def format_record(headers: Mapping[str, str | None], block: bytes, compression_level: int | None) -> bytes:
     """One record, as a gzip member unless the level is None. Null headers are left out, and line breaks escaped."""
-    lines = [f"{name}: {value}" for name, value in {**headers, "Content-Length": len(block)}.items() if value is not None]
+    complete = {**headers, "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in complete.items() if value is not None]
     lines = [_LINE_BREAK.sub(lambda found: f"%{ord(found[0]):02X}", line) for line in lines]
     record = "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + b"\r\n\r\n"
     if compression_level is None:
         return record
-    body = zlib.compress(record, compression_level, -zlib.MAX_WBITS) + struct.pack("<II", zlib.crc32(record), len(record))
+    body = zlib.compress(record, compression_level, -zlib.MAX_WBITS)
+    body += struct.pack("<II", zlib.crc32(record), len(record))
     return _SIZED_MEMBER.pack(_WITH_EXTRA_FIELD, _SKIP_LENGTH_FIELD, _SIZED_MEMBER.size + len(body), len(record)) + body
 
 

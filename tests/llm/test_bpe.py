@@ -15,7 +15,7 @@ from chainsieve.llm.queries import TOKENIZER_FILE, bpe_round_trip
 from chainsieve.session import small_table
 from tests.llm.samples import documents, prose
 
-FRAGMENTS = ["'", "r", "e", "ll", "s", " ", "  ", "\n", "\x1c", "\xa0", "1", "!", "é", "語", "🙂", "<|endoftext|>", "<|end"]
+FRAGMENTS = [*"'res \n\x1c\xa01!é語🙂", "ll", "  ", "<|endoftext|>", "<|end"]
 
 
 @pytest.fixture(scope="module")

@@ -70,7 +70,7 @@ def test_an_insult_is_found_even_at_the_end_of_a_long_text(spark):
     rows = model.score(docs).collect()
     assert [row.predicted for row in rows] == [0, 0, 0, 1, 1]
     assert 0 < rows[0].score == rows[1].score
-    assert [(row.doc_id, row.score) for row in model.without_toxic(docs).collect()] == [(at, "score") for at in range(3)]
+    assert model.without_toxic(docs).drop("text").collect() == [(at, "score") for at in range(3)]
 
 
 @pytest.mark.parametrize(("examples", "predicted"), [([], 0), ([(1, "bad")], 1), ([(1, "a"), *[(0, "b")] * 9], 0)])

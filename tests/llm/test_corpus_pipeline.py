@@ -38,7 +38,8 @@ def test_each_stage_takes_effect_and_spares_the_rest(spark, tmp_path):
 
     assert harmless == sorted([6, *(at for at in texts if at % 5 or at > 100)])
     assert distinct == sorted(set(harmless) - {101, 102})
-    assert {row.doc_id: row.text for row in kept[2]} == {at: texts[at] for at in distinct if at != 104} | {103: own_words}
+    remainders = {at: texts[at] for at in distinct if at != 104} | {103: own_words}
+    assert {row.doc_id: row.text for row in kept[2]} == remainders
     assert all(row.n_chars == len(row.text or "") for row in kept[2])
     assert set(mixed) < set(cut) - {105, 106} and 0.5 < len(mixed) / len(cut) < 0.85
     assert encoded == mixed == sorted(set(mixed))

@@ -80,7 +80,8 @@ def test_embedding_links_equal_brute_force_right_at_the_threshold(spark):
     centres = generator.normal(size=(400, 64))
     # This much noise leaves cosines on both sides of 0.98.
     vectors = np.vstack([centres, centres + 0.19 * generator.normal(size=centres.shape)])
-    vectors = np.vstack([vectors, centres[0] + 0.14 * generator.normal(size=(80, 64)), *[centres[1]] * 20, 3 * centres[2]])
+    crowd = centres[0] + 0.14 * generator.normal(size=(80, 64))
+    vectors = np.vstack([vectors, crowd, *[centres[1]] * 20, 3 * centres[2]])
     vectors, labels = vectors.astype(np.float32).astype(float), (generator.random(len(vectors)) < 0.1).astype(int)
     rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist(), strict=True))
     unusable = [(vector, 0) for vector in (None, [], [0.0] * 64, [1.0, None], [1.0, math.nan], [1.0, math.inf])]

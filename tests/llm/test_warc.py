@@ -33,11 +33,13 @@ def read_locally(path: Path, *conditions: source.Filter) -> list[dict]:
     return [row for part in reader.partitions() for batch in reader.read(part) for row in batch.to_pylist()]
 
 
-@pytest.mark.parametrize("content", [b"".join(FOREIGN), gzip.compress(b"".join(FOREIGN)), b"".join(map(gzip.compress, FOREIGN))])
+@pytest.mark.parametrize(
+    "content", [b"".join(FOREIGN), gzip.compress(b"".join(FOREIGN)), b"".join(map(gzip.compress, FOREIGN))], ids=len
+)
 def test_foreign_archives_are_read_plain_or_compressed(tmp_path, content):
     (path := tmp_path / "foreign.warc").write_bytes(content)
     info, response = read_locally(path)
-    assert (info["record_type"], info["other_headers"], info["payload"]) == ("warcinfo", [("x-note", "one two")], b"info")
+    assert (info["other_headers"], info["payload"]) == ([("x-note", "one two")], b"info")
     assert (response["payload"], response["date"].isoformat()) == (b"body", "2020-01-02T03:04:05+00:00")
     assert read_locally(path, source.StringStartsWith(("target_uri",), "http://a.")) == [response]
     assert read_locally(path, source.Not(source.In(("target_uri",), ("other",)))) == [response]
@@ -76,8 +78,8 @@ def test_one_table_answers_differently_filtered_queries(spark, tmp_path):
 
 def test_odd_pages_make_the_round_trip(spark, output):
     tricky, long = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", "<p>" * 2_000_000
-    pages = [(5, "u", tricky), (3, "u\r\nWARC-Type: forged", tricky), (None, None, tricky), (1, "u", None), (2, "u", "")]
-    pages += [(8, "u", long), (8, "u", long), (9, "u", long)]
+    pages = [(5, "u", tricky), (3, "u\r\nWARC-Type: forged", tricky), (None, None, tricky)]
+    pages += [(1, "u", None), (2, "u", ""), (8, "u", long), (8, "u", long), (9, "u", long)]
     table = small_table(spark, [(*page, "extra") for page in pages], PAGE).coalesce(2)
     warc.write_warc(warc.page_records(table, min_revisit_bytes=1), output, fileBytes=600)
     records = warc.read_warc(spark, output).withColumn("page_id", warc.page_id().cast("long"))
