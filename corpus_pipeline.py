@@ -18,7 +18,8 @@ from chainsieve.sources.workspace import scratch_folder
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on all labelled documents rejects. A null text is judged like an empty one."""
-    return train_toxicity(queries.labelled_documents(spark, sf_dir)).without_toxic(docs)
+    with queries.labelled_documents(spark, sf_dir) as labelled:
+        return train_toxicity(labelled).without_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +34,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     untouched = F.size("removed_spans") == 0
     columns = {name: F.col("others")[name] for name in docs.columns}
     columns |= {"text": F.col("text"), "n_chars": F.when(untouched, columns["n_chars"]).otherwise(F.length("text"))}
-    return cut.where(untouched | F.col("text").rlike(r"\S")).select(*(value.alias(name) for name, value in columns.items()))
+    remaining = cut.where(untouched | F.col("text").rlike(r"\S"))
+    return remaining.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +47,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids`` and their number, and whether they decode to its text. A null text is empty."""
     vocabulary = bpe.Vocabulary.load(queries.TOKENIZER_FILE)
     decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, output="decoded")
-    round_trips = F.col("decoded") == F.coalesce("text", F.lit(""))
-    n_tokens = F.size("token_ids").cast("long")
-    return decoded.select("doc_id", "lang", "source", "token_ids", n_tokens.alias("n_tokens"), round_trips.alias("round_trips"))
+    round_trips = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trips")
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return decoded.select("doc_id", "lang", "source", "token_ids", n_tokens, round_trips)
 
 
 STAGES = [
