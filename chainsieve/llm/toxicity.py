@@ -1,6 +1,7 @@
 """Toxicity scores from a linear classifier over character n-grams scaled by naive Bayes log-count ratios.
 
-The method is that of Wang and Manning (2012), with a logistic loss so that scores read as probabilities.
+The method is that of Wang and Manning (2012), with a logistic loss so that scores read as probabilities, and with
+logarithmic counts in place of presence, since a word that is harmless once can be telling when it recurs.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ THRESHOLD = 0.3
 # By chance, one n-gram in 10,000 does.
 MIN_EVIDENCE = 15.1
 _SHELF_BITS = 12
+_ENTRIES_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -143,12 +145,15 @@ def _fit(
 
     def loss_and_gradient(solution: np.ndarray) -> tuple[float, np.ndarray]:
         coefficients = solution[:-1]
-        margins = solution[-1] + _row_sums(ratios * coefficients, columns, offsets)
-        errors = row_weights * (sigmoid(margins) - labels)
-        slopes = np.zeros(len(ratios))
-        np.add.at(slopes, columns, errors.repeat(np.diff(offsets)))
-        loss = row_weights @ (np.logaddexp(0, margins) - labels * margins) + penalty / 2 * coefficients @ coefficients
-        return loss, np.append(ratios * slopes + penalty * coefficients, errors.sum())
+        loss, gradient = penalty / 2 * coefficients @ coefficients, np.append(penalty * coefficients, 0)
+        for first, count in zip(*runs(offsets[:-1] // _ENTRIES_AT_ONCE), strict=True):
+            rows, bounds = slice(first, first + count), offsets[first : first + count + 1]
+            held = columns[bounds[0] : bounds[-1]].astype(np.intp)
+            margins = solution[-1] + _row_sums(ratios * coefficients, held, bounds - bounds[0])
+            errors = row_weights[rows] * (sigmoid(margins) - labels[rows])
+            loss += row_weights[rows] @ (np.logaddexp(0, margins) - labels[rows] * margins)
+            gradient += np.append(ratios * np.bincount(held, errors.repeat(np.diff(bounds)), len(ratios)), errors.sum())
+        return loss, gradient
 
     return minimise(loss_and_gradient, len(ratios) + 1)
 
