@@ -71,6 +71,13 @@ def assign_shards(
     return numbered.drop(*cell, offset)
 
 
+def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
+    """Write the result of ``assign_shards`` as ``shard=<number>/part=<number>``, each part one file in slot order."""
+    part = spare_name(sharded, "part")
+    parted = sharded.withColumn(part, F.floor(F.col("slot") / rows_per_file)).repartition("shard", part)
+    parted.sortWithinPartitions("shard", part, "slot").write.partitionBy("shard", part).parquet(path)
+
+
 def _weights(shards: Shards) -> dict[int, float]:
     weights = dict.fromkeys(range(shards), 1.0) if isinstance(shards, int) else dict(shards)
     if not all(0 <= weight < math.inf for weight in weights.values()) or not any(weights.values()):

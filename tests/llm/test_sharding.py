@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainsieve.llm.queries import rendezvous_sharding
-from chainsieve.llm.sharding import assign_shards, shard_of
+from chainsieve.llm.sharding import assign_shards, shard_of, write_shards
 from tests.llm.samples import documents
 
 
@@ -37,6 +37,12 @@ def test_slots_are_gapless_with_null_keys_and_a_much_repeated_row(spark):
     assert_gapless(result)
 
 
+def test_shards_are_written_in_slot_order(spark, output):
+    write_shards(assign_shards(spark.range(100), "id", 2), output, rows_per_file=20)
+    assert pq.read_table(f"{output}/shard=1/part=1")["slot"].to_pylist() == list(range(20, 40))
+    assert sorted(pq.read_table(output)["id"].to_pylist()) == list(range(100))
+
+
 def test_an_empty_table_has_no_slots_and_no_shard_is_an_error(spark):
     assert assign_shards(documents(spark, []), "doc_id", 1).collect() == []
     with pytest.raises(ValueError, match="positive"):
