@@ -96,24 +96,35 @@ def model_inputs(features: DataFrame) -> list[str]:
 
 
 def training_set(rows: DataFrame, inputs: Sequence[str] | None = None, seed: int = SEED) -> TrainingSet:
-    """Prepare rows for fitting, and store them in a random order that only they and the seed decide.
+    """Lay rows out and prepare them for fitting."""
+    inputs = model_inputs(rows) if inputs is None else list(inputs)
+    return prepared_set(*laid_out(rows, inputs, seed), inputs)
+
+
+def laid_out(rows: DataFrame, inputs: Sequence[str], seed: int = SEED) -> tuple[DataFrame, int]:
+    """Store rows in a random order that only they and the seed decide, and count them.
 
     Learners sample by position. A fixed layout makes a model repeatable however its input was
     stored, and lets a lost partition come back with the same samples.
     """
-    inputs = model_inputs(rows) if inputs is None else list(inputs)
     if not inputs:
         raise ValueError("There are no numeric columns to train on")
-    carried = [name for name in ("label", DRAW) if name in rows.columns]
+    carried = [name for name in ("label", "fold", DRAW) if name in rows.columns]
     drawn = with_draws(rows.select(*map(column, inputs), *carried), seed)
     size = drawn.count()
     if not size:
         raise ValueError("There are no rows to train on")
     # One side of a split holds only part of the range of draws, so they are mixed once more.
     mixed = drawn.withColumn(DRAW, uniform(F.col(DRAW)))
-    stored = checkpointed(mixed.repartition(_partitions_for(size), DRAW).sortWithinPartitions(DRAW))
-    preparation = Preparation.fit(stored, inputs)
-    return TrainingSet(preparation.with_inputs(stored).drop(*inputs), size, preparation)
+    return checkpointed(mixed.repartition(_partitions_for(size), DRAW).sortWithinPartitions(DRAW)), size
+
+
+def prepared_set(rows: DataFrame, size: int, inputs: Sequence[str]) -> TrainingSet:
+    """Fit the fill values and scaling to ``size`` rows that are ``laid_out``, or to a part of such rows."""
+    if not size:
+        raise ValueError("There are no rows to train on")
+    preparation = Preparation.fit(rows, inputs)
+    return TrainingSet(preparation.with_inputs(rows).drop(*inputs), size, preparation)
 
 
 def _partitions_for(size: int) -> int:

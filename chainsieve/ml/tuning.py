@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from chainsieve.ml.model import DEFAULT_ALGORITHM, Algorithm, choose_algorithm, fit_prepared
-from chainsieve.ml.preparation import training_set
+from chainsieve.ml.preparation import laid_out, model_inputs, prepared_set
 from chainsieve.ml.training import with_known_labels
 from chainsieve.operators.evaluation import metrics_with_auc
 from chainsieve.operators.splitting import SEED, with_draws, with_folds
@@ -28,11 +28,13 @@ def cross_validate(
     """The held-out ROC AUC of each combination of settings in ``grid`` on each fold.
 
     ``is_best`` marks the combination with the highest ``mean_auc``, the first in the grid on a tie.
-    Fill values and scaling are fitted anew without each fold, and the folds run side by side.
+    The rows are laid out once. Fill values and scaling are fitted anew without each fold, and the
+    folds run side by side.
     """
     combinations = [dict(zip(grid, values, strict=True)) for values in product(*grid.values())]
     candidates = [replace(choose_algorithm(algorithm), **settings) for settings in combinations]
-    rows = with_known_labels(with_folds(with_draws(features, seed), folds, seed))
+    folded = with_known_labels(with_folds(with_draws(features, seed), folds, seed))
+    rows, _ = laid_out(folded, model_inputs(folded), seed)
     trials = [partial(_hold_out, rows, fold, candidates, seed) for fold in range(1, folds + 1)]
     per_candidate = list(zip(*concurrently(features.sparkSession, *trials), strict=True))
 
@@ -50,7 +52,8 @@ def cross_validate(
 
 def _hold_out(rows: DataFrame, fold: int, candidates: Sequence[Algorithm], seed: int) -> list[Row]:
     """Each candidate's metrics on one fold, when fitted to the others."""
-    training, unseen = training_set(rows.where(F.col("fold") != fold), seed=seed), rows.where(F.col("fold") == fold)
+    others, unseen = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+    training = prepared_set(others, others.count(), model_inputs(rows))
     models = (fit_prepared(training, candidate, seed) for candidate in candidates)
     return [metrics_with_auc(model.predict(unseen), score=model.classifier.ranking_column).first() for model in models]
 
