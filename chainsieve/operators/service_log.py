@@ -41,7 +41,10 @@ def is_access_event() -> Column:
 
 
 def data_access_report(entries: DataFrame) -> DataFrame:
-    """Who accessed which kind of data, how often, how much and when, from parsed lines."""
+    """Who accessed which kind of data, how often, how much and when, from parsed lines.
+
+    A total size beyond 64 bits is null, so that one absurd line cannot stop the report.
+    """
     who_and_what = [F.coalesce(name, F.lit("unknown")).alias(name) for name in ("user_id", "data_type")]
     return (
         entries.where(F.col("event_type") == "data_access")
