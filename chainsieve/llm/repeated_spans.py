@@ -1,18 +1,18 @@
 """Removal of text that an earlier document already holds, found exactly with sharded suffix arrays.
 
 A *window* is a string of ``min_length`` bytes within a document, and its *anchor* is the lowest hash among its
-substrings of about half that length. Equal windows have equal anchors, so if the anchor decides a window's shard,
-all its occurrences meet in one suffix array, wherever in the corpus they are.
+substrings of about two thirds of that length. Equal windows have equal anchors, so if the anchor decides a window's
+shard, all its occurrences meet in one suffix array, wherever in the corpus they are.
 
 1. Documents are dealt into blocks of a few megabytes. Each block reports its distinct anchors.
-2. Each anchor that several blocks have gets a *home*, named after the place where it first occurs. The windows of a
+2. Each anchor that several documents have gets a *home*, named after the place where it first occurs. The windows of a
    copied passage so share a home, and travel as one stretch of text.
 3. Homes are packed into shards. A shard's suffix array and common prefixes give each window's first document.
 4. The repeated windows go back to their blocks, which cut them out.
 
-A block sends each distinct window once, having found its own repeats with a suffix array too. The windows of a
-crowded anchor are spread singly, by their own hash. So no home grows with the number of copies of a text beyond one
-window per block. The corpus is shuffled once, and text whose anchors occur only once is never sorted.
+What a block holds many times it sends once, having found those repeats with a suffix array too. The windows of a
+crowded anchor are spread singly, by their own hash. So no home grows with the number of copies of a text beyond a few
+windows per block. The corpus is shuffled once, and text whose anchors no other document has is never sorted.
 """
 
 import math
@@ -21,7 +21,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,15 +29,18 @@ from chainsieve.llm.arrays import consecutive, mix, offsets_of, pack, ranges, ru
 from chainsieve.llm.frames import named, ship_library
 from chainsieve.llm.suffix_array import first_occurrences
 
-SHARD_BYTES = 1 << 21
-_HASHED_AT_ONCE = 1 << 15
+SHARD_BYTES = 1 << 20
+_HASHED_AT_ONCE = 15_000
+_MULTIPLIER = 0x9E3779B97F4A7C15
 # What a block can learn of an anchor in place of a home.
 _UNSHARED, _CROWDED = 0, 1
 # A place in a block is reported in units of 2 ** _PLACE_BITS bytes.
 _PLACE_BITS = 8
 _MAX_USES = 0xFFFF
+# A block sorts out its own repeats for the anchors that it uses more often than this.
+_FEW_USES = 6
 
-_REPORTS = "bucket int, block int, tags binary, places binary, uses binary"
+_REPORTS = "bucket int, block int, tags binary, places binary, uses binary, spread binary"
 _HOMES = "block int, bucket int, homes binary"
 _STRETCHES = "home long, block int, start long, id long, text binary"
 _REPEATS = "block int, start long, windows long"
@@ -115,9 +117,12 @@ class _Block:
         self.anchors, self.anchor_of, self.uses = np.unique(anchors, return_inverse=True, return_counts=True)
 
     def reports(self, bucket_count: int) -> pa.Table:
-        """For each bucket of anchors, the block's own: where each first occurs, and how often."""
-        places = np.full(len(self.anchors), len(self.data))
+        """For each bucket of anchors, the block's own: where each first occurs, how often, and if in several rows."""
+        places, last_places = np.full(len(self.anchors), len(self.data)), np.zeros(len(self.anchors), np.int64)
         np.minimum.at(places, self.anchor_of, self.starts)
+        np.maximum.at(last_places, self.anchor_of, self.starts)
+        spread = self.uses > 1
+        spread[spread] = self._id_at(places[spread]) < self._id_at(last_places[spread])
         buckets = ((self.anchors >> 32) * bucket_count >> 32).astype(np.int32)
         firsts, counts = runs(buckets)
         cuts = offsets_of(counts)
@@ -129,11 +134,12 @@ class _Block:
                 "tags": pack(self.anchors.astype(np.uint32), cuts),
                 "places": pack((places >> _PLACE_BITS).astype(np.uint16), cuts),
                 "uses": pack(np.minimum(self.uses, _MAX_USES).astype(np.uint16), cuts),
+                "spread": pack(spread, cuts),
             }
         )
 
     def stretches(self, answers: pa.Table) -> pa.Table:
-        """The first occurrence of each window that another block may hold too, as stretches with their homes."""
+        """The windows that another document may hold too, less the own repeats, as stretches with their homes."""
         piece_homes = unpack(answers.sort_by("bucket")["homes"], np.uint32)[0][self.anchor_of]
         shared = piece_homes != _UNSHARED
         home_at = np.zeros(len(self.data), np.uint32)
@@ -185,12 +191,11 @@ class _Block:
         )
 
     def _own_repeats(self) -> tuple[np.ndarray, np.ndarray]:
-        """The windows that repeat an earlier one of this block, and the first occurrence of each."""
-        recurring = self.uses[self.anchor_of] > 1
+        """The windows of much-used anchors that repeat an earlier one of this block, and that earliest one."""
+        recurring = (self.uses > _FEW_USES)[self.anchor_of]
         windows = ranges(self.starts[recurring], self.counts[recurring])
         firsts, counts = consecutive(windows)
-        text, offsets = unpack(self._texts(windows[firsts], counts))
-        originals = windows[first_occurrences(text, ranges(offsets[:-1], counts), self.width)]
+        originals = windows[_first_windows(self._texts(windows[firsts], counts), self.width)]
         return windows[originals < windows], originals[originals < windows]
 
     def _texts(self, starts: np.ndarray, window_counts: np.ndarray) -> pa.Array:
@@ -218,7 +223,7 @@ def _choose_homes(reports: pa.Table, crowd: int) -> pa.Table:
     spans = np.where(span_bits >= 0, places >> span_bits.clip(0), tags[first])
     homes = mix(mix(blocks << 8 | levels) + spans.astype(np.uint64)).astype(np.uint32) | np.uint32(2)
     homes[uses > crowd] = _CROWDED
-    homes[block_counts == 1] = _UNSHARED
+    homes[(block_counts == 1) & ~unpack(reports["spread"], bool)[0][first]] = _UNSHARED
     return reports.select(["block", "bucket"]).append_column("homes", pack(homes[anchor_of], cuts))
 
 
@@ -226,11 +231,11 @@ def _find_repeats(stretches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
     """Shard by shard, the runs of windows that also occur in a document with a smaller id."""
     for unordered in whole_groups(stretches, ["home"], SHARD_BYTES):
         shard = unordered.sort_by("id")
-        text, offsets = unpack(shard["text"])
+        offsets = unpack(shard["text"])[1]
         counts = np.diff(offsets) - width + 1
         windows, ids = ranges(offsets[:-1], counts), shard["id"].to_numpy()
         stretch_of = np.repeat(np.arange(len(shard), dtype=np.int32), counts)
-        repeated = ids[stretch_of[first_occurrences(text, windows, width)]] < ids[stretch_of]
+        repeated = ids[stretch_of[_first_windows(shard["text"], width)]] < ids[stretch_of]
 
         windows, stretch_of = windows[repeated], stretch_of[repeated]
         firsts, lengths = consecutive(windows)
@@ -239,9 +244,20 @@ def _find_repeats(stretches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
         yield pa.record_batch({"block": shard["block"].take(owners), "start": starts, "windows": lengths})
 
 
+def _first_windows(stretches: pa.Array, width: int) -> np.ndarray:
+    """With the windows of all stretches numbered in a row, the first one equal to each. Copies are sorted once."""
+    coded = stretches.dictionary_encode()
+    (text, offsets), copy_of = unpack(coded.dictionary), coded.indices.to_numpy()
+    counts = np.diff(offsets) - width + 1
+    # The distinct stretches are in the order in which they first appear.
+    numbers = ranges(offsets_of(counts[copy_of])[runs(np.maximum.accumulate(copy_of))[0]], counts)
+    firsts = numbers[first_occurrences(text, ranges(offsets[:-1], counts), width)]
+    return firsts[ranges(offsets_of(counts)[copy_of], counts[copy_of])]
+
+
 def _pieces(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The start, the number of windows and the anchor of each piece of the documents between ``offsets``."""
-    anchor_length = width // 2 if width < 16 else width // 16 * 8
+    anchor_length = width // 2 if width < 12 else width // 12 * 8
     is_window = np.ones(offsets[-1], bool)
     tails = np.minimum(np.diff(offsets), width - 1)
     is_window[ranges(offsets[1:] - tails, tails)] = False
@@ -257,6 +273,8 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarr
     starts, counts, anchors = map(np.concatenate, zip(*found, strict=True))
 
     # In periodic text one anchor lasts indefinitely. Dividing such a piece makes its uses reflect its size.
+    if counts.max(initial=0) <= width:
+        return starts, counts, anchors
     parts = -(-counts // width)
     skipped = ranges(np.zeros_like(parts), parts) * width
     return starts.repeat(parts) + skipped, np.minimum(counts.repeat(parts) - skipped, width), anchors.repeat(parts)
@@ -264,19 +282,17 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarr
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of the ``length`` bytes at each position that has so many left."""
-    words = words_at(data) & np.uint64((1 << 8 * min(length, 8)) - 1)
-    shifted = sliding_window_view(words, len(data) - length + 1)
-    hashes = np.zeros(shifted.shape[1], np.uint64)
-    for offset in range(0, length, 8):
-        hashes ^= shifted[min(offset, max(length - 8, 0))]
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(32)
-    return hashes
+    hashes = words_at(data) & np.uint64((1 << 8 * min(length, 8)) - 1)
+    hashes *= np.uint64(_MULTIPLIER)
+    hashes ^= hashes >> np.uint64(32)
+    for step in _doubling_steps(length, covered=8):
+        later, hashes = hashes[step:], hashes[:-step] * np.uint64(pow(_MULTIPLIER, step, 2**64))
+        hashes += later
+    return hashes[: len(data) - length + 1]
 
 
-def _doubling_steps(span: int) -> Iterator[int]:
+def _doubling_steps(span: int, covered: int = 1) -> Iterator[int]:
     """The shifts by which to combine an array with itself so that each element comes to cover ``span`` of them."""
-    covered = 1
     while covered < span:
         step = min(covered, span - covered)
         yield step

@@ -1,12 +1,13 @@
 """The suffix array of one shard, by induced sorting (Nong, Zhang and Chan, 2009), and its common prefixes."""
 
+from heapq import heappop, heappush
+
 import numpy as np
 
 from chainsieve.llm.arrays import offsets_of, ranges, runs, words_at
 
-_PENDING = -1
-# Slots that one step of a scan takes: below the first number, a plain loop is faster than array operations.
-_MIN_STEP, _MAX_STEP = 48, 1 << 15
+# A scan takes the array in this many steps.
+_STEPS = 48
 
 
 def first_occurrences(text: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
@@ -54,7 +55,8 @@ def permuted_lcp(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     irreducible[0] = True
     compared = np.flatnonzero(irreducible)
     match_ends = np.zeros(size, np.int32)
-    match_ends[compared] = compared + _match_lengths(text, compared, neighbour[compared])
+    others = neighbour[compared]
+    match_ends[compared] = compared + _match_lengths(text, compared, others, size - np.maximum(compared, others))
     return np.maximum.accumulate(match_ends) - np.arange(size, dtype=np.int32)
 
 
@@ -67,55 +69,49 @@ def _classify(text: np.ndarray) -> np.ndarray:
 
 def _induce(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray) -> np.ndarray:
     """From ordered LMS suffixes, induce the larger-type suffixes rightwards and then the smaller-type leftwards."""
-    sizes = np.bincount(text)
+    sizes, lms_sizes = np.bincount(text), np.bincount(text[lms])
     ends = np.cumsum(sizes)
-    smaller_sizes = np.bincount(text[smaller], minlength=len(sizes))
-    halves = np.column_stack([sizes - smaller_sizes, smaller_sizes]).ravel()
-    takes_larger = np.repeat(np.tile([True, False], len(sizes)), halves)
-
-    # Suffix 0 has no predecessor to induce, so it can stand in the slots that the first scan passes over.
-    order = np.where(takes_larger, np.int32(_PENDING), np.int32(0))
-    lms_sizes = np.bincount(text[lms], minlength=len(sizes))
-    order[ranges(ends - lms_sizes, lms_sizes)] = lms
-    heads = ends - sizes
+    # Suffix 0 has no predecessor to induce, so it can stand in the slots that are still empty.
+    order, heads = np.zeros(len(text), np.int32), ends - sizes
+    seats = ranges(ends[: len(lms_sizes)] - lms_sizes, lms_sizes)
+    order[seats] = lms
     order[heads[text[-1]]] = len(text) - 1
     heads[text[-1]] += 1
-    _scan(order, heads, text, np.append(False, ~smaller[:-1]))
 
-    order[~takes_larger] = _PENDING
-    _scan(order[::-1], len(text) - ends, text, np.append(False, smaller[:-1]))
+    nowhere = np.min_scalar_type(len(sizes)).type(len(sizes))
+    _scan(order, heads, np.append(nowhere, np.where(smaller[:-1], nowhere, text[:-1])))
+    order[seats] = 0
+    mirrored = np.append(nowhere, np.where(smaller[:-1], nowhere - 1 - text[:-1], nowhere))
+    _scan(order[::-1], len(text) - ends[::-1], mirrored)
     return order
 
 
-def _scan(order: np.ndarray, heads: np.ndarray, text: np.ndarray, induces: np.ndarray) -> None:
-    """Pass once over ``order``, putting the predecessor of each inducing suffix at the head of its bucket.
+def _scan(order: np.ndarray, heads: np.ndarray, targets: np.ndarray) -> None:
+    """Pass once over ``order``, putting each suffix's predecessor at the head of its target bucket, if it has one.
 
-    The slots before the next pending one cannot affect each other, so they are taken in one step.
+    Within a step, the few suffixes that induce into that same stretch go one by one, and then all others at once.
     """
-    slots, free, symbols, wanted = map(memoryview, (order, heads, text, induces))
-    at, step = 0, _MAX_STEP
-    while at < len(order):
-        ahead = order[at : at + min(4 * step, _MAX_STEP)]
-        pending = int(ahead.argmin())
-        step = pending if ahead[pending] == _PENDING else len(ahead)
-        if step < _MIN_STEP:
-            step = _MIN_STEP
-            for suffix in slots[at : at + step]:
-                if wanted[suffix]:
-                    symbol = symbols[suffix - 1]
-                    slots[free[symbol]] = suffix - 1
-                    free[symbol] += 1
-        else:
-            ready = ahead[:step]
-            induced = ready.compress(induces.take(ready)) - 1
-            buckets = text.take(induced)
-            by_bucket = _stable_order(buckets)
-            buckets = buckets.take(by_bucket)
-            firsts, counts = runs(buckets)
-            buckets = buckets.take(firsts)
-            order[ranges(heads.take(buckets), counts)] = induced.take(by_bucket)
-            heads[buckets] += counts
-        at += step
+    slots, free, target_of = map(memoryview, (order, heads, targets))
+    step = max(len(order) // _STEPS, 256)
+    for start in range(0, len(order), step):
+        stretch, end = order[start : start + step], start + step
+        near = int(heads.searchsorted(end))
+        waiting = (start + np.flatnonzero(targets.take(stretch) < near)).tolist()
+        while waiting:
+            suffix = slots[heappop(waiting)]
+            slot = free[target_of[suffix]]
+            slots[slot], free[target_of[suffix]] = suffix - 1, slot + 1
+            if slot < end and target_of[suffix - 1] < near:
+                heappush(waiting, slot)
+
+        buckets = targets.take(stretch)
+        inducing = np.flatnonzero((buckets >= near) & (buckets < len(heads)))
+        inducing = inducing.take(_stable_order(buckets.take(inducing)))
+        buckets = buckets.take(inducing)
+        firsts, counts = runs(buckets)
+        buckets = buckets.take(firsts)
+        order[ranges(heads.take(buckets), counts)] = stretch[inducing] - 1
+        heads[buckets] += counts
 
 
 def _stable_order(symbols: np.ndarray) -> np.ndarray:
@@ -134,19 +130,18 @@ def _name_substrings(text: np.ndarray, lms: np.ndarray, by_substring: np.ndarray
     differs = lengths[1:] != lengths[:-1]
     alike = np.flatnonzero(~differs)
     if len(alike):
-        lengths = lengths[alike]
-        mismatches = text[ranges(by_substring[alike], lengths)] != text[ranges(by_substring[alike + 1], lengths)]
-        differs[alike] = np.logical_or.reduceat(mismatches, offsets_of(lengths)[:-1])
+        lengths = lengths[alike] * text.itemsize
+        ours, theirs = (by_substring[place].astype(np.int64) * text.itemsize for place in (alike, alike + 1))
+        differs[alike] = _match_lengths(text.view(np.uint8), ours, theirs, lengths) < lengths
     by_position[by_substring] = offsets_of(differs)
     return by_position[lms]
 
 
-def _match_lengths(text: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The common prefix length of pairs of suffixes, found eight bytes at a time and in wider strides as pairs end."""
+def _match_lengths(text: np.ndarray, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """How far pairs of suffixes agree, up to a limit each: by eight bytes, and in wider strides as pairs end."""
     words, size = words_at(text), len(text)
-    limits = size - np.maximum(left, right)
     lengths = _equal_bytes(words[left] ^ words[right]).astype(np.int64)
-    going = np.flatnonzero(lengths == 8)
+    going = np.flatnonzero((lengths == 8) & (limits > 8))
     while len(going):
         stride = max(1, 4096 // len(going))
         steps = lengths[going, None] + 8 * np.arange(stride)
