@@ -4,8 +4,7 @@ import logging
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from chainsieve import schemas
 from chainsieve.functions.fields import BLOCK_RULES
@@ -32,9 +31,8 @@ class Collected(NamedTuple):
 
 def set_aside(rows: DataFrame, path: str) -> int:
     """Write rows that a job cannot use, warn if there are any, and return their number."""
-    written = Observation()
-    rows.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    count = written.get["rows"]
+    # Not counted by an Observation: in Spark 4.1, using one leaves the session's fitted MLlib models unserialisable.
+    count = write_parquet(rows, path).count()
     if count:
         log.warning("Set %d rows aside in %s", count, path)
     return count
