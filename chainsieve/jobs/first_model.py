@@ -53,7 +53,8 @@ def build_first_model(
 
     began = time.monotonic()
     unseen = with_known_labels(read_csv(spark, paths["test"], CLEANED_FEATURES)).withColumn("split", F.lit("test"))
-    predicted = store.load(model.version).predict(seen.replace("test", "validation", "split").unionByName(unseen))
+    rows = seen.select(unseen.columns).replace("test", "validation", "split").union(unseen)
+    predicted = store.load(model.version).predict(rows)
     typed = predicted.select(*(F.col(field.name).cast(field.dataType) for field in PREDICTION))
     predictions = write_parquet(typed, f"{output}/predictions/{model.version}")
     seconds |= {"training": model.training_seconds, "scoring": time.monotonic() - began}
