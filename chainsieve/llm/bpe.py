@@ -3,7 +3,7 @@
 import codecs
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -13,10 +13,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from chainsieve.llm.arrays import consecutive, offsets_of, pack, runs, unpack
-from chainsieve.llm.frames import in_slices, named, text_of
+from chainsieve.llm.frames import in_slices, named, text_of, with_fields
 
 # Characters or tokens that a transducer is fed at once.
 CHUNK = 1 << 14
@@ -204,8 +204,8 @@ class StreamDecoder:
 
     def feed(self, ids: np.ndarray, last: bool = False) -> str:
         """The characters that this chunk completes. After the ``last`` one, the decoder is ready for another text."""
-        known = ids[(ids >= 0) & (ids < len(self._contents))]
-        return self._characters.decode(unpack(self._contents.take(known))[0].tobytes(), last)
+        tokens = self._contents.take(ids[(ids >= 0) & (ids < len(self._contents))])
+        return self._characters.decode(tokens.buffers()[2].to_pybytes()[: tokens.total_values_length], last)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", output: str = "token_ids") -> DataFrame:
@@ -213,22 +213,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", o
 
     A null text has no tokens. A special token written in a text gets its own id, and none is added.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        encoder, pool, encoded, piece_counts = StreamEncoder(shared.value), [], [], [0] * len(texts)
-        for row, text in enumerate(texts.to_pylist()):
-            for chunk, last in _chunks(text):
-                pieces = encoder.settle(chunk, last)
-                piece_counts[row] += len(pieces)
-                pool += pieces
-                if len(pool) > POOLED_PIECES:
-                    encoded.append(shared.value.encode_pieces(pool))
-                    pool = []
-        ids, id_counts = map(np.concatenate, zip(*encoded, shared.value.encode_pieces(pool), strict=True))
-        return pa.ListArray.from_arrays(offsets_of(id_counts)[offsets_of(piece_counts)].astype(np.int32), ids)
-
-    return docs.withColumn(output, in_slices(docs.sparkSession, encode_texts, "array<int>", text_of(text_column)))
+    return docs.withColumn(output, _transduced(docs, vocabulary, _encode_texts, "array<int>", text_of(text_column)))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids", output: str = "text") -> DataFrame:
@@ -237,15 +222,45 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
     A null list gives an empty text, null and unknown ids are passed over, special tokens are written out, and bytes
     that form no character become U+FFFD.
     """
+    return rows.withColumn(output, _transduced(rows, vocabulary, _decode_lists, "string", named(ids_column)))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """Add ``token_ids`` as ``encode`` does, and the text ``decoded`` from them, in one Python worker instead of two."""
+    returns = "struct<token_ids: array<int>, decoded: string>"
+    return with_fields(docs, _transduced(docs, vocabulary, _encode_and_decode, returns, text_of(text_column)))
+
+
+def _transduced(rows: DataFrame, vocabulary: Vocabulary, transduce: Callable, returns: str, values: Column) -> Column:
+    # A worker keeps a broadcast value between tasks, and with it the tables that it has derived.
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+    return in_slices(rows.sparkSession, lambda some: transduce(shared.value, some), returns, values)
+
+
+def _encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    encoder, pool, encoded, piece_counts = StreamEncoder(vocabulary), [], [], [0] * len(texts)
+    for row, text in enumerate(texts.to_pylist()):
+        for chunk, last in _chunks(text):
+            pieces = encoder.settle(chunk, last)
+            piece_counts[row] += len(pieces)
+            pool += pieces
+            if len(pool) > POOLED_PIECES:
+                encoded.append(vocabulary.encode_pieces(pool))
+                pool = []
+    ids, id_counts = map(np.concatenate, zip(*encoded, vocabulary.encode_pieces(pool), strict=True))
+    return pa.ListArray.from_arrays(offsets_of(id_counts)[offsets_of(piece_counts)].astype(np.int32), ids)
+
+
+def _decode_lists(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
+    decoder, ids = StreamDecoder(vocabulary), lists.flatten().fill_null(-1).to_numpy()
+    bounds = pairwise(offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
+    texts = ["".join(decoder.feed(*chunk) for chunk in _chunks(ids[start:end])) for start, end in bounds]
+    return pa.array(texts, pa.string())
 
-    def decode_lists(lists: pa.Array) -> pa.Array:
-        decoder, ids = StreamDecoder(shared.value), lists.flatten().fill_null(-1).to_numpy()
-        bounds = pairwise(offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
-        texts = ["".join(decoder.feed(*chunk) for chunk in _chunks(ids[start:end])) for start, end in bounds]
-        return pa.array(texts, pa.string())
 
-    return rows.withColumn(output, in_slices(rows.sparkSession, decode_lists, "string", named(ids_column)))
+def _encode_and_decode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    ids = _encode_texts(vocabulary, texts)
+    return pa.StructArray.from_arrays([ids, _decode_lists(vocabulary, ids)], ["token_ids", "decoded"])
 
 
 def _chunks(whole: str | np.ndarray) -> Iterator[tuple[str | np.ndarray, bool]]:

@@ -76,8 +76,7 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
-    vocabulary = bpe.Vocabulary.load(TOKENIZER_FILE)
-    decoded = bpe.decode(bpe.encode(read(spark, data_dir, "documents"), vocabulary), vocabulary, output="decoded")
+    decoded = bpe.encode_and_decode(read(spark, data_dir, "documents"), bpe.Vocabulary.load(TOKENIZER_FILE))
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
