@@ -45,8 +45,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids`` and their number, and whether they decode to its text. A null text is empty."""
-    vocabulary = bpe.Vocabulary.load(queries.TOKENIZER_FILE)
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, output="decoded")
+    decoded = bpe.encode_and_decode(docs, bpe.Vocabulary.load(queries.TOKENIZER_FILE))
     round_trips = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trips")
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return decoded.select("doc_id", "lang", "source", "token_ids", n_tokens, round_trips)
