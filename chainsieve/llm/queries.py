@@ -30,7 +30,7 @@ LOW_QUALITY = "low_quality"
 # The training mixture: each domain's weight, and the share of the corpus's tokens that it draws.
 DOMAIN_WEIGHTS = {"en": 0.53, "de": 0.16, "fr": 0.16, "es": 0.10, LOW_QUALITY: 0.05}
 TOKEN_BUDGET = 0.7
-MAX_BROADCAST_LABELS = 2_000_000
+MAX_BROADCAST_LABELS = 1_000_000
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
