@@ -47,6 +47,14 @@ def consecutive(positions: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, n
     return runs(positions - np.arange(len(positions)), *keys)
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of integers that fit 32 signed bits."""
+    if keys.itemsize <= 2:
+        return keys.argsort(kind="stable")
+    # NumPy has no radix sort for wide keys, and sorts values much faster than indices.
+    return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
+
+
 def words_at(data: np.ndarray) -> np.ndarray:
     """For each position of some bytes, and for their end, the next eight bytes as a little-endian integer."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

@@ -25,7 +25,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chainsieve.llm.arrays import consecutive, mix, offsets_of, pack, ranges, runs, unpack, whole_groups, words_at
+from chainsieve.llm.arrays import (
+    consecutive,
+    mix,
+    offsets_of,
+    pack,
+    ranges,
+    runs,
+    stable_order,
+    unpack,
+    whole_groups,
+    words_at,
+)
 from chainsieve.llm.frames import named, ship_library
 from chainsieve.llm.suffix_array import first_occurrences
 
@@ -42,8 +53,8 @@ _FEW_USES = 6
 
 _REPORTS = "bucket int, block int, tags binary, places binary, uses binary, spread binary"
 _HOMES = "block int, bucket int, homes binary"
-_STRETCHES = "home long, block int, start long, id long, text binary"
-_REPEATS = "block int, start long, windows long"
+_STRETCHES = "home long, block int, start long, id long, text binary, own_repeats binary"
+_REPEATS = "block int, start long, windows long, own_repeats binary"
 _RESULTS = "text string, kept_bytes binary, removed_spans array<struct<start: long, end: long>>"
 
 
@@ -86,10 +97,10 @@ def remove_repeated_spans(
 
     # All three uses of the blocks read the same shuffle files.
     blocks = rows.groupBy("block")
-    reports = blocks.applyInArrow(lambda block: _Block(block, min_length).reports(count), _REPORTS)
+    reports = blocks.applyInArrow(lambda block: _AnchoredBlock(block, min_length).reports(count), _REPORTS)
     homes = reports.groupBy("bucket").applyInArrow(lambda bucket: _choose_homes(bucket, crowd), _HOMES)
     stretches = blocks.cogroup(homes.groupBy("block")).applyInArrow(
-        lambda block, answers: _Block(block, min_length).stretches(answers), _STRETCHES
+        lambda block, answers: _AnchoredBlock(block, min_length).stretches(answers), _STRETCHES
     )
     by_home = stretches.repartition("home").sortWithinPartitions("home")
     repeats = by_home.mapInArrow(partial(_find_repeats, width=min_length), _REPEATS)
@@ -102,7 +113,7 @@ def remove_repeated_spans(
 
 
 class _Block:
-    """Some documents laid end to end in order of id, and cut into *pieces*: runs of windows with one anchor.
+    """Some documents laid end to end in order of id.
 
     The layout depends on the rows alone, not on their order, so each step and each retried task finds the same one.
     """
@@ -111,8 +122,46 @@ class _Block:
         self.rows = rows.sort_by([("id", "ascending"), ("text", "ascending")])
         self.number, self.width = np.int32(rows["block"][0].as_py()), width
         self.data, self.offsets = unpack(self.rows["text"])
-        # Rows without an id are last, and get no pieces.
+        # Rows without an id are last.
         self.ids = self.rows["id"].drop_null().to_numpy()
+
+    def without(self, repeats: pa.Table) -> pa.Table:
+        """The rows less the windows that the shards found in earlier documents, and those that the block did."""
+        repeated = np.zeros(len(self.data), bool)
+        repeated[ranges(repeats["start"].to_numpy(), repeats["windows"].to_numpy())] = True
+        *run_starts, run_lengths = unpack(repeats["own_repeats"], np.int64)[0].reshape(3, -1)
+        later, first = (ranges(starts, run_lengths) for starts in run_starts)
+        repeated[later] = repeated[first] | (self._id_at(later) > self._id_at(first))
+
+        removed = repeated
+        for step in _doubling_steps(self.width):
+            removed[step:] = removed[step:] | removed[:-step]
+        starts_document = np.zeros(len(self.data) + 1, bool)
+        starts_document[self.offsets] = True
+        starts, lengths = runs(removed, np.logical_xor.accumulate(starts_document[:-1]))
+        starts, lengths = starts[removed[starts]], lengths[removed[starts]]
+
+        first_spans = np.searchsorted(starts, self.offsets)
+        kept = pack(self.data[~removed], self.offsets - offsets_of(lengths)[first_spans])
+        starts -= np.repeat(self.offsets[:-1], np.diff(first_spans))
+        spans = pa.StructArray.from_arrays([starts, starts + lengths], ["start", "end"])
+        texts = [remainder.decode(errors="ignore") for remainder in kept.to_pylist()]
+        return (
+            self.rows.drop_columns(["block", "id", "text"])
+            .append_column("text", pa.array(texts, pa.string(), mask=self.rows["text"].is_null().to_numpy()))
+            .append_column("kept_bytes", kept)
+            .append_column("removed_spans", pa.ListArray.from_arrays(first_spans.astype(np.int32), spans))
+        )
+
+    def _id_at(self, positions: np.ndarray) -> np.ndarray:
+        return self.ids[np.searchsorted(self.offsets, positions, "right") - 1]
+
+
+class _AnchoredBlock(_Block):
+    """A block cut into *pieces*: runs of windows with one anchor."""
+
+    def __init__(self, rows: pa.Table, width: int):
+        super().__init__(rows, width)
         self.starts, self.counts, anchors = _pieces(self.data, self.offsets[: len(self.ids) + 1], width)
         self.anchors, self.anchor_of, self.uses = np.unique(anchors, return_inverse=True, return_counts=True)
 
@@ -139,12 +188,16 @@ class _Block:
         )
 
     def stretches(self, answers: pa.Table) -> pa.Table:
-        """The windows that another document may hold too, less the own repeats, as stretches with their homes."""
+        """The windows that another document may hold too, less the own repeats, as stretches with their homes.
+
+        One more row, without text, carries those own repeats through a shard and back to the block.
+        """
         piece_homes = unpack(answers.sort_by("bucket")["homes"], np.uint32)[0][self.anchor_of]
         shared = piece_homes != _UNSHARED
         home_at = np.zeros(len(self.data), np.uint32)
         home_at[ranges(self.starts[shared], self.counts[shared])] = np.repeat(piece_homes[shared], self.counts[shared])
-        home_at[self._own_repeats()[0]] = _UNSHARED
+        later, first = self._own_repeats()
+        home_at[later] = _UNSHARED
 
         windows = np.flatnonzero(home_at)
         homes = home_at[windows].astype(np.uint64)
@@ -153,42 +206,20 @@ class _Block:
             homes[crowded] = _substring_hashes(self.data, self.width)[windows[crowded]]
         firsts, counts = consecutive(windows, homes)
         starts = windows[firsts]
-        return pa.table(
+        sent = pa.table(
             {
                 "home": homes[firsts].view(np.int64),
                 "block": np.full(len(starts), self.number),
                 "start": starts,
                 "id": self._id_at(starts),
                 "text": self._texts(starts, counts),
+                "own_repeats": pa.nulls(len(starts), pa.binary()),
             }
         )
-
-    def without(self, repeats: pa.Table) -> pa.Table:
-        """The rows less the windows that the shards found in earlier documents, and those that the block did."""
-        repeated = np.zeros(len(self.data), bool)
-        repeated[ranges(repeats["start"].to_numpy(), repeats["windows"].to_numpy())] = True
-        later, first = self._own_repeats()
-        repeated[later] = repeated[first] | (self._id_at(later) > self._id_at(first))
-
-        removed = repeated
-        for step in _doubling_steps(self.width):
-            removed[step:] = removed[step:] | removed[:-step]
-        starts_document = np.zeros(len(self.data) + 1, bool)
-        starts_document[self.offsets] = True
-        starts, lengths = runs(removed, np.logical_xor.accumulate(starts_document[:-1]))
-        starts, lengths = starts[removed[starts]], lengths[removed[starts]]
-
-        first_spans = np.searchsorted(starts, self.offsets)
-        kept = pack(self.data[~removed], self.offsets - offsets_of(lengths)[first_spans])
-        starts -= np.repeat(self.offsets[:-1], np.diff(first_spans))
-        spans = pa.StructArray.from_arrays([starts, starts + lengths], ["start", "end"])
-        texts = [remainder.decode(errors="ignore") for remainder in kept.to_pylist()]
-        return (
-            self.rows.drop_columns(["block", "id", "text"])
-            .append_column("text", pa.array(texts, pa.string(), mask=self.rows["text"].is_null().to_numpy()))
-            .append_column("kept_bytes", kept)
-            .append_column("removed_spans", pa.ListArray.from_arrays(first_spans.astype(np.int32), spans))
-        )
+        firsts, counts = consecutive(later, later - first)
+        packed = np.stack([later[firsts], first[firsts], counts]).tobytes()
+        note = {"home": int(self.number), "block": self.number, "start": 0, "own_repeats": packed}
+        return pa.concat_tables([sent, pa.Table.from_pylist([note], sent.schema)])
 
     def _own_repeats(self) -> tuple[np.ndarray, np.ndarray]:
         """The windows of much-used anchors that repeat an earlier one of this block, and that earliest one."""
@@ -202,20 +233,19 @@ class _Block:
         data, ends = self.data.tobytes(), starts + window_counts + self.width - 1
         return pa.array((data[start:end] for start, end in zip(starts, ends)), pa.binary(), size=len(starts))
 
-    def _id_at(self, positions: np.ndarray) -> np.ndarray:
-        return self.ids[np.searchsorted(self.offsets, positions, "right") - 1]
-
 
 def _choose_homes(reports: pa.Table, crowd: int) -> pa.Table:
     """Answer each block's report on one bucket with a home for each of its anchors, in the same order."""
     reports = reports.sort_by("block")
     tags, cuts = unpack(reports["tags"], np.uint32)
-    _, anchor_of, block_counts = np.unique(tags, return_inverse=True, return_counts=True)
-    first = np.full(len(block_counts), len(tags))
-    np.minimum.at(first, anchor_of, np.arange(len(tags)))
-    blocks = np.repeat(reports["block"].to_numpy(), np.diff(cuts))[first].astype(np.int64)
+    by_tag = stable_order(tags.view(np.int32))
+    _, block_counts = runs(tags[by_tag])
+    shared = by_tag[np.repeat(block_counts > 1, block_counts) | unpack(reports["spread"], bool)[0][by_tag]]
+    firsts, block_counts = runs(tags[shared])
+    first = shared[firsts]
+    blocks = reports["block"].to_numpy()[np.searchsorted(cuts, first, "right") - 1].astype(np.int64)
     places = unpack(reports["places"], np.uint16)[0][first].astype(np.int64)
-    uses = np.bincount(anchor_of, unpack(reports["uses"], np.uint16)[0])
+    uses = np.add.reduceat(unpack(reports["uses"], np.uint16)[0][shared], firsts, dtype=np.int64)
 
     # With each fourfold of uses a home spans a quarter as much text, from 64 kB down to a single anchor.
     levels = np.ceil(np.log2(uses) / 2).astype(np.int64)
@@ -223,14 +253,18 @@ def _choose_homes(reports: pa.Table, crowd: int) -> pa.Table:
     spans = np.where(span_bits >= 0, places >> span_bits.clip(0), tags[first])
     homes = mix(mix(blocks << 8 | levels) + spans.astype(np.uint64)).astype(np.uint32) | np.uint32(2)
     homes[uses > crowd] = _CROWDED
-    homes[(block_counts == 1) & ~unpack(reports["spread"], bool)[0][first]] = _UNSHARED
-    return reports.select(["block", "bucket"]).append_column("homes", pack(homes[anchor_of], cuts))
+    answers = np.full(len(tags), _UNSHARED, np.uint32)
+    answers[shared] = homes.repeat(block_counts)
+    return reports.select(["block", "bucket"]).append_column("homes", pack(answers, cuts))
 
 
 def _find_repeats(stretches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Shard by shard, the runs of windows that also occur in a document with a smaller id."""
     for unordered in whole_groups(stretches, ["home"], SHARD_BYTES):
-        shard = unordered.sort_by("id")
+        notes = unordered.filter(unordered["text"].is_null())
+        yield notes.select(["block", "start", "own_repeats"]).add_column(2, "windows", pa.repeat(0, len(notes)))
+
+        shard = unordered.filter(unordered["text"].is_valid()).sort_by("id")
         offsets = unpack(shard["text"])[1]
         counts = np.diff(offsets) - width + 1
         windows, ids = ranges(offsets[:-1], counts), shard["id"].to_numpy()
@@ -241,7 +275,8 @@ def _find_repeats(stretches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
         firsts, lengths = consecutive(windows)
         owners = stretch_of[firsts]
         starts = shard["start"].to_numpy()[owners] + windows[firsts] - offsets[owners]
-        yield pa.record_batch({"block": shard["block"].take(owners), "start": starts, "windows": lengths})
+        found = {"block": shard["block"].take(owners), "start": starts, "windows": lengths}
+        yield pa.record_batch(found | {"own_repeats": pa.nulls(len(starts), pa.binary())})
 
 
 def _first_windows(stretches: pa.Array, width: int) -> np.ndarray:

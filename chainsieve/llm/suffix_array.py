@@ -4,7 +4,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 
-from chainsieve.llm.arrays import offsets_of, ranges, runs, words_at
+from chainsieve.llm.arrays import offsets_of, ranges, runs, stable_order, words_at
 
 # A scan takes the array in this many steps.
 _STEPS = 48
@@ -35,7 +35,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     is_lms = np.append(False, smaller[1:] & ~smaller[:-1])
     lms = np.flatnonzero(is_lms).astype(np.int32)
     if len(lms) > 1:
-        by_substring = _induce(text, smaller, lms[_stable_order(text[lms])])
+        by_substring = _induce(text, smaller, lms[stable_order(text[lms])])
         by_substring = by_substring[is_lms[by_substring]]
         names = _name_substrings(text, lms, by_substring)
         lms = by_substring if names.max() == len(lms) - 1 else lms[suffix_array(names)]
@@ -106,7 +106,7 @@ def _scan(order: np.ndarray, heads: np.ndarray, targets: np.ndarray) -> None:
 
         buckets = targets.take(stretch)
         inducing = np.flatnonzero((buckets >= near) & (buckets < len(heads)))
-        inducing = inducing.take(_stable_order(buckets.take(inducing)))
+        inducing = inducing.take(stable_order(buckets.take(inducing)))
         buckets = buckets.take(inducing)
         firsts, counts = runs(buckets)
         buckets = buckets.take(firsts)
@@ -114,13 +114,6 @@ def _scan(order: np.ndarray, heads: np.ndarray, targets: np.ndarray) -> None:
         heads[buckets] += counts
 
 
-def _stable_order(symbols: np.ndarray) -> np.ndarray:
-    if symbols.itemsize == 1:
-        return symbols.argsort(kind="stable")
-    # NumPy has no radix sort for wide keys, and sorts values much faster than indices.
-    return np.sort(symbols.astype(np.int64) << 32 | np.arange(len(symbols))) & 0xFFFFFFFF
-
-
 def _name_substrings(text: np.ndarray, lms: np.ndarray, by_substring: np.ndarray) -> np.ndarray:
     """In text order, the rank of each LMS substring among the distinct ones."""
     by_position = np.zeros(len(text), np.int32)
