@@ -110,9 +110,11 @@ class AppendOnlyTable(PartitionedTable):
         return groups.agg(F.min(position).alias("low"), F.max(position).alias("high")).collect()
 
     def _unseen(self, rows: DataFrame, stretches: Sequence[Row]) -> DataFrame:
-        overlapping = []
-        for folder in self.folders(stretch.value for stretch in stretches):
-            own = [stretch for stretch in stretches if folder.endswith(f"={_folder_value(stretch.value)}")]
+        overlapping, by_partition = [], {}
+        for stretch in stretches:
+            by_partition.setdefault(_folder_value(stretch.value), []).append(stretch)
+        for folder in self.folders(by_partition):
+            own = by_partition[folder.rpartition("=")[2]]
             for name in files.children(self.spark, folder):
                 low, high = map(int, name.removeprefix(f"{_EXTENT}=").split("_"))
                 if any(stretch.low <= high and low <= stretch.high for stretch in own):
