@@ -142,11 +142,13 @@ def labelled_documents(spark: SparkSession, data_dir: str, among: Column | None
     """
     worst = F.max("toxic").alias("toxic"), F.min("quality").alias("quality")
     labels, docs = read(spark, data_dir, "labels"), read(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    docs, verdicts = docs if among is None else docs.where(among), labels.groupBy("doc_id").agg(*worst)
+    docs = docs if among is None else docs.where(among)
+    has_verdict = F.coalesce("toxic", "quality").isNotNull()
+    verdicts = labels.where(has_verdict).groupBy("doc_id").agg(*worst)
     if labels.count() <= MAX_BROADCAST_LABELS:
         labelled = docs.join(F.broadcast(verdicts), "doc_id")
     else:
-        labelled = lookup(docs, verdicts, ["doc_id"]).where(F.coalesce("toxic", "quality").isNotNull())
+        labelled = lookup(docs, verdicts, ["doc_id"]).where(has_verdict)
     with transient_results(spark):
         yield stored(labelled)
 

@@ -2,8 +2,10 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from chainsieve.llm import queries
 from chainsieve.sources.tables import write_parquet
 from tests.llm.samples import edited, prose
 
@@ -49,3 +51,14 @@ def test_each_stage_takes_effect_and_spares_the_rest(spark, tmp_path):
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     write_tables(tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_documents_get_their_worst_labels_whether_broadcast_or_shuffled(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(queries, "MAX_BROADCAST_LABELS", broadcast_limit)
+    verdicts = [(1, 1, 0), (1, 0, 1), (2, None, 0), (3, None, None), (9, 1, 1), (None, 1, 1)]
+    texts = [(1, "disputed"), (2, None), (2, None), (3, "undecided"), (4, "unlabelled"), (None, "no id")]
+    write_tables(tmp_path, texts, [dict(zip(LABEL.names, row, strict=True)) for row in verdicts])
+    with queries.labelled_documents(spark, str(tmp_path)) as labelled:
+        rows = labelled.select(*LABEL.names).orderBy("doc_id").collect()
+    assert rows == [(1, 0, 1), (2, None, 0), (2, None, 0)]
