@@ -2,7 +2,8 @@
 
 import uuid
 import weakref
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,8 @@ def read_warc(spark: SparkSession, path: str, where: Column | None = None, **opt
 
     What ``where`` asks of the header columns, such as ``record_type``, is tested before a record's block is decoded.
     """
-    register_warc(spark)
-    records = spark.read.format("warc").options(**options).load(files.qualified(spark, path))
+    with _warc_available(spark):
+        records = spark.read.format("warc").options(**options).load(files.qualified(spark, path))
     # Spark 4.1 keeps one set of pushed conditions per loaded Python source, and would apply the latest to every use of
     # the table. Later conditions cannot pass an observation, so the result is safe to filter in several ways.
     return (records if where is None else records.where(where)).observe(f"warc-{uuid.uuid4().hex}", F.count(F.lit(1)))
@@ -42,8 +43,9 @@ def read_warc(spark: SparkSession, path: str, where: Column | None = None, **opt
 
 def write_warc(records: DataFrame, folder: str, **options: str | int) -> None:
     """Append records, with any of the columns that ``read_warc`` returns, as new files."""
-    register_warc(records.sparkSession)
-    records.write.format("warc").options(**options).mode("append").save(files.qualified(records.sparkSession, folder))
+    spark = records.sparkSession
+    with _warc_available(spark):
+        records.write.format("warc").options(**options).mode("append").save(files.qualified(spark, folder))
 
 
 def page_records(
@@ -107,6 +109,22 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+@contextmanager
+def _warc_available(spark: SparkSession) -> Iterator[None]:
+    """Register the source, and make the session active meanwhile: Spark looks for Python sources in no other."""
+    sessions = spark._jvm.org.apache.spark.sql.SparkSession
+    previous = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        register_warc(spark)
+        yield
+    finally:
+        if previous.isDefined():
+            sessions.setActiveSession(previous.get())
+        else:
+            sessions.clearActiveSession()
+
+
 def _record_id(id_column: str) -> Column:
     """A UUID that a page's id and content decide, so that a revisit can name its response."""
     digest = F.md5(F.concat_ws(":", F.col(id_column).cast("string"), F.hex("content")))
