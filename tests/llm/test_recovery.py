@@ -5,8 +5,17 @@ import pytest
 from chainsieve.llm import queries
 from tests.faults import any_retried, finely_shuffling, losing_shuffle_output
 
+QUERIES = [
+    queries.rendezvous_sharding,
+    queries.warc_round_trip,
+    queries.suffix_array_dedup,
+    queries.exact_top_k,
+    queries.toxicity_scores,
+    queries.language_id,
+]
 
-@pytest.mark.parametrize("query", [queries.rendezvous_sharding, queries.warc_round_trip, queries.suffix_array_dedup])
+
+@pytest.mark.parametrize("query", QUERIES)
 def test_lost_shuffle_output_changes_no_row(spark, data_root, query):
     session, data_dir = finely_shuffling(spark), str(data_root / "sf0.001")
     with losing_shuffle_output(session) as hit:
