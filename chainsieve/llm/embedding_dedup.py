@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from chainsieve.llm.arrays import offsets_of, pack, ranges, unpack
 from chainsieve.llm.frames import all_finite, named, uniform
@@ -49,14 +50,15 @@ def embedding_duplicates(
     usable = all_finite(vector) & F.exists(vector, lambda x: x != 0) & group.isNotNull()
     content = F.when(usable, vector)
     chosen = _choose_pivots(rows.where(usable).select(vector.alias("vector")), pivots, described_by)
-    index = PivotIndex(chosen, threshold, described_by, listed_under, min_shared)
+    precision = np.float32 if rows.select(vector).schema[0].dataType.elementType == FloatType() else np.float64
+    index = PivotIndex(chosen, threshold, described_by, listed_under, min_shared, precision)
     scope = F.struct(group.alias("group"), F.size(content).alias("dimension"))
     return link_rows(rows, named(id_column), content, scope, index, tile_nodes)
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The index: a vector's description is its nearest pivots followed by its direction, all as doubles."""
+    """The index: a vector's description is its nearest pivots followed by its components."""
 
     # By dimension, the pivots' directions as rows.
     pivots: dict[int, np.ndarray]
@@ -64,30 +66,32 @@ class PivotIndex:
     described_by: int
     listed_under: int
     min_shared: int
+    # Descriptions are shuffled once per list, so they keep the vectors' own precision. Cosines are always doubles.
+    precision: type[np.floating]
 
     def describe(self, vectors: pa.Array) -> pa.Array:
         dimensions = vectors.value_lengths().fill_null(0).to_numpy()
         sizes = np.where(dimensions > 0, self.described_by + dimensions, 0)
-        offsets, values = offsets_of(sizes), np.empty(sizes.sum())
+        offsets, values = offsets_of(sizes), np.empty(sizes.sum(), self.precision)
         for dimension in set(dimensions.tolist()) - {0}:
             alike = dimensions == dimension
-            directions = _directions(vectors.filter(alike), dimension)
+            components = _components(vectors.filter(alike), dimension)
             # On a grid of integers the products are exact, so a vector's pivots never depend on its batch.
-            distances = -(_on_grid(directions) @ self.pivots[dimension].T)
+            distances = -(_on_grid(_directions(components)) @ self.pivots[dimension].T)
             nearest = np.argpartition(distances, self.described_by - 1, axis=1)[:, : self.described_by]
             nearest = np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1)
-            values[ranges(offsets[:-1][alike], sizes[alike])] = np.hstack([nearest, directions]).ravel()
+            values[ranges(offsets[:-1][alike], sizes[alike])] = np.hstack([nearest, components]).ravel()
         return pack(values, offsets)
 
     def lists(self, descriptions: pa.Array) -> pa.Array:
-        values, offsets = unpack(descriptions, np.float64)
+        values, offsets = unpack(descriptions, self.precision)
         counts = (np.diff(offsets) > 0) * self.listed_under
         listed = values[ranges(offsets[:-1], counts)].astype(np.int64)
         return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), listed)
 
     def links(self, cell: Cell) -> tuple[np.ndarray, np.ndarray]:
-        described = unpack(cell.descriptions, np.float64)[0].reshape(len(cell.lists), -1)
-        nearest, directions = np.hsplit(described, [self.described_by])
+        described = unpack(cell.descriptions, self.precision)[0].reshape(len(cell.lists), -1)
+        nearest, components = np.hsplit(described, [self.described_by])
         pivots, columns = np.unique(nearest, return_inverse=True)
         incidence = np.zeros((len(described), len(pivots)), np.float32)
         np.put_along_axis(incidence, columns.reshape(nearest.shape), 1, axis=1)
@@ -95,7 +99,7 @@ class PivotIndex:
         candidates = (shared >= self.min_shared) & (cell.left[:, None] < cell.right)
 
         rows, columns = candidates.any(axis=1), candidates.any(axis=0)
-        left, right = cell.left[rows], cell.right[columns]
+        left, right, directions = cell.left[rows], cell.right[columns], _directions(components)
         verified = candidates[rows][:, columns] & (directions[left] @ directions[right].T >= self.threshold)
         first, second = (side[at] for side, at in zip((left, right), np.nonzero(verified), strict=True))
 
@@ -116,14 +120,18 @@ def _choose_pivots(vectors: DataFrame, wanted: int | None, at_least: int) -> dic
         size = max(at_least, wanted or min(max(8 * math.isqrt(count), MIN_PIVOTS), MAX_PIVOTS))
         thinned = vectors.where((F.size("vector") == dimension) & (draw < 2 * size / count))
         lowest = thinned.distinct().orderBy(draw).limit(size).toArrow()
-        sample = _directions(lowest["vector"].combine_chunks(), dimension)
+        sample = _directions(_components(lowest["vector"].combine_chunks(), dimension))
         extra = np.random.default_rng(0).normal(size=(max(0, at_least - len(sample)), dimension))
         pivots[dimension] = _on_grid(np.vstack([sample, extra / np.linalg.norm(extra, axis=1, keepdims=True)]))
     return pivots
 
 
-def _directions(vectors: pa.Array, dimension: int) -> np.ndarray:
-    values = vectors.flatten().to_numpy().astype(np.float64).reshape(-1, dimension)
+def _components(vectors: pa.Array, dimension: int) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(-1, dimension)
+
+
+def _directions(components: np.ndarray) -> np.ndarray:
+    values = components.astype(np.float64)
     # Scaling by a power of two is exact, and keeps the squares of extreme values in range.
     values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
     return values / np.linalg.norm(values, axis=1, keepdims=True)

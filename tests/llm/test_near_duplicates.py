@@ -96,6 +96,14 @@ def test_embedding_links_equal_brute_force_right_at_the_threshold(spark):
     assert Counter((row.vec_id, row.component_id, row.n_links) for row in result) == expected
 
 
+def test_double_vectors_keep_their_range_and_precision(spark):
+    # In single precision the two cosines would be equal, and the first vector infinite.
+    above, below = ([cosine, math.sqrt(1 - cosine**2)] for cosine in (0.98 + 1e-12, 0.98 - 1e-12))
+    rows = [(1, [1e200, 0.0]), (2, above), (3, [below[0], -below[1]])]
+    result = embedding_duplicates(small_table(spark, rows, "vec_id long, embedding array<double>")).annotated()
+    assert sorted(result.select("vec_id", "class_id", "n_links").collect()) == [(1, 1, 1), (2, 1, 1), (3, 3, 0)]
+
+
 def test_empty_tables_have_no_classes(spark):
     assert jaccard_join(documents(spark, [])).representatives().collect() == []
     assert embedding_duplicates(small_table(spark, [], EMBEDDING)).annotated().collect() == []
