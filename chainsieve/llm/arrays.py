@@ -85,6 +85,13 @@ def matrix_of(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def padded_matrix_of(column: pa.Array) -> np.ndarray:
+    """A column of lists, none empty, as the rows of a matrix. The shorter ones repeat their last element."""
+    offsets = column.offsets.to_numpy()
+    places = np.minimum(offsets[:-1, None] + np.arange(np.diff(offsets).max()), offsets[1:, None] - 1)
+    return column.values.to_numpy()[places]
+
+
 def lists_of(matrix: np.ndarray) -> pa.Array:
     """The inverse of ``matrix_of``."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

@@ -1,8 +1,11 @@
 """Near-duplicate embeddings, found through a pivot-permutation index (after Tellez, Chávez and Navarro, 2013).
 
-A vector is described by its nearest *pivots*, in order, and is entered in the inverted list of each of the first few.
-Close vectors see nearly the same pivots nearest. So members of one list become candidates if they share enough
-pivots, and candidates become links if their cosine, in double precision, reaches the threshold.
+A vector is entered in the inverted lists of its nearest *pivots*, in order; the first is its *home*. Members of one
+list become links if their cosine, in double precision, reaches the threshold.
+
+How many lists a vector needs follows from the threshold. If two linked vectors have different homes, the plane midway
+between the homes separates them, and one of them is within half a link's length of that plane. So a vector is listed
+under every pivot whose plane with its home is that near, and each link lies in the home list of one of its ends.
 """
 
 import math
@@ -20,6 +23,10 @@ from chainsieve.llm.linking import TILE_NODES, Cell, DuplicateClasses, link_rows
 
 MIN_PIVOTS, MAX_PIVOTS = 64, 1 << 14
 MAX_DIMENSIONS = 100
+_GRID = 2048
+# So many further vectors are sampled to see how full the lists would be.
+_PROBES = 256
+_COMPARED_AT_ONCE = 256
 
 
 def embedding_duplicates(
@@ -30,102 +37,122 @@ def embedding_duplicates(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     pivots: int | None = None,
-    described_by: int = 16,
-    listed_under: int = 8,
-    min_shared: int = 4,
     tile_nodes: int = TILE_NODES,
 ) -> DuplicateClasses:
     """Link vectors whose cosine is ``threshold`` or more; with ``within``, only those equal in that column.
 
-    No link is below the threshold. The defaults miss next to none from a cosine of 0.95 on; for lower thresholds,
-    list under more pivots and ask for fewer shared ones. The pivots are a sample of the vectors: ``pivots`` of them,
-    by default eight times the square root of the row count, up to ``MAX_PIVOTS``. Every row is indexed.
+    Every such link is found, at any threshold; the pivots decide only how much work that takes. They come from a
+    sample of ``pivots`` vectors, by default eight times the square root of the row count, up to ``MAX_PIVOTS``.
 
     A row links with nothing if ``within`` is null there, or if its vector is null, empty or zero or has a null or
     non-finite component. Vectors of different dimensions never link, and equal vectors always do.
     """
-    if not (-1 <= threshold <= 1 and 0 < listed_under <= described_by and min_shared <= described_by):
-        raise ValueError("Give a cosine as threshold, and neither list under nor ask for more pivots than describe one")
+    if not -1 <= threshold <= 1:
+        raise ValueError("Give a cosine as threshold")
     vector, group = named(vector_column), F.lit(0) if within is None else named(within)
     usable = all_finite(vector) & F.exists(vector, lambda x: x != 0) & group.isNotNull()
     content = F.when(usable, vector)
-    chosen = _choose_pivots(rows.where(usable).select(vector.alias("vector")), pivots, described_by)
+    chosen = _choose_pivots(rows.where(usable).select(vector.alias("vector")), pivots, threshold)
     precision = np.float32 if rows.select(vector).schema[0].dataType.elementType == FloatType() else np.float64
-    index = PivotIndex(chosen, threshold, described_by, listed_under, min_shared, precision)
+    index = PivotIndex(chosen, threshold, precision)
     scope = F.struct(group.alias("group"), F.size(content).alias("dimension"))
     return link_rows(rows, named(id_column), content, scope, index, tile_nodes)
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The index: a vector's description is its nearest pivots followed by its components."""
+    """The index: a vector's description is its components, and its lists start with its home."""
 
     # By dimension, the pivots' directions as rows.
     pivots: dict[int, np.ndarray]
     threshold: float
-    described_by: int
-    listed_under: int
-    min_shared: int
     # Descriptions are shuffled once per list, so they keep the vectors' own precision. Cosines are always doubles.
     precision: type[np.floating]
 
     def describe(self, vectors: pa.Array) -> pa.Array:
         dimensions = vectors.value_lengths().fill_null(0).to_numpy()
-        sizes = np.where(dimensions > 0, self.described_by + dimensions, 0)
-        offsets, values = offsets_of(sizes), np.empty(sizes.sum(), self.precision)
-        for dimension in set(dimensions.tolist()) - {0}:
-            alike = dimensions == dimension
-            components = _components(vectors.filter(alike), dimension)
-            # On a grid of integers the products are exact, so a vector's pivots never depend on its batch.
-            distances = -(_on_grid(_directions(components)) @ self.pivots[dimension].T)
-            nearest = np.argpartition(distances, self.described_by - 1, axis=1)[:, : self.described_by]
-            nearest = np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1)
-            values[ranges(offsets[:-1][alike], sizes[alike])] = np.hstack([nearest, components]).ravel()
-        return pack(values, offsets)
+        return pack(vectors.flatten().to_numpy().astype(self.precision), offsets_of(dimensions))
 
     def lists(self, descriptions: pa.Array) -> pa.Array:
         values, offsets = unpack(descriptions, self.precision)
-        counts = (np.diff(offsets) > 0) * self.listed_under
-        listed = values[ranges(offsets[:-1], counts)].astype(np.int64)
-        return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), listed)
+        dimensions, lists = np.diff(offsets), [[]] * len(descriptions)
+        for dimension in set(dimensions.tolist()) - {0}:
+            alike = np.flatnonzero(dimensions == dimension)
+            directions = _directions(values[ranges(offsets[alike], dimensions[alike])].reshape(-1, dimension))
+            for at, near in zip(alike, _near_pivots(directions, self.pivots[dimension], self.threshold), strict=True):
+                lists[at] = near
+        return pa.array(lists, pa.list_(pa.int64()))
 
     def links(self, cell: Cell) -> tuple[np.ndarray, np.ndarray]:
-        described = unpack(cell.descriptions, self.precision)[0].reshape(len(cell.lists), -1)
-        nearest, components = np.hsplit(described, [self.described_by])
-        pivots, columns = np.unique(nearest, return_inverse=True)
-        incidence = np.zeros((len(described), len(pivots)), np.float32)
-        np.put_along_axis(incidence, columns.reshape(nearest.shape), 1, axis=1)
-        shared = incidence[cell.left] @ incidence[cell.right].T
-        candidates = (shared >= self.min_shared) & (cell.left[:, None] < cell.right)
-
-        rows, columns = candidates.any(axis=1), candidates.any(axis=0)
-        left, right, directions = cell.left[rows], cell.right[columns], _directions(components)
-        verified = candidates[rows][:, columns] & (directions[left] @ directions[right].T >= self.threshold)
-        first, second = (side[at] for side, at in zip((left, right), np.nonzero(verified), strict=True))
-
-        # Of the lists that hold both, the one whose pivot is nearest to the lower node answers for the pair.
+        directions = _directions(unpack(cell.descriptions, self.precision)[0].reshape(len(cell.nodes), -1))
+        # Only pairs with an end at home here can be this cell's to report.
+        at_home, pairs = cell.in_charge[:, 0], []
+        hosts, guests = cell.left[at_home[cell.left]], cell.left[~at_home[cell.left]]
+        for left, right in ((hosts, cell.right), (guests, cell.right[at_home[cell.right]])):
+            verified = (directions[left] @ directions[right].T >= self.threshold) & (left[:, None] < right)
+            rows, columns = np.nonzero(verified)
+            pairs.append(np.stack([left[rows], right[columns]]))
+        first, second = np.hstack(pairs)
+
+        # The lower node's home answers for the pair if it lists both, and otherwise the higher node's.
+        pivots, places = np.unique(cell.lists, return_inverse=True)
+        listed = np.zeros((len(cell.nodes), len(pivots)), bool)
+        np.put_along_axis(listed, places, True, axis=1)
         lower = np.where(cell.nodes[first] < cell.nodes[second], first, second)
-        in_both = (cell.lists[lower][:, :, None] == cell.lists[first + second - lower][:, None]).any(axis=2)
-        ours = cell.in_charge[lower, in_both.argmax(axis=1)]
+        higher = first + second - lower
+        ours = at_home[np.where(listed[higher, places[lower, 0]], lower, higher)]
         return first[ours], second[ours]
 
 
-def _choose_pivots(vectors: DataFrame, wanted: int | None, at_least: int) -> dict[int, np.ndarray]:
-    """By dimension, the distinct vectors with the lowest hashes; random directions make up for a shortage."""
+def _near_pivots(directions: np.ndarray, pivots: np.ndarray, threshold: float) -> list[np.ndarray]:
+    """For each direction, nearest first, its home and the pivots whose plane with that home is within reach."""
+    # Half the length of the longest link, with room for the rounding of both its ends to the grid.
+    reach = (_GRID * math.sqrt(2 - 2 * threshold) + math.sqrt(pivots.shape[1]) + 1) / 2
+    # On a grid of integers the products are exact, so a vector's pivots never depend on its batch.
+    products = _on_grid(directions) @ pivots.T
+    homes, squares = products.argmax(axis=1), (pivots * pivots).sum(axis=1)
+    behind = products.max(axis=1, keepdims=True) - products
+    apart = np.sqrt(squares[homes, None] + squares - 2 * (pivots[homes] @ pivots.T))
+    reached = map(np.flatnonzero, behind <= reach * apart)
+    return [near[gaps[near].argsort(kind="stable")] for near, gaps in zip(reached, behind, strict=True)]
+
+
+def _choose_pivots(vectors: DataFrame, wanted: int | None, threshold: float) -> dict[int, np.ndarray]:
+    """By dimension, pivots from among the distinct vectors with the lowest hashes."""
     counts = vectors.groupBy(F.size("vector")).count().limit(MAX_DIMENSIONS + 1).collect()
     if len(counts) > MAX_DIMENSIONS:
         raise ValueError(f"The vectors have more than {MAX_DIMENSIONS} different dimensions")
     pivots, draw = {}, uniform(F.col("vector"))
     for dimension, count in counts:
-        size = max(at_least, wanted or min(max(8 * math.isqrt(count), MIN_PIVOTS), MAX_PIVOTS))
+        size = (wanted or min(max(8 * math.isqrt(count), MIN_PIVOTS), MAX_PIVOTS)) + _PROBES
         thinned = vectors.where((F.size("vector") == dimension) & (draw < 2 * size / count))
         lowest = thinned.distinct().orderBy(draw).limit(size).toArrow()
         sample = _directions(_components(lowest["vector"].combine_chunks(), dimension))
-        extra = np.random.default_rng(0).normal(size=(max(0, at_least - len(sample)), dimension))
-        pivots[dimension] = _on_grid(np.vstack([sample, extra / np.linalg.norm(extra, axis=1, keepdims=True)]))
+        pivots[dimension] = _useful_pivots(sample, threshold)
     return pivots
 
 
+def _useful_pivots(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """Pivots that lie well apart, or just one if their lists would hold more pairs than a single list of all."""
+    probes, candidates = np.split(sample, [min(_PROBES, len(sample) // 2)])
+    if len(probes):
+        pivots = _on_grid(_well_apart(candidates, threshold))
+        members = np.bincount(np.concatenate(_near_pivots(probes, pivots, threshold)))
+        if members @ (members - 1) < len(probes) * (len(probes) - 1):
+            return pivots
+    return _on_grid(np.eye(1, sample.shape[1]))
+
+
+def _well_apart(directions: np.ndarray, threshold: float) -> np.ndarray:
+    """Those more than two links away from all before them, so that near copies do not fill many lists alike."""
+    too_near, kept = 1 - 5 * (1 - threshold), []
+    for start in range(0, len(directions), _COMPARED_AT_ONCE):
+        end = start + _COMPARED_AT_ONCE
+        near_earlier = np.tril(directions[start:end] @ directions[:end].T >= too_near, start - 1)
+        kept.append(directions[start:end][~near_earlier.any(axis=1)])
+    return np.vstack(kept)
+
+
 def _components(vectors: pa.Array, dimension: int) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(-1, dimension)
 
@@ -139,4 +166,4 @@ def _directions(components: np.ndarray) -> np.ndarray:
 
 def _on_grid(directions: np.ndarray) -> np.ndarray:
     """Unit vectors as whole numbers so small that single precision sums their products without rounding."""
-    return np.rint(directions * 2048).astype(np.float32)
+    return np.rint(directions * _GRID).astype(np.float32)

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainsieve.llm.arrays import matrix_of, whole_groups
+from chainsieve.llm.arrays import padded_matrix_of, whole_groups
 from chainsieve.llm.components import connected_components
 from chainsieve.llm.frames import in_slices, spare_name, with_fields
 from chainsieve.operators.lookups import BusyKeys, busy_keys, lookup
@@ -38,6 +38,7 @@ class Cell:
 
     nodes: np.ndarray
     descriptions: pa.Array
+    # A node with fewer lists than others repeats its last.
     lists: np.ndarray
     left: np.ndarray
     right: np.ndarray
@@ -50,7 +51,7 @@ class Index(Protocol):
         """For each item, in binary, what the other two methods need to know of it."""
 
     def lists(self, descriptions: pa.Array) -> pa.Array:
-        """For each item its lists, as longs: equally many for all, or none if it links with nothing."""
+        """For each item its lists, as longs, or none if it links with nothing."""
 
     def links(self, cell: Cell) -> tuple[np.ndarray, np.ndarray]:
         """The verified pairs of a cell's nodes. A pair that shares several lists must be reported by just one."""
@@ -157,7 +158,7 @@ def _verify(index: Index, members: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         sides = (everyone[:left_count], everyone[left_count:]) if rows["two_sided"][0].as_py() else (everyone, everyone)
         if not all(map(len, sides)):
             continue
-        nodes, copies, lists = rows["node"].to_numpy(), rows["copies"].to_numpy(), matrix_of(rows["lists"])
+        nodes, copies, lists = rows["node"].to_numpy(), rows["copies"].to_numpy(), padded_matrix_of(rows["lists"])
         in_charge = (lists[..., None] == rows["judged"][0].values.to_numpy()).any(axis=2)
         first, second = index.links(Cell(nodes, rows["description"], lists, *sides, in_charge))
 

@@ -96,6 +96,23 @@ def test_embedding_links_equal_brute_force_right_at_the_threshold(spark):
     assert Counter((row.vec_id, row.component_id, row.n_links) for row in result) == expected
 
 
+@pytest.mark.parametrize(
+    ("dimension", "crowd", "noise", "threshold"),
+    [(64, 666, 0.1, 0.98), (64, 200, 0.1, 0.98), (64, 666, 0.16, 0.98), (4, 0, 0, 0.98), (64, 0, 0, 0.4)],
+)
+def test_no_embedding_link_is_lost_in_a_crowd_or_between_pivots(spark, dimension, crowd, noise, threshold):
+    vectors = np.random.default_rng(7).normal(size=(2_000, dimension))
+    vectors[:crowd] = vectors[-1] + noise * vectors[:crowd]
+    vectors = vectors.astype(np.float32).astype(float)
+    table = small_table(spark, [(at, vector, 0) for at, vector in enumerate(vectors.tolist())], EMBEDDING).coalesce(2)
+
+    result = embedding_duplicates(table, threshold, "label", tile_nodes=128).annotated()
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = classes_of(range(len(vectors)), directions @ directions.T >= threshold)
+    assert sum(links for _, _, links in expected) > 500
+    assert Counter(map(tuple, result.select("vec_id", "class_id", "n_links").collect())) == expected
+
+
 def test_double_vectors_keep_their_range_and_precision(spark):
     # In single precision the two cosines would be equal, and the first vector infinite.
     above, below = ([cosine, math.sqrt(1 - cosine**2)] for cosine in (0.98 + 1e-12, 0.98 - 1e-12))
