@@ -98,6 +98,14 @@ def lists_of(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def slabs(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into pieces that hold about ``size`` bytes of a string column, or start with one longer value."""
+    for batch in batches:
+        ends = unpack(batch[column])[1][1:]
+        for first, count in zip(*runs(ends // size), strict=True):
+            yield batch.slice(first, count)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: list[str], min_bytes: int = 0) -> Iterator[pa.RecordBatch]:
     """Recut sorted batches so that no group of equal keys is divided.
 
