@@ -1,7 +1,7 @@
 """Each operator applied, with its production settings, to a whole table in a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic), ``embeddings`` (vec_id,
-embedding, label) and ``pages`` (page_id, url, html).
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``embeddings`` (vec_id,
+embedding, label), ``pages`` (page_id, url, html) and ``benchmark`` (text).
 """
 
 from collections.abc import Iterator
@@ -11,13 +11,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsieve.llm import bpe, warc
+from chainsieve.llm.divergence import source_divergence
 from chainsieve.llm.embedding_dedup import embedding_duplicates
 from chainsieve.llm.frames import all_finite
+from chainsieve.llm.importance import fit_importance, resample
 from chainsieve.llm.jaccard_join import jaccard_join
 from chainsieve.llm.language_id import train_language_id
 from chainsieve.llm.mixing import Mixture, fit_mixture, train_domain_classifier
+from chainsieve.llm.quality_rules import fit_thresholds, judge, sketch_signals
 from chainsieve.llm.repeated_spans import remove_repeated_spans
 from chainsieve.llm.sharding import assign_shards, shard_of
+from chainsieve.llm.text_measures import measure
 from chainsieve.llm.top_k import top_k_products
 from chainsieve.llm.toxicity import train_toxicity
 from chainsieve.operators.lookups import lookup
@@ -130,6 +134,29 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.annotated("component_id").select("vec_id", "n_links", "component_id", "kept")
 
 
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's terms are from those of each other source of its language, and its 200 most telling."""
+    return source_divergence(read(spark, data_dir, "documents"))
+
+
+def adaptive_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether it passes the base rules and the thresholds of its language and source."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    measured = stored(measure(docs).drop("text"))
+    judged = judge(measured, fit_thresholds(sketch_signals(measured)))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    failed_signals = F.array_join("failed_signals", ",").alias("failed_signals")
+    return judged.select("doc_id", *counts, "base_failed", "kept", failed_signals)
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts by single words, and its rank if it is in the tenth drawn."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    weighed = fit_importance(docs, read(spark, data_dir, "benchmark"), with_pairs=False).weigh(docs)
+    drawn = resample(weighed.drop("text"), share=0.1, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 

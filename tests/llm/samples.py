@@ -2,9 +2,12 @@
 
 import random
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsieve.session import small_table
+from chainsieve.sources.tables import table_path
 
 SYLLABLES = ("ka", "lo", "mi", "tré", "sun", "ve", "ñor", "pa", "dü", "rix", "on", "e")
 
@@ -24,3 +27,11 @@ def documents(spark: SparkSession, rows, *clashing: str) -> DataFrame:
     """Pairs of id and text as a table, with a column of each further name that holds that name."""
     schema = ", ".join(["doc_id long", "text string", *(f"`{name}` string" for name in clashing)])
     return small_table(spark, [(*row, *clashing) for row in rows], schema).coalesce(2)
+
+
+def corpus_sql(sql: str, data_dir: str) -> pa.Table:
+    """A DuckDB query's result over the corpus tables of a folder."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings", "pages"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+        return connection.sql(sql).to_arrow_table()
