@@ -37,9 +37,9 @@ from chainsieve.sources.tables import read_parquet, stream_parquet
 from chainsieve.streaming.address_profiles import address_profile_table, start_address_profiles
 from chainsieve.streaming.chain_monitor import start_chain_monitor
 from chainsieve.streaming.feature_refresh import REFRESH_SECONDS, keep_features_fresh, refresh_features
-from chainsieve.streaming.fraud_rate import start_fraud_rate
+from chainsieve.streaming.fraud_rate import fraud_rate_table, start_fraud_rate
 from chainsieve.streaming.message_scoring import start_message_scoring
-from chainsieve.streaming.network_windows import start_network_windows
+from chainsieve.streaming.network_windows import network_window_table, start_network_windows
 from chainsieve.streaming.request_scoring import start_scoring_with_active_model
 from chainsieve.streaming.runner import BLOCK_SECONDS, UNTIL_CAUGHT_UP
 
@@ -51,7 +51,12 @@ _STREAMS = {
     "network-windows": (schemas.TRANSACTION, start_network_windows),
     "fraud-rate": (schemas.PREDICTION_LOG, start_fraud_rate),
 }
-_KEYED_TABLES = {"history": history.history_table, "address-profiles": address_profile_table}
+_UPSERTED_TABLES = {
+    "history": history.history_table,
+    "address-profiles": address_profile_table,
+    "network-windows": network_window_table,
+    "fraud-rate": fraud_rate_table,
+}
 
 
 def queries() -> None:
@@ -245,11 +250,9 @@ def stream(
     start(stream_parquet(spark, landing, schema), output, UNTIL_CAUGHT_UP if once else interval).awaitTermination()
 
 
-def compact(spark: SparkSession, name: str, output: str, force: bool = False) -> None:
-    """Merge an upserted table's changes into its base, if they are large or many. Its writer may keep running."""
-    table = _KEYED_TABLES[name](spark, output)
-    if force or table.needs_compaction():
-        table.compact()
+def export_table(spark: SparkSession, name: str, output: str, target: str) -> None:
+    """Write the current rows of an upserted table as a new Parquet table. Its writer may keep running."""
+    _UPSERTED_TABLES[name](spark, output).read().write.parquet(target)
 
 
 COMMANDS = (
@@ -274,14 +277,14 @@ COMMANDS = (
     score,
     score_stream,
     stream,
-    compact,
+    export_table,
 )
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="chainsieve", description="Fraud analytics for blockchain transactions")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    names = {query: list(all_queries()), stream: list(_STREAMS), compact: list(_KEYED_TABLES)}
+    names = {query: list(all_queries()), stream: list(_STREAMS), export_table: list(_UPSERTED_TABLES)}
     for command in COMMANDS:
         about = command.__doc__
         command_parser = commands.add_parser(command.__name__.replace("_", "-"), help=about, description=about)

@@ -26,11 +26,6 @@ def hour_start(time: Column) -> Column:
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(time))
 
 
-def minute_number(time: Column) -> Column:
-    """The whole minutes since 1970."""
-    return (F.unix_date(time.cast("date")).cast("bigint") * 24 + F.hour(time)) * 60 + F.minute(time)
-
-
 def parse_utc_time(text: Column) -> Column:
     """An ISO 8601 time ending in ``Z``; null for any other text."""
     return F.when(text.rlike(_ISO_UTC), F.replace(text, F.lit("Z")).try_cast("timestamp_ntz"))

@@ -1,7 +1,5 @@
 """The transaction history with one row per hash, and the profiles stored from it for later scoring."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,18 +8,21 @@ from chainsieve.operators.profiles import FEATURE_WINDOW_HOURS, History, history
 from chainsieve.operators.validation import invalid_rows, valid_rows
 from chainsieve.session import cached, concurrently
 from chainsieve.sources.chain_tables import quarantine_table, with_block_bucket
-from chainsieve.sources.stores import KeyedTable
+from chainsieve.sources.stores import UpsertedTable
 from chainsieve.sources.tables import read_parquet
 
-log = logging.getLogger(__name__)
+FIRST_LOAD = 0
+
 
-# Up to so many hashes are named to the scan, which then skips the parts of the sorted history that lack them.
-MAX_HASHES_IN_FILTER = 1_000
+def history_table(spark: SparkSession, output: str) -> UpsertedTable:
+    return UpsertedTable(spark, f"{output}/history", schemas.TRANSACTION, ["hash"])
 
 
-def history_table(spark: SparkSession, output: str) -> KeyedTable:
-    """``origin`` tells how a row got there: ``kept`` from the first load, ``inserted`` or ``replaced`` later."""
-    return KeyedTable(spark, f"{output}/history", schemas.record(schemas.TRANSACTION, origin=schemas.STRING), ["hash"])
+def read_history(spark: SparkSession, output: str) -> DataFrame:
+    """One row per hash. Its ``origin`` is ``kept`` from the first load, ``replaced`` since, or else ``inserted``."""
+    oldest, newest = F.min("batch_id"), F.max("batch_id")
+    origin = F.when(newest == FIRST_LOAD, "kept").when(oldest == FIRST_LOAD, "replaced").otherwise("inserted")
+    return history_table(spark, output).read(origin.alias("origin"))
 
 
 def one_row_per_hash(transactions: DataFrame) -> DataFrame:
@@ -31,32 +32,20 @@ def one_row_per_hash(transactions: DataFrame) -> DataFrame:
 
 
 def start_history(transactions: DataFrame, output: str) -> None:
-    """Store the first load of the history. If there is one already, nothing happens."""
+    """Store the first load of the history. Once something has been merged into it, nothing happens."""
     table = history_table(transactions.sparkSession, output)
-    if not table.versions.committed():
-        table.load(_admitted(transactions, output).withColumn("origin", F.lit("kept")))
+    if _last_batch(table) == FIRST_LOAD:
+        table.upsert(_admitted(transactions, output), FIRST_LOAD)
 
 
 def merge_into_history(transactions: DataFrame, output: str) -> None:
     """Upsert newly collected transactions, which win over stored ones.
 
-    Only the new rows are written, and they take effect at once. A merge is known by a digest of its
-    rows and is skipped if it was the last one made, so a rerun has the same outcome wherever it stopped.
+    The history is neither read nor rewritten. A rerun adds the same rows as a later batch, so it has the same
+    outcome wherever the first attempt stopped.
     """
     table = history_table(transactions.sparkSession, output)
-    with cached(_admitted(transactions, output)) as new:
-        content = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)")
-        count, checksum = new.agg(F.count("*"), F.sum(content)).first()
-        merge_id = f"_{count}_{int(checksum or 0) % 2**64:x}"
-        if any(latest.label == merge_id for latest in table.versions.committed()[-1:]):
-            log.info("These %d transactions are already merged into %s", count, table.path)
-            return
-        log.info("Merging %d transactions into %s", count, table.path)
-        stored, hashes = table.read(), new.select("hash")
-        if count <= MAX_HASHES_IN_FILTER:
-            stored = stored.where(F.col("hash").isin([row.hash for row in hashes.collect()]))
-        replaced = stored.join(hashes, "hash", "left_semi").select("hash", F.lit("replaced").alias("origin"))
-        table.upsert(new.join(replaced, "hash", "left").fillna({"origin": "inserted"}), label=merge_id)
+    table.upsert(_admitted(transactions, output), _last_batch(table) + 1)
 
 
 def store_profiles(transactions: DataFrame, output: str, window_hours: float = FEATURE_WINDOW_HOURS) -> None:
@@ -76,6 +65,10 @@ def load_profiles(spark: SparkSession, path: str) -> History:
     )
 
 
+def _last_batch(table: UpsertedTable) -> int:
+    return max(map(int, table.changes.partitions()), default=FIRST_LOAD)
+
+
 def _admitted(transactions: DataFrame, output: str) -> DataFrame:
     """Quarantine the invalid rows, and return the valid ones with one row per hash."""
     with cached(with_block_bucket(invalid_rows(transactions).distinct())) as rejected:

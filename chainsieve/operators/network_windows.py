@@ -6,7 +6,7 @@ panes are repeated for each window that they lie in, and their number depends on
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsieve.functions.times import DAY_SECONDS, HOUR_SECONDS, floor_to
@@ -14,8 +14,6 @@ from chainsieve.functions.units import to_eth, to_gwei
 from chainsieve.operators.profiles import is_contract_call
 from chainsieve.schemas import DOUBLE, LONG, record
 
-PANE = record(pane_start=LONG, transactions=LONG, gwei=DOUBLE, max_gwei=DOUBLE, eth=DOUBLE, contract_calls=LONG)
-
 WINDOW = record(
     window_start=LONG,
     window_end=LONG,
@@ -40,8 +38,8 @@ class SlidingWindows:
         if not 0 < self.step <= self.length or self.length % self.step:
             raise ValueError(f"The length {self.length} must be a positive multiple of the step {self.step}")
 
-    def panes(self, transactions: DataFrame) -> DataFrame:
-        """Totals of valid transactions per step, for a batch or a stream."""
+    def panes(self, transactions: DataFrame, *further: Column) -> DataFrame:
+        """Totals of valid transactions per step, and any ``further`` aggregates, for a batch or a stream."""
         gwei = to_gwei(F.col("gas_price"))
         return transactions.groupBy(floor_to(F.col("timestamp"), self.step).alias("pane_start")).agg(
             F.count("*").alias("transactions"),
@@ -49,6 +47,7 @@ class SlidingWindows:
             F.max(gwei).alias("max_gwei"),
             F.sum(to_eth(F.col("value"))).alias("eth"),
             F.count_if(is_contract_call(F.col("input"))).alias("contract_calls"),
+            *further,
         )
 
     def memberships(self, panes: DataFrame) -> DataFrame:

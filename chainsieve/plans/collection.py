@@ -75,7 +75,7 @@ def transaction_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "history")
     history.start_history(read_table(spark, data_dir, "chain_transactions"), output)
     history.merge_into_history(block_transactions(spark, data_dir), output)
-    return history.history_table(spark, output).read()
+    return history.read_history(spark, output)
 
 
 def retention_sweep(spark: SparkSession, data_dir: str, as_of: datetime = SWEEP_TIME) -> DataFrame:

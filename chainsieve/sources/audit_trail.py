@@ -1,4 +1,4 @@
-"""The audit trail: one append-only table of events, divided by date, that takes each event once."""
+"""The audit trail: one append-only table of events, divided by date and hour, that takes each event once."""
 
 from dataclasses import dataclass
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsieve import schemas
-from chainsieve.functions.times import minute_number
 from chainsieve.sources.stores import AppendOnlyTable
 
 
@@ -29,6 +28,6 @@ class AuditTrail:
     def _table(self) -> AppendOnlyTable:
         schema = schemas.record(schemas.AUDIT_EVENT, event_date=schemas.DATE)
         keys = ("event_id", "event_type")
-        # A change of model that is retried comes with a later time, so these few events share one position.
-        minute = F.when(F.col("event_type") != "model_change", minute_number(F.col("event_time")))
-        return AppendOnlyTable(self.spark, self.path, schema, "event_date", keys, minute, rebalance=self.rebalance)
+        # A change of model that is retried comes with a later time, so these few events share one bucket a day.
+        hour = F.when(F.col("event_type") != "model_change", F.hour("event_time"))
+        return AppendOnlyTable(self.spark, self.path, schema, "event_date", keys, hour, rebalance=self.rebalance)

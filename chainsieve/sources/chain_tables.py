@@ -1,14 +1,18 @@
 """Tables of transactions divided by block range, which take each distinct row once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chainsieve import schemas
 from chainsieve.functions.times import floor_to
 from chainsieve.sources.stores import AppendOnlyTable
 
-# About three days of blocks. An append lists the names in its partition, one per earlier append.
+# About three days of blocks, and twenty minutes.
 BLOCKS_PER_PARTITION = 20_000
+BLOCKS_PER_BUCKET = 100
 
 
 def with_block_bucket(rows: DataFrame, number: str = "block_number") -> DataFrame:
@@ -18,14 +22,16 @@ def with_block_bucket(rows: DataFrame, number: str = "block_number") -> DataFram
 
 def transaction_table(spark: SparkSession, output: str) -> AppendOnlyTable:
     """The valid transactions that a job has taken in."""
-    return _by_block(spark, f"{output}/transactions")
+    return table_by_block(spark, f"{output}/transactions", schemas.TRANSACTION, schemas.TRANSACTION.names)
 
 
 def quarantine_table(spark: SparkSession, output: str) -> AppendOnlyTable:
     """The invalid transactions that a job has met, with their errors."""
-    return _by_block(spark, f"{output}/quarantine", errors=schemas.STRING)
+    schema = schemas.record(schemas.TRANSACTION, errors=schemas.STRING)
+    return table_by_block(spark, f"{output}/quarantine", schema, schemas.TRANSACTION.names)
 
 
-def _by_block(spark: SparkSession, path: str, **further_columns) -> AppendOnlyTable:
-    schema = schemas.record(schemas.TRANSACTION, **further_columns, block_bucket=schemas.LONG)
-    return AppendOnlyTable(spark, path, schema, "block_bucket", schemas.TRANSACTION.names, F.col("block_number"))
+def table_by_block(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> AppendOnlyTable:
+    """A table of rows ``with_block_bucket``, whose keys imply their ``block_number``."""
+    bucket = floor_to(F.col("block_number"), BLOCKS_PER_BUCKET)
+    return AppendOnlyTable(spark, path, schemas.record(schema, block_bucket=schemas.LONG), "block_bucket", keys, bucket)

@@ -1,16 +1,10 @@
-"""Parquet tables that can be appended to, upserted or rebuilt safely when a job is run again.
+"""Plain partitioned Parquet tables, written so that a job can safely run again. No write overwrites or deletes."""
 
-No write here overwrites or deletes. A stopped job leaves at worst a folder that no reader looks at.
-"""
-
-import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,10 +13,10 @@ from chainsieve.session import small_table
 from chainsieve.sources import files
 from chainsieve.sources.tables import read_if_written
 
+# An append that spans more buckets is a backlog, not a micro-batch.
+MAX_BUCKETS_PER_APPEND = 16
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# An append is filed by stretches of this many positions, unless it has more of them than the second number.
-_STRETCH, _MAX_STRETCHES = 100, 32
-_EXTENT = "extent"
 
 
 @dataclass(frozen=True)
@@ -47,84 +41,65 @@ class PartitionedTable:
         prefix = f"{self.partition}="
         return [name.removeprefix(prefix) for name in files.children(self.spark, self.path) if name.startswith(prefix)]
 
-    def folders(self, values: Iterable) -> list[str]:
-        """The folders of those of the values that have one."""
-        present = set(map(_folder_value, values)) & set(self.partitions())
-        return [f"{self.path}/{self.partition}={value}" for value in sorted(present)]
-
     def read_partitions(self, values: Iterable) -> DataFrame:
         """Some partitions, without listing the files of the others."""
-        return _read_folders(self.spark, self.path, self.folders(values), self.schema)
+        return self._read_folders(f"{self.partition}={_folder_value(value)}" for value in values)
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows)
 
-    def _write(self, rows: DataFrame, *subfolders: str) -> None:
-        ordered = rows.select(*self.schema.names, *subfolders)
-        balanced = ordered.hint("rebalance", self.partition) if self.rebalance else ordered
-        balanced.write.mode("append").partitionBy(self.partition, *subfolders).parquet(self.path)
+    def _read_folders(self, names: Iterable[str]) -> DataFrame:
+        folders = [path for name in set(names) if files.exists(self.spark, path := f"{self.path}/{name}")]
+        if not folders:
+            return small_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def _write(self, rows: DataFrame, *subpartitions: str) -> None:
+        ordered, partitions = rows.select(*self.schema.names, *subpartitions), [self.partition, *subpartitions]
+        balanced = ordered.hint("rebalance", *partitions) if self.rebalance else ordered
+        balanced.write.mode("append").partitionBy(*partitions).parquet(self.path)
 
 
 @dataclass(frozen=True, eq=False)
 class AppendOnlyTable(PartitionedTable):
-    """A partitioned table that takes each key once, however often it is offered.
+    """A partitioned table that takes each key once, by an anti-join with the rows that it has.
 
-    ``position`` is a whole number that rises about as fast as appends follow each other, such as a
-    block number or a minute. Rows with equal keys must agree in it and in their partition. Within a
-    partition, each append goes to subfolders named after the ``extent`` of positions that they hold.
-    Offered rows are compared only with the subfolders that overlap their own positions, so an append
-    opens a bounded number of files however many there are, and usually none.
+    Partitions are divided again by ``bucket``, a whole number such as the hour. Rows with equal keys must agree in
+    both, so a micro-batch is compared with its own buckets alone, however old the table is. A backlog is not cut
+    into a tiny file per bucket: its bucket is null, and counts as part of all those of its partition.
     """
 
     keys: Sequence[str]
-    position: Column
-
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows``, which have distinct keys, that the table does not hold yet."""
-        return self._unseen(rows, self._stretches(rows))
+    bucket: Column
 
     def append(self, rows: DataFrame, on_new: Callable[[DataFrame], None] | None = None) -> None:
-        """Add the ``unseen`` rows, which ``on_new`` gets just before they are stored."""
-        stretches = self._stretches(rows)
-        if not stretches:
+        """Add those of ``rows``, which have distinct keys, that are new. ``on_new`` gets them just before."""
+        places = rows.select(F.col(self.partition).cast("string"), self.bucket.alias("bucket"))
+        touched = places.distinct().limit(MAX_BUCKETS_PER_APPEND + 1).toArrow().to_pylist()
+        if not touched:
             return
-        new = self._unseen(rows, stretches)
+        is_backlog = len(touched) > MAX_BUCKETS_PER_APPEND
+        stored = self._partitions_spanned_by(rows) if is_backlog else self._buckets(touched)
+        same_key = [F.col(f"offered.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in self.keys]
+        new = rows.alias("offered").join(stored.alias("stored"), same_key, "left_anti")
         if on_new:
             on_new(new)
-        extent = F.lit(_extent_name(stretches))
-        if len(stretches) <= _MAX_STRETCHES:
-            # So a late row does not widen the extent of the punctual ones. A backlog stays in few files.
-            for number in {stretch.number for stretch in stretches}:
-                name = _extent_name([stretch for stretch in stretches if stretch.number == number])
-                extent = F.when(self._stretch_number == number, name).otherwise(extent)
-        self._write(new.withColumn(_EXTENT, extent), _EXTENT)
+        self._write(new.withColumn("bucket", F.lit(None).cast(LONG) if is_backlog else self.bucket), "bucket")
 
-    @property
-    def _stretch_number(self) -> Column:
-        return F.floor(F.zeroifnull(self.position) / _STRETCH)
-
-    def _stretches(self, rows: DataFrame) -> list[Row]:
-        """One row per partition and stretch of positions, so their number follows the time spanned, not the volume."""
-        position = F.zeroifnull(self.position)
-        groups = rows.groupBy(F.col(self.partition).alias("value"), self._stretch_number.alias("number"))
-        return groups.agg(F.min(position).alias("low"), F.max(position).alias("high")).collect()
-
-    def _unseen(self, rows: DataFrame, stretches: Sequence[Row]) -> DataFrame:
-        overlapping, by_partition = [], {}
-        for stretch in stretches:
-            by_partition.setdefault(_folder_value(stretch.value), []).append(stretch)
-        for folder in self.folders(by_partition):
-            own = by_partition[folder.rpartition("=")[2]]
-            for name in files.children(self.spark, folder):
-                low, high = map(int, name.removeprefix(f"{_EXTENT}=").split("_"))
-                if any(stretch.low <= high and low <= stretch.high for stretch in own):
-                    overlapping.append(f"{folder}/{name}")
-        if not overlapping:
-            return rows
-        offered = self.position.between(min(each.low for each in stretches), max(each.high for each in stretches))
-        stored = _read_folders(self.spark, self.path, overlapping, self.schema).where(offered | self.position.isNull())
-        same_key = [F.col(f"offered.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in self.keys]
-        return rows.alias("offered").join(stored.alias("stored"), same_key, "left_anti")
+    def _buckets(self, places: Iterable[dict]) -> DataFrame:
+        return self._read_folders(
+            f"{self.partition}={_folder_value(place[self.partition])}/bucket={_folder_value(bucket)}"
+            for place in places
+            for bucket in (place["bucket"], None)
+        )
+
+    def _partitions_spanned_by(self, rows: DataFrame) -> DataFrame:
+        stored, value = self.read(), F.col(self.partition)
+        if not self.partitions():
+            return stored
+        first, last = rows.agg(F.min(value).cast("string"), F.max(value).cast("string")).first()
+        return stored.where(value.between(first, last) | value.isNull())
 
 
 @dataclass(frozen=True)
@@ -149,133 +124,29 @@ class RebuildableTable(PartitionedTable):
                 files.move(self.spark, f"{build.path}/{name}", f"{self.path}/{name}")
 
 
-class Version(NamedTuple):
-    number: int
-    is_full: bool
-    folder: str
-    marker: str
-    label: str
-
-
 @dataclass(frozen=True)
-class Versions:
-    """Numbered folders for one writer at a time. A marker file makes each visible once it is whole."""
-
-    spark: SparkSession
-    path: str
-
-    def committed(self) -> list[Version]:
-        """Oldest first. A full version makes all before it obsolete."""
-        return sorted(map(self._version, files.children(self.spark, f"{self.path}/_committed")))
-
-    def next_number(self) -> int:
-        return max((version.number for version in self.committed()), default=-1) + 1
-
-    @contextmanager
-    def writing(self, number: int, is_full: bool = False, label: str = "") -> Iterator[str]:
-        """A new folder, committed if the ``with`` block ends without an error."""
-        version = self._version(f"{number:012d}-{'full' if is_full else 'changes'}-{uuid.uuid4().hex}{label}")
-        yield version.folder
-        files.write_text(self.spark, version.marker, "")
-
-    def _version(self, name: str) -> Version:
-        number, kind, label = re.fullmatch(r"(\d+)-(\w+)-[0-9a-f]{32}(\w*)", name).groups()
-        folder, marker = f"{self.path}/commit={name}", f"{self.path}/_committed/{name}"
-        return Version(int(number), kind == "full", folder, marker, label)
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key. An upsert writes just the changed rows, and reads merge them.
-
-    ``compact`` is a job of its own, which may run beside the writer. Only a table that stays small
-    whatever the volume should have it done within an upsert, by setting ``compact_after`` versions.
-    """
+class UpsertedTable:
+    """The changed rows of each batch, in a partition per ``batch_id``. A key's row is that of its latest batch."""
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    compact_after: int | None = None
 
     @property
-    def versions(self) -> Versions:
-        return Versions(self.spark, self.path)
-
-    def load(self, rows: DataFrame) -> None:
-        """Make ``rows``, which have distinct keys, the table's whole content."""
-        self._write(self._by_key(rows), self.versions.next_number(), is_full=True)
-
-    def upsert(self, rows: DataFrame, version: int | None = None, label: str = "") -> bool:
-        """Insert or replace ``rows``, which have distinct keys, all at once.
-
-        A stream passes its batch id as ``version``, so that a replayed batch is skipped. Returns
-        whether the rows were written.
-        """
-        upcoming = self.versions.next_number()
-        version = upcoming if version is None else version
-        if version < upcoming - 1:
-            raise ValueError(f"{self.path} is already past version {version}; it belongs to another checkpoint")
-        if version < upcoming:
-            return False
-        self._write(rows, version, is_full=False, label=label)
-        if self.compact_after and len(self._live()) > self.compact_after:
-            self.compact()
-        return True
-
-    def read(self) -> DataFrame:
-        return self._merged(self._live())
-
-    def needs_compaction(self, changed_share: float = 0.2, max_versions: int = 1_000) -> bool:
-        """Whether the changes have grown large relative to the base, or many."""
-        live = self._live()
-        if not 1 < len(live) <= max_versions:
-            return len(live) > max_versions
-        base, *changes = (files.size(self.spark, version.folder) for version in live)
-        return sum(changes) > changed_share * base
-
-    def compact(self) -> None:
-        """Write the merged rows as a full version, which spares later reads the merge."""
-        live = self._live()
-        if len(live) > 1:
-            self._write(self._by_key(self._merged(live)), live[-1].number, is_full=True, label=live[-1].label)
-
-    def obsolete_versions(self) -> list[Version]:
-        """Those that compaction has replaced. The storage's own clean-up may remove their folders and markers."""
-        live = self._live()
-        return [version for version in self.versions.committed() if live and version < live[0]]
-
-    def _live(self) -> list[Version]:
-        committed = self.versions.committed()
-        return committed[max((place for place, version in enumerate(committed) if version.is_full), default=0) :]
-
-    def _merged(self, live: Sequence[Version]) -> DataFrame:
-        folders = [version.folder for version in live]
-        base = _read_folders(self.spark, self.path, folders[:1], self.schema)
-        if len(live) <= 1:
-            return base
-        changes = _read_folders(self.spark, self.path, folders[1:], record(self.schema, _version=LONG))
-        values = [F.max_by(name, "_version").alias(name) for name in self.schema.names if name not in self.keys]
-        unchanged = base.join(changes.select(*self.keys), list(self.keys), "left_anti")
-        return unchanged.unionByName(changes.groupBy(*self.keys).agg(*values)).select(*self.schema.names)
-
-    def _by_key(self, rows: DataFrame) -> DataFrame:
-        """A base is sorted by key, so that a search for a few keys skips most of it."""
-        return rows.orderBy(*self.keys)
-
-    def _write(self, rows: DataFrame, number: int, is_full: bool, label: str = "") -> None:
-        with self.versions.writing(number, is_full, label) as folder:
-            rows.select(*self.schema.names, F.lit(number).cast(LONG).alias("_version")).write.parquet(folder)
-
-
-def _extent_name(stretches: Sequence[Row]) -> str:
-    return f"{min(stretch.low for stretch in stretches)}_{max(stretch.high for stretch in stretches)}"
-
-
-def _read_folders(spark: SparkSession, table_path: str, folders: Sequence[str], schema: StructType) -> DataFrame:
-    if not folders:
-        return small_table(spark, [], schema)
-    return spark.read.schema(schema).option("basePath", table_path).parquet(*folders).select(*schema.names)
+    def changes(self) -> PartitionedTable:
+        return PartitionedTable(self.spark, self.path, record(self.schema, batch_id=LONG), "batch_id")
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert or replace ``rows``, which have distinct keys. A replayed batch adds copies, which change nothing."""
+        if files.exists(self.spark, f"{self.path}/batch_id={batch_id + 1}"):
+            raise ValueError(f"{self.path} is already past batch {batch_id}; it belongs to another checkpoint")
+        rows.select(*self.schema.names).write.mode("append").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def read(self, *further: Column) -> DataFrame:
+        """Each key's current row, and any ``further`` aggregates of its changes."""
+        latest = [F.max_by(name, "batch_id").alias(name) for name in self.schema.names if name not in self.keys]
+        return self.changes.read().groupBy(*self.keys).agg(*latest, *further)
 
 
 def _folder_value(value) -> str:

@@ -11,15 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from chainsieve import schemas
 from chainsieve.operators.profiles import profiles_from_flows, transaction_flows
 from chainsieve.operators.validation import valid_rows
-from chainsieve.sources.stores import KeyedTable
+from chainsieve.sources.stores import UpsertedTable
 from chainsieve.streaming.runner import BLOCK_SECONDS, start_upserts
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def address_profile_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/address_profiles", schemas.ADDRESS_PROFILE, ["address"])
+def address_profile_table(spark: SparkSession, output: str) -> UpsertedTable:
+    return UpsertedTable(spark, f"{output}/address_profiles", schemas.ADDRESS_PROFILE, ["address"])
 
 
 def start_address_profiles(
@@ -29,7 +29,7 @@ def start_address_profiles(
 
     Spark's state holds each address's totals and each pair of addresses met so far. A pair adds to
     the two distinct counts only when first met, which keeps them exact, and a micro-batch costs in
-    proportion to its own size, not to the history's. Compact the table from time to time, in a job of its own.
+    proportion to its own size, not to the history's.
     """
     spark, valid = transactions.sparkSession, valid_rows(transactions)
     new_pairs = _locally_distinct(valid.select("from_address", "to_address")).dropDuplicates()

@@ -5,14 +5,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainsieve.operators.predictions import MAX_FRAUD_RATE, hourly_fraud_rate
 from chainsieve.schemas import BOOLEAN, DOUBLE, LONG, UTC_TIME, record
-from chainsieve.sources.stores import KeyedTable
+from chainsieve.sources.stores import UpsertedTable
 from chainsieve.streaming.runner import BLOCK_SECONDS, start_upserts
 
 HOURLY_RATE = record(hour_start=UTC_TIME, total_predictions=LONG, fraud_count=LONG, fraud_rate=DOUBLE, alert=BOOLEAN)
 
 
-def fraud_rate_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/fraud_rate", HOURLY_RATE, ["hour_start"], compact_after=50)
+def fraud_rate_table(spark: SparkSession, output: str) -> UpsertedTable:
+    return UpsertedTable(spark, f"{output}/fraud_rate", HOURLY_RATE, ["hour_start"])
 
 
 def start_fraud_rate(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chainsieve import schemas
-from chainsieve.functions.times import minute_number
 from chainsieve.operators.features import DEFAULT_SETTINGS, FeatureSettings
 from chainsieve.operators.messages import SCORED_MESSAGE, check_messages, score_messages
 from chainsieve.operators.profiles import History
@@ -16,8 +15,8 @@ from chainsieve.streaming.runner import BLOCK_SECONDS, start_batches
 
 def scored_message_table(spark: SparkSession, output: str) -> AppendOnlyTable:
     schema = schemas.record(SCORED_MESSAGE, received_date=schemas.DATE)
-    minute = minute_number(F.col("received_at"))
-    return AppendOnlyTable(spark, f"{output}/scored_messages", schema, "received_date", ["message_id"], minute)
+    hour = F.hour("received_at")
+    return AppendOnlyTable(spark, f"{output}/scored_messages", schema, "received_date", ["message_id"], hour)
 
 
 def start_message_scoring(
@@ -29,7 +28,7 @@ def start_message_scoring(
 ) -> StreamingQuery:
     """Write one result per message id: its features and risk score, or its errors.
 
-    A redelivery is a copy of the original, so it is recognised in that minute's results however late it is.
+    A redelivery is a copy of the original, so it is recognised in that hour's results however late it is.
     """
 
     def score(batch: DataFrame, _: int) -> None:

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chainsieve.operators.network_windows import PANE, WINDOW, SlidingWindows
+from chainsieve.functions.times import processing_time
+from chainsieve.operators.network_windows import WINDOW, SlidingWindows
 from chainsieve.operators.validation import valid_rows
 from chainsieve.session import cached
-from chainsieve.sources.stores import KeyedTable
+from chainsieve.sources.stores import UpsertedTable
 from chainsieve.streaming.runner import BLOCK_SECONDS, start_batches
 
 DAILY_WINDOWS = SlidingWindows()
 
 
-def network_window_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/network_windows", WINDOW, ["window_start"], compact_after=50)
+def network_window_table(spark: SparkSession, output: str) -> UpsertedTable:
+    return UpsertedTable(spark, f"{output}/network_windows", WINDOW, ["window_start"])
 
 
 def start_network_windows(
@@ -28,17 +29,19 @@ def start_network_windows(
     The state is one row per step of time, whatever the volume. It is kept for good, so a late
     transaction corrects its windows however late it is.
     """
-    panes = KeyedTable(transactions.sparkSession, f"{output}/panes", PANE, ["pane_start"], compact_after=50)
     windows = network_window_table(transactions.sparkSession, output)
+    timed = valid_rows(transactions).withColumn("batch_time", processing_time())
+    totals = sliding.panes(timed, F.max("batch_time").alias("changed_at"))
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
+    def update(panes: DataFrame, batch_id: int) -> None:
+        with cached(panes):
+            changed = panes.where("is_changed")
             first, last = changed.agg(F.min("pane_start"), F.max("pane_start")).first()
             if first is None:
                 return
-            panes.upsert(changed, batch_id)
-            nearby = panes.read().where(F.col("pane_start").between(first - sliding.length, last + sliding.length))
+            nearby = panes.where(F.col("pane_start").between(first - sliding.length, last + sliding.length))
             affected = sliding.memberships(changed).select("window_start").distinct()
             windows.upsert(sliding.windows(nearby).join(affected, "window_start", "left_semi"), batch_id)
 
-    return start_batches(sliding.panes(valid_rows(transactions)), update, output, interval_seconds, mode="update")
+    marked = totals.withColumn("is_changed", F.col("changed_at") >= processing_time())
+    return start_batches(marked, update, output, interval_seconds, mode="complete")

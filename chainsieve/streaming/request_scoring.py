@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chainsieve import schemas
-from chainsieve.functions.times import minute_number, processing_time, utc_now
+from chainsieve.functions.times import processing_time, utc_now
 from chainsieve.jobs.scoring import predict_requests, scoring_trail
 from chainsieve.ml.model import FraudModel
 from chainsieve.ml.store import Activations, ModelStore
@@ -23,8 +23,8 @@ from chainsieve.streaming.runner import BLOCK_SECONDS, start_batches
 
 def rejected_request_table(spark: SparkSession, output: str) -> AppendOnlyTable:
     added = schemas.record(reason=schemas.STRING, rejected_at=schemas.UTC_TIME, rejected_date=schemas.DATE)
-    schema, minute = schemas.record(schemas.SCORING_REQUEST, added), minute_number(F.col("rejected_at"))
-    return AppendOnlyTable(spark, f"{output}/rejected", schema, "rejected_date", ["request_id"], minute)
+    schema, hour = schemas.record(schemas.SCORING_REQUEST, added), F.hour("rejected_at")
+    return AppendOnlyTable(spark, f"{output}/rejected", schema, "rejected_date", ["request_id"], hour)
 
 
 def start_request_scoring(
@@ -72,7 +72,7 @@ def _start(
     def score(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
         with cached(batch):
-            # A replayed batch keeps its time, so its rows meet their first copies in the same minute.
+            # A replayed batch keeps its time, so its rows meet their first copies in the same hour.
             first = batch.select("batch_time").first()
             if first is None:
                 return

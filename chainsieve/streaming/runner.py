@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from chainsieve.sources.stores import KeyedTable
+from chainsieve.sources.stores import UpsertedTable
 
 BLOCK_SECONDS = 12
 # As an interval: work off what has arrived so far, then stop.
@@ -31,12 +31,8 @@ def start_batches(
     return writer.foreachBatch(handle).start()
 
 
-def start_upserts(groups: DataFrame, table: KeyedTable, output: str, interval_seconds: float | None) -> StreamingQuery:
+def start_upserts(
+    groups: DataFrame, table: UpsertedTable, output: str, interval_seconds: float | None
+) -> StreamingQuery:
     """Keep a table equal to a streaming aggregation, by upserting the groups that each micro-batch changed."""
-
-    def upsert(changes: DataFrame, batch_id: int) -> None:
-        if not table.upsert(changes, batch_id):
-            # The table has this replayed batch, but Spark saves its state only as the rows are consumed.
-            changes.write.format("noop").mode("append").save()
-
-    return start_batches(groups, upsert, output, interval_seconds, mode="update")
+    return start_batches(groups, table.upsert, output, interval_seconds, mode="update")

@@ -7,7 +7,7 @@ import pytest
 
 from chainsieve.cli import main
 from chainsieve.jobs.backfill import daily_feature_table, read_daily_runs
-from chainsieve.jobs.history import history_table
+from chainsieve.jobs.history import read_history
 from chainsieve.ml.store import ModelStore
 from chainsieve.plans import collection_sql, streams_sql
 from chainsieve.streaming.fraud_rate import fraud_rate_table
@@ -70,9 +70,10 @@ def test_jobs_over_transactions(spark, run, awkward_dir, tmp_path):
     assert "total" in run("sweep IN/chain_transactions.parquet IN/feature_exports.parquet OUT/kept 2025-02-15 --days 9")
 
     run("merge-history IN/chain_blocks.parquet OUT/merged --first-load IN/chain_transactions.parquet")
-    run("compact history OUT/merged --force")
-    merged = history_table(spark, f"{tmp_path}/merged").read()
+    run("export-table history OUT/merged OUT/exported")
+    merged = read_history(spark, f"{tmp_path}/merged")
     assert_same_rows(merged, run_sql(collection_sql.TRANSACTION_HISTORY_MERGE, awkward_dir))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/exported"), merged.drop("origin"))
 
     run("backfill-days IN/chain_transactions.parquet OUT/daily --dates 2025-01-02")
     (recorded,) = read_daily_runs(spark, f"{tmp_path}/daily").collect()

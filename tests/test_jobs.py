@@ -134,7 +134,7 @@ def test_merging_the_same_rows_again_changes_no_transaction(spark, output):
     for _ in range(2):
         history.start_history(old, output)
         history.merge_into_history(new, output)
-        merged = history.history_table(spark, output).read().select("hash", "block_number", "nonce", "origin")
+        merged = history.read_history(spark, output).select("hash", "block_number", "nonce", "origin")
         expected = [(tx_hash(1), 100, 0, "kept"), (tx_hash(2), 100, 4, "replaced"), (tx_hash(3), 100, 0, "inserted")]
         assert_same_rows(merged, expected)
         assert quarantine_table(spark, output).read().count() == 2

@@ -16,7 +16,7 @@ from chainsieve.session import small_table
 from chainsieve.sources import workspace
 from chainsieve.sources.csv_files import read_csv
 from chainsieve.sources.json_files import read_json_arrays
-from chainsieve.sources.stores import AppendOnlyTable, KeyedTable, RebuildableTable
+from chainsieve.sources.stores import MAX_BUCKETS_PER_APPEND, AppendOnlyTable, RebuildableTable, UpsertedTable
 from tests.support import INF, assert_same_rows, rows_of, transaction
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
@@ -86,56 +86,53 @@ def test_an_append_only_table_takes_each_key_once(spark, output):
     assert_same_rows(table.read(), first + second)
 
 
-def test_an_append_reads_only_the_partitions_that_it_touches(spark, output):
-    table = AppendOnlyTable(spark, output, NOTE, "day", ["key"], F.lit(0))
-    table.append(notes(spark, (1, "a", MONDAY), (2, "b", TUESDAY)))
-    (compared_file,) = table.unseen(notes(spark, (3, "c", TUESDAY))).inputFiles()
-    assert f"day={TUESDAY}" in compared_file
+def folders_compared(table: AppendOnlyTable, *rows) -> list[str]:
+    """Append the rows, and return the folder of each file that they were compared with."""
+    paths = []
+    table.append(notes(table.spark, *rows), on_new=lambda new: paths.extend(new.inputFiles()))
+    return sorted("/".join(Path(path).parts[-3:-1]) for path in paths)
 
 
-def test_an_append_opens_no_more_files_after_thousands_of_appends(spark, output):
-    table = AppendOnlyTable(spark, output, NOTE, "day", ["key"], F.col("key"))
-    table.append(notes(spark, (7, "late", MONDAY), (4_000, "punctual", MONDAY)))
-    # Copies stand in for the appends of the positions in between.
+def test_an_append_opens_only_its_own_buckets_among_thousands(spark, output):
+    table = AppendOnlyTable(spark, output, NOTE, "day", ["key"], F.floor(F.col("key") / 10))
+    table.append(notes(spark, (7, "late", MONDAY), (20_000, "punctual", MONDAY), (8, "other day", TUESDAY)))
+    # Copies stand in for the appends in between.
     partition = Path(output, f"day={MONDAY}")
-    for position in range(8, 4_000):
-        shutil.copytree(partition / "extent=7_7", partition / f"extent={position}_{position}")
-    assert table.unseen(notes(spark, (4_001, "new", MONDAY))).inputFiles() == []
-    mixed = table.unseen(notes(spark, (7, "again", MONDAY), (4_000, "again", MONDAY), (4_001, "new", MONDAY)))
-    assert len(mixed.inputFiles()) == 2
-    assert rows_of(mixed) == [(4_001, "new", MONDAY)]
-
-
-def test_upserts_leave_compaction_to_a_job_that_sorts_by_key(spark, output):
-    table = KeyedTable(spark, output, NOTE, ["key"])
-    table.load(notes(spark, *((-key, str(key**3), MONDAY) for key in range(5_000))))
-    table.upsert(notes(spark, (1, "new", MONDAY)))
-    assert [version.is_full for version in table.versions.committed()] == [True, False]
-    assert table.needs_compaction(changed_share=0.001) and not table.needs_compaction()
-    table.compact()
-    assert not table.needs_compaction(changed_share=0)
-    assert [row.key for row in table.read().collect()] == list(range(-4_999, 2))
-
-
-def test_upserts_replace_by_key_and_survive_replays_stops_and_compaction(spark, output):
-    table = KeyedTable(spark, output, NOTE, ["key"], compact_after=3)
-    assert table.upsert(notes(spark, (1, "a", MONDAY), (2, "b", MONDAY)), 0)
-    assert table.upsert(notes(spark, (2, "c", MONDAY), (3, "d", MONDAY)), 1)
-    assert not table.upsert(notes(spark, (2, "replayed", MONDAY)), 1)
+    for bucket in range(1, 2_000):
+        shutil.copytree(partition / "bucket=0", partition / f"bucket={bucket}")
+    assert folders_compared(table, (20_010, "new", MONDAY)) == []
+    mixed = (7, "again", MONDAY), (20_000, "again", MONDAY), (20_001, "new", MONDAY)
+    assert folders_compared(table, *mixed) == [f"day={MONDAY}/bucket={bucket}" for bucket in (0, 2_000)]
+    assert_same_rows(spark.read.parquet(str(partition / "bucket=2000")), [(20_000, "punctual"), (20_001, "new")])
+
+
+def test_backlogs_and_micro_batches_recognise_each_others_rows_despite_stray_files(spark, output):
+    table = AppendOnlyTable(spark, output, NOTE, "day", ["key"], F.col("key"))
+    rows = [(key, "a", (MONDAY, None)[key % 2]) for key in range(2 * MAX_BUCKETS_PER_APPEND)]
+    table.append(notes(spark, *rows[:2], (99, "other day", TUESDAY)))
+    for folder in (Path(output), *Path(output).glob("day=*"), *Path(output).glob("day=*/bucket=*")):
+        (folder / "_SUCCESS").touch()
+    assert not any(str(TUESDAY) in folder for folder in folders_compared(table, *rows[:-1]))
+    assert len(table.read().inputFiles()) == 5
+    table.append(notes(spark, *rows[-3:]))
+    assert_same_rows(spark.read.parquet(output).select(NOTE.names), [*rows, (99, "other day", TUESDAY)])
+
+
+def test_upserts_replace_by_key_and_survive_replays_and_stops(spark, output):
+    table = UpsertedTable(spark, output, NOTE, ["key"])
+    assert table.read().isEmpty()
+    table.upsert(notes(spark, (1, "a", MONDAY), (2, "b", MONDAY)), 0)
+    # The first attempt at this batch got only half of it out.
+    table.upsert(notes(spark, (2, "c", MONDAY)), 1)
+    table.upsert(notes(spark, (2, "c", MONDAY), (3, "d", MONDAY)), 1)
     with pytest.raises(Exception, match="stopped"):
         table.upsert(failing_notes(spark), 2)
-    assert table.upsert(notes(spark, (2, None, TUESDAY)), 2)
-    assert_same_rows(table.read(), [(1, "a", MONDAY), (2, None, TUESDAY), (3, "d", MONDAY)])
-    assert table.obsolete_versions() == []
+    table.upsert(notes(spark, (2, None, TUESDAY)), 2)
+    table.upsert(notes(spark, (3, "e", MONDAY)), 10)
+    assert_same_rows(table.read(), [(1, "a", MONDAY), (2, None, TUESDAY), (3, "e", MONDAY)])
     with pytest.raises(ValueError, match="another checkpoint"):
         table.upsert(notes(spark), 0)
 
-    table.upsert(notes(spark, (3, "e", MONDAY)))
-    table.upsert(notes(spark, (1, "f", MONDAY)))
-    assert_same_rows(table.read(), [(1, "f", MONDAY), (2, None, TUESDAY), (3, "e", MONDAY)])
-    assert len(table.obsolete_versions()) == 4
-    assert not any(old.folder in path for old in table.obsolete_versions() for path in table.read().inputFiles())
-
 
 def test_a_rebuild_replaces_its_partitions_at_once_or_not_at_all(spark, output):
     table = RebuildableTable(spark, output, NOTE, "day")
