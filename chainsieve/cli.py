@@ -95,10 +95,11 @@ def feature_refresh(
     hours_back: float = LOOK_BACK_HOURS,
     interval: float = REFRESH_SECONDS,
     salt_file: str = "",
+    archive: str = "",
     once: bool = False,
 ) -> None:
     """Repeat the feature run at every interval over the blocks landed so far, and carry on after a failure."""
-    blocks = stream_parquet(spark, landing, schemas.BLOCK)
+    blocks = stream_parquet(spark, landing, schemas.BLOCK, archive=archive)
     settings = RunSettings(hours_back, salt=_read_salt(salt_file))
     if once:
         _print_json(refresh_features(blocks, output, settings))
@@ -234,20 +235,28 @@ def score_stream(
     output: str,
     profiles: str = "",
     interval: float = BLOCK_SECONDS,
+    archive: str = "",
     once: bool = False,
 ) -> None:
     """Score requests as they land, always with the store's active model."""
-    requests = stream_parquet(spark, landing, schemas.SCORING_REQUEST)
+    requests = stream_parquet(spark, landing, schemas.SCORING_REQUEST, archive=archive)
     seconds, context = UNTIL_CAUGHT_UP if once else interval, _profiles(spark, profiles)
     start_scoring_with_active_model(requests, ModelStore(spark, store), output, seconds, context).awaitTermination()
 
 
 def stream(
-    spark: SparkSession, name: str, landing: str, output: str, interval: float = BLOCK_SECONDS, once: bool = False
+    spark: SparkSession,
+    name: str,
+    landing: str,
+    output: str,
+    interval: float = BLOCK_SECONDS,
+    archive: str = "",
+    once: bool = False,
 ) -> None:
     """Follow a landing folder at an interval, or just catch up once."""
     schema, start = _STREAMS[name]
-    start(stream_parquet(spark, landing, schema), output, UNTIL_CAUGHT_UP if once else interval).awaitTermination()
+    rows = stream_parquet(spark, landing, schema, archive=archive)
+    start(rows, output, UNTIL_CAUGHT_UP if once else interval).awaitTermination()
 
 
 def export_table(spark: SparkSession, name: str, output: str, target: str) -> None:

@@ -23,6 +23,8 @@ TABLES = {
 }
 
 FILES_PER_BATCH = 1_000
+# Spark's file source cannot do without an age limit, so it gets one that no two files are apart.
+_TEN_THOUSAND_YEARS_IN_DAYS = 3_650_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -55,11 +57,40 @@ def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataF
     return read_parquet(spark, path, schema) if files.exists(spark, path) else small_table(spark, [], schema)
 
 
+def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a landing folder holds at this moment, which is nothing if it does not exist yet."""
+    if not files.exists(spark, path):
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int = FILES_PER_BATCH,
+    *,
+    archive: str | None = None,
+    max_age_days: int | None = None,
 ) -> DataFrame:
-    """Follow a landing folder or a single file. A backlog is worked off in bounded micro-batches."""
+    """Follow a landing folder or a single file. A backlog is worked off in bounded micro-batches.
+
+    Every file counts, whatever its date: one that was moved or restored keeps its old one. Only with ``max_age_days``
+    are files ignored that are so much older than the newest, which bounds the names that the stream remembers.
+
+    Each trigger lists the whole folder. A stream that is the folder's only reader can keep that listing short with an
+    ``archive`` folder on the same file system. Spark moves a batch's files there, under their full paths, when the
+    next batch begins. Either way, a name is read once, so each delivery needs a new one.
+    """
+    options = {
+        "maxFilesPerTrigger": files_per_batch,
+        "maxFileAge": f"{_TEN_THOUSAND_YEARS_IN_DAYS if max_age_days is None else max_age_days}d",
+        "recursiveFileLookup": True,
+    }
+    if archive:
+        archive = files.qualified(spark, archive)
+        if f"{archive}/".startswith(f"{files.qualified(spark, path)}/"):
+            raise ValueError(f"The archive {archive} lies in the landing folder, so its files would be read again")
+        options |= {"cleanSource": "archive", "sourceArchiveDir": archive}
     # A file stream takes a plain path for a folder; as a pattern, the path may name either.
-    pattern = re.sub(r"(\w)/*$", r"[\1]", path)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("recursiveFileLookup", True).parquet(pattern)
+    return spark.readStream.schema(schema).options(**options).parquet(re.sub(r"(\w)/*$", r"[\1]", path))

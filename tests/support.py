@@ -1,6 +1,8 @@
 """Builders of made-up rows, and comparisons of results."""
 
 import math
+import os
+import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -65,12 +67,13 @@ def request(number: int = 1, **changes) -> dict:
     return transaction(number) | row | changes
 
 
-def write_files(folder: Path, schema: StructType, *parts: Sequence[dict]) -> None:
+def write_files(folder: Path, schema: StructType, *parts: Sequence[dict], days_old: int = 0) -> None:
     """Add one Parquet file per list of rows to a folder. Each appears whole, as a stream needs it to."""
     folder.mkdir(parents=True, exist_ok=True)
     for rows in parts:
         name = f"{uuid.uuid4().hex}.parquet"
         pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), folder / f".{name}")
+        os.utime(folder / f".{name}", (time.time() - days_old * 86_400,) * 2)
         (folder / f".{name}").rename(folder / name)
 
 

@@ -40,7 +40,10 @@ ROWS = awkward_tables()
 
 @pytest.fixture
 def feed(spark, tmp_path, output) -> Callable:
-    """Restart a stream after each delivery. The first batch is run twice, as after a stop just before its commit."""
+    """Restart a stream after each delivery, whose file is dated a year before that of the last.
+
+    The first batch is run twice, as after a stop just before its commit.
+    """
 
     def run(start: Callable, table: str, deliveries: Sequence[Sequence[dict]] = ()) -> None:
         landing = tmp_path / "landing"
@@ -50,7 +53,7 @@ def feed(spark, tmp_path, output) -> Callable:
             start(stream, output=output, interval_seconds=UNTIL_CAUGHT_UP).awaitTermination()
 
         for number, rows in enumerate(deliveries or (ROWS[table][1::2], ROWS[table][::2])):
-            write_files(landing, TABLES[table], rows)
+            write_files(landing, TABLES[table], rows, days_old=365 * number)
             catch_up()
             if number == 0:
                 for commit in (Path(output) / "checkpoint" / "commits").iterdir():
@@ -91,7 +94,7 @@ def test_a_refresh_takes_in_late_blocks_and_keeps_those_out_of_range_for_a_wider
     edge, refreshes, landing = BLOCKS_PER_PARTITION, [], tmp_path / "landing"
 
     def restart(*delivery: dict, hours_back: int = 1) -> None:
-        write_files(landing, schemas.BLOCK, *filter(None, [delivery]))
+        write_files(landing, schemas.BLOCK, *filter(None, [delivery]), days_old=365 * len(refreshes))
         blocks = stream_parquet(spark, str(landing), schemas.BLOCK)
         keep_features_fresh(blocks, output, UNTIL_CAUGHT_UP, RunSettings(hours_back), refreshes.append)
 
@@ -198,7 +201,7 @@ def test_a_running_stream_follows_the_active_model_and_audits_each_switch(spark,
     query = request_scoring.start_scoring_with_active_model(requests, store, output, 0, history)
 
     def deliver(number: int) -> None:
-        write_files(landing, schemas.SCORING_REQUEST, [request(number)])
+        write_files(landing, schemas.SCORING_REQUEST, [request(number)], days_old=365 * number)
         query.processAllAvailable()
 
     try:
