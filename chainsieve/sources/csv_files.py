@@ -9,6 +9,21 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chainsieve.functions.numeric import column
+from chainsieve.schemas import STRING, record
+from chainsieve.sources.csv_records import has_odd_quotes, records_of
+from chainsieve.sources.large_files import comes_from, large_files
+
+_DIALECT = {
+    "escape": '"',
+    # Empty fields are null in any case. A marker that no file holds keeps "" from being null too.
+    "nullValue": uuid.uuid4().hex,
+    # The spellings of pandas, in addition to Infinity and -Infinity.
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
+}
+_UNREADABLE = "_unreadable"
+
 
 def write_csv(rows: DataFrame, path: str, compress: bool = False) -> None:
     rows.write.csv(
@@ -21,39 +36,43 @@ def write_csv(rows: DataFrame, path: str, compress: bool = False) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read plain or gzip files. Without a schema, an extra pass over them infers the types.
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read plain or gzip files. Several tasks share a large plain one, even if its values hold line breaks.
 
-    A header that differs from the schema, or a value that does not fit its type, fails the job. A plain
-    file is split among tasks unless some value holds a line break, which a quick parallel scan finds out.
+    A header that differs from the schema, or a value that does not fit its type, fails the job and names the file.
     """
-    reader = _reader(spark).option("multiLine", not _is_splittable(spark, path))
-    return reader.csv(path, schema, inferSchema=schema is None)
+    columns, large = [column(name) for name in schema.names], large_files(spark, path)
+    by_file = _reader(spark).csv(path, schema, multiLine=True)
+    if not large:
+        return by_file.select(columns)
+    is_large = comes_from(large)
+    lines = spark.read.text(path, lineSep="\n").where(is_large)
+    if lines.where(has_odd_quotes(F.col("value"))).isEmpty():
+        shared = _reader(spark).csv(path, schema).where(is_large)
+    else:
+        shared = _parsed(records_of(lines), schema)
+    return by_file.where(~is_large).select(columns).union(shared.select(columns))
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
-    return _reader(spark).csv(path).columns
+    return _reader(spark).csv(path, multiLine=True).columns
 
 
-def _is_splittable(spark: SparkSession, path: str) -> bool:
-    """A line break within a value leaves its line with an odd number of quotes. Gzip cannot be split in any case."""
-    lines = spark.read.text(path)
-    if all(name.endswith(".gz") for name in lines.inputFiles()):
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not lines.where(quotes % 2 == 1).count()
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
 
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(
-        header=True,
-        escape='"',
-        multiLine=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        # Empty fields are null in any case. A marker that no file holds keeps "" from being null too.
-        nullValue=uuid.uuid4().hex,
-        # The spellings of pandas, in addition to Infinity and -Infinity.
-        positiveInf="inf",
-        negativeInf="-inf",
-    )
+def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of the records. Like Spark's own reader, this skips blank lines and ignores the case of the header."""
+    text, is_header = F.rtrim("text", F.lit("\r")), F.col("line") == 0
+    spellings = [F.lit(name.lower()) for name in schema.names]
+    headings = F.from_csv(F.lower(text), record(**dict.fromkeys(schema.names, STRING)).toDDL(), _DIALECT)
+    conforms = F.array(*(headings[name] for name in schema.names)) == F.array(*spellings)
+    refusal = F.raise_error(F.format_string("The CSV header does not conform to the schema in %s", "file"))
+    data = records.where(F.when(~is_header, text != "").when(conforms, False).otherwise(refusal))
+
+    options = _DIALECT | {"columnNameOfCorruptRecord": _UNREADABLE}
+    tried = data.withColumn("row", F.from_csv(text, record(schema, **{_UNREADABLE: STRING}).toDDL(), options))
+    complaint = F.format_string("The record in line %d of %s does not fit the schema", F.col("line") + 1, "file")
+    checked = F.when(F.col("row")[_UNREADABLE].isNull(), F.array("row")).otherwise(F.raise_error(complaint))
+    return tried.select(F.inline(checked))

@@ -51,6 +51,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_ends(spark: SparkSession, path: str, count: int) -> tuple[bytes, bytes]:
+    """The first and the last ``count`` bytes of a file."""
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        head = bytes(stream.readNBytes(count))
+        stream.seek(max(system.getFileStatus(location).getLen() - count, 0))
+        return head, bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 def locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

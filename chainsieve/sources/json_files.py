@@ -1,9 +1,25 @@
 """JSON files: one record per line for writing, lines or whole arrays for reading."""
 
+import re
+from collections import defaultdict
+from functools import partial, reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from chainsieve.functions.numeric import column
+from chainsieve.schemas import STRING, record
+from chainsieve.session import concurrently
+from chainsieve.sources import files
+from chainsieve.sources.large_files import comes_from, file_uri, large_files
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_WHITE_SPACE = " \t\r\n"
+# An array whose first object begins a line, with its members either on that line or indented further.
+_INDENTED_ARRAY = re.compile(rb'\s*\[\s*?(\n[ \t]*)\{(?:[ \t]*|\s*?\1[ \t]+)"')
+_END_BYTES = 1_024
 
 
 def write_json(rows: DataFrame, path: str, append: bool = False) -> None:
@@ -17,10 +33,48 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.json(path, schema, mode="FAILFAST")
 
 
-def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read files that each hold one JSON array, as one row per element.
+def read_json_arrays(spark: SparkSession, path: str, schema: StructType, split: bool = True) -> DataFrame:
+    """Read files that each hold one JSON array, as one row per element. An unreadable file fails the job by name.
 
-    A task takes a whole file, so large deliveries should come as many files. An unreadable file
-    fails the job and is named in the error.
+    Several tasks share a large file if it is indented: a string cannot hold a bare line break, so the text that
+    begins the first element's line begins no nested object. Any other file is one task's. So is every file without
+    ``split``, for those whose indentation does not follow their nesting.
     """
-    return spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
+    large, by_separator = large_files(spark, path) if split else [], defaultdict(list)
+    separators = concurrently(spark, *(partial(_element_separator, spark, uri) for uri in large), at_once=32)
+    for uri, separator in zip(large, separators, strict=True):
+        if separator:
+            by_separator[separator].append(uri)
+
+    whole, shared = spark.read.json(path, schema, multiLine=True, mode="FAILFAST"), []
+    for separator, uris in by_separator.items():
+        whole = whole.where(~comes_from(uris))
+        shared.append(_elements(spark.read.text(path, lineSep=separator).where(comes_from(uris)), schema))
+    return reduce(DataFrame.union, shared, whole.select(*map(column, schema.names)))
+
+
+def _element_separator(spark: SparkSession, uri: str) -> str | None:
+    """What stands before each element's first member, judged from the two ends of a file, if it is indented."""
+    head, tail = files.read_ends(spark, unquote(uri), _END_BYTES)
+    layout = _INDENTED_ARRAY.match(head)
+    # No single piece would show that a file was cut off just between two elements.
+    if layout and not tail.rstrip().endswith(b"]"):
+        raise ValueError(f"The JSON array in {uri} is cut off")
+    return layout and layout[1].decode() + "{"
+
+
+def _elements(pieces: DataFrame, schema: StructType) -> DataFrame:
+    """Parse the pieces between separators. Each lacks its opening brace, and ends in a comma or the closing bracket."""
+    piece, parsed = F.btrim("value", F.lit(_WHITE_SPACE)), F.col("parsed")
+    is_opening = (piece == "[") & (F.col("_metadata.file_block_start") == 0)
+    # Only within an object does the parser say whether it has read everything.
+    wrapped = F.concat(F.lit('{"elements": [{'), piece, F.when(piece.endswith(","), "{}]}").otherwise("}"))
+    wrapper = record(elements=ArrayType(schema), unreadable=STRING)
+    tried = pieces.where(~is_opening).select(
+        file_uri().alias("file"),
+        piece.endswith(",").cast("int").alias("fillers"),
+        F.from_json(wrapped, wrapper, {"columnNameOfCorruptRecord": "unreadable"}).alias("parsed"),
+    )
+    elements = F.slice(parsed["elements"], 1, F.size(parsed["elements"]) - F.col("fillers"))
+    complaint = F.format_string("An element of the JSON array in %s is malformed or does not fit the schema", "file")
+    return tried.select(F.inline(F.when(parsed["unreadable"].isNull(), elements).otherwise(F.raise_error(complaint))))

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -132,6 +133,11 @@ def pairwise_auc(labels: Sequence, scores: Sequence[float]) -> float:
     return float(np.mean(np.sign(score[positive][:, None] - score[~positive]) + 1) / 2)
 
 
+def task_count(result: DataFrame) -> int:
+    """How many tasks produce some of the rows."""
+    return len(set(values(result.select(F.spark_partition_id().alias("task")), "task")))
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text, with no list of columns or filters cut short."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

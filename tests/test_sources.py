@@ -17,7 +17,7 @@ from chainsieve.sources import workspace
 from chainsieve.sources.csv_files import read_csv
 from chainsieve.sources.json_files import read_json_arrays
 from chainsieve.sources.stores import MAX_BUCKETS_PER_APPEND, AppendOnlyTable, RebuildableTable, UpsertedTable
-from tests.support import INF, assert_same_rows, rows_of, transaction
+from tests.support import INF, assert_same_rows, rows_of, task_count, transaction
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
 NOTE = record(key=LONG, text=STRING, day=DATE)
@@ -62,11 +62,11 @@ def test_feature_files_keep_odd_text(spark, output, compress, suffix):
     assert_same_rows(load_features(spark, output, record(text=STRING, key=LONG)), rows.select("text", "key"))
 
 
-@pytest.mark.parametrize(("last_text", "is_split"), [('"a, ""b"""', True), ('"a\nb"', False)])
-def test_one_large_file_is_read_by_several_tasks_unless_a_value_spans_lines(spark, tmp_path, last_text, is_split):
+@pytest.mark.parametrize("last_text", ['"a, ""b"""', '"a\nb"'])
+def test_one_large_file_is_read_by_several_tasks_even_if_a_value_spans_lines(spark, tmp_path, last_text):
     (tmp_path / "large.csv").write_text("key,text\n" + f"1,{'x' * 200}\n" * 50_000 + f"2,{last_text}\n")
     rows = read_csv(spark, str(tmp_path), record(key=LONG, text=STRING))
-    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    assert task_count(rows) > 1
     expected = [(1, "x" * 200, 50_000), (2, last_text[1:-1].replace('""', '"'), 1)]
     assert_same_rows(rows.groupBy("key", "text").count(), expected)
 
@@ -112,10 +112,11 @@ def test_backlogs_and_micro_batches_recognise_each_others_rows_despite_stray_fil
     table.append(notes(spark, *rows[:2], (99, "other day", TUESDAY)))
     for folder in (Path(output), *Path(output).glob("day=*"), *Path(output).glob("day=*/bucket=*")):
         (folder / "_SUCCESS").touch()
-    assert not any(str(TUESDAY) in folder for folder in folders_compared(table, *rows[:-1]))
+    next(Path(output, f"day={TUESDAY}").rglob("*.parquet")).write_text("Deliberately corrupted, so never to be opened.")
+    table.append(notes(spark, *rows[:-1]))
     assert len(table.read().inputFiles()) == 5
     table.append(notes(spark, *rows[-3:]))
-    assert_same_rows(spark.read.parquet(output).select(NOTE.names), [*rows, (99, "other day", TUESDAY)])
+    assert_same_rows(table.read_partitions([MONDAY, None]), rows)
 
 
 def test_upserts_replace_by_key_and_survive_replays_and_stops(spark, output):
