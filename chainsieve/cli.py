@@ -169,13 +169,24 @@ def backfill_days(spark: SparkSession, transactions: str, output: str, dates: st
     backfill.record_daily_runs(_transactions(spark, transactions), output, days)
 
 
+def store_by_date(spark: SparkSession, table: str, time_column: str, output: str) -> None:
+    """Append a Parquet table to one that is partitioned by the UTC date of a column of epoch seconds."""
+    retention.store_by_date(retention.Aged(spark.read.parquet(table), time_column), output)
+
+
 def sweep(
-    spark: SparkSession, transactions: str, features: str, output: str, as_of: str, days: int = retention.RETENTION_DAYS
+    spark: SparkSession,
+    transactions: str,
+    features: str,
+    output: str,
+    as_of: str,
+    days: int = retention.RETENTION_DAYS,
+    date_column: str = "",
 ) -> None:
-    """Write raw and processed data anew without the rows that are too old at an ISO time."""
+    """Expire raw and processed rows that are too old at an ISO time; by partition if a date column is named."""
     datasets = {
-        "raw": retention.Aged(spark.read.parquet(transactions), "timestamp"),
-        "processed": retention.Aged(spark.read.parquet(features), "block_time"),
+        "raw": retention.Aged(spark.read.parquet(transactions), "timestamp", date_column or None),
+        "processed": retention.Aged(spark.read.parquet(features), "block_time", date_column or None),
     }
     retention.sweep(spark, datasets, output, datetime.fromisoformat(as_of), days).show()
 
@@ -277,6 +288,7 @@ COMMANDS = (
     merge_history,
     store_profiles,
     backfill_days,
+    store_by_date,
     sweep,
     load_audit,
     encrypt,

@@ -1,4 +1,9 @@
-"""Expiry of old rows. The rows to keep are written anew; the inputs are never touched."""
+"""Expiry of old rows. The inputs are never touched.
+
+Of a plain dataset, all rows to keep are written anew. One that is partitioned by date keeps its recent dates where
+they are, and only a date with rows on both sides of the cutoff is rewritten. ``swept_dates`` then says which folders
+are no longer needed, and ``retained_rows`` reads what is left.
+"""
 
 import logging
 from collections.abc import Mapping
@@ -6,30 +11,46 @@ from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsieve.functions.numeric import known_value
-from chainsieve.functions.times import DAY_SECONDS
+from chainsieve.functions.numeric import column, known_value
+from chainsieve.functions.times import DAY_SECONDS, utc_date
+from chainsieve.schemas import LONG, STRING, record
 from chainsieve.session import concurrently, small_table
-from chainsieve.sources.tables import write_parquet
+from chainsieve.sources.stores import PartitionedTable
+from chainsieve.sources.tables import read_parquet, write_parquet
 
 log = logging.getLogger(__name__)
 
 RETENTION_DAYS = 30
+ROW_COUNTS = record(rows_before=LONG, rows_expired=LONG, rows_kept=LONG)
 
 
 class Aged(NamedTuple):
-    """A dataset and its column of epoch seconds."""
+    """A dataset, its column of epoch seconds and, if it is partitioned by date, that column."""
 
     rows: DataFrame
     time_column: str
+    date_column: str | None = None
+
+    @property
+    def time(self) -> Column:
+        return known_value(self.rows.schema[self.time_column])
+
+
+def store_by_date(dataset: Aged, path: str, date_column: str = "date") -> Aged:
+    """Append the rows to a table with a partition per UTC date of their time, and return all of that table."""
+    dated = dataset.rows.withColumn(date_column, utc_date(dataset.time))
+    table = PartitionedTable(dated.sparkSession, path, dated.schema, date_column)
+    table.append(dated)
+    return Aged(table.read(), dataset.time_column, date_column)
 
 
 def sweep(
     spark: SparkSession, datasets: Mapping[str, Aged], output: str, as_of: datetime, days: int = RETENTION_DAYS
 ) -> DataFrame:
-    """Write each dataset without its rows older than ``days`` to ``<output>/<name>``, and report the counts.
+    """Expire each dataset's rows that are older than ``days``, writing to ``<output>/<name>``, and report the counts.
 
     Rows without a time are kept. ``as_of`` counts in whole seconds, and as UTC if it has no zone.
     """
@@ -38,12 +59,57 @@ def sweep(
     counts = concurrently(spark, *sweeps)
     totals = map(sum, zip((0, 0, 0), *counts, strict=True))
     report = [*((name, *figures) for name, figures in zip(datasets, counts, strict=True)), ("total", *totals)]
-    return small_table(spark, report, "dataset string, rows_before bigint, rows_expired bigint, rows_kept bigint")
+    return small_table(spark, report, record(record(dataset=STRING), ROW_COUNTS))
+
+
+def swept_dates(spark: SparkSession, path: str) -> DataFrame:
+    """For a partitioned dataset that was swept to ``path``: each ``date``, its ``ROW_COUNTS`` and its ``outcome``.
+
+    That is ``kept``, ``expired`` or ``rewritten``. Only the folders of the kept dates are still read.
+    """
+    return spark.read.parquet(f"{path}/dates")
+
+
+def retained_rows(dataset: Aged, path: str) -> DataFrame:
+    """What is left of a dataset that was swept to ``path``, with any dates that it has gained since."""
+    spark, schema = dataset.rows.sparkSession, dataset.rows.schema
+    if dataset.date_column is None:
+        return read_parquet(spark, path, schema)
+    given_up = _is_among(dataset.date_column, swept_dates(spark, path).where("outcome != 'kept'"))
+    return dataset.rows.where(~given_up).union(_rewritten_dates(dataset, path).read())
 
 
 def _sweep_one(dataset: Aged, cutoff: int, path: str) -> tuple[int, int, int]:
-    time = known_value(dataset.rows.schema[dataset.time_column])
-    before, expired = dataset.rows.agg(F.count("*"), F.count_if(time < cutoff)).first()
-    kept = write_parquet(dataset.rows.where(time.isNull() | (time >= cutoff)), path).count()
-    log.info("Expired %d of %d rows; the rest is in %s", expired, before, path)
+    is_expired, stays = dataset.time < cutoff, dataset.time.isNull() | (dataset.time >= cutoff)
+    if dataset.date_column is None:
+        before, expired = dataset.rows.agg(F.count("*"), F.count_if(is_expired)).first()
+        dataset.rows.where(stays).write.parquet(path)
+    else:
+        dates = write_parquet(_outcome_by_date(dataset, is_expired), f"{path}/dates")
+        before, expired = dates.agg(*(F.zeroifnull(F.sum(name)) for name in ("rows_before", "rows_expired"))).first()
+        on_boundary = _is_among(dataset.date_column, dates.where("outcome = 'rewritten'"))
+        _rewritten_dates(dataset, path).append(dataset.rows.where(on_boundary & stays))
+    kept = retained_rows(dataset, path).count()
+    log.info("Expired %d of %d rows; see %s", expired, before, path)
     return before, expired, kept
+
+
+def _outcome_by_date(dataset: Aged, is_expired: Column) -> DataFrame:
+    """Judged from the time column alone, not from folder names, so rows filed under another date are no trouble."""
+    counts = dataset.rows.groupBy(column(dataset.date_column).alias("date")).agg(
+        F.count("*").alias("rows_before"), F.count_if(is_expired).alias("rows_expired")
+    )
+    kept = F.col("rows_before") - F.col("rows_expired")
+    outcome = F.when(F.col("rows_expired") == 0, "kept").when(kept == 0, "expired").otherwise("rewritten")
+    return counts.withColumns({"rows_kept": kept, "outcome": outcome})
+
+
+def _is_among(date_column: str, dates: DataFrame) -> Column:
+    """A test that a scan settles from its folders' names, of which each date is one."""
+    names = [name for (name,) in dates.select(F.col("date").cast("string")).collect()]
+    own = column(date_column).cast("string")
+    return F.when(own.isNull(), None in names).otherwise(own.isin([name for name in names if name is not None]))
+
+
+def _rewritten_dates(dataset: Aged, path: str) -> PartitionedTable:
+    return PartitionedTable(dataset.rows.sparkSession, f"{path}/rewritten", dataset.rows.schema, dataset.date_column)

@@ -68,6 +68,10 @@ def test_jobs_over_transactions(spark, run, awkward_dir, tmp_path):
     assert "archive_" in run("archive IN/chain_transactions.parquet OUT/archives")
     assert "transactions" in run("export-blocks IN/chain_blocks.parquet 0 9 OUT/export")
     assert "total" in run("sweep IN/chain_transactions.parquet IN/feature_exports.parquet OUT/kept 2025-02-15 --days 9")
+    run("store-by-date IN/chain_transactions.parquet timestamp OUT/raw")
+    run("store-by-date IN/feature_exports.parquet block_time OUT/processed")
+    by_date = run("sweep OUT/raw OUT/processed OUT/by-date 2025-02-15T06:00 --date-column date")
+    assert by_date == run("sweep OUT/raw OUT/processed OUT/copied 2025-02-15T06:00")
 
     run("merge-history IN/chain_blocks.parquet OUT/merged --first-load IN/chain_transactions.parquet")
     run("export-table history OUT/merged OUT/exported")

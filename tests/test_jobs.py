@@ -21,6 +21,7 @@ from chainsieve.sources.chain_tables import quarantine_table
 from chainsieve.sources.csv_files import read_csv
 from chainsieve.sources.tables import read_table
 from tests.support import (
+    INF,
     NAN,
     NEW_YEAR,
     address,
@@ -149,6 +150,37 @@ def test_a_sweep_keeps_rows_on_the_cutoff_or_without_a_time_and_a_second_one_exp
         rows = spark.read.parquet(f"{tmp_path}/{folder}/raw")
 
 
+def test_a_sweep_by_date_rewrites_only_the_boundary_and_keeps_the_rows_of_a_full_copy(spark, tmp_path, output):
+    times = [NEW_YEAR + hours * 3_600 for hours in range(-48, 72, 6)] + [None, NAN, INF]
+    plain = retention.Aged(small_table(spark, enumerate(times * 2), "id long, time double"), "time")
+    dated = retention.store_by_date(plain, f"{tmp_path}/dated")
+    stored_files = set((tmp_path / "dated").rglob("*"))
+    report = retention.sweep(spark, {"plain": plain, "dated": dated}, output, datetime(2025, 1, 31, 12))
+
+    assert rows_of(report)[:2] == [("plain", 46, 20, 26), ("dated", 46, 20, 26)]
+    assert dict(retention.swept_dates(spark, f"{output}/dated").select(F.day("date"), "outcome").collect()) == (
+        {30: "expired", 31: "expired", 1: "rewritten", 2: "kept", 3: "kept", None: "kept"}
+    )
+    assert [path.parent.name for path in Path(output, "dated/rewritten").rglob("*.parquet")] == ["date=2025-01-01"]
+    assert set((tmp_path / "dated").rglob("*")) == stored_files
+    # Deliberately corrupted, to show that the folders given up are never opened again.
+    for day in ("2024-12-30", "2024-12-31", "2025-01-01"):
+        next((tmp_path / f"dated/date={day}").glob("*.parquet")).write_text("gone")
+    left = retention.retained_rows(dated, f"{output}/dated")
+    assert_same_rows(left.drop("date"), retention.retained_rows(plain, f"{output}/plain"))
+
+    again = retention.sweep(spark, {"again": dated._replace(rows=left)}, output, datetime(2025, 1, 31, 12))
+    assert rows_of(again)[0] == ("again", 26, 0, 26)
+
+
+def test_old_rows_expire_also_under_a_recent_date_or_none(spark, tmp_path, output):
+    rows = [(NEW_YEAR - 1, date(2025, 1, 9)), (NEW_YEAR, date(2025, 1, 9)), (-INF, None), (None, None)]
+    small_table(spark, rows, "time double, arrived date").write.parquet(f"{tmp_path}/late", partitionBy="arrived")
+    dataset = retention.Aged(spark.read.parquet(f"{tmp_path}/late"), "time", "arrived")
+    assert rows_of(retention.sweep(spark, {"raw": dataset}, output, datetime(2025, 1, 31)))[0] == ("raw", 4, 2, 2)
+    assert_same_rows(retention.retained_rows(dataset, f"{output}/raw"), rows[1::2])
+
+
 def test_a_resumed_audit_load_adds_only_what_is_missing(spark, awkward_dir, output):
     sources = [read_table(spark, awkward_dir, name) for name in ("prediction_log", "model_registry", "service_log")]
     load_audit_trail(spark, output, *(source.sample(0.5, seed=1) for source in sources))
