@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chainsieve import schemas
-from chainsieve.jobs import archive_rebuild, backfill, collection, history, retention
+from chainsieve.jobs import archive_rebuild, backfill, collection, history, retention, stored_profiles
 from chainsieve.jobs.audit import load_audit_trail
 from chainsieve.jobs.feature_run import RunSettings, run_features
 from chainsieve.jobs.first_model import build_first_model
@@ -159,7 +159,7 @@ def merge_history(spark: SparkSession, blocks: str, output: str, first_load: str
 
 def store_profiles(spark: SparkSession, transactions: str, output: str) -> None:
     """Store address and network profiles, which give requests their context when they are scored."""
-    history.store_profiles(_transactions(spark, transactions), output)
+    stored_profiles.store_profiles(_transactions(spark, transactions), output)
 
 
 def backfill_days(spark: SparkSession, transactions: str, output: str, dates: str = "") -> None:
@@ -360,7 +360,7 @@ def _transactions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _profiles(spark: SparkSession, path: str) -> History | None:
-    return history.load_profiles(spark, path) if path else None
+    return stored_profiles.load_profiles(spark, path) if path else None
 
 
 def _read_salt(path: str) -> bytes:

@@ -1,15 +1,13 @@
-"""The transaction history with one row per hash, and the profiles stored from it for later scoring."""
+"""The transaction history with one row per hash, which overlapping collections are merged into."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsieve import schemas
-from chainsieve.operators.profiles import FEATURE_WINDOW_HOURS, History, history_of
 from chainsieve.operators.validation import invalid_rows, valid_rows
-from chainsieve.session import cached, concurrently
+from chainsieve.session import cached
 from chainsieve.sources.chain_tables import quarantine_table, with_block_bucket
 from chainsieve.sources.stores import UpsertedTable
-from chainsieve.sources.tables import read_parquet
 
 FIRST_LOAD = 0
 
@@ -48,23 +46,6 @@ def merge_into_history(transactions: DataFrame, output: str) -> None:
     table.upsert(_admitted(transactions, output), _last_batch(table) + 1)
 
 
-def store_profiles(transactions: DataFrame, output: str, window_hours: float = FEATURE_WINDOW_HOURS) -> None:
-    """Write the address and network profiles of the valid transactions, for ``load_profiles``."""
-    history = history_of(valid_rows(transactions), window_hours)
-    concurrently(
-        transactions.sparkSession,
-        lambda: history.addresses.write.parquet(f"{output}/addresses"),
-        lambda: history.network.write.parquet(f"{output}/network"),
-    )
-
-
-def load_profiles(spark: SparkSession, path: str) -> History:
-    return History(
-        read_parquet(spark, f"{path}/addresses", schemas.ADDRESS_PROFILE),
-        read_parquet(spark, f"{path}/network", schemas.NETWORK_PROFILE),
-    )
-
-
 def _last_batch(table: UpsertedTable) -> int:
     return max(map(int, table.changes.partitions()), default=FIRST_LOAD)
 

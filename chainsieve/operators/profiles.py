@@ -20,6 +20,9 @@ from chainsieve.sources.workspace import stored
 # Frequencies are counts divided by this many hours, whatever time the rows span.
 FEATURE_WINDOW_HOURS = 24
 
+# Up to so many addresses are named to the scan of the profiles, and their one row each is broadcast.
+MAX_NAMED_ADDRESSES = 2_000
+
 # Ten trillion smaller values fit a decimal sum. Larger ones are summed apart, as doubles.
 _OUTSIZED_WEI = Decimal(10**25)
 
@@ -47,9 +50,13 @@ class History:
     by: Sequence[str] = ()
 
     def involving(self, transactions: DataFrame) -> "History":
-        """Just the addresses of some transactions. For a small batch, the profiles are then scanned, not shuffled."""
+        """Just the addresses of some transactions. The other profiles are not shuffled, and if bucketed, not read."""
         involved = transactions.select(F.explode(F.array("from_address", "to_address")).alias("address")).distinct()
-        return replace(self, addresses=self.addresses.join(involved, "address", "left_semi"))
+        named = involved.limit(MAX_NAMED_ADDRESSES + 1).toArrow()["address"]
+        if len(named) > MAX_NAMED_ADDRESSES:
+            return replace(self, addresses=self.addresses.join(involved, "address", "left_semi"))
+        chosen = self.addresses.where(F.col("address").isin(named.drop_null().to_pylist()))
+        return replace(self, addresses=chosen if self.by else F.broadcast(chosen))
 
 
 def is_contract_call(call_data: Column) -> Column:

@@ -7,7 +7,7 @@ from chainsieve.functions.rules import reasons, rule_score
 from chainsieve.jobs import backfill
 from chainsieve.jobs.collection import set_aside
 from chainsieve.jobs.feature_run import read_split_files, run_features
-from chainsieve.jobs.history import load_profiles, store_profiles
+from chainsieve.jobs.stored_profiles import load_profiles, store_profiles
 from chainsieve.operators import features, profiles, requests, risk, trailing
 from chainsieve.operators.validation import valid_rows
 from chainsieve.sources.tables import read_table

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsieve.jobs.first_model import build_first_model
-from chainsieve.jobs.history import load_profiles, store_profiles
 from chainsieve.jobs.scoring import score_requests
+from chainsieve.jobs.stored_profiles import load_profiles, store_profiles
 from chainsieve.ml import inspection, tuning
 from chainsieve.ml.model import FraudModel, fit_model
 from chainsieve.ml.training import Trained, train, train_on_outcomes, with_known_labels
