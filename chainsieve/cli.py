@@ -38,6 +38,7 @@ from chainsieve.streaming.address_profiles import address_profile_table, start_a
 from chainsieve.streaming.chain_monitor import start_chain_monitor
 from chainsieve.streaming.feature_refresh import REFRESH_SECONDS, keep_features_fresh, refresh_features
 from chainsieve.streaming.fraud_rate import fraud_rate_table, start_fraud_rate
+from chainsieve.streaming.health import SILENT_SECONDS, stream_health, watching
 from chainsieve.streaming.message_scoring import start_message_scoring
 from chainsieve.streaming.network_windows import network_window_table, start_network_windows
 from chainsieve.streaming.request_scoring import start_scoring_with_active_model
@@ -252,7 +253,8 @@ def score_stream(
     """Score requests as they land, always with the store's active model."""
     requests = stream_parquet(spark, landing, schemas.SCORING_REQUEST, archive=archive)
     seconds, context = UNTIL_CAUGHT_UP if once else interval, _profiles(spark, profiles)
-    start_scoring_with_active_model(requests, ModelStore(spark, store), output, seconds, context).awaitTermination()
+    with watching(spark, output):
+        start_scoring_with_active_model(requests, ModelStore(spark, store), output, seconds, context).awaitTermination()
 
 
 def stream(
@@ -267,7 +269,18 @@ def stream(
     """Follow a landing folder at an interval, or just catch up once."""
     schema, start = _STREAMS[name]
     rows = stream_parquet(spark, landing, schema, archive=archive)
-    start(rows, output, UNTIL_CAUGHT_UP if once else interval).awaitTermination()
+    with watching(spark, output):
+        start(rows, output, UNTIL_CAUGHT_UP if once else interval).awaitTermination()
+
+
+def health(spark: SparkSession, output: str, silent_seconds: float = SILENT_SECONDS) -> None:
+    """Report on the latest run of the stream that writes to a folder, and fail if it has died or fallen silent."""
+    latest = stream_health(spark, output, silent_seconds).orderBy("started_at", ascending=False).first()
+    if latest is None:
+        raise SystemExit(f"No stream has reported in {output}")
+    _print_json(latest.asDict())
+    if latest.status in ("failed", "silent"):
+        raise SystemExit(1)
 
 
 def export_table(spark: SparkSession, name: str, output: str, target: str) -> None:
@@ -298,6 +311,7 @@ COMMANDS = (
     score,
     score_stream,
     stream,
+    health,
     export_table,
 )
 

@@ -1,5 +1,7 @@
 """Listings and small text files on whichever file system a path names. Nothing here deletes."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -15,14 +17,15 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+    """The sorted names in a folder, but for hidden ones; none if it does not exist."""
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     # Joined in the JVM, thousands of names cost one call instead of several each.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
     listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+    names = (path.rpartition("/")[2] for path in listing.splitlines())
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -33,13 +36,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file, and fail if there is one already."""
-    system, location = locate(spark, path)
+    """Create a file, and fail if there is one already. It is written under a hidden name, so it appears whole."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    system, location = locate(spark, draft)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    move(spark, draft, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -23,6 +23,7 @@ from chainsieve.session import small_table
 from chainsieve.sources.chain_tables import BLOCKS_PER_PARTITION, with_block_bucket
 from chainsieve.sources.stores import PartitionedTable
 from chainsieve.sources.tables import read_parquet
+from chainsieve.streaming.callbacks import notify
 from chainsieve.streaming.runner import UNTIL_CAUGHT_UP, start_batches
 
 log = logging.getLogger(__name__)
@@ -41,7 +42,8 @@ def keep_features_fresh(
     """Refresh from a stream of blocks at once, and then at every interval until ``stop`` is set.
 
     Refreshes never overlap, and happen whether or not blocks have landed. ``on_refresh`` gets each one's
-    manifest, be its status ``success``, ``no_data`` or ``error``. Without an interval, there is just one.
+    manifest, be its status ``success``, ``no_data`` or ``error``. If it raises, that is logged and the next
+    refresh still runs. Without an interval, there is just one.
     """
     stop = stop or Event()
     while not stop.is_set():
@@ -51,8 +53,7 @@ def keep_features_fresh(
         except RunFailed as failure:
             log.error("A refresh failed, and the next will try again: %s", failure)
             manifest = failure.manifest
-        if on_refresh:
-            on_refresh(manifest)
+        notify(on_refresh, manifest)
         if interval_seconds is UNTIL_CAUGHT_UP:
             return
         stop.wait(began + interval_seconds - time.monotonic())

@@ -1,4 +1,4 @@
-"""What all streams share: a checkpoint in their output folder, and one micro-batch at a time."""
+"""What all streams share: the name of their output folder, a checkpoint in it, and one micro-batch at a time."""
 
 from collections.abc import Callable
 
@@ -23,7 +23,7 @@ def start_batches(
 
     The batch that was under way at a stop is handed over again, so ``handle`` must be idempotent.
     """
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
+    writer = stream.writeStream.queryName(output).outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
     if interval_seconds is UNTIL_CAUGHT_UP:
         writer = writer.trigger(availableNow=True)
     else:

@@ -92,6 +92,9 @@ def test_queries_audit_and_streams(spark, run, awkward_dir, tmp_path):
     run("stream fraud-rate IN/prediction_log.parquet OUT/rates --once")
     rates = fraud_rate_table(spark, f"{tmp_path}/rates").read()
     assert_same_rows(rates, run_sql(streams_sql.STREAM_FRAUD_RATE, awkward_dir))
+    assert json.loads(run("health OUT/rates"))["status"] == "stopped"
+    with pytest.raises(SystemExit, match="No stream"):
+        run("health OUT/trail")
     with pytest.raises(SystemExit):
         run("query no_such_query IN")
 
