@@ -9,7 +9,6 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -22,10 +21,12 @@ from chainsieve.jobs.audit import load_audit_trail
 from chainsieve.jobs.feature_run import RunSettings, run_features
 from chainsieve.jobs.first_model import build_first_model
 from chainsieve.jobs.scoring import score_requests
-from chainsieve.jobs.training import run_training, training_report
+from chainsieve.jobs.training import run_training, run_tuning, training_report
 from chainsieve.ml.mllib import RandomForest
-from chainsieve.ml.model import DEFAULT_ALGORITHM, Algorithm, choose_algorithm
+from chainsieve.ml.model import DEFAULT_ALGORITHM, choose_algorithm
+from chainsieve.ml.stages import Algorithm
 from chainsieve.ml.store import ModelStore
+from chainsieve.ml.tuning import FOLDS
 from chainsieve.operators import privacy
 from chainsieve.operators.blocks import LOOK_BACK_HOURS, block_transactions
 from chainsieve.operators.profiles import History
@@ -44,6 +45,7 @@ from chainsieve.streaming.network_windows import network_window_table, start_net
 from chainsieve.streaming.request_scoring import start_scoring_with_active_model
 from chainsieve.streaming.runner import BLOCK_SECONDS, UNTIL_CAUGHT_UP
 
+_FOREST = RandomForest().settings
 # For each stream that needs no model: what it reads and how it starts.
 _STREAMS = {
     "chain-monitor": (schemas.BLOCK, start_chain_monitor),
@@ -121,9 +123,9 @@ def first_model(
     test_share: float = TEST_SHARE,
     seed: int = SEED,
     algorithm: str = DEFAULT_ALGORITHM,
-    trees: int = RandomForest.trees,
-    max_depth: int = RandomForest.max_depth,
-    min_leaf_rows: int = RandomForest.min_leaf_rows,
+    trees: int = _FOREST.trees,
+    max_depth: int = _FOREST.max_depth,
+    min_leaf_rows: int = _FOREST.min_leaf_rows,
     registry: str = "",
     salt_file: str = "",
 ) -> None:
@@ -216,9 +218,9 @@ def train(
     algorithm: str = DEFAULT_ALGORITHM,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
-    trees: int = RandomForest.trees,
-    max_depth: int = RandomForest.max_depth,
-    min_leaf_rows: int = RandomForest.min_leaf_rows,
+    trees: int = _FOREST.trees,
+    max_depth: int = _FOREST.max_depth,
+    min_leaf_rows: int = _FOREST.min_leaf_rows,
     reason: str = "training run",
 ) -> None:
     """Train on feature CSV, then save, register, audit and activate the model in a model store."""
@@ -228,6 +230,22 @@ def train(
     training_report(models, model.version).show(truncate=False, vertical=True)
 
 
+def tune(
+    spark: SparkSession,
+    data_path: str,
+    store: str,
+    grid: str,
+    algorithm: str = DEFAULT_ALGORITHM,
+    folds: int = FOLDS,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+) -> None:
+    """Cross-validate a JSON grid of settings such as {"max_depth": [5, 10]}, and publish the best model."""
+    models = ModelStore(spark, store)
+    model, trials = run_tuning(models, data_path, json.loads(grid), algorithm, folds, test_share, seed)
+    _print_json({"model_version": model.version, "parameters": model.parameters, "trials": trials})
+
+
 def activate(spark: SparkSession, store: str, version: str, reason: str = "activated by hand") -> None:
     """Make a saved version the store's active model. Running scoring streams take it up."""
     ModelStore(spark, store).activate(version, reason)
@@ -307,6 +325,7 @@ COMMANDS = (
     encrypt,
     decrypt,
     train,
+    tune,
     activate,
     score,
     score_stream,
@@ -357,7 +376,7 @@ def _print_json(report: dict) -> None:
 def _algorithm(name: str, **settings: int) -> Algorithm:
     """The named algorithm, with those of the settings that it has."""
     algorithm = choose_algorithm(name)
-    return replace(algorithm, **{setting: value for setting, value in settings.items() if hasattr(algorithm, setting)})
+    return algorithm.with_settings(**{own: value for own, value in settings.items() if algorithm.hasParam(own)})
 
 
 def _landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from chainsieve.jobs.feature_run import CLEANED_FEATURES, DEFAULT_RUN, RunSettings, run_features
 from chainsieve.jobs.training import run_training
-from chainsieve.ml.model import DEFAULT_ALGORITHM, Algorithm
+from chainsieve.ml.model import DEFAULT_ALGORITHM
+from chainsieve.ml.stages import Algorithm
 from chainsieve.ml.store import ModelStore
 from chainsieve.ml.training import with_known_labels
 from chainsieve.operators.splitting import held_out_count

@@ -7,11 +7,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from chainsieve.jobs.feature_files import load_features
-from chainsieve.ml.model import DEFAULT_ALGORITHM, Algorithm, choose_algorithm, read_metadata
+from chainsieve.ml.model import DEFAULT_ALGORITHM, choose_algorithm, read_metadata
+from chainsieve.ml.stages import Algorithm
 from chainsieve.ml.store import ModelStore
-from chainsieve.ml.training import Trained, train
+from chainsieve.ml.training import Trained, train, with_known_labels
+from chainsieve.ml.tuning import FOLDS, Grid, Tuned, tune
 from chainsieve.operators.evaluation import COUNTS, RATES
-from chainsieve.operators.splitting import SEED, TEST_SHARE
+from chainsieve.operators.splitting import SEED, TEST_SHARE, train_test_split
 from chainsieve.schemas import DOUBLE, INT, LONG, STRING, record
 from chainsieve.session import small_table
 
@@ -45,6 +47,23 @@ def run_training(
     return Trained(model, rows)
 
 
+def run_tuning(
+    store: ModelStore,
+    data_path: str,
+    grid: Grid,
+    algorithm: Algorithm | str = DEFAULT_ALGORITHM,
+    folds: int = FOLDS,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+) -> Tuned:
+    """Like ``run_training``, with the settings that cross-validation on the train side alone finds best."""
+    rows = with_known_labels(train_test_split(load_features(store.spark, data_path), test_share, seed))
+    fitted, trials = tune(rows.where("split = 'train'"), grid, algorithm, folds, seed)
+    model = fitted.evaluated(rows)
+    store.publish(model, f"best of {len(trials)} settings")
+    return Tuned(model, trials)
+
+
 def training_report(store: ModelStore, version: str) -> DataFrame:
     """One row per side of the split, from the metadata that was saved with a model."""
     saved = read_metadata(store.spark, store.model_path(version))

@@ -5,19 +5,20 @@ the trees in parallel. The forest's size is fixed by its settings, so it travels
 A cut is uniform between the extremes of its input, so scaling the inputs changes no score.
 """
 
-import json
-from dataclasses import dataclass, replace
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import Model
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param.shared import HasFeaturesCol
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainsieve.functions.numeric import column
 from chainsieve.ml.batch_math import expected_depth, grow_isolation_tree, mean_depth, to_matrix
-from chainsieve.ml.preparation import INPUTS, TrainingSet
+from chainsieve.ml.preparation import INPUTS, drawn_inputs
+from chainsieve.ml.stages import Algorithm, Setting, Stage
 from chainsieve.operators.distributions import exact_quantile
 from chainsieve.operators.splitting import DRAW, uniform
-from chainsieve.sources import files
 from chainsieve.sources.workspace import checkpointed
 
 # A forest ranks rows but has no probabilities to be confident with.
@@ -26,60 +27,53 @@ NEUTRAL_CONFIDENCE = 0.5
 _TREE_PARTS = ("columns", "cuts", "depths")
 
 
-@dataclass(frozen=True)
-class IsolationForestModel:
-    """Trees as the rows of three matrices, and the score above which a row is an outlier."""
-
-    columns: np.ndarray
-    cuts: np.ndarray
-    depths: np.ndarray
-    sample_size: int
-    threshold: float = 1.0
+class IsolationForestModel(Stage, Model, HasFeaturesCol):
+    """Adds ``anomaly_score``, ``prediction`` and a neutral ``confidence``."""
 
-    ranking_column = "anomaly_score"
+    columns = Setting("for each tree, the input that each inner node cuts")
+    cuts = Setting("for each tree, the value at which each inner node cuts")
+    depths = Setting("for each tree, the expected depth of a row in each leaf")
+    sample_size = Setting("number of rows that each tree grew from")
+    threshold = Setting("score above which a row is an outlier", 1.0)
 
     def anomaly_score(self) -> Column:
         """Above 0 and at most 1; higher for rows that are easier to isolate."""
-        trees, usual_depth = (self.columns, self.cuts, self.depths), expected_depth(self.sample_size) or 1.0
+        trees = [np.array(self.getOrDefault(part)) for part in _TREE_PARTS]
+        usual_depth = expected_depth(self.settings.sample_size) or 1.0
 
         @F.arrow_udf("double")
         def isolation_score(inputs: pa.Array) -> pa.Array:
             return pa.array(2 ** (-mean_depth(to_matrix(inputs), *trees) / usual_depth))
 
-        return isolation_score(INPUTS)
+        return isolation_score(vector_to_array(column(self.getFeaturesCol())))
 
-    def classify(self, rows: DataFrame) -> DataFrame:
-        prediction = (F.col("anomaly_score") > self.threshold).cast("int")
-        scored = rows.withColumn("anomaly_score", self.anomaly_score())
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        prediction = (F.col("anomaly_score") > self.settings.threshold).cast("int")
+        scored = dataset.withColumn("anomaly_score", self.anomaly_score())
         return scored.withColumns({"prediction": prediction, "confidence": F.lit(NEUTRAL_CONFIDENCE)})
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        files.write_text(spark, f"{path}/forest.json", json.dumps(vars(self), default=np.ndarray.tolist))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "IsolationForestModel":
-        stored = json.loads(files.read_text(spark, f"{path}/forest.json"))
-        return cls(**stored | {part: np.array(stored[part]) for part in _TREE_PARTS})
 
-
-@dataclass(frozen=True)
-class IsolationForest:
-    """Settings of a forest that flags the ``contamination`` share of its training rows."""
-
-    trees: int = 100
-    sample_size: int = 256
-    contamination: float = 0.1
+class IsolationForest(Algorithm):
+    """Grows a forest from vectors of finite numbers. It needs no label."""
 
     name = "isolation_forest"
+    ranking_column = "anomaly_score"
+
+    trees = Setting("number of trees", 100)
+    sample_size = Setting("number of rows that each tree grows from", 256)
+    contamination = Setting("share of the training rows to flag", 0.1)
 
-    def fit(self, training: TrainingSet, seed: int) -> IsolationForestModel:
-        forest = self.grow(training, seed)
-        scores = checkpointed(training.rows.select(forest.anomaly_score().alias("anomaly_score")))
-        return replace(forest, threshold=exact_quantile(scores, "anomaly_score", 1 - self.contamination))
+    def _fit(self, dataset: DataFrame) -> IsolationForestModel:
+        forest = self._grow(drawn_inputs(dataset, self.getFeaturesCol(), self.getSeed()))
+        scores = checkpointed(dataset.select(forest.anomaly_score().alias("anomaly_score")))
+        return forest.copy({forest.threshold: exact_quantile(scores, "anomaly_score", 1 - self.settings.contamination)})
 
-    def grow(self, training: TrainingSet, seed: int) -> IsolationForestModel:
+    def _grow(self, rows: DataFrame) -> IsolationForestModel:
         """The trees alone, which can score rows but flag none."""
-        sample_size = min(self.sample_size, training.size)
+        size, seed = rows.count(), self.getSeed()
+        if not size:
+            raise ValueError("There are no rows to train on")
+        sample_size = min(self.settings.sample_size, size)
         height = max((sample_size - 1).bit_length(), 1)
 
         def grow_tree(key: tuple[pa.Scalar, ...], offered: pa.Table) -> pa.Table:
@@ -89,17 +83,19 @@ class IsolationForest:
             return pa.Table.from_pylist([{"tree": tree, **parts}])
 
         schema = "tree bigint, columns array<bigint>, cuts array<double>, depths array<double>"
-        grown = self._offers(training, seed).groupBy("tree").applyInArrow(grow_tree, schema).toArrow().sort_by("tree")
-        return IsolationForestModel(*(to_matrix(grown[part]) for part in _TREE_PARTS), sample_size)
+        grown = self._offers(rows, size).groupBy("tree").applyInArrow(grow_tree, schema).toArrow().sort_by("tree")
+        trees = grown.select(_TREE_PARTS).to_pydict()
+        return IsolationForestModel(featuresCol=self.getFeaturesCol(), sample_size=sample_size, **trees)
 
-    def _offers(self, training: TrainingSet, seed: int) -> DataFrame:
+    def _offers(self, rows: DataFrame, size: int) -> DataFrame:
         """For each tree, random rows enough to be sure of its sample, which is those with the lowest tickets.
 
         Every tree draws from the whole table, independently. That costs a hash per row and tree, within
         the scan, and only the offers are shuffled.
         """
+        settings = self.settings
         return (
-            training.rows.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(self.trees))))
-            .select("tree", uniform(F.lit(seed), F.col("tree"), F.col(DRAW)).alias("ticket"), INPUTS)
-            .where(F.col("ticket") < (2 * self.sample_size + 100) / training.size)
+            rows.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(settings.trees))))
+            .select("tree", uniform(F.lit(settings.seed), F.col("tree"), F.col(DRAW)).alias("ticket"), INPUTS)
+            .where(F.col("ticket") < (2 * settings.sample_size + 100) / size)
         )

@@ -5,23 +5,25 @@ Each row is described by its similarity to a fixed number of landmark rows (Will
 that on all rows. Probabilities come from a sigmoid over the margin (Platt, 1999).
 """
 
-import json
 import logging
 import math
-from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Model
 from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param.shared import HasFeaturesCol
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainsieve.functions.numeric import column
 from chainsieve.ml.batch_math import radial_kernel, to_lists, to_matrix
-from chainsieve.ml.preparation import INPUTS, TrainingSet
+from chainsieve.ml.preparation import INPUTS, drawn_inputs
+from chainsieve.ml.stages import Algorithm, Setting, Stage
 from chainsieve.operators.splitting import DRAW
 from chainsieve.session import cached
-from chainsieve.sources import files
 
 log = logging.getLogger(__name__)
 
@@ -31,63 +33,49 @@ _SMALLEST_EIGENVALUE = 1e-8
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-@dataclass(frozen=True)
-class KernelSvmModel:
-    """Weighted landmarks that give the margin, and the sigmoid that turns it into a probability."""
+class KernelSvmModel(Stage, Model, HasFeaturesCol):
+    """Adds the ``margin``, the ``prediction`` that is its sign, and a probability of fraud as ``confidence``."""
 
-    landmarks: np.ndarray
-    weights: np.ndarray
-    intercept: float
-    gamma: float
-    slope: float = 1.0
-    offset: float = 0.0
-
-    ranking_column = "margin"
+    landmarks = Setting("inputs of each landmark row")
+    weights = Setting("what full similarity to each landmark adds to the margin")
+    intercept = Setting("margin of a row that is far from all landmarks")
+    gamma = Setting("how fast similarity falls with the squared distance")
+    slope = Setting("rise of the log odds of fraud with the margin", 1.0)
+    offset = Setting("log odds of fraud at a margin of 0", 0.0)
 
     def margin(self) -> Column:
         """The signed decision value, positive on the side of fraud."""
-        landmarks, weights, gamma = self.landmarks, self.weights, self.gamma
+        fitted = self.settings
+        landmarks, weights, gamma = np.array(fitted.landmarks), np.array(fitted.weights), fitted.gamma
 
         @F.arrow_udf("double")
         def kernel_sum(inputs: pa.Array) -> pa.Array:
             return pa.array(radial_kernel(to_matrix(inputs), landmarks, gamma) @ weights)
 
-        return kernel_sum(INPUTS) + self.intercept
+        return kernel_sum(vector_to_array(column(self.getFeaturesCol()))) + fitted.intercept
 
-    def classify(self, rows: DataFrame) -> DataFrame:
+    def _transform(self, dataset: DataFrame) -> DataFrame:
         margin = F.col("margin")
-        confidence = 1 / (1 + F.exp(-(self.slope * margin + self.offset)))
-        scored = rows.withColumn("margin", self.margin())
+        confidence = 1 / (1 + F.exp(-(self.settings.slope * margin + self.settings.offset)))
+        scored = dataset.withColumn("margin", self.margin())
         return scored.withColumns({"prediction": (margin > 0).cast("int"), "confidence": confidence})
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        files.write_text(spark, f"{path}/svm.json", json.dumps(vars(self), default=np.ndarray.tolist))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "KernelSvmModel":
-        stored = json.loads(files.read_text(spark, f"{path}/svm.json"))
-        return cls(**stored | {part: np.array(stored[part]) for part in ("landmarks", "weights")})
-
-
-@dataclass(frozen=True)
-class KernelSvm:
-    """Settings of the machine. More ``landmarks`` bring it closer to the exact kernel.
-
-    The fit ends once twenty iterations together lower the loss by less than ``tolerance`` of its
-    starting value. Reaching ``max_iterations`` first is logged as a warning.
-    """
 
-    cost: float = 1.0
-    landmarks: int = 128
-    tolerance: float = 1e-4
-    max_iterations: int = 1_000
+class KernelSvm(Algorithm):
+    """Fits the machine to vectors of finite numbers. Not converging within ``max_iterations`` is logged."""
 
     name = "svm"
+    ranking_column = "margin"
+
+    cost = Setting("weight of the summed hinge loss against half the squared weights", 1.0)
+    landmarks = Setting("number of landmark rows; more come closer to the exact kernel", 128)
+    tolerance = Setting("the fit ends once twenty iterations lower the loss by less than this share of the first", 1e-4)
+    max_iterations = Setting("limit on the iterations", 1_000)
 
-    def fit(self, training: TrainingSet, seed: int) -> KernelSvmModel:
-        # One over the inputs' total variance, to which each scaled input that varies adds 1.
-        gamma = 1 / max(sum(prepared.deviation > 0 for prepared in training.preparation.inputs), 1)
-        landmarks = self._choose_landmarks(training)
+    def _fit(self, dataset: DataFrame) -> KernelSvmModel:
+        settings, rows = self.settings, drawn_inputs(dataset, self.getFeaturesCol(), self.getSeed(), "label")
+        size, variance = _size_and_variance(dataset, column(self.getFeaturesCol()))
+        gamma, landmarks = 1 / (variance or 1), self._choose_landmarks(rows)
         eigenvalues, eigenvectors = np.linalg.eigh(radial_kernel(landmarks, landmarks, gamma))
         kept = eigenvalues > _SMALLEST_EIGENVALUE
         whitening = eigenvectors[:, kept] / np.sqrt(eigenvalues[kept])
@@ -96,25 +84,35 @@ class KernelSvm:
         def embed(inputs: pa.Array) -> pa.Array:
             return to_lists(radial_kernel(to_matrix(inputs), landmarks, gamma) @ whitening)
 
-        penalty = 1 / (self.cost * training.size)
-        machine = LinearSVC(regParam=penalty, maxIter=self.max_iterations, tol=self.tolerance, standardization=False)
-        embedded = training.rows.select(array_to_vector(embed(INPUTS)).alias("features"), "label")
+        penalty, limit = 1 / (settings.cost * size), settings.max_iterations
+        machine = LinearSVC(regParam=penalty, maxIter=limit, tol=settings.tolerance, standardization=False)
+        embedded = rows.select(array_to_vector(embed(INPUTS)).alias("features"), "label")
         linear = machine.fit(embedded.withMetadata("label", _TWO_CLASSES))
-        if linear.summary().totalIterations >= self.max_iterations:
-            log.warning("The support-vector machine had not converged after %d iterations", self.max_iterations)
-        model = KernelSvmModel(landmarks, whitening @ linear.coefficients.toArray(), linear.intercept, gamma)
-        slope, offset = _fit_sigmoid(training.rows.select(model.margin().alias("margin"), "label"), training.size)
-        return replace(model, slope=slope, offset=offset)
+        if linear.summary().totalIterations >= limit:
+            log.warning("The support-vector machine had not converged after %d iterations", limit)
+        model = KernelSvmModel(
+            featuresCol=self.getFeaturesCol(),
+            landmarks=landmarks.tolist(),
+            weights=(whitening @ linear.coefficients.toArray()).tolist(),
+            intercept=linear.intercept,
+            gamma=gamma,
+        )
+        slope, offset = _fit_sigmoid(dataset.select(model.margin().alias("margin"), "label"), size)
+        return model.copy({model.slope: slope, model.offset: offset})
 
-    def _choose_landmarks(self, training: TrainingSet) -> np.ndarray:
+    def _choose_landmarks(self, rows: DataFrame) -> np.ndarray:
         """Random rows, half from each class, since the boundary runs close to the rare one."""
-        honest, fraudulent = (
-            training.rows.where(F.col("label") == label).orderBy(DRAW).limit(math.ceil(self.landmarks / 2))
-            for label in (0, 1)
-        )
+        half = math.ceil(self.settings.landmarks / 2)
+        honest, fraudulent = (rows.where(F.col("label") == label).orderBy(DRAW).limit(half) for label in (0, 1))
         return to_matrix(honest.unionByName(fraudulent).toArrow().sort_by(DRAW)[INPUTS])
 
 
+def _size_and_variance(rows: DataFrame, vector: Column) -> tuple[int, float]:
+    """The number of rows and their inputs' total variance, cut to digits that no order of summing changes."""
+    size, variances = rows.select(Summarizer.metrics("count", "variance").summary(vector)).first()[0]
+    return size, float(f"{variances.toArray().sum() * (size - 1) / size:.9g}")
+
+
 def _fit_sigmoid(margins: DataFrame, size: int) -> tuple[float, float]:
     """Slope and offset of the log odds of fraud. The slope is never negative."""
     with cached(margins):

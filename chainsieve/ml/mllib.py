@@ -1,112 +1,93 @@
 """The algorithms that MLlib provides, set up for fraud labels."""
 
-from dataclasses import dataclass
+from abc import abstractmethod
 
-from pyspark.ml import Pipeline, PipelineModel, classification
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Estimator, Transformer, classification
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsieve.ml.preparation import INPUTS, TrainingSet
+from chainsieve.ml.stages import Algorithm, Setting, Stage
 
 FRAUD_PROBABILITY_ABOVE = 0.5
 
-_COLUMNS = {
-    "featuresCol": "_vector",
-    "rawPredictionCol": "_raw",
-    "probabilityCol": "_probability",
-    "predictionCol": "_class",
-}
+_OUTPUTS = {"rawPredictionCol": "_raw", "probabilityCol": "_probability", "predictionCol": "_class"}
 
 
-@dataclass(frozen=True)
-class MllibModel:
-    """A fitted MLlib classifier that gives probabilities."""
+class FraudVerdict(Stage, Transformer):
+    """Replaces a classifier's outputs by ``confidence``, its probability of fraud, and ``prediction``."""
 
-    fitted: PipelineModel
+    threshold = Setting("probability above which a row is flagged", FRAUD_PROBABILITY_ABOVE)
 
-    ranking_column = "confidence"
-
-    @classmethod
-    def fit(cls, classifier: classification.ProbabilisticClassifier, training: TrainingSet) -> "MllibModel":
-        wired = classifier.copy({classifier.getParam(param): name for param, name in _COLUMNS.items()})
-        return cls(Pipeline(stages=[wired]).fit(_with_vector(training.rows)))
-
-    @property
-    def model(self) -> classification.ProbabilisticClassificationModel:
-        return self.fitted.stages[0]
-
-    def classify(self, rows: DataFrame) -> DataFrame:
+    def _transform(self, dataset: DataFrame) -> DataFrame:
         # A model that never saw fraud may give no probability for it.
         fraud_probability = F.zeroifnull(F.get(vector_to_array(F.col("_probability")), 1))
         return (
-            self.fitted.transform(_with_vector(rows))
-            .withColumn("confidence", fraud_probability)
-            .withColumn("prediction", (F.col("confidence") > FRAUD_PROBABILITY_ABOVE).cast("int"))
-            .drop(*_COLUMNS.values())
+            dataset.withColumn("confidence", fraud_probability)
+            .withColumn("prediction", (F.col("confidence") > self.settings.threshold).cast("int"))
+            .drop(*_OUTPUTS.values())
         )
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        self.fitted.save(path)
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "MllibModel":
-        return cls(PipelineModel.load(path))
+class MllibAlgorithm(Algorithm):
+    """Fits one of MLlib's classifiers that give probabilities, and returns MLlib's own model."""
 
+    def stages(self) -> list[Estimator | Transformer]:
+        return [self, FraudVerdict()]
 
-@dataclass(frozen=True)
-class RandomForest:
-    """Settings of a random forest. ``max_bins`` limits the cut points that are tried per input."""
+    def _fit(self, dataset: DataFrame) -> classification.ProbabilisticClassificationModel:
+        classifier, columns = self._classifier_for(dataset), _OUTPUTS | {"featuresCol": self.getFeaturesCol()}
+        return classifier.fit(dataset, {classifier.getParam(param): name for param, name in columns.items()})
 
-    trees: int = 100
-    max_depth: int = 10
-    min_leaf_rows: int = 1
-    max_bins: int = 64
+    @abstractmethod
+    def _classifier_for(self, dataset: DataFrame) -> classification.ProbabilisticClassifier:
+        """The classifier with this algorithm's settings."""
+
+
+class RandomForest(MllibAlgorithm):
+    """A random forest that tries the square root of the number of inputs at each node."""
 
     name = "random_forest"
 
-    def fit(self, training: TrainingSet, seed: int) -> MllibModel:
-        forest = classification.RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            maxBins=self.max_bins,
+    trees = Setting("number of trees", 100)
+    max_depth = Setting("limit on the depth of a tree", 10)
+    min_leaf_rows = Setting("fewest training rows in a leaf", 1)
+    max_bins = Setting("limit on the cut points that are tried per input", 64)
+    cache_node_ids = Setting("whether executors keep each row's node in each tree instead of finding it anew", False)
+
+    def _classifier_for(self, dataset: DataFrame) -> classification.RandomForestClassifier:
+        settings = self.settings
+        return classification.RandomForestClassifier(
+            numTrees=settings.trees,
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxBins=settings.max_bins,
+            cacheNodeIds=settings.cache_node_ids,
             featureSubsetStrategy="sqrt",
-            seed=seed,
+            seed=settings.seed,
         )
-        return MllibModel.fit(forest, training)
-
 
-@dataclass(frozen=True)
-class LogisticRegression:
-    """Settings of the model that minimises ``cost`` times the summed log loss plus half the squared weights."""
 
-    cost: float = 1.0
-    max_iterations: int = 1000
+class LogisticRegression(MllibAlgorithm):
+    """The linear model with a log loss and a penalty on its squared weights."""
 
     name = "logistic_regression"
 
-    def fit(self, training: TrainingSet, seed: int) -> MllibModel:
+    cost = Setting("weight of the summed log loss against half the squared weights", 1.0)
+    max_iterations = Setting("limit on the iterations", 1_000)
+
+    def _classifier_for(self, dataset: DataFrame) -> classification.LogisticRegression:
         # MLlib averages the loss, so the penalty is divided by the number of rows as well.
-        regression = classification.LogisticRegression(
-            regParam=1 / (self.cost * training.size), maxIter=self.max_iterations, standardization=False
-        )
-        return MllibModel.fit(regression, training)
+        penalty, limit = 1 / (self.settings.cost * dataset.count()), self.settings.max_iterations
+        return classification.LogisticRegression(regParam=penalty, maxIter=limit, standardization=False)
 
 
-@dataclass(frozen=True)
-class CustomClassifier:
+class CustomClassifier(MllibAlgorithm):
     """Any other MLlib classifier that gives probabilities, with the settings and seed that it has."""
 
-    classifier: classification.ProbabilisticClassifier
-
-    @property
-    def name(self) -> str:
-        return type(self.classifier).__name__
-
-    def fit(self, training: TrainingSet, seed: int) -> MllibModel:
-        return MllibModel.fit(self.classifier, training)
-
+    def __init__(self, classifier: classification.ProbabilisticClassifier):
+        super().__init__()
+        self.name, self._classifier = type(classifier).__name__, classifier
 
-def _with_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_vector", array_to_vector(F.col(INPUTS)))
+    def _classifier_for(self, dataset: DataFrame) -> classification.ProbabilisticClassifier:
+        return self._classifier

@@ -1,50 +1,27 @@
-"""A fraud model as one unit: input preparation, a fitted classifier and what is known about both."""
+"""A fraud model as one unit: an MLlib pipeline of input preparation and a classifier, and what is known about it."""
 
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
-from typing import Protocol
 
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsieve.functions.times import processing_time, time_label, utc_now
-from chainsieve.ml.isolation_forest import IsolationForest, IsolationForestModel
-from chainsieve.ml.kernel_svm import KernelSvm, KernelSvmModel
-from chainsieve.ml.mllib import LogisticRegression, MllibModel, RandomForest
-from chainsieve.ml.preparation import INPUTS, Preparation, TrainingSet, training_set
+from chainsieve.ml.isolation_forest import IsolationForest
+from chainsieve.ml.kernel_svm import KernelSvm
+from chainsieve.ml.mllib import LogisticRegression, RandomForest
+from chainsieve.ml.preparation import INPUTS, InputPreparer, Preparation, TrainingSet, training_set
+from chainsieve.ml.stages import Algorithm
 from chainsieve.operators.evaluation import metrics_with_auc
 from chainsieve.operators.splitting import SEED
 from chainsieve.sources import files
 
-ALGORITHMS = {settings.name: settings for settings in (RandomForest, LogisticRegression, KernelSvm, IsolationForest)}
+ALGORITHMS = {kind.name: kind for kind in (RandomForest, LogisticRegression, KernelSvm, IsolationForest)}
 DEFAULT_ALGORITHM = RandomForest.name
 
-_CLASSIFIERS = {kind.__name__: kind for kind in (MllibModel, KernelSvmModel, IsolationForestModel)}
-_PLAIN_METADATA = ("algorithm", "parameters", "version", "train_samples", "metrics", "training_seconds")
-
-
-class Classifier(Protocol):
-    """A fitted algorithm. ``ranking_column`` is its output that best orders rows by suspicion."""
-
-    ranking_column: str
-
-    def classify(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` and ``confidence`` to rows with prepared inputs."""
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write everything that ``classify`` needs into a new folder."""
-
-
-class Algorithm(Protocol):
-    """The settings of a way to learn."""
-
-    name: str
-
-    def fit(self, training: TrainingSet, seed: int) -> Classifier:
-        """Learn from the prepared rows."""
-
 
 @dataclass(frozen=True)
 class FraudModel:
@@ -55,11 +32,34 @@ class FraudModel:
     version: str
     training_date: datetime
     train_samples: int
-    preparation: Preparation
-    classifier: Classifier
+    pipeline: PipelineModel
+    ranking_column: str
     metrics: Mapping[str, Mapping] = field(default_factory=dict)
     training_seconds: float | None = None
 
+    @classmethod
+    def of(cls, pipeline: PipelineModel, algorithm: Algorithm, train_samples: int, began: datetime) -> "FraudModel":
+        """A ``fraud_pipeline`` that has just been fitted, as a new version."""
+        now = utc_now()
+        return cls(
+            algorithm=algorithm.name,
+            parameters=vars(algorithm.settings),
+            version=time_label(now),
+            training_date=now,
+            train_samples=train_samples,
+            pipeline=pipeline,
+            ranking_column=algorithm.ranking_column,
+            training_seconds=(now - began).total_seconds(),
+        )
+
+    @property
+    def preparation(self) -> Preparation:
+        return self.pipeline.stages[0].preparation
+
+    @property
+    def classifier(self) -> Model:
+        return self.pipeline.stages[1]
+
     @property
     def feature_names(self) -> list[str]:
         return self.preparation.names
@@ -69,7 +69,7 @@ class FraudModel:
 
         No row depends on another and nothing is shuffled, so this works on streams too.
         """
-        classified = self.classifier.classify(self.preparation.with_inputs(features))
+        classified = self.pipeline.transform(features)
         return classified.drop(INPUTS).withColumns(
             {
                 "is_fraud": F.col("prediction") == 1,
@@ -80,31 +80,26 @@ class FraudModel:
 
     def evaluated(self, rows: DataFrame) -> "FraudModel":
         """The same model with its ``metrics`` on rows that have a ``label`` and a ``split``."""
-        measured = metrics_with_auc(self.predict(rows), ["split"], self.classifier.ranking_column)
+        measured = metrics_with_auc(self.predict(rows), ["split"], self.ranking_column)
         return replace(self, metrics={row["split"]: row.asDict() for row in measured.collect()})
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model into a new folder. The metadata comes last, so a partial one never loads."""
+        """Write the model into a new folder. The metadata comes last, so a partial one never loads.
+
+        ``PipelineModel.load`` reads ``<path>/pipeline`` by itself.
+        """
         if files.exists(spark, path):
             raise FileExistsError(f"A model cannot be saved over {path}")
-        self.preparation.save(spark, path)
-        self.classifier.save(spark, f"{path}/classifier")
-        metadata = {name: getattr(self, name) for name in _PLAIN_METADATA} | {
-            "training_date": self.training_date.isoformat(),
-            "feature_names": self.feature_names,
-            "classifier": type(self.classifier).__name__,
-        }
-        files.write_text(spark, f"{path}/model.json", json.dumps(metadata, indent=2, default=str))
+        self.pipeline.write().session(spark).save(f"{path}/pipeline")
+        metadata = {name: value for name, value in vars(self).items() if name != "pipeline"}
+        text = json.dumps(metadata | {"feature_names": self.feature_names}, indent=2, default=str)
+        files.write_text(spark, f"{path}/model.json", text)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FraudModel":
-        metadata = read_metadata(spark, path)
-        return cls(
-            **{name: metadata.get(name) for name in _PLAIN_METADATA},
-            training_date=datetime.fromisoformat(metadata["training_date"]),
-            preparation=Preparation.load(spark, path),
-            classifier=_CLASSIFIERS[metadata["classifier"]].load(spark, f"{path}/classifier"),
-        )
+        metadata = {name: value for name, value in read_metadata(spark, path).items() if name != "feature_names"}
+        metadata["training_date"] = datetime.fromisoformat(metadata["training_date"])
+        return cls(**metadata, pipeline=PipelineModel.read().session(spark).load(f"{path}/pipeline"))
 
 
 def read_metadata(spark: SparkSession, path: str) -> dict:
@@ -123,6 +118,12 @@ def choose_algorithm(algorithm: Algorithm | str) -> Algorithm:
     return ALGORITHMS[algorithm]()
 
 
+def fraud_pipeline(algorithm: Algorithm, inputs: Sequence[str] | None = None) -> Pipeline:
+    """The unfitted stages from feature rows, with their gaps, to ``prediction`` and ``confidence``."""
+    preparer = InputPreparer(featuresCol=INPUTS, inputs=inputs)
+    return Pipeline(stages=[preparer, *algorithm.with_settings(featuresCol=INPUTS).stages()])
+
+
 def fit_model(
     rows: DataFrame,
     algorithm: Algorithm | str = DEFAULT_ALGORITHM,
@@ -136,14 +137,5 @@ def fit_model(
 
 def fit_prepared(training: TrainingSet, algorithm: Algorithm, seed: int = SEED) -> FraudModel:
     """Fit a model to a training set, which several fits may share."""
-    began, classifier, now = utc_now(), algorithm.fit(training, seed), utc_now()
-    return FraudModel(
-        algorithm=algorithm.name,
-        parameters=vars(algorithm) | {"seed": seed},
-        version=time_label(now),
-        training_date=now,
-        train_samples=training.size,
-        preparation=training.preparation,
-        classifier=classifier,
-        training_seconds=(now - began).total_seconds(),
-    )
+    began, seeded = utc_now(), algorithm.with_settings(seed=seed)
+    return FraudModel.of(fraud_pipeline(seeded, training.inputs).fit(training.rows), seeded, training.size, began)

@@ -6,11 +6,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param.shared import HasFeaturesCol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from chainsieve.functions.numeric import column, numeric_columns, ratio
+from chainsieve.ml.stages import Setting, Stage
 from chainsieve.operators.cleaning import Fill, filled, median_fills
 from chainsieve.operators.distributions import Distribution, Moments, describe_columns
 from chainsieve.operators.splitting import DRAW, SEED, uniform, with_draws
@@ -18,7 +22,7 @@ from chainsieve.schemas import DOUBLE, IDENTIFIERS, record
 from chainsieve.sources import files
 from chainsieve.sources.workspace import checkpointed
 
-# The array of prepared inputs that every algorithm reads.
+# The prepared inputs of a row, under a name that none of its own columns has.
 INPUTS = "_inputs"
 
 _NEVER_INPUTS = (*IDENTIFIERS, "risk_score", "label", "fold", DRAW)
@@ -58,16 +62,14 @@ class Preparation:
         """Each input filled and standardised, as a column of its own name."""
         return [_standard_score(column(name), *map(F.lit, statistics)).alias(name) for name, *statistics in self.inputs]
 
-    def with_inputs(self, rows: DataFrame) -> DataFrame:
-        """Add ``INPUTS``, the same values as one array, leaving the rows' own columns as they are."""
-        if absent := [name for name in self.names if name not in rows.columns]:
-            raise ValueError(f"The rows lack the model inputs {', '.join(absent)}")
+    def vector(self) -> Column:
+        """The same values as one MLlib vector."""
         # One expression over a constant array keeps the plan that every task of every pass carries small.
         names = PreparedInput._fields[1:]
         statistics = F.from_json(F.lit(self._to_json()), ArrayType(record(**dict.fromkeys(names, DOUBLE))))
         values = F.array(*(column(name).cast(DOUBLE) for name in self.names))
         scores = F.zip_with(values, statistics, lambda value, own: _standard_score(value, *map(own.getField, names)))
-        return rows.withColumn(INPUTS, scores)
+        return array_to_vector(scores)
 
     def save(self, spark: SparkSession, path: str) -> None:
         files.write_text(spark, f"{path}/preparation.json", self._to_json())
@@ -81,13 +83,37 @@ class Preparation:
         return json.dumps([prepared._asdict() for prepared in self.inputs], indent=2)
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Rows with ``INPUTS``, a uniform ``DRAW`` and, if they had one, their ``label``."""
+class InputPreparer(Stage, Estimator, HasFeaturesCol):
+    """The pipeline stage that fits a ``Preparation``."""
+
+    inputs = Setting("names of the input columns; by default all numeric ones that are no target")
+
+    def _fit(self, dataset: DataFrame) -> "InputPreparerModel":
+        fitted = Preparation.fit(dataset, self.settings.inputs)
+        return InputPreparerModel(featuresCol=self.getFeaturesCol(), statistics=fitted.inputs)
+
+
+class InputPreparerModel(Stage, Model, HasFeaturesCol):
+    """Adds the filled and standardised inputs as one vector, and leaves the rows' own columns as they are."""
+
+    statistics = Setting("for each input, the fields of a PreparedInput")
+
+    @property
+    def preparation(self) -> Preparation:
+        return Preparation([PreparedInput(*fields) for fields in self.settings.statistics])
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        if absent := [name for name in self.preparation.names if name not in dataset.columns]:
+            raise ValueError(f"The rows lack the model inputs {', '.join(absent)}")
+        return dataset.withColumn(self.getFeaturesCol(), self.preparation.vector())
+
+
+class TrainingSet(NamedTuple):
+    """Rows with the ``inputs``, a uniform ``DRAW`` and, if they had them, their ``label`` and ``fold``."""
 
     rows: DataFrame
     size: int
-    preparation: Preparation
+    inputs: list[str]
 
 
 def model_inputs(features: DataFrame) -> list[str]:
@@ -96,17 +122,12 @@ def model_inputs(features: DataFrame) -> list[str]:
 
 
 def training_set(rows: DataFrame, inputs: Sequence[str] | None = None, seed: int = SEED) -> TrainingSet:
-    """Lay rows out and prepare them for fitting."""
-    inputs = model_inputs(rows) if inputs is None else list(inputs)
-    return prepared_set(*laid_out(rows, inputs, seed), inputs)
-
-
-def laid_out(rows: DataFrame, inputs: Sequence[str], seed: int = SEED) -> tuple[DataFrame, int]:
     """Store rows in a random order that only they and the seed decide, and count them.
 
     Learners sample by position. A fixed layout makes a model repeatable however its input was
     stored, and lets a lost partition come back with the same samples.
     """
+    inputs = model_inputs(rows) if inputs is None else list(inputs)
     if not inputs:
         raise ValueError("There are no numeric columns to train on")
     carried = [name for name in ("label", "fold", DRAW) if name in rows.columns]
@@ -116,15 +137,14 @@ def laid_out(rows: DataFrame, inputs: Sequence[str], seed: int = SEED) -> tuple[
         raise ValueError("There are no rows to train on")
     # One side of a split holds only part of the range of draws, so they are mixed once more.
     mixed = drawn.withColumn(DRAW, uniform(F.col(DRAW)))
-    return checkpointed(mixed.repartition(_partitions_for(size), DRAW).sortWithinPartitions(DRAW)), size
+    laid_out = mixed.repartition(_partitions_for(size), DRAW).sortWithinPartitions(DRAW)
+    return TrainingSet(checkpointed(laid_out), size, inputs)
 
 
-def prepared_set(rows: DataFrame, size: int, inputs: Sequence[str]) -> TrainingSet:
-    """Fit the fill values and scaling to ``size`` rows that are ``laid_out``, or to a part of such rows."""
-    if not size:
-        raise ValueError("There are no rows to train on")
-    preparation = Preparation.fit(rows, inputs)
-    return TrainingSet(preparation.with_inputs(rows).drop(*inputs), size, preparation)
+def drawn_inputs(dataset: DataFrame, vector_column: str, seed: int, *further: str) -> DataFrame:
+    """Each row's vector as the array ``INPUTS``, any ``further`` columns, and a ``DRAW``: its own, or a new one."""
+    kept = [*further, DRAW] if DRAW in dataset.columns else further
+    return with_draws(dataset.select(vector_to_array(column(vector_column)).alias(INPUTS), *kept), seed)
 
 
 def _partitions_for(size: int) -> int:

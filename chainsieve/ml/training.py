@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from chainsieve.functions.rules import risk_label
 from chainsieve.ml.isolation_forest import IsolationForest
-from chainsieve.ml.model import DEFAULT_ALGORITHM, Algorithm, FraudModel, choose_algorithm, fit_model
+from chainsieve.ml.model import DEFAULT_ALGORITHM, FraudModel, choose_algorithm, fit_model
 from chainsieve.ml.preparation import model_inputs
+from chainsieve.ml.stages import Algorithm
 from chainsieve.operators.lookups import lookup
 from chainsieve.operators.risk import features_with_outcomes
 from chainsieve.operators.splitting import SEED, TEST_SHARE, train_test_split, with_draws

@@ -1,47 +1,101 @@
-"""Choosing an algorithm's settings by cross-validation."""
+"""Choosing an algorithm's settings by cross-validation of its whole pipeline.
+
+The rows are dealt into folds of exact sizes and laid out once. Fill values and scaling are part of the pipeline, so
+they are fitted anew without each fold.
+"""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from functools import partial
 from itertools import product
 from statistics import fmean
+from typing import NamedTuple
 
+from pyspark.ml import Pipeline
+from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from chainsieve.ml.model import DEFAULT_ALGORITHM, Algorithm, choose_algorithm, fit_prepared
-from chainsieve.ml.preparation import laid_out, model_inputs, prepared_set
+from chainsieve.functions.times import utc_now
+from chainsieve.ml.model import DEFAULT_ALGORITHM, FraudModel, choose_algorithm, fraud_pipeline
+from chainsieve.ml.preparation import TrainingSet, training_set
+from chainsieve.ml.stages import Algorithm, Setting, Stage
 from chainsieve.ml.training import with_known_labels
 from chainsieve.operators.evaluation import metrics_with_auc
 from chainsieve.operators.splitting import SEED, with_draws, with_folds
 from chainsieve.schemas import BOOLEAN, DOUBLE, INT, LONG, record
 from chainsieve.session import concurrently, small_table
 
+FOLDS = 5
+
+# For each setting to vary, the values to try.
+Grid = Mapping[str, Sequence[float]]
+
+
+class ExactAuc(Stage, Evaluator):
+    """The exact area under the ROC curve. With a single label all models are alike, and get 0.5."""
+
+    score = Setting("column that orders the rows", "confidence")
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        auc = metrics_with_auc(dataset, score=self.settings.score).first().auc
+        return 0.5 if auc is None else auc
+
+
+class Tuned(NamedTuple):
+    """The model with the best settings, and each combination that was tried, with its ``mean_auc`` and ``auc_std``."""
+
+    model: FraudModel
+    trials: list[dict]
+
+
+def tune(
+    features: DataFrame,
+    grid: Grid,
+    algorithm: Algorithm | str = DEFAULT_ALGORITHM,
+    folds: int = FOLDS,
+    seed: int = SEED,
+) -> Tuned:
+    """Let MLlib's ``CrossValidator`` choose the combination with the best mean AUC, and fit that to all rows."""
+    began, algorithm, combinations = utc_now(), choose_algorithm(algorithm).with_settings(seed=seed), _combine(grid)
+    rows, size, inputs = _in_folds(features, folds, seed)
+    validator = CrossValidator(
+        estimator=fraud_pipeline(algorithm, inputs),
+        estimatorParamMaps=[_param_map(algorithm, settings) for settings in combinations],
+        evaluator=ExactAuc(score=algorithm.ranking_column),
+        numFolds=folds,
+        foldCol="fold",
+        parallelism=len(combinations),
+    )
+    found = validator.fit(rows.withColumn("fold", F.col("fold") - 1))
+    trials = [
+        settings | {"mean_auc": float(mean), "auc_std": float(deviation)}
+        for settings, mean, deviation in zip(combinations, found.avgMetrics, found.stdMetrics, strict=True)
+    ]
+    best = algorithm.with_settings(**combinations[_place_of_best(found.avgMetrics)])
+    return Tuned(FraudModel.of(found.bestModel, best, size, began), trials)
+
 
 def cross_validate(
     features: DataFrame,
-    grid: Mapping[str, Sequence[float]],
+    grid: Grid,
     algorithm: Algorithm | str = DEFAULT_ALGORITHM,
-    folds: int = 5,
+    folds: int = FOLDS,
     seed: int = SEED,
 ) -> DataFrame:
-    """The held-out ROC AUC of each combination of settings in ``grid`` on each fold.
+    """The held-out ROC AUC of each combination of settings on each of the folds that ``tune`` uses.
 
-    ``is_best`` marks the combination with the highest ``mean_auc``, the first in the grid on a tie.
-    The rows are laid out once. Fill values and scaling are fitted anew without each fold, and the
-    folds run side by side.
+    ``is_best`` marks the combination with the highest ``mean_auc``, the first in the grid on a tie. Unlike
+    ``CrossValidator``, this runs the folds side by side, keeps each one's figure and fits no final model.
     """
-    combinations = [dict(zip(grid, values, strict=True)) for values in product(*grid.values())]
-    candidates = [replace(choose_algorithm(algorithm), **settings) for settings in combinations]
-    folded = with_known_labels(with_folds(with_draws(features, seed), folds, seed))
-    rows, _ = laid_out(folded, model_inputs(folded), seed)
-    trials = [partial(_hold_out, rows, fold, candidates, seed) for fold in range(1, folds + 1)]
+    algorithm, combinations = choose_algorithm(algorithm).with_settings(seed=seed), _combine(grid)
+    training = _in_folds(features, folds, seed)
+    trials = [partial(_hold_out, training, fold, algorithm, combinations) for fold in range(1, folds + 1)]
     per_candidate = list(zip(*concurrently(features.sparkSession, *trials), strict=True))
 
     means = [_mean_auc(results) for results in per_candidate]
-    best = max(range(len(means)), key=lambda place: -1 if means[place] is None else means[place])
     report = [
-        (*combinations[place].values(), fold, result.samples, result.auc, means[place], place == best)
+        (*combinations[place].values(), fold, result.samples, result.auc, means[place], place == _place_of_best(means))
         for place, results in enumerate(per_candidate)
         for fold, result in enumerate(results, start=1)
     ]
@@ -50,14 +104,31 @@ def cross_validate(
     return small_table(features.sparkSession, report, schema)
 
 
-def _hold_out(rows: DataFrame, fold: int, candidates: Sequence[Algorithm], seed: int) -> list[Row]:
-    """Each candidate's metrics on one fold, when fitted to the others."""
-    others, unseen = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
-    training = prepared_set(others, others.count(), model_inputs(rows))
-    models = (fit_prepared(training, candidate, seed) for candidate in candidates)
-    return [metrics_with_auc(model.predict(unseen), score=model.classifier.ranking_column).first() for model in models]
+def _combine(grid: Grid) -> list[dict]:
+    return [dict(zip(grid, values, strict=True)) for values in product(*grid.values())]
+
+
+def _param_map(algorithm: Algorithm, settings: Mapping) -> dict:
+    return {algorithm.getParam(name): value for name, value in settings.items()}
+
+
+def _in_folds(features: DataFrame, folds: int, seed: int) -> TrainingSet:
+    return training_set(with_known_labels(with_folds(with_draws(features, seed), folds, seed)), seed=seed)
+
+
+def _hold_out(training: TrainingSet, fold: int, algorithm: Algorithm, combinations: Sequence[dict]) -> list[Row]:
+    """Each combination's metrics on one fold, when fitted to the others. They share the fitted preparation."""
+    others, unseen = training.rows.where(F.col("fold") != fold), training.rows.where(F.col("fold") == fold)
+    preparer, *learning = fraud_pipeline(algorithm, training.inputs).getStages()
+    pipeline = Pipeline(stages=[preparer.fit(others), *learning])
+    models = pipeline.fit(others, [_param_map(algorithm, settings) for settings in combinations])
+    return [metrics_with_auc(model.transform(unseen), score=algorithm.ranking_column).first() for model in models]
 
 
 def _mean_auc(results: Sequence[Row]) -> float | None:
     known = [result.auc for result in results if result.auc is not None]
     return fmean(known) if known else None
+
+
+def _place_of_best(means: Sequence[float | None]) -> int:
+    return max(range(len(means)), key=lambda place: -1 if means[place] is None else means[place])

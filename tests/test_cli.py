@@ -35,7 +35,7 @@ def test_from_blocks_to_scored_requests(spark, run, tmp_path):
 
     store = ModelStore(spark, f"{tmp_path}/store")
     model, version, fitted = store.load(), store.active_version(), manifest["row_count"] * 4 // 5
-    assert (model.parameters["trees"], len(model.classifier.cuts)) == (7, 7)
+    assert (model.parameters["trees"], len(model.classifier.settings.cuts)) == (7, 7)
     assert [model.metrics[side]["samples"] for side in ("train", "test")] == [fitted, manifest["row_count"] - fitted]
     assert model.training_seconds > 0
     assert_same_rows(store.registry().select("version", "train_samples"), [(version, fitted)])
@@ -63,6 +63,14 @@ def test_one_command_makes_the_first_model_from_raw_json(spark, run, tmp_path):
     assert (store.registry().count(), store.load().parameters["max_depth"]) == (4, 2)
 
 
+def test_tuning_publishes_the_best_settings(spark, run, tmp_path):
+    (tmp_path / "bands.csv").write_text("x,label\n" + "".join(f"{x},{int(20 <= x < 40)}\n" for x in range(60)))
+    report = json.loads(run('tune OUT/bands.csv OUT/store {"max_depth":[1,3],"trees":[4]} --folds 2'))
+    model = ModelStore(spark, f"{tmp_path}/store").load()
+    assert (model.version, model.parameters["max_depth"], len(report["trials"])) == (report["model_version"], 3, 2)
+    assert (model.train_samples, model.metrics["test"]["samples"]) == (48, 12)
+
+
 def test_jobs_over_transactions(spark, run, awkward_dir, tmp_path):
     assert "quarantined" in run("validate IN/chain_transactions.parquet OUT/screened")
     assert "archive_" in run("archive IN/chain_transactions.parquet OUT/archives")

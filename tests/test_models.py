@@ -3,7 +3,9 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from chainsieve.ml import batch_math
@@ -12,9 +14,10 @@ from chainsieve.ml.isolation_forest import IsolationForest
 from chainsieve.ml.kernel_svm import KernelSvm
 from chainsieve.ml.mllib import CustomClassifier, LogisticRegression, RandomForest
 from chainsieve.ml.model import FraudModel, fit_model, fit_prepared
-from chainsieve.ml.preparation import INPUTS, Preparation, TrainingSet, training_set
+from chainsieve.ml.preparation import INPUTS, InputPreparer, training_set
 from chainsieve.ml.store import ModelStore
 from chainsieve.ml.training import train, train_on_outcomes
+from chainsieve.ml.tuning import cross_validate, tune
 from chainsieve.operators.splitting import DRAW
 from chainsieve.session import small_table
 from chainsieve.sources.tables import read_table
@@ -40,14 +43,14 @@ def prepared_rings(rings):
 
 def test_preparation_applies_the_training_statistics_by_name(spark):
     fitted_on = small_table(spark, [(0.0, 7, None), (4.0, 7, None)], "a double, constant int, never double")
-    preparation = Preparation.fit(fitted_on)
+    preparer = InputPreparer().fit(fitted_on)
     new_rows = [(1.0, 9, value) for value in (6.0, NAN, -INF, None)]
     others = small_table(spark, new_rows, "never double, constant int, a double")
     expected = [(2.0, 0, 0), *[(0, 0, 0)] * 3]
-    assert rows_of(others.select(*preparation.scaled())) == expected
-    assert rows_of(values(preparation.with_inputs(others), INPUTS)) == expected
+    assert rows_of(others.select(*preparer.preparation.scaled())) == expected
+    assert rows_of(row.features for row in preparer.transform(others).collect()) == expected
     with pytest.raises(ValueError, match="constant"):
-        preparation.with_inputs(others.drop("constant"))
+        preparer.transform(others.drop("constant"))
 
 
 @pytest.mark.parametrize("algorithm", ALGORITHMS, ids=lambda algorithm: algorithm.name)
@@ -57,6 +60,8 @@ def test_a_reloaded_model_predicts_the_same(spark, rings, prepared_rings, algori
     reloaded = FraudModel.load(spark, output)
     odd_rows = rings.union(small_table(spark, [(None, NAN, 0), (INF, -1e200, 1)], rings.schema))
     assert_same_rows(*(each.predict(odd_rows).drop("prediction_time") for each in (reloaded, model)), tolerance=1e-12)
+    by_mllib = PipelineModel.load(f"{output}/pipeline").transform(odd_rows)
+    assert_same_rows(*(rows.select("x", "prediction", "confidence") for rows in (by_mllib, reloaded.predict(odd_rows))))
     assert all(0 <= confidence <= 1 for confidence in values(reloaded.predict(odd_rows), "confidence"))
     assert (reloaded.algorithm, reloaded.feature_names, reloaded.train_samples) == (algorithm.name, ["x", "y"], 600)
     with pytest.raises(FileExistsError):
@@ -69,6 +74,38 @@ def test_a_single_honest_row_is_enough_to_fit(spark, algorithm):
     assert values(fit_model(rows, algorithm).predict(rows), "prediction") == [0]
 
 
+def test_preparation_and_the_isolation_forest_are_stages_of_a_plain_pipeline(spark, awkward_dir, tmp_path):
+    features = read_table(spark, awkward_dir, "feature_exports")
+    Pipeline(stages=[InputPreparer(), IsolationForest(trees=20, contamination=0.2)]).save(f"{tmp_path}/unfitted")
+    fitted = Pipeline.load(f"{tmp_path}/unfitted").fit(features)
+    fitted.save(f"{tmp_path}/fitted")
+    scored = fitted.transform(features).drop("features")
+    reloaded = PipelineModel.load(f"{tmp_path}/fitted")
+    assert_same_rows(reloaded.transform(features).drop("features"), scored, tolerance=0)
+    assert len(reloaded.stages[1].settings.cuts) == 20
+    assert np.mean(values(scored, "prediction")) == pytest.approx(0.2, abs=0.02)
+
+
+def test_the_stages_follow_those_of_mllib(rings):
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=["x", "y"], outputCol="xy"), KernelSvm(featuresCol="xy")])
+    assert pipeline.fit(rings).transform(rings).where("prediction != label").isEmpty()
+
+
+def test_tuning_and_the_report_agree_on_the_same_folds(rings):
+    grid = {"max_depth": [1, 5]}
+    model, trials = tune(rings, grid, SMALL_FOREST, folds=3)
+    report = cross_validate(rings, grid, SMALL_FOREST, folds=3).toPandas()
+    assert (report.holdout_rows == 200).all()
+    assert [trial["mean_auc"] for trial in trials] == pytest.approx(report.groupby("max_depth").auc.mean().tolist())
+    assert {model.parameters["max_depth"]} == set(report.max_depth[report.is_best]) == {5}
+    assert (model.train_samples, model.classifier.getMaxDepth()) == (600, 5)
+
+
+def test_caching_node_ids_changes_no_prediction(rings, prepared_rings):
+    forests = (fit_prepared(prepared_rings, SMALL_FOREST.with_settings(cache_node_ids=on)) for on in (True, False))
+    assert_same_rows(*(forest.predict(rings).select("x", "confidence") for forest in forests), tolerance=1e-12)
+
+
 def test_the_svm_stops_on_its_tolerance_or_warns(prepared_rings, caplog):
     fit_prepared(prepared_rings, KernelSvm(max_iterations=300))
     assert "not converged" not in caplog.text
@@ -79,7 +116,7 @@ def test_the_svm_stops_on_its_tolerance_or_warns(prepared_rings, caplog):
 def test_each_isolation_tree_draws_independently_from_the_whole_of_a_large_table(spark):
     size = 1_000_000
     rows = spark.range(size).select(F.array("id").alias(INPUTS), (F.col("id") / size).alias(DRAW))
-    offers = IsolationForest()._offers(TrainingSet(rows, size, Preparation([])), seed=1)
+    offers = IsolationForest(seed=1)._offers(rows, size)
     offered = offers.select("tree", F.col(INPUTS)[0].alias("row")).toPandas()
     assert (offered.groupby("tree").row.agg(np.ptp) > 0.95 * size).sum() == 100
     assert offered.row.nunique() > 0.96 * len(offered)
