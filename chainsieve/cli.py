@@ -34,15 +34,17 @@ from chainsieve.operators.splitting import SEED, TEST_SHARE
 from chainsieve.plans.catalog import all_queries
 from chainsieve.session import build_session
 from chainsieve.sources.json_files import read_json_arrays
-from chainsieve.sources.tables import read_parquet, stream_parquet
+from chainsieve.sources.tables import read_landed, read_parquet, stream_parquet
 from chainsieve.streaming.address_profiles import address_profile_table, start_address_profiles
 from chainsieve.streaming.chain_monitor import start_chain_monitor
 from chainsieve.streaming.feature_refresh import REFRESH_SECONDS, keep_features_fresh, refresh_features
 from chainsieve.streaming.fraud_rate import fraud_rate_table, start_fraud_rate
 from chainsieve.streaming.health import SILENT_SECONDS, stream_health, watching
+from chainsieve.streaming.live_scoring import StartingPoint, start_live_scoring
 from chainsieve.streaming.message_scoring import start_message_scoring
 from chainsieve.streaming.network_windows import network_window_table, start_network_windows
 from chainsieve.streaming.request_scoring import start_scoring_with_active_model
+from chainsieve.streaming.retraining import Retraining, keep_model_current
 from chainsieve.streaming.runner import BLOCK_SECONDS, UNTIL_CAUGHT_UP
 
 _FOREST = RandomForest().settings
@@ -110,6 +112,28 @@ def feature_refresh(
         keep_features_fresh(blocks, output, interval, settings, _print_json)
 
 
+def retrain(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    hours_back: float = LOOK_BACK_HOURS,
+    interval: float = REFRESH_SECONDS,
+    algorithm: str = DEFAULT_ALGORITHM,
+    min_auc: float = 0.0,
+    registry: str = "",
+    salt_file: str = "",
+    archive: str = "",
+    once: bool = False,
+) -> None:
+    """Refresh the features at every interval, and after each refresh publish a new model in <output>/store."""
+    blocks, store = stream_parquet(spark, landing, schemas.BLOCK, archive=archive), ModelStore(spark, f"{output}/store")
+    retraining = Retraining(store, algorithm, min_auc or None)
+    if registry:
+        store.register(read_parquet(spark, registry, schemas.MODEL_REGISTRY))
+    settings = RunSettings(hours_back, salt=_read_salt(salt_file))
+    keep_model_current(blocks, output, retraining, UNTIL_CAUGHT_UP if once else interval, settings, _print_json)
+
+
 def rebuild_features(spark: SparkSession, archives: str, output: str, json_lines: bool = False) -> None:
     """Rebuild a checked and summarised feature file from a folder of overlapping JSON archives."""
     _print_json(archive_rebuild.rebuild_features(spark, archives, output, json_lines))
@@ -275,6 +299,28 @@ def score_stream(
         start_scoring_with_active_model(requests, ModelStore(spark, store), output, seconds, context).awaitTermination()
 
 
+def score_chain(
+    spark: SparkSession,
+    landing: str,
+    model_path: str,
+    output: str,
+    interval: float = BLOCK_SECONDS,
+    archive: str = "",
+    once: bool = False,
+) -> None:
+    """Follow the chain from its head at the first start: score and audit new transactions, and show flagged ones."""
+
+    def show_alerts(flagged: DataFrame) -> None:
+        print(f"{flagged.count()} transactions flagged, of which these are the likeliest frauds:")
+        likeliest = flagged.orderBy("confidence", ascending=False)
+        likeliest.select("block_number", "transaction_hash", "transaction_amount", "confidence").show(truncate=False)
+
+    blocks = stream_parquet(spark, landing, schemas.BLOCK, archive=archive)
+    landed, seconds = read_landed(spark, landing, schemas.BLOCK), UNTIL_CAUGHT_UP if once else interval
+    with watching(spark, output):
+        start_live_scoring(blocks, landed, model_path, output, seconds, show_alerts).awaitTermination()
+
+
 def stream(
     spark: SparkSession,
     name: str,
@@ -282,11 +328,16 @@ def stream(
     output: str,
     interval: float = BLOCK_SECONDS,
     archive: str = "",
+    from_head: bool = False,
     once: bool = False,
 ) -> None:
-    """Follow a landing folder at an interval, or just catch up once."""
+    """Follow a landing folder at an interval, or just catch up once. The chain monitor can start from the head."""
     schema, start = _STREAMS[name]
     rows = stream_parquet(spark, landing, schema, archive=archive)
+    if from_head:
+        if schema != schemas.BLOCK:
+            raise SystemExit("Only a stream of blocks has a head to start from")
+        rows = StartingPoint.of(output, read_landed(spark, landing, schema)).later(rows)
     with watching(spark, output):
         start(rows, output, UNTIL_CAUGHT_UP if once else interval).awaitTermination()
 
@@ -311,6 +362,7 @@ COMMANDS = (
     query,
     feature_run,
     feature_refresh,
+    retrain,
     rebuild_features,
     first_model,
     export_blocks,
@@ -329,6 +381,7 @@ COMMANDS = (
     activate,
     score,
     score_stream,
+    score_chain,
     stream,
     health,
     export_table,

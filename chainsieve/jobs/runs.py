@@ -17,7 +17,7 @@ from chainsieve.jobs.feature_files import TABLE_REPORT
 from chainsieve.schemas import DOUBLE, LONG, RUN_METADATA, STRING, UTC_TIME, record
 from chainsieve.session import small_table
 from chainsieve.sources import files
-from chainsieve.sources.json_files import read_json, write_json
+from chainsieve.sources.json_files import read_json_if_written, write_json
 from chainsieve.sources.workspace import transient_results
 
 log = logging.getLogger(__name__)
@@ -65,8 +65,7 @@ def recorded_run(spark: SparkSession, output: str, work: Callable[[str, datetime
 
 def read_manifests(spark: SparkSession, output: str) -> DataFrame:
     """One row per finished run."""
-    path = f"{output}/manifests"
-    return read_json(spark, path, MANIFEST) if files.exists(spark, path) else small_table(spark, [], MANIFEST)
+    return read_json_if_written(spark, f"{output}/manifests", MANIFEST)
 
 
 def latest_manifest(spark: SparkSession, output: str) -> Row | None:
@@ -74,5 +73,10 @@ def latest_manifest(spark: SparkSession, output: str) -> Row | None:
     return read_manifests(spark, output).where(F.col("status") != "error").orderBy(F.desc("started_at")).first()
 
 
+def error_message(error: Exception) -> str:
+    """What an error says, without the JVM's stack."""
+    return str(error).partition("\n\tat ")[0] or type(error).__name__
+
+
 def _failed(error: Exception) -> dict:
-    return {"status": "error", "error": str(error).partition("\n\tat ")[0] or type(error).__name__}
+    return {"status": "error", "error": error_message(error)}

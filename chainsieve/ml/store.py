@@ -74,7 +74,7 @@ class ModelStore:
 
     def publish(self, model: FraudModel, reason: str | None = None) -> None:
         """Save and register a model, and make it the active one."""
-        latest = model_info(self.registry()).first()
+        replaced = self.current_version()
         model.save(self.spark, self.model_path(model.version))
         entry = {
             "version": model.version,
@@ -87,14 +87,20 @@ class ModelStore:
             "change_reason": reason,
         }
         self.register(small_table(self.spark, [entry], schemas.MODEL_REGISTRY))
-        registered_before = latest.version if latest else NO_VERSION
-        self._activations.switch(model.version, model.metrics, reason, utc_now(), registered_before)
+        self._activations.switch(model.version, model.metrics, reason, utc_now(), replaced)
 
     def activate(self, version: str, reason: str | None = None) -> None:
         """Make a saved version the active one, for instance to roll back."""
         saved = read_metadata(self.spark, self.model_path(version))
         self._activations.switch(version, saved["metrics"], reason, utc_now())
 
+    def current_version(self) -> str:
+        """The active version; before there is one, the latest in the registry, or else ``none``."""
+        if active := self._activations.current():
+            return active
+        latest = model_info(self.registry()).first()
+        return latest.version if latest else NO_VERSION
+
     def active_version(self) -> str:
         """One folder listing, so a stream can ask before every micro-batch."""
         version = self._activations.current()

@@ -39,13 +39,12 @@ def logged_prediction_events(log: DataFrame) -> DataFrame:
 
 def request_prediction_events(predictions: DataFrame) -> DataFrame:
     """One event per request that a model has scored. Its id cannot clash with a logged prediction's."""
-    return _as_events(
-        predictions,
-        event_type=F.lit("prediction"),
-        event_id=F.concat(F.lit("request-"), F.col("request_id").cast("string")),
-        event_time=F.col("prediction_time"),
-        prediction_id=F.col("transaction_hash"),
-    )
+    return _scoring_events(predictions, "request", F.col("request_id"))
+
+
+def transaction_prediction_events(predictions: DataFrame) -> DataFrame:
+    """One event per transaction that a model has scored. A hash may recur, so its ``input_digest`` identifies it."""
+    return _scoring_events(predictions, "transaction", F.col("input_digest"))
 
 
 def model_change_events(registry: DataFrame) -> DataFrame:
@@ -64,6 +63,16 @@ def service_events(entries: DataFrame) -> DataFrame:
     return _as_events(entries.where(is_access_event()), event_id=F.col("line_id"))
 
 
+def _scoring_events(predictions: DataFrame, kind: str, key: Column) -> DataFrame:
+    return _as_events(
+        predictions,
+        event_type=F.lit("prediction"),
+        event_id=F.concat(F.lit(f"{kind}-"), key.cast("string")),
+        event_time=F.col("prediction_time"),
+        prediction_id=F.col("transaction_hash"),
+    )
+
+
 def _as_events(rows: DataFrame, **columns: Column) -> DataFrame:
     """Rows as ``AUDIT_EVENT``: each column as given, else the row's own of that name, else null."""
     known = {name: F.col(name) for name in rows.columns} | columns

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chainsieve import schemas
 from chainsieve.jobs.audit import load_audit_trail
 from chainsieve.operators import service_log
+from chainsieve.operators.tracing import trace_predictions
 from chainsieve.sources.tables import read_table
 from chainsieve.sources.workspace import scratch_folder
 
@@ -59,6 +60,14 @@ def access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prediction_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every logged prediction, whether the collected transaction and the registered model behind it are found."""
+    tables = (read_table(spark, data_dir, name) for name in ("prediction_log", "chain_transactions", "model_registry"))
+    return trace_predictions(*tables).select(
+        "log_id", "transaction_hash", "source_status", "model_version", "algorithm", "newest_version", "model_status"
+    )
+
+
 def data_access_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For compliance: who accessed which kind of data, how often, how much and when."""
     return service_log.data_access_report(service_log.parse_log(read_table(spark, data_dir, "service_log")))

@@ -1,5 +1,6 @@
 """The audit queries in DuckDB's SQL."""
 
+from chainsieve.plans.collection_sql import VALID_TRANSACTIONS
 from chainsieve.plans.monitoring_sql import SCORED
 from chainsieve.plans.quality_sql import for_each
 
@@ -40,3 +41,33 @@ SELECT coalesce(user_id, 'unknown') AS user_id, coalesce(data_type, 'unknown') A
     max(event_time) AS last_access
 FROM ({ACCESS_AUDIT}) WHERE event_type = 'data_access' GROUP BY ALL
 """
+
+PREDICTION_TRACE = f"""
+WITH valid AS ({VALID_TRANSACTIONS}), dated AS (
+    SELECT *, (
+        SELECT version FROM model_registry WHERE training_date <= timestamp
+        ORDER BY training_date DESC, version DESC LIMIT 1
+    ) AS newest_version
+    FROM prediction_log
+)
+SELECT log_id, transaction_hash,
+    CASE
+        WHEN NOT EXISTS (FROM chain_transactions WHERE hash = transaction_hash) THEN 'missing'
+        WHEN NOT EXISTS (FROM valid WHERE hash = transaction_hash) THEN 'invalid'
+        WHEN EXISTS (
+            FROM valid t WHERE t.hash = p.transaction_hash AND t.from_address = p.from_address
+                AND t.to_address = p.to_address AND t.block_number = p.block_number AND t.gas_used = p.gas_used
+                AND abs(t.value::DOUBLE / 1e18 - p.value_eth) <= 0.000001
+                AND abs(t.gas_price / 1e9 - p.gas_price) <= 0.01
+        ) THEN 'traced'
+        ELSE 'differs'
+    END AS source_status,
+    model_version, algorithm, newest_version,
+    CASE
+        WHEN version IS NULL THEN 'unregistered'
+        WHEN training_date > timestamp THEN 'premature'
+        WHEN version = newest_version THEN 'newest'
+        ELSE 'superseded'
+    END AS model_status
+FROM dated p LEFT JOIN model_registry ON version = model_version
+"""

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from chainsieve.functions.numeric import column
 from chainsieve.schemas import STRING, record
-from chainsieve.session import concurrently
+from chainsieve.session import concurrently, small_table
 from chainsieve.sources import files
 from chainsieve.sources.large_files import comes_from, file_uri, large_files
 
@@ -33,6 +33,11 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.json(path, schema, mode="FAILFAST")
 
 
+def read_json_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A log that a job keeps, which is empty until its first record."""
+    return read_json(spark, path, schema) if files.exists(spark, path) else small_table(spark, [], schema)
+
+
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType, split: bool = True) -> DataFrame:
     """Read files that each hold one JSON array, as one row per element. An unreadable file fails the job by name.
 

@@ -16,9 +16,8 @@ from pyspark.sql.streaming import StreamingQueryListener, listener
 
 from chainsieve.functions.times import processing_time, time_label, utc_now
 from chainsieve.schemas import DOUBLE, LONG, STRING, UTC_TIME, record
-from chainsieve.session import small_table
 from chainsieve.sources import files
-from chainsieve.sources.json_files import read_json
+from chainsieve.sources.json_files import read_json_if_written
 from chainsieve.streaming.callbacks import notify
 
 log = logging.getLogger(__name__)
@@ -123,8 +122,7 @@ def watching(
 
 def stream_health(spark: SparkSession, output: str, silent_seconds: float = SILENT_SECONDS) -> DataFrame:
     """Each run's latest report. It is ``running``, ``stopped``, ``failed``, or ``silent`` if the next is overdue."""
-    path = f"{output}/health"
-    reports = read_json(spark, path, REPORT) if files.exists(spark, path) else small_table(spark, [], REPORT)
+    reports = read_json_if_written(spark, f"{output}/health", REPORT)
     latest = reports.groupBy("run_id").agg(F.max_by(F.struct(*REPORT.names), "reported_at").alias("report"))
     overdue = F.timestamp_diff("SECOND", F.col("reported_at"), processing_time()) >= silent_seconds
     status = F.when((F.col("status") == "running") & overdue, "silent").otherwise(F.col("status"))

@@ -1,5 +1,7 @@
 """Jobs that run with nobody watching: what they outlive, and what they report."""
 
+import json
+from pathlib import Path
 from threading import Event
 from unittest.mock import Mock
 
@@ -7,13 +9,18 @@ import pytest
 
 from chainsieve import schemas
 from chainsieve.cli import main
+from chainsieve.jobs.feature_run import RunSettings
+from chainsieve.ml.mllib import RandomForest
+from chainsieve.ml.store import ModelStore
 from chainsieve.sources import files
-from chainsieve.sources.tables import stream_parquet
+from chainsieve.sources.tables import read_table, stream_parquet
+from chainsieve.sources.workspace import CHECKPOINT_SETTING
 from chainsieve.streaming.chain_monitor import start_chain_monitor
 from chainsieve.streaming.feature_refresh import keep_features_fresh
 from chainsieve.streaming.health import stream_health, watching
+from chainsieve.streaming.retraining import Retraining, keep_model_current, retraining_log
 from chainsieve.streaming.runner import UNTIL_CAUGHT_UP, start_batches
-from tests.support import block, rows_of, transaction, values, write_files
+from tests.support import GWEI, block, rows_of, transaction, values, write_files
 
 
 @pytest.fixture
@@ -81,3 +88,45 @@ def test_a_death_is_told_even_if_no_report_can_be_written(spark, blocks, land, o
     with pytest.raises(Exception, match="ZeroDivisionError"), watching(spark, output, page := Mock()):
         start_batches(blocks, lambda *_: 1 / 0, output, UNTIL_CAUGHT_UP).awaitTermination()
     assert page.call_args.args[0]["status"] == "failed"
+
+
+def test_retraining_publishes_each_version_and_outlives_a_failure(spark, blocks, land, output, awkward_dir, caplog):
+    store, stop, reports = ModelStore(spark, f"{output}/store"), Event(), []
+    store.register(read_table(spark, awkward_dir, "model_registry"))
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    intermediates = set(shared.glob("*/*"))
+    risky = [transaction(100 + number, eth=900, gas_price=900 * GWEI, input="0xff") for number in range(10)]
+
+    def after_each(report: dict) -> None:
+        reports.append(report)
+        land(block(1, [*map(transaction, range(70)), *risky]))
+        if len(reports) == 4:
+            stop.set()
+
+    check = Mock(side_effect=[None, None, ValueError("the features have drifted"), None])
+    retraining = Retraining(store, RandomForest(trees=3), min_auc=0.9, check=check)
+    keep_model_current(blocks, output, retraining, 0, RunSettings(test_share=0.5), after_each, stop)
+
+    first, second = reports[1]["model_version"], reports[3]["model_version"]
+    assert rows_of(retraining_log(spark, output).drop("run_id")) == [
+        (1, "no_data", 0, 0, 0, "v2", "v2", None, None),
+        (2, "trained", 40, 40, 10, "v2", first, 1.0, None),
+        (3, "callback_error", 40, 40, 10, first, first, None, "the features have drifted"),
+        (4, "trained", 40, 40, 10, first, second, 1.0, None),
+    ]
+    assert "the features have drifted" in caplog.text
+    changes = store.trail.read().orderBy("event_time").select("old_version", "model_version")
+    assert rows_of(changes) == [("v2", first), (first, second)]
+    assert (store.registry().count(), store.active_version()) == (5, second)
+    assert (store.load(first).train_samples, set(store.load(first).metrics)) == (40, {"train", "test"})
+    assert set(shared.glob("*/*")) <= intermediates
+
+
+def test_a_model_that_cannot_show_its_quality_is_not_published(spark, land, tmp_path, output, capsys):
+    land(block(1, [transaction(number) for number in range(5)]))
+    main(["retrain", f"{tmp_path}/landing", output, "--min-auc", "0.9", "--once"])
+    report = json.loads(capsys.readouterr().out)
+    assert (report["status"], report["model_version"], report["auc"]) == ("rejected", "none", None)
+    assert not Path(output, "store").exists()
+    with pytest.raises(ValueError, match="Unknown algorithm"):
+        main(["retrain", f"{tmp_path}/landing", output, "--algorithm", "guessing"])
