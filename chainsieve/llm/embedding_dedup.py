@@ -103,6 +103,12 @@ class PivotIndex:
         ours = at_home[np.where(listed[higher, places[lower, 0]], lower, higher)]
         return first[ours], second[ours]
 
+    def all_links(self, cell: Cell) -> tuple[np.ndarray, np.ndarray]:
+        directions = _directions(unpack(cell.descriptions, self.precision)[0].reshape(len(cell.nodes), -1))
+        cosines = directions[cell.left] @ directions[cell.right].T
+        rows, columns = np.nonzero((cosines >= self.threshold) & (cell.left[:, None] < cell.right))
+        return cell.left[rows], cell.right[columns]
+
 
 def _near_pivots(directions: np.ndarray, pivots: np.ndarray, threshold: float) -> list[np.ndarray]:
     """For each direction, nearest first, its home and the pivots whose plane with that home is within reach."""

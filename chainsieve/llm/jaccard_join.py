@@ -44,6 +44,7 @@ def jaccard_join(
     shorter than a shingle has itself as its only one. A null or blank text links with nothing. No link is below the
     threshold, and even one exactly on it is found with at least the probability ``recall``. Copies of a text cost
     nothing extra, while ``n`` different texts that are all alike take ``n ** 2`` comparisons, spread over many tasks.
+    A text of any length is shingled whole, in one task, and no rows give no classes.
     """
     forest = Forest(threshold, shingle_words, recall, trees)
     if not (0 < threshold <= 1 and shingle_words > 0 and forest.miss(1) <= 1 - recall):
@@ -89,8 +90,15 @@ class Forest:
         first, second = cell.left[rows], cell.right[columns]
         # A pair meets in many trees. The one in which it matches longest answers for it.
         ours = cell.in_charge[first, tree[rows, columns]]
-        first, second, sizes = first[ours], second[ours], np.diff(offsets)
-        common = _intersection_sizes(shingles, offsets, first, second)
+        return self._verified(cell, first[ours], second[ours])
+
+    def all_links(self, cell: Cell) -> tuple[np.ndarray, np.ndarray]:
+        rows, columns = np.nonzero(cell.left[:, None] < cell.right)
+        return self._verified(cell, cell.left[rows], cell.right[columns])
+
+    def _verified(self, cell: Cell, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        shingles, offsets = unpack(cell.descriptions, np.uint64)
+        common, sizes = _intersection_sizes(shingles, offsets, first, second), np.diff(offsets)
         linked = common / (sizes[first] + sizes[second] - common) >= self.threshold
         return first[linked], second[linked]
 

@@ -4,16 +4,18 @@ An index enters each item in a few lists, and says which members of a list are t
 
 1. Rows with equal content become one *node*, however many they are.
 2. Lists with a single member are dropped while they still hold nothing but node numbers.
-3. A long list is cut into tiles, and each pair of tiles is a *cell*. Cells with the same members are merged.
-4. Only now is content fetched, for the nodes that are in a cell. A task verifies one bounded cell at a time, and
+3. A large group of near copies fills many lists alike. It becomes one *crowd*, whose pairs are verified just once.
+4. If the index has short signatures, they rule out the members that resemble no other in their list.
+5. A crowd or a long list is cut into tiles, and each pair of tiles is a *cell*. Cells with the same members are merged.
+6. Only now is content fetched, for the nodes that are in a cell. A task verifies one bounded cell at a time, and
    reports a count and one neighbour per member, never the pairs.
-5. Connected components of those neighbours are the classes.
+7. Connected components of those neighbours are the classes.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +23,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainsieve.llm.arrays import padded_matrix_of, whole_groups
+from chainsieve.llm.arrays import padded_matrix_of, runs, whole_groups
 from chainsieve.llm.components import connected_components
 from chainsieve.llm.frames import in_slices, spare_name, with_fields
-from chainsieve.operators.lookups import BusyKeys, busy_keys, lookup
+from chainsieve.operators.lookups import MIN_PIECES, ROWS_PER_PIECE, BusyKeys, busy_keys, lookup
 from chainsieve.sources.workspace import checkpointed
 
 TILE_NODES = 1_024
 TILE_BYTES = 1 << 23
+# Crowds are looked for among the lists with so many members or more.
+CROWD_NODES = 32
 _REPORTED_AT_ONCE = 10_000
+_SCREENED_BYTES = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -56,6 +61,18 @@ class Index(Protocol):
     def links(self, cell: Cell) -> tuple[np.ndarray, np.ndarray]:
         """The verified pairs of a cell's nodes. A pair that shares several lists must be reported by just one."""
 
+    def all_links(self, cell: Cell) -> tuple[np.ndarray, np.ndarray]:
+        """The verified pairs among all those of a cell, whichever lists they share."""
+
+
+@runtime_checkable
+class ScreeningIndex(Index, Protocol):
+    def signatures(self, descriptions: pa.Array) -> pa.Array:
+        """For each item, a few bytes. It is these that ``lists`` gets, in place of the descriptions."""
+
+    def resemble(self, signatures: pa.Array, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """For pairs of items, whether they are worth verifying."""
+
 
 @dataclass(frozen=True)
 class DuplicateClasses:
@@ -103,16 +120,21 @@ def link_rows(
     key = F.struct(*(F.xxhash64(F.lit(half), scope, content).alias(half) for half in ("high", "low")))
     items = rows.select(key.alias("key"), row_id.alias("id"), scope.alias("scope"), content.alias("content"))
 
-    sketch = in_slices(spark, partial(_sketch, index), "struct<lists: array<long>, size: int>", F.col("content"))
-    nodes = with_fields(items, sketch).groupBy("key", "scope", "lists", "size")
+    fields = "struct<lists: array<long>, signature: binary, size: int>"
+    sketched = with_fields(items, in_slices(spark, partial(_sketch, index), fields, F.col("content")))
+    nodes = sketched.groupBy("key", "scope", "lists", "signature", "size")
     nodes = nodes.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     # Hashing one long is one to one, so node numbers are distinct, and in the random order that components need.
     nodes = checkpointed(nodes.withColumn("node", F.xxhash64(F.monotonically_increasing_id())))
 
-    wanted = _cells_by_node(nodes, tile_nodes).join(nodes.select("node", "key", "id", "copies", "lists"), "node")
+    postings, busy_lists = _shared_postings(nodes, tile_nodes)
+    if isinstance(index, ScreeningIndex):
+        postings = _screened(postings, nodes, index, tile_nodes)
+    cells = _cells_by_node(_in_tiles(postings, busy_lists, tile_nodes))
+    wanted = cells.join(nodes.select("node", "key", "id", "copies", "lists"), "node")
     description = in_slices(spark, index.describe, "binary", F.col("content"))
     members = _with_content(wanted, items).withColumn("description", description)
-    members = members.select("node", "copies", "lists", "description", F.inline("cells"))
+    members = members.select("node", "crowd", "copies", "lists", "description", F.inline("cells"))
     by_cell = members.repartition("cell").sortWithinPartitions("cell", "is_right", "node")
     verified = checkpointed(by_cell.mapInArrow(partial(_verify, index), "node long, links long, neighbour long"))
     return DuplicateClasses(rows, row_id, key, _classes(nodes, verified), busy_keys(nodes, ["key"], F.col("copies")))
@@ -120,27 +142,120 @@ def link_rows(
 
 def _sketch(index: Index, contents: pa.Array) -> pa.Array:
     descriptions = index.describe(contents)
-    return pa.StructArray.from_arrays([index.lists(descriptions), pc.binary_length(descriptions)], ["lists", "size"])
+    if isinstance(index, ScreeningIndex):
+        lists = index.lists(signatures := index.signatures(descriptions))
+    else:
+        lists, signatures = index.lists(descriptions), pa.nulls(len(contents), pa.binary())
+    sizes = pc.binary_length(descriptions)
+    return pa.StructArray.from_arrays([lists, signatures, sizes], ["lists", "signature", "size"])
+
+
+def _shared_postings(nodes: DataFrame, tile_nodes: int) -> tuple[DataFrame, BusyKeys]:
+    """A row for each node in each list that has others, with the node's crowd; and the lists too long for one task."""
+    listed = nodes.select("scope", F.explode("lists").alias("name"), F.size("lists").alias("of"), "node", "size")
+    listed = listed.withColumn("list", F.struct("name", "scope")).drop("name", "scope")
+    counts = listed.groupBy("list").agg(F.count("*").alias("members"), F.min("node").alias("leader"))
+    shared = checkpointed(counts.where("members > 1"))
+    busy = _longer_than_a_tile(shared, "list", tile_nodes)
+    postings = checkpointed(lookup(listed, shared, ["list"], busy).where("members > 1"))
+    return postings.join(_crowds(postings.where(F.col("members") >= CROWD_NODES)), "node", "left"), busy
+
+
+def _crowds(postings: DataFrame) -> DataFrame:
+    """The ``crowd`` of the nodes that have one. Any choice would be right; this one saves work.
+
+    A node *follows* the lowest node that leads a quarter of its lists, which only a near copy is likely to do. A list
+    joins the crowd that its own leader follows, with all its members, if that is at least half its size.
+    """
+    ties = postings.groupBy("node", "of", "leader").count().where(4 * F.col("count") >= F.col("of"))
+    followers = checkpointed(ties.groupBy("node").agg(F.min("leader").alias("crowd")))
+    leaders = postings.where("node = leader").select("node").distinct().join(followers, "node").toDF("leader", "crowd")
+    offers = leaders.join(followers.groupBy("crowd").count(), "crowd")
+    joining = lookup(postings, offers, ["leader"]).where(2 * F.col("count") >= F.col("members"))
+    return checkpointed(joining.groupBy("node").agg(F.min("crowd").alias("crowd")))
+
+
+def _screened(postings: DataFrame, nodes: DataFrame, index: ScreeningIndex, tile_nodes: int) -> DataFrame:
+    """Without the members that resemble no other of their list. Lists longer than a tile are verified whole."""
+    fits, number = F.col("members") <= tile_nodes, F.xxhash64("list").alias("number")
+    signed = postings.where(fits).join(nodes.select("node", "signature"), "node").select("*", number)
+    by_list = signed.repartition("number").sortWithinPartitions("number")
+    kept = by_list.mapInArrow(partial(_screen, index), signed.schema).drop("signature", "number")
+    return checkpointed(kept.unionByName(postings.where(~fits)))
+
+
+def _screen(index: ScreeningIndex, postings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Many lists at once: each member meets the next, then the one after that, until both have found a partner."""
+    for rows in whole_groups(postings, ["number"], _SCREENED_BYTES):
+        firsts, counts = runs(rows["number"].to_numpy())
+        ends, has_partner = np.repeat(firsts + counts, counts), np.zeros(len(rows), bool)
+        members = np.arange(len(rows))
+        for distance in range(1, counts.max()):
+            members = members[members + distance < ends[members]]
+            asking = members[~(has_partner[members] & has_partner[members + distance])]
+            alike = asking[index.resemble(rows["signature"], asking, asking + distance)]
+            has_partner[alike] = has_partner[alike + distance] = True
+        yield rows.filter(has_partner)
+
+
+def _in_tiles(postings: DataFrame, busy_lists: BusyKeys, tile_nodes: int) -> DataFrame:
+    """Each node's ``tile`` in each of its lists and in its crowd, and the number of tiles that it ``meets`` there.
+
+    The members of a list's main crowd need not meet each other, so they get the last tiles and meet only the first.
+    """
+
+    def tile_count(members: Column, size: Column) -> Column:
+        return F.ceil(F.greatest(members / tile_nodes, F.least(size / TILE_BYTES, members)))
+
+    members, size, main = F.col("members"), F.col("size"), F.col("main")
+    totals = F.count("*").alias("members"), F.sum("size").alias("size")
+    largest = F.max(F.when(F.isnotnull("crowd"), F.struct(members, size, "crowd"))).alias("main")
+    parts = postings.groupBy("list", "crowd").agg(*totals)
+    lists = parts.groupBy("list").agg(F.sum(members).alias("members"), F.sum(size).alias("size"), largest)
+    others = members - F.zeroifnull(main["members"])
+    layouts = lists.where((others > 0) & (members > 1)).select(
+        "list",
+        main["crowd"].alias("main"),
+        tile_count(others, size - F.zeroifnull(main["size"])).alias("first_tiles"),
+        F.zeroifnull(tile_count(main["members"], main["size"])).alias("last_tiles"),
+    )
+    first_tiles, last_tiles, in_main = F.col("first_tiles"), F.col("last_tiles"), F.col("crowd") == main
+    in_lists = lookup(postings, layouts, ["list"], busy_lists).where(first_tiles > 0).select(
+        "node",
+        "crowd",
+        "list",
+        F.when(in_main, first_tiles + F.pmod("node", last_tiles)).otherwise(F.pmod("node", first_tiles)).alias("tile"),
+        F.when(in_main, first_tiles).otherwise(first_tiles + last_tiles).alias("meets"),
+    )
+
+    crowded = postings.where(F.isnotnull("crowd")).select("node", "crowd", "size").distinct()
+    crowds = checkpointed(crowded.groupBy("crowd").agg(*totals).withColumn("meets", tile_count(members, size)))
+    sized = lookup(crowded.drop("size"), crowds, ["crowd"], _longer_than_a_tile(crowds, "crowd", tile_nodes))
+    in_crowds = sized.select("node", "crowd", F.pmod("node", F.col("meets")).alias("tile"), "meets")
+    return in_lists.unionByName(in_crowds, allowMissingColumns=True)
+
 
+def _longer_than_a_tile(groups: DataFrame, key: str, tile_nodes: int) -> BusyKeys:
+    """Their members are repeated for every tile after the join, so they are spread much sooner than plain rows."""
+    return busy_keys(groups, [key], F.col("members") * (MIN_PIECES * ROWS_PER_PIECE / tile_nodes))
 
-def _cells_by_node(nodes: DataFrame, tile_nodes: int) -> DataFrame:
-    """For each node that shares a list with another, its cells: their number, its side, and their lists."""
-    postings = nodes.select("scope", F.explode("lists").alias("list"), "node", "size")
-    tiles = F.ceil(F.greatest(F.count("*") / tile_nodes, F.least(F.sum("size") / TILE_BYTES, F.count("*"))))
-    shared = postings.groupBy("scope", "list").agg(F.count("*").alias("members"), tiles.alias("tiles"))
-    postings = postings.join(shared.where("members > 1"), ["scope", "list"])
 
-    tile, other = F.pmod("node", F.col("tiles")), F.col("other")
-    paired = postings.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    cells = paired.groupBy("scope", "list", F.least(tile, other), F.greatest(tile, other)).agg(
-        F.sort_array(F.collect_set(F.struct("node", (tile > other).alias("is_right")))).alias("members"),
+def _cells_by_node(tiled: DataFrame) -> DataFrame:
+    """For each node its cells: their number, its side, and the lists that they judge, which a crowd's has none of."""
+    tile, other = F.col("tile"), F.col("other")
+    paired = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
+    whose = "list", F.when(F.isnull("list"), F.col("crowd"))
+    cells = paired.groupBy(*whose, F.least(tile, other), F.greatest(tile, other)).agg(
+        F.sort_array(F.collect_list(F.struct("node", "crowd", (tile > other).alias("is_right")))).alias("members"),
         F.bool_or(tile != other).alias("two_sided"),
     )
     # A small group of near copies fills many lists alike, and is fetched once for all of them.
-    merged = cells.groupBy("members", "two_sided").agg(F.collect_set("list").alias("judged"))
-    places = merged.select(F.xxhash64("members", "two_sided").alias("cell"), "two_sided", "judged", F.inline("members"))
+    alike = cells.groupBy("members", "two_sided", F.isnull("list").alias("of_crowd"))
+    merged = alike.agg(F.collect_set("list.name").alias("judged")).where(F.size("members") > 1)
+    cell = F.xxhash64("members", "two_sided", "of_crowd").alias("cell")
+    places = merged.select(cell, "two_sided", "judged", F.inline("members"))
     place = F.struct("cell", "two_sided", "is_right", "judged")
-    return places.groupBy("node").agg(F.collect_list(place).alias("cells"))
+    return places.groupBy("node", "crowd").agg(F.collect_list(place).alias("cells"))
 
 
 def _with_content(wanted: DataFrame, items: DataFrame) -> DataFrame:
@@ -159,8 +274,9 @@ def _verify(index: Index, members: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         if not all(map(len, sides)):
             continue
         nodes, copies, lists = rows["node"].to_numpy(), rows["copies"].to_numpy(), padded_matrix_of(rows["lists"])
-        in_charge = (lists[..., None] == rows["judged"][0].values.to_numpy()).any(axis=2)
-        first, second = index.links(Cell(nodes, rows["description"], lists, *sides, in_charge))
+        judged = rows["judged"][0].values.to_numpy()
+        cell = Cell(nodes, rows["description"], lists, *sides, (lists[..., None] == judged).any(axis=2))
+        first, second = _across_crowds(rows["crowd"], *index.links(cell)) if len(judged) else index.all_links(cell)
 
         links = np.bincount(first, copies[second], len(rows)) + np.bincount(second, copies[first], len(rows))
         reports.append(np.stack([nodes, links.astype(np.int64), _lowest_reachable(nodes, first, second)])[:, links > 0])
@@ -172,6 +288,12 @@ def _verify(index: Index, members: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.record_batch(list(np.hstack(reports)), ["node", "links", "neighbour"])
 
 
+def _across_crowds(crowds: pa.Array, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Without the pairs of one crowd, which its own cells report."""
+    apart = pc.not_equal(crowds.take(first), crowds.take(second)).fill_null(True).to_numpy(zero_copy_only=False)
+    return first[apart], second[apart]
+
+
 def _lowest_reachable(nodes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """For each of a cell's nodes, the lowest that the given pairs connect it to."""
     root = np.arange(len(nodes))

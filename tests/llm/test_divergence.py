@@ -16,7 +16,7 @@ from tests.support import assert_same_rows, assert_same_table
 
 SCHEMA = "lang string, source string, text string"
 # Terms on both sides of each bucket's edge that differ only in their last byte, and some that are not ASCII.
-EDGES = [stem * "q" + end for stem in (6, 7, 8, 14, 15, 16, 31, 32, 700) for end in ("a", "b", "é")] + ["Éa", "éA", "語😀"]
+EDGES = [stem * "q" + end for stem in (6, 7, 8, 14, 15, 16, 31, 32, 700) for end in "abé"] + ["Éa", "éA", "語😀"]
 
 
 def terms_of(text: str | None) -> list[bytes]:

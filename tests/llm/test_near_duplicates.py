@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from chainsieve.llm import linking
 from chainsieve.llm.arrays import matrix_of, whole_groups
 from chainsieve.llm.components import connected_components
 from chainsieve.llm.embedding_dedup import embedding_duplicates
@@ -57,6 +58,29 @@ def test_the_text_join_equals_brute_force_across_tiles(spark):
     assert {row[2:] for row in chosen} == {("key", "found", "n_links")}
 
 
+@pytest.fixture
+def fetches(monkeypatch) -> list[int]:
+    """For each node whose content is fetched, the number of cells that it is then sent to."""
+    counts, with_content = [], linking._with_content
+
+    def counting(wanted, items):
+        counts.extend(len(row.cells) for row in wanted.collect())
+        return with_content(wanted, items)
+
+    monkeypatch.setattr(linking, "_with_content", counting)
+    return counts
+
+
+def test_near_copies_meet_once_and_not_in_every_tree(spark, fetches):
+    generator = random.Random(6)
+    original = prose(generator, 150)
+    texts = [edited(generator, original, generator.randint(1, 2)) for _ in range(400)]
+    rows = jaccard_join(documents(spark, enumerate(texts)), tile_nodes=100).annotated().collect()
+    expected = classes_of(range(400), similar_texts(texts))
+    assert Counter((row.doc_id, row.class_id, row.n_links) for row in rows) == expected
+    assert max(fetches) == 4
+
+
 def test_the_text_query_equals_brute_force(spark, data_root):
     table = pq.read_table(data_root / "sf0.001/documents.parquet").to_pydict()
     rows = ngram_jaccard_join(spark, str(data_root / "sf0.001")).collect()
