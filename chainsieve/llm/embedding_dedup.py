@@ -1,15 +1,14 @@
 """Near-duplicate embeddings, found through a pivot-permutation index (after Tellez, Chávez and Navarro, 2013).
 
-A vector is entered in the inverted lists of its nearest *pivots*, in order; the first is its *home*. Members of one
-list become links if their cosine, in double precision, reaches the threshold.
-
-How many lists a vector needs follows from the threshold. If two linked vectors have different homes, the plane midway
-between the homes separates them, and one of them is within half a link's length of that plane. So a vector is listed
-under every pivot whose plane with its home is that near, and each link lies in the home list of one of its ends.
+A vector's *signature* is its nearest *pivots*, in order. Vectors that are nearly equal see the pivots in nearly the
+same order. So a vector is entered in the inverted lists of its first few, and each such list is divided by a second
+one of them, which keeps lists short among many millions of vectors. Members of a list that share enough of their
+signatures are candidates. Only their vectors are fetched, and linked if their cosine reaches the threshold.
 """
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from chainsieve.llm.arrays import offsets_of, pack, ranges, unpack
-from chainsieve.llm.frames import all_finite, named, uniform
+from chainsieve.llm.arrays import offsets_of, pack, unpack
+from chainsieve.llm.frames import all_finite, named
 from chainsieve.llm.linking import TILE_NODES, Cell, DuplicateClasses, link_rows
+from chainsieve.llm.pivots import CosineIndex, Sample, directions_of, draw_samples, on_grid
+from chainsieve.llm.voronoi_index import VoronoiIndex
 
-MIN_PIVOTS, MAX_PIVOTS = 64, 1 << 14
-MAX_DIMENSIONS = 100
-_GRID = 2048
-# So many further vectors are sampled to see how full the lists would be.
-_PROBES = 256
-_COMPARED_AT_ONCE = 256
+SIGNATURE_PIVOTS = 24
+MAX_LISTED_PIVOTS = 16
 
 
 def embedding_duplicates(
@@ -34,6 +31,8 @@ def embedding_duplicates(
     threshold: float = 0.98,
     within: str | None = None,
     *,
+    recall: float = 0.995,
+    exact: bool = False,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     pivots: int | None = None,
@@ -41,135 +40,100 @@ def embedding_duplicates(
 ) -> DuplicateClasses:
     """Link vectors whose cosine is ``threshold`` or more; with ``within``, only those equal in that column.
 
-    Every such link is found, at any threshold; the pivots decide only how much work that takes. They come from a
-    sample of ``pivots`` vectors, by default eight times the square root of the row count, up to ``MAX_PIVOTS``.
+    No link is below the threshold, in double precision. The index is tuned on a sample so that it finds the share
+    ``recall`` of the pairs right on it, and more of closer ones. A threshold too low for that is refused. With
+    ``exact``, every link is found at any threshold, which in many dimensions takes comparing all pairs of a group.
+    The sample has ``pivots`` vectors, by default eight times the square root of the row count, up to ``MAX_PIVOTS``.
 
     A row links with nothing if ``within`` is null there, or if its vector is null, empty or zero or has a null or
-    non-finite component. Vectors of different dimensions never link, and equal vectors always do.
+    non-finite component. Vectors of different dimensions never link, and equal vectors always do. No rows give no
+    classes.
     """
-    if not -1 <= threshold <= 1:
-        raise ValueError("Give a cosine as threshold")
+    if not (-1 <= threshold <= 1 and 0 < recall <= 1):
+        raise ValueError("Give a cosine as threshold, and a share as recall")
     vector, group = named(vector_column), F.lit(0) if within is None else named(within)
     usable = all_finite(vector) & F.exists(vector, lambda x: x != 0) & group.isNotNull()
     content = F.when(usable, vector)
-    chosen = _choose_pivots(rows.where(usable).select(vector.alias("vector")), pivots, threshold)
+    samples = draw_samples(rows.where(usable).select(vector.alias("vector")), pivots, threshold)
     precision = np.float32 if rows.select(vector).schema[0].dataType.elementType == FloatType() else np.float64
-    index = PivotIndex(chosen, threshold, precision)
+    if exact:
+        index = VoronoiIndex.fit(samples, threshold, precision)
+    else:
+        index = PermutationIndex.fit(samples, threshold, precision, recall)
     scope = F.struct(group.alias("group"), F.size(content).alias("dimension"))
     return link_rows(rows, named(id_column), content, scope, index, tile_nodes)
 
 
+class Tuning(NamedTuple):
+    """Under how many of its pivots a vector is listed, and how many of its signature a candidate must share."""
+
+    listed: int
+    min_shared: int
+
+
 @dataclass(frozen=True)
-class PivotIndex:
-    """The index: a vector's description is its components, and its lists start with its home."""
-
-    # By dimension, the pivots' directions as rows.
-    pivots: dict[int, np.ndarray]
-    threshold: float
-    # Descriptions are shuffled once per list, so they keep the vectors' own precision. Cosines are always doubles.
-    precision: type[np.floating]
-
-    def describe(self, vectors: pa.Array) -> pa.Array:
-        dimensions = vectors.value_lengths().fill_null(0).to_numpy()
-        return pack(vectors.flatten().to_numpy().astype(self.precision), offsets_of(dimensions))
-
-    def lists(self, descriptions: pa.Array) -> pa.Array:
-        values, offsets = unpack(descriptions, self.precision)
-        dimensions, lists = np.diff(offsets), [[]] * len(descriptions)
-        for dimension in set(dimensions.tolist()) - {0}:
-            alike = np.flatnonzero(dimensions == dimension)
-            directions = _directions(values[ranges(offsets[alike], dimensions[alike])].reshape(-1, dimension))
-            for at, near in zip(alike, _near_pivots(directions, self.pivots[dimension], self.threshold), strict=True):
-                lists[at] = near
-        return pa.array(lists, pa.list_(pa.int64()))
+class PermutationIndex(CosineIndex):
+    tuning: Tuning
+
+    @classmethod
+    def fit(cls, samples: dict[int, Sample], threshold: float, precision: type, recall: float) -> "PermutationIndex":
+        filled = {dimension: sample.filled_up() for dimension, sample in samples.items()}
+        needs = [_tune(sample, threshold, recall) for sample in filled.values()] or [Tuning(2, 0)]
+        tuning = Tuning(max(need.listed for need in needs), min(need.min_shared for need in needs))
+        return cls({dimension: on_grid(own.pivots) for dimension, own in filled.items()}, threshold, precision, tuning)
+
+    def signatures(self, descriptions: pa.Array) -> pa.Array:
+        nearest, lengths = np.zeros((len(descriptions), SIGNATURE_PIVOTS), np.uint16), np.zeros(len(descriptions), int)
+        for rows, directions, pivots in self.by_dimension(descriptions):
+            nearest[rows], lengths[rows] = _nearest(directions, pivots), SIGNATURE_PIVOTS
+        return pack(nearest[lengths > 0].ravel(), offsets_of(lengths))
+
+    def lists(self, signatures: pa.Array) -> pa.Array:
+        """A number for each two of the first pivots, in rising order."""
+        nearest, offsets = unpack(signatures, np.uint16)
+        listed = np.sort(nearest.reshape(-1, SIGNATURE_PIVOTS)[:, : self.tuning.listed].astype(np.int64))
+        lower, higher = np.triu_indices(self.tuning.listed, 1)
+        ends = (offsets // SIGNATURE_PIVOTS * len(lower)).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, (listed[:, lower] << 16 | listed[:, higher]).ravel())
+
+    def resemble(self, signatures: pa.Array, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        nearest = unpack(signatures, np.uint16)[0].reshape(-1, SIGNATURE_PIVOTS)
+        return _shared(nearest[first], nearest[second]) >= self.tuning.min_shared
 
     def links(self, cell: Cell) -> tuple[np.ndarray, np.ndarray]:
-        directions = _directions(unpack(cell.descriptions, self.precision)[0].reshape(len(cell.nodes), -1))
-        # Only pairs with an end at home here can be this cell's to report.
-        at_home, pairs = cell.in_charge[:, 0], []
-        hosts, guests = cell.left[at_home[cell.left]], cell.left[~at_home[cell.left]]
-        for left, right in ((hosts, cell.right), (guests, cell.right[at_home[cell.right]])):
-            verified = (directions[left] @ directions[right].T >= self.threshold) & (left[:, None] < right)
-            rows, columns = np.nonzero(verified)
-            pairs.append(np.stack([left[rows], right[columns]]))
-        first, second = np.hstack(pairs)
-
-        # The lower node's home answers for the pair if it lists both, and otherwise the higher node's.
-        pivots, places = np.unique(cell.lists, return_inverse=True)
-        listed = np.zeros((len(cell.nodes), len(pivots)), bool)
-        np.put_along_axis(listed, places, True, axis=1)
-        lower = np.where(cell.nodes[first] < cell.nodes[second], first, second)
-        higher = first + second - lower
-        ours = at_home[np.where(listed[higher, places[lower, 0]], lower, higher)]
+        """The lowest list that holds both answers for a pair."""
+        first, second = self.all_links(cell)
+        places, holds = self.memberships(cell)
+        lowest = np.zeros(len(first), np.int64)
+        for place in reversed(range(places.shape[1])):
+            lowest[holds[second, places[first, place]]] = place
+        ours = cell.in_charge[first, lowest]
         return first[ours], second[ours]
 
-    def all_links(self, cell: Cell) -> tuple[np.ndarray, np.ndarray]:
-        directions = _directions(unpack(cell.descriptions, self.precision)[0].reshape(len(cell.nodes), -1))
-        cosines = directions[cell.left] @ directions[cell.right].T
-        rows, columns = np.nonzero((cosines >= self.threshold) & (cell.left[:, None] < cell.right))
-        return cell.left[rows], cell.right[columns]
-
-
-def _near_pivots(directions: np.ndarray, pivots: np.ndarray, threshold: float) -> list[np.ndarray]:
-    """For each direction, nearest first, its home and the pivots whose plane with that home is within reach."""
-    # Half the length of the longest link, with room for the rounding of both its ends to the grid.
-    reach = (_GRID * math.sqrt(2 - 2 * threshold) + math.sqrt(pivots.shape[1]) + 1) / 2
-    # On a grid of integers the products are exact, so a vector's pivots never depend on its batch.
-    products = _on_grid(directions) @ pivots.T
-    homes, squares = products.argmax(axis=1), (pivots * pivots).sum(axis=1)
-    behind = products.max(axis=1, keepdims=True) - products
-    apart = np.sqrt(squares[homes, None] + squares - 2 * (pivots[homes] @ pivots.T))
-    reached = map(np.flatnonzero, behind <= reach * apart)
-    return [near[gaps[near].argsort(kind="stable")] for near, gaps in zip(reached, behind, strict=True)]
-
-
-def _choose_pivots(vectors: DataFrame, wanted: int | None, threshold: float) -> dict[int, np.ndarray]:
-    """By dimension, pivots from among the distinct vectors with the lowest hashes."""
-    counts = vectors.groupBy(F.size("vector")).count().limit(MAX_DIMENSIONS + 1).collect()
-    if len(counts) > MAX_DIMENSIONS:
-        raise ValueError(f"The vectors have more than {MAX_DIMENSIONS} different dimensions")
-    pivots, draw = {}, uniform(F.col("vector"))
-    for dimension, count in counts:
-        size = (wanted or min(max(8 * math.isqrt(count), MIN_PIVOTS), MAX_PIVOTS)) + _PROBES
-        thinned = vectors.where((F.size("vector") == dimension) & (draw < 2 * size / count))
-        lowest = thinned.distinct().orderBy(draw).limit(size).toArrow()
-        sample = _directions(_components(lowest["vector"].combine_chunks(), dimension))
-        pivots[dimension] = _useful_pivots(sample, threshold)
-    return pivots
-
-
-def _useful_pivots(sample: np.ndarray, threshold: float) -> np.ndarray:
-    """Pivots that lie well apart, or just one if their lists would hold more pairs than a single list of all."""
-    probes, candidates = np.split(sample, [min(_PROBES, len(sample) // 2)])
-    if len(probes):
-        pivots = _on_grid(_well_apart(candidates, threshold))
-        members = np.bincount(np.concatenate(_near_pivots(probes, pivots, threshold)))
-        if members @ (members - 1) < len(probes) * (len(probes) - 1):
-            return pivots
-    return _on_grid(np.eye(1, sample.shape[1]))
-
-
-def _well_apart(directions: np.ndarray, threshold: float) -> np.ndarray:
-    """Those more than two links away from all before them, so that near copies do not fill many lists alike."""
-    too_near, kept = 1 - 5 * (1 - threshold), []
-    for start in range(0, len(directions), _COMPARED_AT_ONCE):
-        end = start + _COMPARED_AT_ONCE
-        near_earlier = np.tril(directions[start:end] @ directions[:end].T >= too_near, start - 1)
-        kept.append(directions[start:end][~near_earlier.any(axis=1)])
-    return np.vstack(kept)
-
-
-def _components(vectors: pa.Array, dimension: int) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(-1, dimension)
-
-
-def _directions(components: np.ndarray) -> np.ndarray:
-    values = components.astype(np.float64)
-    # Scaling by a power of two is exact, and keeps the squares of extreme values in range.
-    values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-    return values / np.linalg.norm(values, axis=1, keepdims=True)
-
-
-def _on_grid(directions: np.ndarray) -> np.ndarray:
-    """Unit vectors as whole numbers so small that single precision sums their products without rounding."""
-    return np.rint(directions * _GRID).astype(np.float32)
+
+def _nearest(directions: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """For each direction the numbers of its nearest pivots, in order. Ties go to the lower number."""
+    distances = -(on_grid(directions) @ pivots.T).astype(np.int64) << 16 | np.arange(len(pivots))
+    return np.sort(np.partition(distances, SIGNATURE_PIVOTS)[:, :SIGNATURE_PIVOTS]).astype(np.uint16)
+
+
+def _shared(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Row by row, how many pivots both hold."""
+    both = np.sort(np.hstack([first, second]))
+    return (both[:, 1:] == both[:, :-1]).sum(axis=1)
+
+
+def _tune(sample: Sample, threshold: float, recall: float) -> Tuning:
+    """The cheapest that finds enough of the probes again once each is turned, by a whole link, towards another."""
+    probes, others = sample.probes, np.roll(sample.probes, 1, axis=0)
+    sideways = others - probes * (probes * others).sum(axis=1, keepdims=True)
+    sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-9)
+    turned = directions_of(max(threshold, 1e-9) * probes + math.sqrt(1 - threshold**2) * sideways)
+    before, after = (_nearest(directions, on_grid(sample.pivots)) for directions in (probes, turned))
+
+    # A pair that shares less than any probe did is rare, and one of unrelated vectors shares far less still.
+    min_shared = int(_shared(before, after).min()) - 1
+    for listed in range(2, MAX_LISTED_PIVOTS + 1):
+        if threshold > 0 and np.mean(_shared(before[:, :listed], after[:, :listed]) >= 2) >= recall:
+            return Tuning(listed, min_shared)
+    raise ValueError(f"Pivots cannot find {recall:.1%} of the pairs at a cosine of {threshold}; pass exact=True")

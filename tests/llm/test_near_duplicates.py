@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from chainsieve.llm import linking
-from chainsieve.llm.arrays import matrix_of, whole_groups
+from chainsieve.llm.arrays import lists_of, matrix_of, whole_groups
 from chainsieve.llm.components import connected_components
 from chainsieve.llm.embedding_dedup import embedding_duplicates
 from chainsieve.llm.jaccard_join import Forest, jaccard_join
 from chainsieve.llm.linking import Cell
-from chainsieve.llm.queries import ngram_jaccard_join
+from chainsieve.llm.queries import embedding_near_dedup, ngram_jaccard_join
 from chainsieve.session import small_table
+from chainsieve.sources.workspace import stored
 from tests.llm.samples import documents, edited, prose
 
 EMBEDDING = "vec_id long, embedding array<float>, label int"
@@ -112,7 +113,7 @@ def test_embedding_links_equal_brute_force_right_at_the_threshold(spark):
     odd = [(-at, *row) for at, row in enumerate([*unusable, (rows[0][1], None)] * 2 + [([1.0, 2.0], 0)], 1)]
 
     table = small_table(spark, rows + odd, EMBEDDING).coalesce(2)
-    result = embedding_duplicates(table, 0.98, "label", tile_nodes=32).annotated("component_id").collect()
+    result = embedding_duplicates(table, 0.98, "label", exact=True, tile_nodes=32).annotated("component_id").collect()
     directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     expected = classes_of(range(len(rows)), (directions @ directions.T >= 0.98) & (labels[:, None] == labels))
     assert sum(links for _, _, links in expected) > 3_000
@@ -130,13 +131,60 @@ def test_no_embedding_link_is_lost_in_a_crowd_or_between_pivots(spark, dimension
     vectors = vectors.astype(np.float32).astype(float)
     table = small_table(spark, [(at, vector, 0) for at, vector in enumerate(vectors.tolist())], EMBEDDING).coalesce(2)
 
-    result = embedding_duplicates(table, threshold, "label", tile_nodes=128).annotated()
+    result = embedding_duplicates(table, threshold, "label", exact=True, tile_nodes=128).annotated()
     directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     expected = classes_of(range(len(vectors)), directions @ directions.T >= threshold)
     assert sum(links for _, _, links in expected) > 500
     assert Counter(map(tuple, result.select("vec_id", "class_id", "n_links").collect())) == expected
 
 
+def link_counts(vectors: np.ndarray, threshold: float) -> np.ndarray:
+    directions = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    return np.hstack([(part @ directions.T >= threshold).sum(axis=1) - 1 for part in np.array_split(directions, 20)])
+
+
+def found_link_counts(spark, vectors: np.ndarray, threshold: float) -> np.ndarray:
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": lists_of(vectors)}))
+    classes = embedding_duplicates(stored(table), threshold)
+    return classes.annotated().select("vec_id", "n_links").toArrow().sort_by("vec_id")["n_links"].to_numpy()
+
+
+@pytest.mark.parametrize(("dimension", "threshold"), [(64, 0.98), (384, 0.98), (384, 0.95)])
+def test_shared_pivots_find_pairs_on_the_threshold_and_spare_unrelated_vectors(spark, fetches, dimension, threshold):
+    vectors = np.random.default_rng(8).normal(size=(6_000, dimension)).astype(np.float32)
+    # This much noise leaves cosines on both sides of the threshold.
+    vectors[:500] = vectors[500:1_000] + math.sqrt(threshold**-2 - 1) * vectors[:500]
+    found, expected = found_link_counts(spark, vectors, threshold), link_counts(vectors, threshold)
+    assert (found <= expected).all() and found.sum() >= 0.97 * expected.sum() > 400
+    assert len(fetches) < 1_100
+
+
+def test_no_link_is_lost_when_a_third_of_the_vectors_are_near_copies(spark, fetches):
+    vectors = np.random.default_rng(9).normal(size=(21_000, 64)).astype(np.float32)
+    vectors[:7_000] = vectors[-1] + 0.13 * vectors[:7_000]
+    found, expected = found_link_counts(spark, vectors, 0.98), link_counts(vectors, 0.98)
+    assert (found == expected).all() and expected.sum() > 10_000_000
+    assert np.mean(fetches) < 8
+
+
+def test_the_embedding_query_links_within_labels(spark, tmp_path):
+    vectors = np.random.default_rng(10).normal(size=(300, 16))
+    vectors[:100] = vectors[200:] * 3 + 0.1 * vectors[:100]
+    ids, labels = [*range(299), 0], np.arange(300) % 150 // 100
+    rows = [(*row, "other", "other") for row in zip(ids, vectors.tolist(), labels.tolist(), strict=True)]
+    odd = [(-1, None, 0), (-2, [0.0] * 16, 0), (-3, [math.nan] * 16, 0), (-4, rows[0][1], None), (-5, [1.0], 0)]
+    table = small_table(spark, rows + [(*row, "", "") for row in odd], f"{EMBEDDING}, n_links string, `a.b` string")
+    table.write.parquet(f"{tmp_path}/embeddings.parquet")
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = classes_of(ids, (directions @ directions.T >= 0.98) & (labels[:, None] == labels))
+    expected.update((row[0], row[0], 0) for row in odd)
+    result = embedding_near_dedup(spark, str(tmp_path)).collect()
+    assert Counter((row.vec_id, row.component_id, row.n_links) for row in result) == expected
+    assert all(row.kept == (row.vec_id == row.component_id) for row in result)
+    with pytest.raises(ValueError, match="exact=True"):
+        embedding_duplicates(table, 0.3)
+
+
 def test_double_vectors_keep_their_range_and_precision(spark):
     # In single precision the two cosines would be equal, and the first vector infinite.
     above, below = ([cosine, math.sqrt(1 - cosine**2)] for cosine in (0.98 + 1e-12, 0.98 - 1e-12))
