@@ -71,11 +71,16 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every hundredth embedding, the ten others with the highest inner product, in units of 1/1024."""
-    quantised = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
-    finite = read(spark, data_dir, "embeddings").where(all_finite(F.col("embedding")))
-    vectors = finite.withColumn("embedding", quantised)
-    return top_k_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+    """For every hundredth embedding, the ten others with the highest inner product, in units of 1/1024.
+
+    Where two vectors differ in length, the shorter counts as filled up with zeros.
+    """
+    vector, is_query = F.col("embedding"), F.col("vec_id") % 100 == 0
+    finite = read(spark, data_dir, "embeddings").where(all_finite(vector))
+    dimension = finite.where(is_query).agg(F.max(F.size(vector))).first()[0] or 0
+    quantised = F.transform(F.slice(vector, 1, dimension), lambda x: F.floor(1024 * x.cast("double")))
+    vectors = finite.withColumn("embedding", F.concat(quantised, F.array_repeat(F.lit(0), dimension - F.size(vector))))
+    return top_k_products(vectors.where(is_query), vectors, k=10)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ WITH vectors AS (
     FROM embeddings
     WHERE len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0
 ), scored AS (
-    SELECT q.vec_id AS query_id, c.vec_id, list_sum([p[1] * p[2] FOR p IN list_zip(q.v, c.v)])::BIGINT AS score
+    SELECT q.vec_id AS query_id, c.vec_id,
+        coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.v, c.v)]), 0)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % 100 = 0
 )

@@ -18,6 +18,8 @@ from pyspark.sql.types import IntegralType
 
 from chainsieve.llm.arrays import matrix_of, ranges, runs
 from chainsieve.llm.frames import all_finite, named, ship_library
+from chainsieve.operators.lookups import lookup_small
+from chainsieve.sources.workspace import checkpointed
 
 BUCKET_ROWS = 1_024
 FOCUS_COORDINATES = 4
@@ -29,6 +31,8 @@ _LOOKUP_COST = 4
 _QUERIES_AT_ONCE = 512
 # Bounds are loosened by this much, so that rounding cannot prune a tie.
 _SLACK = 1e-6
+# Within a task, these stand for all scores that a long cannot hold.
+_BEYOND_LONG = (-(2**63), 2**63 - 1)
 
 Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -45,10 +49,11 @@ def top_k_products(
     """For each query, the ``k`` vectors with the highest inner product: ``query_id, rank, vec_id, score``.
 
     Ties go to the smaller id, and a query never finds a row with its own id. If both sides hold integers, scores are
-    exact longs, held at the limits of that type; otherwise they are doubles. Only vectors of equal dimension meet.
-    Rows whose id is null, or whose vector is null, empty or has a null or non-finite component, take no part.
-    Repeated vectors are found once each, and of queries that share an id the lowest vector is asked. A task holds a
-    block of each side, of about ``block_values`` numbers.
+    exact longs, and a result beyond that type fails the job; otherwise they are doubles. Only vectors of equal
+    dimension meet, empty ones with a score of 0. Rows whose id is null, or whose vector is null or has a null or
+    non-finite component, take no part. Repeated vectors are found once each, and of queries that share an id the
+    lowest vector is asked. Other columns are ignored, and an empty side gives no rows. A task holds a block of each
+    side, of about ``block_values`` numbers.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -60,9 +65,9 @@ def top_k_products(
     asked = _usable(queries, id_column, vector_column, number).groupBy("id").agg(F.min("vector").alias("vector"))
 
     dimension = F.size("vector")
-    block_rows = F.greatest(F.floor(block_values / F.col("dimension")), F.lit(k + 1))
-    query_blocks = max(1, math.ceil((asked.agg(F.sum(dimension)).first()[0] or 0) / block_values))
-    asked = asked.withColumns({"dimension": dimension, "query_block": F.pmod(F.hash("id"), F.lit(query_blocks))})
+    block_rows = F.greatest(F.floor(block_values / F.greatest("dimension", F.lit(1))), F.lit(k + 1))
+    query_blocks = math.ceil((asked.agg(F.sum(F.greatest(dimension, F.lit(1)))).first()[0] or 1) / block_values)
+    asked = asked.withColumn("dimension", dimension)
     band = F.floor(F.log(BAND_RATIO, F.greatest(_length("vector"), F.lit(1e-150))))
     probes = probes.withColumns({"dimension": dimension, "band": band})
 
@@ -71,10 +76,14 @@ def top_k_products(
     place = F.col("first_place") + F.pmod(F.xxhash64("id", F.spark_partition_id()), F.col("members"))
     probes = probes.join(F.broadcast(bands), ["dimension", "band"]).withColumn("place", place)
 
-    def search(chosen: DataFrame, visitors: DataFrame) -> DataFrame:
+    def search(chosen: DataFrame, asking: DataFrame) -> DataFrame:
+        """Queries that go about equally far share a block, which gets just the vectors up to its ``last_block``."""
         cell = ["dimension", "block", "query_block"]
-        copies = chosen.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-        left = copies.withColumn("block", F.floor(F.col("place") / block_rows)).select(*cell, "id", "vector")
+        ranged = asking.repartitionByRange(query_blocks, "dimension", "last_block", "id")
+        asking = checkpointed(ranged.withColumn("query_block", F.spark_partition_id()))
+        visitors = asking.withColumn("block", F.explode(F.sequence(F.lit(0), "last_block")))
+        left = _copies_for(asking, chosen.withColumn("block", F.floor(F.col("place") / block_rows)))
+        left = left.select(*cell, "id", "vector")
         # Fresh names for the columns, since both sides may stem from one table.
         right = visitors.select(*(F.col(name).alias(f"own_{name}") for name in (*cell, "id", "vector", "floor")))
         found = left.groupBy(cell).cogroup(right.groupBy([f"own_{name}" for name in cell])).applyInArrow(
@@ -83,7 +92,7 @@ def top_k_products(
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
-    first_visit = asked.withColumns({"block": F.lit(0).cast("long"), "floor": F.lit(None).cast(number)})
+    first_visit = asked.withColumns({"last_block": F.lit(0).cast("long"), "floor": F.lit(None).cast(number)})
     seeds = search(probes.where(F.col("place") < F.least(block_rows, F.lit(4 * BUCKET_ROWS + k))), first_visit)
     floors = seeds.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
 
@@ -93,12 +102,24 @@ def top_k_products(
     # No product exceeds that of the two lengths.
     worthwhile = F.filter("bands", lambda band: F.isnull("floor") | (band["longest"] * F.col("own") >= F.col("floor")))
     last_block = F.floor(F.array_max(worthwhile["last_place"]) / block_rows)
-    return search(probes, asked.withColumn("block", F.explode(F.sequence(F.lit(0), last_block))))
+    best = search(probes, asked.select("id", "vector", "dimension", "floor", last_block.alias("last_block")))
+    if number == "double":
+        return best
+    overflow = F.raise_error(F.format_string("The product of vectors %d and %d exceeds 64 bits", "query_id", "vec_id"))
+    return best.withColumn("score", F.when(F.col("score").isin(*_BEYOND_LONG), overflow).otherwise(F.col("score")))
+
+
+def _copies_for(queries: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each vector once for every ``query_block`` that reaches its ``block``."""
+    reaches = queries.groupBy("dimension", "query_block").agg(F.max("last_block").alias("last_block"))
+    visits = reaches.groupBy("dimension").agg(F.collect_list(F.struct("query_block", "last_block")).alias("visits"))
+    visitors = F.filter("visits", lambda visit: visit["last_block"] >= F.col("block"))["query_block"]
+    return lookup_small(vectors, visits, ["dimension"]).withColumn("query_block", F.explode(visitors))
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str, number: str) -> DataFrame:
     vector = named(vector_column)
-    usable = rows.where(named(id_column).isNotNull() & all_finite(vector) & (F.size(vector) > 0))
+    usable = rows.where(named(id_column).isNotNull() & all_finite(vector))
     return usable.select(named(id_column).cast("long").alias("id"), vector.cast(f"array<{number}>").alias("vector"))
 
 
@@ -220,7 +241,7 @@ def _products(left: _Vectors, right: _Vectors, paired: bool) -> np.ndarray:
     too_large = dtype == np.int64 and left.lengths.max(initial=0) * right.lengths.max(initial=0) > 2**52
     ours, theirs = (side.values.astype(object if too_large else np.float64) for side in (left, right))
     products = (ours * theirs).sum(axis=1) if paired else ours @ theirs.T
-    return (products.clip(-(2**63), 2**63 - 1) if too_large else products).astype(dtype)
+    return (products.clip(*_BEYOND_LONG) if too_large else products).astype(dtype)
 
 
 def _keep_best(best: Matches, more: Matches, floors: np.ndarray, k: int) -> Matches:

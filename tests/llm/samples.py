@@ -1,13 +1,13 @@
 """Made-up texts, and small tables of them."""
 
 import random
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsieve.session import small_table
-from chainsieve.sources.tables import table_path
 
 SYLLABLES = ("ka", "lo", "mi", "tré", "sun", "ve", "ñor", "pa", "dü", "rix", "on", "e")
 
@@ -30,8 +30,8 @@ def documents(spark: SparkSession, rows, *clashing: str) -> DataFrame:
 
 
 def corpus_sql(sql: str, data_dir: str) -> pa.Table:
-    """A DuckDB query's result over the corpus tables of a folder."""
+    """A DuckDB query's result over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings", "pages"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(sql).to_arrow_table()

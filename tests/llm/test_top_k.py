@@ -1,14 +1,16 @@
 import math
 
-import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from chainsieve.llm import top_k
 from chainsieve.llm.queries import exact_top_k
 from chainsieve.llm.queries_sql import TOP_INNER_PRODUCTS
 from chainsieve.session import small_table
+from tests.llm.samples import corpus_sql
+from tests.support import assert_same_table
 
 
 def brute_force(queries, vectors, k):
@@ -33,8 +35,9 @@ def test_the_search_equals_brute_force_across_blocks(spark):
     vectors += [(2_000 + at, vectors[0][1]) for at in range(40)] + [(3_000, [0] * 6), vectors[7], vectors[7]]
     # Products too large for doubles, and a query whose few candidates all score below zero.
     vectors += [(4_000, [2**31 + 1, 1]), (4_001, [2**31 + 1, 2]), (4_002, [2**31 + 1, 3]), (4_020, [-1, -1])]
+    vectors += [(5_020, []), (5_021, []), (5_022, [])]
     queries = [row for row in vectors if row[0] % 20 == 0]
-    unusable = [(None, [999] * 6), (5_000, None), (5_020, []), (5_040, [999, None])]
+    unusable = [(None, [999] * 6), (5_000, None), (5_040, [999, None])]
     schema = "vec_id long, embedding array<long>, block string"
     table = small_table(spark, [(*row, "extra") for row in vectors + unusable], schema).coalesce(2)
     result = top_k.top_k_products(table.where("vec_id % 20 = 0"), table, 5, block_values=400)
@@ -66,8 +69,31 @@ def test_fractions_are_scored_as_doubles_and_empty_tables_find_nothing(spark):
     assert top_k.top_k_products(table, table.limit(0)).collect() == []
 
 
-def test_the_query_equals_its_sql(spark, sample_dir):
-    database = duckdb.connect()
-    database.read_parquet(f"{sample_dir}/embeddings.parquet").create_view("embeddings")
-    expected = database.sql(TOP_INNER_PRODUCTS).fetchall()
-    assert sorted(map(tuple, exact_top_k(spark, sample_dir).collect())) == sorted(expected)
+def test_vectors_are_not_copied_to_queries_that_never_visit_them(spark, monkeypatch):
+    vectors, copied, copies_for = clustered(3_000, 1.5), [], top_k._copies_for
+
+    def counting(queries, placed):
+        copied.append(copies_for(queries, placed).count())
+        return copies_for(queries, placed)
+
+    monkeypatch.setattr(top_k, "_copies_for", counting)
+    table = small_table(spark, vectors, "vec_id long, embedding array<long>").coalesce(2)
+    result = top_k.top_k_products(table.where("vec_id < 400"), table, 3, block_values=600)
+    assert sorted(map(tuple, result.collect())) == brute_force(vectors[:400], vectors, 3)
+    assert copied[-1] < 4 * len(vectors) / 10
+
+
+def test_a_result_beyond_64_bits_is_refused(spark):
+    table = small_table(spark, [(1, [2**40]), (2, [3]), (3, [2**41])], "vec_id long, embedding array<long>")
+    fitting = table.where("vec_id < 3")
+    assert {row.score for row in top_k.top_k_products(fitting, fitting).collect()} == {3 * 2**40}
+    with pytest.raises(Exception, match="vectors 1 and 3 exceeds 64 bits"):
+        top_k.top_k_products(fitting, table).collect()
+
+
+def test_the_query_equals_its_sql_with_odd_vectors_too(spark, sample_dir, tmp_path):
+    given = pq.read_table(f"{sample_dir}/embeddings.parquet")
+    vectors = [None, [], [9.0], [0.5] * 70, [1.0, None], [math.nan] * 64, [math.inf] * 64]
+    odd = [{"vec_id": 10**6 + 100 * at + step, "embedding": own} for at, own in enumerate(vectors) for step in (0, 1)]
+    pq.write_table(pa.concat_tables([given, pa.Table.from_pylist(odd, given.schema)]), tmp_path / "embeddings.parquet")
+    assert_same_table(exact_top_k(spark, str(tmp_path)).toArrow(), corpus_sql(TOP_INNER_PRODUCTS, str(tmp_path)))
