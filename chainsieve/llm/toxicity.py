@@ -40,6 +40,7 @@ class ToxicityModel:
         """Add each whole text's ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
         They replace columns of the same names. A null or empty text gets the score of a text without any feature.
+        Repeated rows each get the same score, and no rows give none.
         """
         scored = docs.withColumn("score", self._score(docs, text_column))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -62,41 +63,38 @@ def train_toxicity(
     label_column: str = "toxic",
     text_column: str = "text",
     *,
-    max_features: int = 20_000,
     max_rows_per_class: int = 10_000,
     penalty: float = 10.0,
 ) -> ToxicityModel:
     """Learn from the rows whose label is 0 or 1. Other rows are ignored, and a null text counts as empty.
 
-    The ratios and the choice of up to ``max_features`` n-grams rest on all those rows. The coefficients are fitted on
-    at most ``max_rows_per_class`` distinct texts of each class, weighted back to the classes' true sizes, under an L2
-    ``penalty``. Unless both classes occur, every text gets the same score: near 1 if all are toxic, else near 0.
+    Every n-gram with enough evidence in all those rows, repeated ones included, is a feature. The coefficients are
+    fitted on at most ``max_rows_per_class`` distinct texts of each class, weighted back to the classes' true sizes,
+    under an L2 ``penalty``. Unless both classes occur, every text gets the same score: near 1 if all are toxic, and
+    else, as without any row, near 0.
     """
-    if not 0 < max_features < 1 << 16:
-        raise ValueError("max_features must be between 1 and 65,535")
     label, text = named(label_column).cast("double"), text_of(text_column)
     examples = labelled.where(label.isin(0, 1)).select(label.cast("int").alias("label"), text.alias("text"))
     sizes = class_sizes(examples)
     if len(sizes) < 2:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.empty(0), 10.0 if 1 in sizes else -10.0)
 
-    features, ratios = _log_count_ratios(examples, sizes, max_features)
+    features, ratios = _log_count_ratios(examples, sizes)
     finder, sample = _FeatureFinder(features), sample_per_class(examples, max_rows_per_class)
     present = in_slices(labelled.sparkSession, lambda texts: pack(*finder(texts)), "binary", F.col("text"))
     rows = sample.select("label", present.alias("present")).toArrow()
     rows = rows.sort_by([("label", "ascending"), ("present", "ascending")])
-    solution = _fit(rows["label"].to_numpy(), *unpack(rows["present"], np.uint16), ratios, sizes, penalty)
+    solution = _fit(rows["label"].to_numpy(), *unpack(rows["present"], finder.dtype), ratios, sizes, penalty)
     return ToxicityModel(features, ratios, solution[:-1], float(solution[-1]))
 
 
-def _log_count_ratios(examples: DataFrame, sizes: dict[int, int], limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling n-grams, and for each the log of how much likelier a toxic text is to hold it than another."""
+def _log_count_ratios(examples: DataFrame, sizes: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The telling n-grams, and for each the log of how much likelier a toxic text is to hold it than another."""
     ship_library(examples.sparkSession)
     partial_counts = examples.mapInArrow(_count_texts, "shelf int, cells binary, texts binary")
-    weighed = partial_counts.groupBy("shelf").applyInArrow(
-        lambda shelf: _weigh(shelf, sizes), "feature long, ratio double, evidence double"
-    )
-    chosen = weighed.orderBy(F.desc("evidence"), "feature").limit(limit).toArrow().sort_by("feature")
+    weighed = partial_counts.groupBy("shelf").applyInArrow(lambda own: _weigh(own, sizes), "feature long, ratio double")
+    # At most one row for each value of the hash.
+    chosen = weighed.toArrow().sort_by("feature")
     return chosen["feature"].to_numpy(), chosen["ratio"].to_numpy()
 
 
@@ -116,7 +114,7 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _weigh(shelf: pa.Table, sizes: dict[int, int]) -> pa.Table:
-    """The log-count ratio and the G statistic of each n-gram of a shelf that has enough evidence."""
+    """The log-count ratio of each n-gram of a shelf that has enough evidence."""
     cells, texts = unpack(shelf["cells"], np.uint16)[0], unpack(shelf["texts"], np.uint32)[0]
     holding, totals = np.bincount(cells, texts, 2 << _SHELF_BITS).reshape(-1, 2), np.array([sizes[0], sizes[1]])
     shares = totals / totals.sum()
@@ -128,7 +126,7 @@ def _weigh(shelf: pa.Table, sizes: dict[int, int]) -> pa.Table:
     rates = (holding + 2 * shares) / totals
     kept = np.flatnonzero(evidence >= MIN_EVIDENCE)
     features = (shelf["shelf"][0].as_py() << _SHELF_BITS) + kept
-    return pa.table({"feature": features, "ratio": np.log(rates[kept, 1] / rates[kept, 0]), "evidence": evidence[kept]})
+    return pa.table({"feature": features, "ratio": np.log(rates[kept, 1] / rates[kept, 0])})
 
 
 def _fit(
@@ -169,6 +167,7 @@ class _FeatureFinder:
 
     def __init__(self, features: np.ndarray):
         self._features, self._numbers = features, None
+        self.dtype = np.promote_types(np.min_scalar_type(len(features)), np.uint16)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the features of one text after the other, and each text's offset among them.
@@ -177,7 +176,7 @@ class _FeatureFinder:
         """
         absent = len(self._features)
         if self._numbers is None:
-            self._numbers = np.full(1 << HASH_BITS, absent, np.uint16)
+            self._numbers = np.full(1 << HASH_BITS, absent, self.dtype)
             self._numbers[self._features] = np.arange(absent)
         rows = []
         for text in texts.to_pylist():
