@@ -13,16 +13,20 @@ shard, all its occurrences meet in one suffix array, wherever in the corpus they
 What a block holds many times it sends once, having found those repeats with a suffix array too. The windows of a
 crowded anchor are spread singly, by their own hash. So no home grows with the number of copies of a text beyond a few
 windows per block. The corpus is shuffled once, and text whose anchors no other document has is never sorted.
+
+With very many blocks, each would have only an anchor or two to send to each bucket, and a crowded window would bring a
+row from every block to one home. Both then travel in two steps, through relays for groups of blocks.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from chainsieve.llm.arrays import (
@@ -50,11 +54,15 @@ _PLACE_BITS = 8
 _MAX_USES = 0xFFFF
 # A block sorts out its own repeats for the anchors that it uses more often than this.
 _FEW_USES = 6
+# What a report holds for each anchor. To a relay, ``within`` tells the anchor's bucket, and from one, its block.
+_REPORTED = {"tags": np.uint32, "places": np.uint16, "uses": np.uint16, "spread": bool, "within": np.uint16}
 
-_REPORTS = "bucket int, block int, tags binary, places binary, uses binary, spread binary"
+_REPORTS = "bucket int, block int, relay int, " + ", ".join(f"{name} binary" for name in _REPORTED)
 _HOMES = "block int, bucket int, homes binary"
-_STRETCHES = "home long, block int, start long, id long, text binary, own_repeats binary"
-_REPEATS = "block int, start long, windows long, own_repeats binary"
+_STRETCHES = "home long, block int, start long, id long, text binary, relayed boolean, own_repeats binary"
+_REPEATS = pa.schema(
+    {"block": "int32", "start": "int64", "windows": "int64", "own_repeats": "binary", "id": "int64", "text": "binary"}
+)
 _RESULTS = "text string, kept_bytes binary, removed_spans array<struct<start: long, end: long>>"
 
 
@@ -66,6 +74,7 @@ def remove_repeated_spans(
     text_column: str = "text",
     block_bytes: int = 1 << 22,
     crowd: int = 1 << 14,
+    direct_blocks: int = 1 << 10,
 ) -> DataFrame:
     """Cut every byte covered by a string of ``min_length`` bytes that a document with a smaller id also holds.
 
@@ -76,7 +85,8 @@ def remove_repeated_spans(
 
     A null text stays null. A row with a null id neither loses text nor makes others lose any, and neither do rows
     with one id among themselves. A task holds one block of about ``block_bytes``, or one longer document, at a time.
-    An anchor is crowded beyond ``crowd`` uses. Neither setting affects the result.
+    An anchor is crowded beyond ``crowd`` uses, and relays serve beyond ``direct_blocks`` blocks. None of these settings
+    affects the result. No rows give none.
     """
     if min_length < 2 or not 0 < crowd < _MAX_USES:
         raise ValueError(f"min_length must be at least 2, and crowd between 0 and {_MAX_USES}")
@@ -97,13 +107,18 @@ def remove_repeated_spans(
 
     # All three uses of the blocks read the same shuffle files.
     blocks = rows.groupBy("block")
-    reports = blocks.applyInArrow(lambda block: _AnchoredBlock(block, min_length).reports(count), _REPORTS)
-    homes = reports.groupBy("bucket").applyInArrow(lambda bucket: _choose_homes(bucket, crowd), _HOMES)
-    stretches = blocks.cogroup(homes.groupBy("block")).applyInArrow(
-        lambda block, answers: _AnchoredBlock(block, min_length).stretches(answers), _STRETCHES
+    fan = 1 if count <= direct_blocks else math.isqrt(count - 1) + 1
+    reports = blocks.applyInArrow(lambda block: _AnchoredBlock(block, min_length).reports(count, fan), _REPORTS)
+    stretches = blocks.cogroup(_homes(reports, crowd, fan).groupBy("block")).applyInArrow(
+        lambda block, answers: _AnchoredBlock(block, min_length).stretches(answers, fan), _STRETCHES
     )
     by_home = stretches.repartition("home").sortWithinPartitions("home")
-    repeats = by_home.mapInArrow(partial(_find_repeats, width=min_length), _REPEATS)
+    repeats = by_home.mapInArrow(partial(_find_repeats, width=min_length), from_arrow_schema(_REPEATS))
+    if fan > 1:
+        # The windows that are first in their relay meet those of the others. The remaining rows only pass through.
+        rivals = Window.partitionBy("text", F.when(F.isnull("text"), F.col("block")))
+        repeats = repeats.withColumn("first_id", F.min("id").over(rivals)).where("text IS NULL OR id > first_id")
+    repeats = repeats.select("block", "start", "windows", "own_repeats")
     cut = blocks.cogroup(repeats.groupBy("block")).applyInArrow(
         lambda block, found: _Block(block, min_length).without(found), results
     )
@@ -112,6 +127,18 @@ def remove_repeated_spans(
     return cut.select(*own, *added)
 
 
+def _homes(reports: DataFrame, crowd: int, fan: int) -> DataFrame:
+    """Answer every report. A relay stands between ``fan`` blocks and ``fan`` buckets, if that is more than one."""
+    by_relay = reports.groupBy("bucket", "relay")
+    if fan > 1:
+        reports = by_relay.applyInArrow(lambda received: _relay_reports(received, fan), _REPORTS)
+    homes = reports.groupBy("bucket").applyInArrow(lambda bucket: _choose_homes(bucket, crowd), _HOMES)
+    if fan == 1:
+        return homes
+    back = homes.withColumns({f"{name}s": F.floor(F.col(name) / fan).cast("int") for name in ("bucket", "block")})
+    return by_relay.cogroup(back.groupBy("buckets", "blocks")).applyInArrow(_relay_answers, _HOMES)
+
+
 class _Block:
     """Some documents laid end to end in order of id.
 
@@ -165,29 +192,19 @@ class _AnchoredBlock(_Block):
         self.starts, self.counts, anchors = _pieces(self.data, self.offsets[: len(self.ids) + 1], width)
         self.anchors, self.anchor_of, self.uses = np.unique(anchors, return_inverse=True, return_counts=True)
 
-    def reports(self, bucket_count: int) -> pa.Table:
-        """For each bucket of anchors, the block's own: where each first occurs, how often, and if in several rows."""
+    def reports(self, bucket_count: int, fan: int) -> pa.Table:
+        """For every ``fan`` buckets, the block's anchors: where each first occurs, how often, and if in several ids."""
         places, last_places = np.full(len(self.anchors), len(self.data)), np.zeros(len(self.anchors), np.int64)
         np.minimum.at(places, self.anchor_of, self.starts)
         np.maximum.at(last_places, self.anchor_of, self.starts)
         spread = self.uses > 1
         spread[spread] = self._id_at(places[spread]) < self._id_at(last_places[spread])
-        buckets = ((self.anchors >> 32) * bucket_count >> 32).astype(np.int32)
-        firsts, counts = runs(buckets)
-        cuts = offsets_of(counts)
-        return pa.table(
-            {
-                "bucket": buckets[firsts],
-                "block": np.full(len(firsts), self.number),
-                # Two anchors with one tag merely share a home.
-                "tags": pack(self.anchors.astype(np.uint32), cuts),
-                "places": pack((places >> _PLACE_BITS).astype(np.uint16), cuts),
-                "uses": pack(np.minimum(self.uses, _MAX_USES).astype(np.uint16), cuts),
-                "spread": pack(spread, cuts),
-            }
-        )
+        buckets, within = np.divmod((self.anchors >> 32) * bucket_count >> 32, fan)
+        # Two anchors with one tag merely share a home.
+        reported = self.anchors, places >> _PLACE_BITS, np.minimum(self.uses, _MAX_USES), spread, within
+        return _report_rows(buckets, self.number, self.number // fan, reported)
 
-    def stretches(self, answers: pa.Table) -> pa.Table:
+    def stretches(self, answers: pa.Table, fan: int) -> pa.Table:
         """The windows that another document may hold too, less the own repeats, as stretches with their homes.
 
         One more row, without text, carries those own repeats through a shard and back to the block.
@@ -203,7 +220,8 @@ class _AnchoredBlock(_Block):
         homes = home_at[windows].astype(np.uint64)
         crowded = np.flatnonzero(homes == _CROWDED)
         if len(crowded):
-            homes[crowded] = _substring_hashes(self.data, self.width)[windows[crowded]]
+            relay = np.uint64(self.number // fan if fan > 1 else 0)
+            homes[crowded] = _substring_hashes(self.data, self.width)[windows[crowded]] + relay
         firsts, counts = consecutive(windows, homes)
         starts = windows[firsts]
         sent = pa.table(
@@ -213,6 +231,7 @@ class _AnchoredBlock(_Block):
                 "start": starts,
                 "id": self._id_at(starts),
                 "text": self._texts(starts, counts),
+                "relayed": (home_at[starts] == _CROWDED) & (fan > 1),
                 "own_repeats": pa.nulls(len(starts), pa.binary()),
             }
         )
@@ -234,6 +253,35 @@ class _AnchoredBlock(_Block):
         return pa.array((data[start:end] for start, end in zip(starts, ends)), pa.binary(), size=len(starts))
 
 
+def _report_rows(buckets: np.ndarray, block: int, relay: int, reported: Sequence[np.ndarray]) -> pa.Table:
+    """One row for each run of ``buckets``, with what is ``_REPORTED`` of its anchors."""
+    firsts, counts = runs(buckets)
+    address = [np.broadcast_to(number, len(firsts)).astype(np.int32) for number in (buckets[firsts], block, relay)]
+    cuts = offsets_of(counts)
+    packed = [pack(own.astype(kind), cuts) for own, kind in zip(reported, _REPORTED.values(), strict=True)]
+    return pa.table(address + packed, ["bucket", "block", "relay", *_REPORTED])
+
+
+def _relay_reports(reports: pa.Table, fan: int) -> pa.Table:
+    """Turn a row from each of some blocks into a row for each of some buckets."""
+    reports = reports.sort_by("block")
+    within, cuts = unpack(reports["within"], np.uint16)
+    order, relay = stable_order(within), reports["relay"][0].as_py()
+    reported = {name: unpack(reports[name], kind)[0] for name, kind in _REPORTED.items()}
+    reported["within"] = np.repeat(reports["block"].to_numpy() % fan, np.diff(cuts))
+    buckets = reports["bucket"][0].as_py() * fan + within[order].astype(np.int64)
+    return _report_rows(buckets, relay * fan, relay, [own[order] for own in reported.values()])
+
+
+def _relay_answers(reports: pa.Table, answers: pa.Table) -> pa.Table:
+    """Undo ``_relay_reports`` on the buckets' answers."""
+    reports = reports.sort_by("block")
+    within, cuts = unpack(reports["within"], np.uint16)
+    homes = np.empty(len(within), np.uint32)
+    homes[stable_order(within)] = unpack(answers.sort_by("bucket")["homes"], np.uint32)[0]
+    return reports.select(["block", "bucket"]).append_column("homes", pack(homes, cuts))
+
+
 def _choose_homes(reports: pa.Table, crowd: int) -> pa.Table:
     """Answer each block's report on one bucket with a home for each of its anchors, in the same order."""
     reports = reports.sort_by("block")
@@ -244,6 +292,7 @@ def _choose_homes(reports: pa.Table, crowd: int) -> pa.Table:
     firsts, block_counts = runs(tags[shared])
     first = shared[firsts]
     blocks = reports["block"].to_numpy()[np.searchsorted(cuts, first, "right") - 1].astype(np.int64)
+    blocks += unpack(reports["within"], np.uint16)[0][first]
     places = unpack(reports["places"], np.uint16)[0][first].astype(np.int64)
     uses = np.add.reduceat(unpack(reports["uses"], np.uint16)[0][shared], firsts, dtype=np.int64)
 
@@ -259,24 +308,39 @@ def _choose_homes(reports: pa.Table, crowd: int) -> pa.Table:
 
 
 def _find_repeats(stretches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Shard by shard, the runs of windows that also occur in a document with a smaller id."""
+    """Shard by shard, the runs of windows that also occur in a document with a smaller id.
+
+    A relayed window that does not is passed on with its ``id`` and ``text``, since another relay may know better.
+    """
+
+    def rows(**columns) -> pa.RecordBatch:
+        absent = {field.name: pa.nulls(len(columns["block"]), field.type) for field in _REPEATS}
+        return pa.record_batch(absent | columns, _REPEATS)
+
     for unordered in whole_groups(stretches, ["home"], SHARD_BYTES):
         notes = unordered.filter(unordered["text"].is_null())
-        yield notes.select(["block", "start", "own_repeats"]).add_column(2, "windows", pa.repeat(0, len(notes)))
+        nothing = np.zeros(len(notes), np.int64)
+        yield rows(block=notes["block"], start=nothing, windows=nothing, own_repeats=notes["own_repeats"])
 
         shard = unordered.filter(unordered["text"].is_valid()).sort_by("id")
-        offsets = unpack(shard["text"])[1]
+        data, offsets = unpack(shard["text"])
         counts = np.diff(offsets) - width + 1
         windows, ids = ranges(offsets[:-1], counts), shard["id"].to_numpy()
         stretch_of = np.repeat(np.arange(len(shard), dtype=np.int32), counts)
         repeated = ids[stretch_of[_first_windows(shard["text"], width)]] < ids[stretch_of]
 
+        shifts = shard["start"].to_numpy() - offsets[:-1]
+        if shard["relayed"].true_count:
+            leading = np.flatnonzero(shard["relayed"].to_numpy(zero_copy_only=False)[stretch_of] & ~repeated)
+            owners, widths = stretch_of[leading], np.full(len(leading), width)
+            texts = pack(data[ranges(windows[leading], widths)], offsets_of(widths))
+            starts, ones = shifts[owners] + windows[leading], np.ones_like(leading)
+            yield rows(block=shard["block"].take(owners), start=starts, windows=ones, id=ids[owners], text=texts)
+
         windows, stretch_of = windows[repeated], stretch_of[repeated]
         firsts, lengths = consecutive(windows)
         owners = stretch_of[firsts]
-        starts = shard["start"].to_numpy()[owners] + windows[firsts] - offsets[owners]
-        found = {"block": shard["block"].take(owners), "start": starts, "windows": lengths}
-        yield pa.record_batch(found | {"own_repeats": pa.nulls(len(starts), pa.binary())})
+        yield rows(block=shard["block"].take(owners), start=shifts[owners] + windows[firsts], windows=lengths)
 
 
 def _first_windows(stretches: pa.Array, width: int) -> np.ndarray:

@@ -5,13 +5,14 @@ from collections import Counter
 from itertools import groupby, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chainsieve.llm.queries import suffix_array_dedup
-from chainsieve.llm.repeated_spans import remove_repeated_spans
+from chainsieve.llm.repeated_spans import _AnchoredBlock, remove_repeated_spans
 from chainsieve.llm.suffix_array import permuted_lcp, suffix_array
 from tests.llm.samples import documents, edited, prose
 
@@ -54,11 +55,15 @@ def test_the_suffix_array_and_its_common_prefixes_equal_plain_sorting(seed, symb
     assert permuted_lcp(text, order)[order].tolist() == [0, *shared]
 
 
-@pytest.mark.parametrize(("width", "block_bytes", "crowd"), [(50, 1 << 22, 1 << 14), (50, 4_000, 8), (11, 20_000, 30)])
-def test_removal_equals_brute_force_however_the_work_is_divided(spark, width, block_bytes, crowd):
+@pytest.mark.parametrize(
+    ("width", "block_bytes", "crowd", "direct_blocks"),
+    [(50, 1 << 22, 1 << 14, 99), (50, 4_000, 8, 99), (11, 20_000, 30, 99), (50, 4_000, 8, 1), (11, 20_000, 30, 1)],
+)
+def test_removal_equals_brute_force_however_the_work_is_divided(spark, width, block_bytes, crowd, direct_blocks):
     rows = awkward_rows()
     docs = documents(spark, rows, "block", "id", "kept_bytes", "a.b")
-    result = remove_repeated_spans(docs, width, block_bytes=block_bytes, crowd=crowd).collect()
+    division = {"block_bytes": block_bytes, "crowd": crowd, "direct_blocks": direct_blocks}
+    result = remove_repeated_spans(docs, width, **division).collect()
     found = Counter((row.doc_id, bytes(row.kept_bytes), tuple(map(tuple, row.removed_spans))) for row in result)
     assert found == Counter(brute_force(rows, width))
     assert all(row.text in (None, row.kept_bytes.decode(errors="ignore")) for row in result)
@@ -66,6 +71,26 @@ def test_removal_equals_brute_force_however_the_work_is_divided(spark, width, bl
     assert {(row.block, row.id, row["a.b"]) for row in result} == {("block", "id", "a.b")}
 
 
+def test_among_very_many_blocks_reports_stay_packed_and_a_common_passage_has_a_home_per_relay():
+    def block(number: int, text: str) -> _AnchoredBlock:
+        return _AnchoredBlock(pa.table({"block": [number], "id": [number], "text": [text.encode()]}), 50)
+
+    large = block(7, prose(random.Random(1), 200_000))
+    assert len(large.reports(250_000, fan=500)) <= 500 < len(large.anchors) / 100
+
+    copies = [block(number, prose(random.Random(2), 30)) for number in (0, 499, 500)]
+    crowded = pa.table({"bucket": [0], "homes": [np.ones(len(copies[0].anchors), np.uint32).tobytes()]})
+    sent = (copy.stretches(crowded, fan=500).select(["home", "text"]).drop_null() for copy in copies)
+    first, same_relay, next_relay = (set(stretches["home"].to_pylist()) for stretches in sent)
+    assert first == same_relay and first.isdisjoint(next_relay)
+
+
+def test_a_text_of_many_megabytes_loses_a_passage_at_its_very_end(spark):
+    own, passage = random.Random(1).randbytes(9_000_000).hex(), prose(random.Random(2), 20)
+    result = remove_repeated_spans(documents(spark, [(1, passage), (2, own + passage)])).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [passage, own]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
 
