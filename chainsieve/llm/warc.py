@@ -60,7 +60,8 @@ def page_records(
 
     Among equal payloads of at least ``min_revisit_bytes``, the page with the smallest id is the ``response`` and the
     others are ``revisit`` records that refer to it. Rows that tie for that id are all responses, and a null id is
-    larger than any. A null id or URL leaves its header out.
+    larger than any. A null id or URL leaves its header out. A page of any length is one record, other columns are
+    dropped, and no pages give no records.
     """
     payload = F.coalesce(named(html_column).cast("binary"), F.lit(b""))
     rows = pages.select(named(id_column).alias("id"), named(url_column).alias("url"), payload.alias("payload"))

@@ -4,6 +4,7 @@ Read options: ``partitionBytes``, the bytes of files that one task gets, and ``p
 Write options: ``compression`` (``gzip`` or ``none``) and ``fileBytes``, the size at which a task starts a new file.
 
 Spark shares pushed conditions among all uses of one ``load()``. Load anew for each filter, or use ``read_warc``.
+Files are opened through Arrow, so with its file systems and credentials, and not with Hadoop's.
 """
 
 import io
@@ -122,13 +123,14 @@ class WarcReader(source.DataSourceReader):
                 for record in read_records(io.BufferedReader(file, 1 << 18)):
                     row = {column: record.headers.pop(name.lower(), None) for column, name in HEADER_COLUMNS.items()}
                     row["content_length"] = int(record.headers.pop("content-length"))
+                    row["date"] = _parse_date(record.headers.pop("warc-date", ""))
                     if all(_holds(condition, row) for condition in self.conditions):
                         yield row | self._rest_of(record, row["content_type"]) | {"file": path}
         except (MalformedArchive, EOFError, zlib.error) as error:
             raise MalformedArchive(f"{path}: {error}") from error
 
     def _rest_of(self, record: Record, content_type: str | None) -> dict:
-        rest = {"date": _parse_date(record.headers.pop("warc-date", "")), "other_headers": list(record.headers.items())}
+        rest = {"other_headers": list(record.headers.items())}
         if not self.with_payloads:
             return rest
         block = record.block()
@@ -144,10 +146,14 @@ class _Written(source.WriterCommitMessage):
 
 
 class WarcWriter(source.DataSourceArrowWriter):
-    """Tasks write files that end in ``.open``. Only those of the attempts that Spark commits lose that ending."""
+    """Tasks write files that end in ``.open``. Only those of the attempts that Spark commits lose that ending.
+
+    The rest of this write's own files are removed at its end, whether it succeeds or fails.
+    """
 
     def __init__(self, options: Mapping[str, str]):
         self.path = options["path"]
+        self.write_id = uuid.uuid4().hex
         self.file_bytes = int(options.get("fileBytes", 1 << 28))
         self.level, self.suffix = {"gzip": (3, ".warc.gz"), "none": (None, ".warc")}[options.get("compression", "gzip")]
 
@@ -157,7 +163,7 @@ class WarcWriter(source.DataSourceArrowWriter):
         records = (self._record(row) for part in parts for row in part.to_pylist())
         for first in records:
             system.create_dir(folder)
-            paths.append(f"{folder}/{uuid.uuid4().hex}{self.suffix}")
+            paths.append(f"{folder}/{self.write_id}-{uuid.uuid4().hex}{self.suffix}")
             with system.open_output_stream(f"{paths[-1]}.open", compression=None, buffer_size=1 << 20) as file:
                 size = file.write(first)
                 while size < self.file_bytes and (record := next(records, None)):
@@ -165,10 +171,20 @@ class WarcWriter(source.DataSourceArrowWriter):
         return _Written(paths)
 
     def commit(self, messages: list[_Written]) -> None:
-        system, folder = _locate(self.path)
-        system.create_dir(folder)
+        system, _ = _locate(self.path)
         for path in chain.from_iterable(message.paths for message in messages):
             system.move(f"{path}.open", path)
+        self._remove_unfinished()
+
+    def abort(self, messages: list[_Written | None]) -> None:
+        self._remove_unfinished()
+
+    def _remove_unfinished(self) -> None:
+        system, folder = _locate(self.path)
+        system.create_dir(folder)
+        for file in system.get_file_info(fs.FileSelector(folder)):
+            if file.base_name.startswith(self.write_id) and file.extension == "open":
+                system.delete_file(file.path)
 
     def _record(self, row: dict) -> bytes:
         """A row with any of the reader's columns as a record. Mandatory headers that it lacks get defaults."""
@@ -185,7 +201,7 @@ def _is_on_header(condition: source.Filter) -> bool:
     if isinstance(condition, source.Not):
         return _is_on_header(condition.child)
     known = (*_COMPARISONS, source.In, source.IsNull, source.IsNotNull)
-    return isinstance(condition, known) and condition.attribute[0] in (*HEADER_COLUMNS, "content_length")
+    return isinstance(condition, known) and condition.attribute[0] in (*HEADER_COLUMNS, "content_length", "date")
 
 
 def _holds(condition: source.Filter, row: dict) -> bool | None:

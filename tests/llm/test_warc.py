@@ -68,6 +68,23 @@ def test_a_pushed_condition_leaves_unwanted_payloads_undecoded(spark, tmp_path):
         warc.read_warc(spark, str(tmp_path)).collect()
 
 
+def test_a_condition_on_the_date_is_pushed_too(spark, tmp_path):
+    # The end of this payload is destroyed on purpose, so that decoding it fails.
+    old = format_record({"WARC-Date": "2020-01-02T03:00:00Z"}, random.Random(1).randbytes(40_000).hex().encode(), 6)
+    new = format_record({"WARC-Date": "2020-01-02T03:00:01Z"}, b"new", 6)
+    (tmp_path / "a.warc.gz").write_bytes(old[:-20_000] + b"\xff" * 20_000 + new + format_record({}, b"undated", 6))
+    recent = warc.read_warc(spark, str(tmp_path), F.expr("date > TIMESTAMP '2020-01-02 03:00:00Z'"))
+    assert [row.payload for row in recent.collect()] == [b"new"]
+
+
+def test_a_failed_write_removes_its_own_unfinished_files_and_no_others(spark, tmp_path):
+    (tmp_path / "other.warc.gz.open").touch()
+    payload = F.when(F.col("id") < 29_999, F.lit(b"x" * 200)).otherwise(F.raise_error("stopped"))
+    with pytest.raises(Exception, match="stopped"):
+        warc.write_warc(spark.range(0, 30_000, 1, 1).select(payload.alias("payload")), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["other.warc.gz.open"]
+
+
 def test_one_table_answers_differently_filtered_queries(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(b"".join(FOREIGN))
     records = warc.read_warc(spark, str(tmp_path)).select("record_type")
