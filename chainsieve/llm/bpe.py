@@ -211,7 +211,8 @@ class StreamDecoder:
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", output: str = "token_ids") -> DataFrame:
     """Add the token ids of each whole text, as column ``output``, which replaces one of that name.
 
-    A null text has no tokens. A special token written in a text gets its own id, and none is added.
+    A null text has no tokens. A special token written in a text gets its own id, and none is added. Repeated rows
+    are each encoded, and no rows give none.
     """
     return docs.withColumn(output, _transduced(docs, vocabulary, _encode_texts, "array<int>", text_of(text_column)))
 

@@ -76,6 +76,7 @@ class LanguageModel:
 
         They replace columns of the same names. A text that is null or has no letter gets ``und`` and score 0, as
         does every text if the model was trained on nothing. An exact tie goes to the first name in sort order.
+        Repeated rows each get the same answer, and no rows give none.
         """
         returns = "struct<lang_pred: string, family_pred: string, score: double>"
         return with_fields(docs, in_slices(docs.sparkSession, self._identify, returns, text_of(text_column)))

@@ -78,7 +78,7 @@ class Mixture:
         """Add ``n_tokens``, ``posteriors``, ``rate`` and ``copies``, which replace columns of the same names.
 
         ``copies`` is the rate, rounded up or down without bias by a hash of id and text; repeated rows fare alike.
-        A null or blank text has no tokens, and so rate 0.
+        A null or blank text has no tokens, and so rate 0. A text of any length is read whole. No rows give none.
         """
         assessed = with_fields(docs, _assess(docs, text_column, self.classifier, self.descent))
         return assessed.withColumn("copies", _copies(F.col("rate"), id_column, text_column, seed))

@@ -43,7 +43,10 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rendezvous_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot among 16 shards, and its shard once there are 17. Only its id decides."""
+    """Each document's shard and slot among 16 shards, and its shard once there are 17. Only its id decides.
+
+    A null text has the size 1 and the CRC 0 of an empty one.
+    """
     content = F.coalesce("text", F.lit("")).cast("binary")
     return assign_shards(read(spark, data_dir, "documents"), "doc_id", SHARDS).select(
         "doc_id",

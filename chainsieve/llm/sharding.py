@@ -39,6 +39,7 @@ def assign_shards(
     Slots follow a hash of the key, which shuffles a shard reproducibly. Rows with one key share a shard and take
     their slots in no set order. No task sorts a whole shard: each range of hashes is numbered by itself, from an
     offset that a counting pass gives it. A range that a repeated key swells beyond ``rows_per_range`` is split.
+    No rows give none.
     """
     key, range_count = named(key_column), max(1, RANGES // len(_weights(shards)))
     order = F.xxhash64(key.cast("string"), F.lit(seed))

@@ -1,10 +1,14 @@
+import math
 import random
+from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from chainsieve.llm import toxicity
 from chainsieve.llm.fitting import class_sizes, sample_per_class
-from chainsieve.llm.language_id import train_language_id
+from chainsieve.llm.language_id import HASH_BITS, ORDERS, Contest, train_language_id
 from chainsieve.llm.ngrams import ngram_hashes
 from chainsieve.llm.queries import language_id, toxicity_scores
 from chainsieve.llm.toxicity import train_toxicity
@@ -15,6 +19,55 @@ from tests.llm.samples import SYLLABLES, documents, prose
 LANGUAGES = {"es": (*SYLLABLES, "ción"), "pt": (*SYLLABLES, "ção"), "de": ("sch", "ung", "ei", "ä"), "xx": ("語", "の")}
 
 
+def plain_ngrams(text: str, orders, bits: int) -> Counter:
+    def hashed(ngram: str) -> int:
+        state = 0
+        for character in ngram:
+            state = (state ^ max(ord(character), 32)) * 0x9E3779B1 % 2**32
+        return state >> 32 - bits
+
+    padded = f" {text.lower()} "
+    return Counter(hashed(padded[at : at + order]) for order in orders for at in range(len(padded) - order + 1))
+
+
+def test_toxicity_equals_plain_counting_and_keeps_every_telling_ngram(spark):
+    generator = random.Random(2)
+    # A made-up tirade with more different n-grams than 16 bits can number.
+    tirade = "".join(chr(generator.randrange(0x4E00, 0x9000)) for _ in range(18_000))
+    examples = [(at % 2, prose(generator, 20) + tirade * (at % 2)) for at in range(16)]
+    model = train_toxicity(small_table(spark, examples, "toxic int, text string"))
+
+    counted = [(label, plain_ngrams(text, toxicity.ORDERS, toxicity.HASH_BITS)) for label, text in examples]
+    clean, toxic = (Counter(ngram for own, ngrams in counted if own == label for ngram in ngrams) for label in (0, 1))
+
+    def evidence(ngram: int) -> float:
+        splits = [(clean[ngram], toxic[ngram]), (8 - clean[ngram], 8 - toxic[ngram])]
+        return 2 * sum(seen * math.log(2 * seen / sum(split)) for split in splits for seen in split if seen)
+
+    telling = sorted(ngram for ngram in clean + toxic if evidence(ngram) >= toxicity.MIN_EVIDENCE)
+    assert model.features.tolist() == telling and len(telling) > 2**16
+    assert np.allclose(model.ratios, [math.log((toxic[ngram] + 1) / (clean[ngram] + 1)) for ngram in telling])
+
+    text, weights = tirade[:3_000] * 2 + tirade[:500] * 2, dict(zip(telling, model.ratios * model.coefficients))
+    ngrams = plain_ngrams(text, toxicity.ORDERS, toxicity.HASH_BITS)
+    margin = model.intercept + sum(weights.get(ngram, 0) * count.bit_length() for ngram, count in ngrams.items())
+    score = model.score(documents(spark, [(1, text)])).first().score
+    assert score == pytest.approx(1 / (1 + math.exp(-margin)))
+    assert model.score(documents(spark, [(1, text)] * 2), threshold=score).where("predicted = 1").count() == 2
+
+
+def test_a_language_score_equals_plain_counting_and_a_tie_goes_to_the_first_name(spark):
+    generator = random.Random(3)
+    examples = [(code, prose(generator, 40, LANGUAGES[code])) for code in ("es", "pt") * 10]
+    model = train_language_id(small_table(spark, examples, "lang string, text string"))
+    text = "Kalo\nMIção ção ción e"
+    ngrams, (weights,) = plain_ngrams(text, ORDERS, HASH_BITS), model.languages["romance"].weights
+    margin = sum(weights[ngram] * math.sqrt(count / ngrams.total()) for ngram, count in ngrams.items())
+    row = model.identify(documents(spark, [(1, text)])).first()
+    assert (row.lang_pred, row.score) == ("pt", pytest.approx((1 - margin) / 2, abs=1e-5))
+    assert Contest(["es", "pt"], np.zeros((1, 2))).decide(np.ones((1, 2)))[0].tolist() == ["es"]
+
+
 def test_a_long_text_yields_each_ngram_once():
     text = prose(random.Random(1), 30_000)
     assert sum(map(len, ngram_hashes(text, (1, 4), 20))) == (len(text) + 2) + (len(text) - 1)

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -46,6 +47,16 @@ def test_expected_tokens_meet_the_targets_with_rates_held_at_their_bound(classif
     assert {row[2:] for row in sample} == {("copies", "rate")}
 
 
+def test_free_rates_equal_the_dense_least_squares_solution(classifier, docs):
+    rows = fit_mixture(docs, classifier, {"books": 5, "code": 1}, tolerance=1e-7).annotate(docs).toPandas()
+    rows = rows[rows.n_tokens > 0]
+    posteriors, tokens = pd.DataFrame(map(dict, rows.posteriors)).to_numpy(), rows.n_tokens.to_numpy()
+    # Of all rates that meet the targets, those nearest to 1 when each document weighs its tokens.
+    missing = tokens.sum() * np.array([5, 1]) / 6 - tokens @ posteriors
+    dense = 1 + posteriors @ np.linalg.solve(posteriors.T * tokens @ posteriors, missing)
+    assert rows.rate.tolist() == pytest.approx(dense.tolist(), abs=1e-4)
+
+
 def test_unreachable_targets_are_approached_with_a_warning(classifier, docs):
     with pytest.warns(RuntimeWarning, match="misses its target"):
         mixture = fit_mixture(docs, classifier, {"books": 1, "code": 1}, max_rate=1, tolerance=0.01)

@@ -2,8 +2,10 @@
 
 import pytest
 
+import corpus_pipeline
 from chainsieve.llm import queries
 from tests.faults import any_retried, finely_shuffling, losing_shuffle_output
+from tests.support import assert_same_rows
 
 QUERIES = [
     queries.rendezvous_sharding,
@@ -12,6 +14,13 @@ QUERIES = [
     queries.exact_top_k,
     queries.toxicity_scores,
     queries.language_id,
+    queries.source_divergence_audit,
+    queries.adaptive_quality_rules,
+    queries.importance_resampling,
+    queries.soft_membership_mixing,
+    queries.ngram_jaccard_join,
+    queries.embedding_near_dedup,
+    corpus_pipeline.run,
 ]
 
 
@@ -19,6 +28,6 @@ QUERIES = [
 def test_lost_shuffle_output_changes_no_row(spark, data_root, query):
     session, data_dir = finely_shuffling(spark), str(data_root / "sf0.001")
     with losing_shuffle_output(session) as hit:
-        disturbed = query(session, data_dir).collect()
+        disturbed = query(session, data_dir).drop("posteriors").collect()
     assert any_retried(session, hit)
-    assert sorted(disturbed) == sorted(query(spark, data_dir).collect())
+    assert_same_rows(disturbed, query(spark, data_dir).drop("posteriors").collect())

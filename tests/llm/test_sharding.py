@@ -1,8 +1,11 @@
+import math
+import struct
 import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from chainsieve.llm.queries import rendezvous_sharding
@@ -15,6 +18,34 @@ def assert_gapless(rows):
         assert sorted(row.slot for row in rows if row.shard == shard) == list(range(size))
 
 
+def plain_shard(key: int, weights: dict[int, float]) -> int:
+    def spark_hash(*parts: bytes) -> int:
+        """Spark seeds the first value's hash with 42, and each further one's with the hash so far."""
+        state = 42
+        for part in parts:
+            state = xxhash.xxh64_intdigest(part, state)
+        return state
+
+    key_hash = struct.pack("<Q", spark_hash(struct.pack("<i", 0), str(key).encode()))
+    draws = {shard: ((spark_hash(key_hash, struct.pack("<i", shard)) >> 12) + 0.5) / 2**52 for shard in weights}
+    return max(weights, key=lambda shard: weights[shard] / -math.log(draws[shard]))
+
+
+def test_each_key_goes_to_the_highest_of_the_plain_bids(spark):
+    weights = {0: 1, 3: 0.5, 7: 4}
+    rows = spark.range(-200, 200).select("id", shard_of(F.col("id"), weights)).collect()
+    assert rows == [(key, plain_shard(key, weights)) for key in range(-200, 200)]
+
+
+def test_the_query_measures_null_empty_and_very_long_texts(spark, tmp_path):
+    rows, layouts = [(1, None), (2, ""), (3, "é" * 3_000_000)], [dict.fromkeys(range(count), 1) for count in (16, 17)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rendezvous_sharding(spark, str(tmp_path)).drop("law", "slot").orderBy("doc_id").collect()
+    for row, (key, text) in zip(found, rows, strict=True):
+        data = (text or "").encode()
+        assert row == (key, len(data) + 1, zlib.crc32(data), *(plain_shard(key, layout) for layout in layouts))
+
+
 def test_shares_follow_the_weights_and_a_change_moves_only_its_own_keys(spark):
     weights = {0: 1, 1: 2, 7: 5}
     layouts = [weights, weights | {9: 2}, weights | {1: 0}, weights | {0: 3}]
