@@ -48,3 +48,10 @@ def ratio(numerator: Column, denominator: Column, otherwise: float | None) -> Co
 def share(part: Column, whole: Column) -> Column:
     """The quotient of two counts, 0 if both are 0."""
     return part / F.greatest(whole, F.lit(1))
+
+
+def exact_total(whole_number: Column, name: str) -> Column:
+    """The sum as a 64-bit column of that name. One that does not fit fails the job, and says what it is."""
+    total = F.sum(whole_number.cast("decimal(38, 0)"))
+    overflow = F.raise_error(F.format_string(f"{name} is %s, which exceeds 64 bits", total.cast("string")))
+    return F.when(total.isNotNull(), F.coalesce(total.try_cast("bigint"), overflow)).alias(name)

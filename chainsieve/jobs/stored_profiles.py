@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chainsieve import schemas
-from chainsieve.operators.profiles import FEATURE_WINDOW_HOURS, History, history_of
+from chainsieve.operators import profiles
+from chainsieve.operators.profiles import FEATURE_WINDOW_HOURS, History
 from chainsieve.operators.validation import valid_rows
 from chainsieve.session import concurrently
 from chainsieve.sources.bucketed import read_bucketed, write_bucketed
-from chainsieve.sources.tables import read_parquet
+from chainsieve.sources.tables import read_parquet, write_parquet
 
 
 def store_profiles(
     transactions: DataFrame, output: str, window_hours: float = FEATURE_WINDOW_HOURS, buckets: int | None = None
 ) -> None:
     """Write the profiles of the valid transactions, with the addresses in buckets."""
-    history = history_of(valid_rows(transactions), window_hours)
+    valid = valid_rows(transactions)
+    network = profiles.network_profile(valid, window_hours=window_hours, strict=False)
     concurrently(
         transactions.sparkSession,
-        lambda: write_bucketed(history.addresses, f"{output}/addresses", "address", buckets),
-        lambda: history.network.write.parquet(f"{output}/network"),
+        lambda: write_bucketed(profiles.address_profile(valid), f"{output}/addresses", "address", buckets),
+        lambda: profiles.warn_of_overflow(write_parquet(network, f"{output}/network").first()),
     )
 
 

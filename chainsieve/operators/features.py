@@ -18,6 +18,7 @@ from chainsieve.operators.profiles import (
     is_contract_call,
     run_metadata,
     summarize_history,
+    warn_of_overflow,
 )
 from chainsieve.session import concurrently
 
@@ -140,8 +141,9 @@ def features_and_metadata(
         found = summarize_history(transactions, window_hours=settings.window_hours)
         return found, found.addresses.count()
 
-    totals = run_metadata(transactions, window_hours=settings.window_hours).drop("address_count")
+    totals = run_metadata(transactions, window_hours=settings.window_hours, strict=False).drop("address_count")
     (history, address_count), metadata = concurrently(transactions.sparkSession, profiles, totals.first)
+    warn_of_overflow(metadata)
     return _in_own_context(transactions, history, settings), metadata.asDict() | {"address_count": address_count}
 
 

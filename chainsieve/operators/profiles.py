@@ -4,19 +4,22 @@ Wei are summed as decimals and converted once, so totals and means do not depend
 ``by`` names further grouping columns, such as a date, whose groups do not affect each other.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chainsieve import schemas
-from chainsieve.functions.numeric import ratio
+from chainsieve.functions.numeric import exact_total, ratio
 from chainsieve.functions.times import HOUR_SECONDS
 from chainsieve.functions.units import to_eth, to_gwei
 from chainsieve.sources.workspace import stored
 
+log = logging.getLogger(__name__)
+
 # Frequencies are counts divided by this many hours, whatever time the rows span.
 FEATURE_WINDOW_HOURS = 24
 
@@ -102,20 +105,29 @@ def address_profile(transactions: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 
 def network_profile(
-    transactions: DataFrame, by: Sequence[str] = (), window_hours: float = FEATURE_WINDOW_HOURS
+    transactions: DataFrame, by: Sequence[str] = (), window_hours: float = FEATURE_WINDOW_HOURS, strict: bool = True
 ) -> DataFrame:
-    """Gas prices in Gwei, volume in ETH, frequency, gas use and contract share. No row without rows."""
-    return _network_statistics(transactions, by, window_hours).drop("total_transactions")
+    """Gas prices in Gwei, volume in ETH, frequency, gas use and contract share. No row without rows.
+
+    A total of gas beyond 64 bits fails the job. One that merely records the total can turn ``strict`` off to get null
+    instead, and then has to ``warn_of_overflow``.
+    """
+    return _network_statistics(transactions, by, window_hours, strict).drop("total_transactions")
+
+
+def warn_of_overflow(statistics: Row | None) -> None:
+    if statistics and statistics.total_gas_used is None and statistics.avg_gas_used is not None:
+        log.warning("total_gas_used exceeds 64 bits and is recorded as null; the mean is %g", statistics.avg_gas_used)
 
 
 def run_metadata(
-    transactions: DataFrame, by: Sequence[str] = (), window_hours: float = FEATURE_WINDOW_HOURS
+    transactions: DataFrame, by: Sequence[str] = (), window_hours: float = FEATURE_WINDOW_HOURS, strict: bool = True
 ) -> DataFrame:
     """What a feature run over the transactions records: its counts and its ``network_profile``."""
     addresses = transactions.select(*by, F.explode(F.array("from_address", "to_address")).alias("address"))
     named = addresses.where(F.col("address") != "")
     counted = named.groupBy(*by).agg(F.count_distinct("address").alias("address_count"))
-    network = _network_statistics(transactions, by, window_hours)
+    network = _network_statistics(transactions, by, window_hours, strict)
     described = network.join(counted, list(by), "left") if by else network.withColumn("address_count", counted.scalar())
     return described.select(
         *by,
@@ -218,7 +230,7 @@ def _profile_columns() -> list[Column]:
     ]
 
 
-def _network_statistics(transactions: DataFrame, by: Sequence[str], window_hours: float) -> DataFrame:
+def _network_statistics(transactions: DataFrame, by: Sequence[str], window_hours: float, strict: bool) -> DataFrame:
     flows = transaction_flows(transactions, [*by, "value", "gas_price", "gas_used"])
     count = F.count("*")
     gwei, eth = to_gwei(F.col("gas_price")), to_eth(F.col("value"))
@@ -237,7 +249,7 @@ def _network_statistics(transactions: DataFrame, by: Sequence[str], window_hours
         (count / window_hours).alias("transaction_frequency"),
         ((F.max("last_time") - F.min("first_time")) / HOUR_SECONDS).alias("time_span_hours"),
         ratio(gas.cast("double"), count, None).alias("avg_gas_used"),
-        gas.try_cast("bigint").alias("total_gas_used"),
+        exact_total(F.col("gas_used"), "total_gas_used") if strict else gas.try_cast("bigint").alias("total_gas_used"),
         F.avg("contract_calls").alias("contract_interaction_rate"),
     )
     return statistics.where(F.col("total_transactions") > 0)

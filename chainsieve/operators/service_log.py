@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsieve.functions.json_values import as_long, as_number, as_text, with_parsed_object
+from chainsieve.functions.numeric import exact_total
 from chainsieve.functions.times import parse_utc_time
 
 SLOW_SECONDS = 1.0
@@ -43,7 +44,7 @@ def is_access_event() -> Column:
 def data_access_report(entries: DataFrame) -> DataFrame:
     """Who accessed which kind of data, how often, how much and when, from parsed lines.
 
-    A total size beyond 64 bits is null, so that one absurd line cannot stop the report.
+    A total size beyond 64 bits fails the report, since a gap in it could hide the largest access of all.
     """
     who_and_what = [F.coalesce(name, F.lit("unknown")).alias(name) for name in ("user_id", "data_type")]
     return (
@@ -51,7 +52,7 @@ def data_access_report(entries: DataFrame) -> DataFrame:
         .groupBy(*who_and_what)
         .agg(
             F.count("*").alias("access_count"),
-            F.try_sum(F.zeroifnull("data_size")).alias("total_data_size"),
+            exact_total(F.zeroifnull("data_size"), "total_data_size"),
             F.min("event_time").alias("first_access"),
             F.max("event_time").alias("last_access"),
         )

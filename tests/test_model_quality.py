@@ -138,6 +138,14 @@ def test_cross_validation(result, scaled):
     assert result.mean_auc.max() >= 0.95
 
 
+@result_of(models.blocks_to_model)
+def test_the_first_model_finds_the_fraud_in_its_test_file(result):
+    unseen = held_out(result)
+    assert len(unseen) == math.ceil(len(result) / 5)
+    assert pairwise_auc(unseen.label, unseen.confidence) >= 0.95
+    assert 2 * (unseen.label * unseen.prediction).sum() / (unseen.label + unseen.prediction).sum() >= 0.7
+
+
 @result_of(models.predict_transactions)
 def test_a_saved_model_ranks_the_history_like_the_rules(result, large_dir):
     expected = run_sql(f"SELECT transaction_hash, risk_score FROM ({FRAUD_FEATURES})", large_dir)
