@@ -1,5 +1,10 @@
 """Connected components of a graph held as a table of edges."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,20 +12,24 @@ from chainsieve.operators.lookups import MIN_PIECES, ROWS_PER_PIECE, lookup
 from chainsieve.session import small_table
 from chainsieve.sources.workspace import checkpointed
 
+EDGES_AT_ONCE = 1_000_000
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """For each ``node`` at either end of the edges, two columns of longs, the lowest node that it is connected to.
 
-    Each round merges every node into the lowest of itself and its neighbours, and goes on with the edges between the
-    merged nodes. With node numbers in random order, such as hashes, the rounds are logarithmic in number.
+    In each round, tasks find the components of ``edges_at_once`` edges at a time. Every node is merged into the lowest
+    that any of them connects it to, and the edges between merged nodes remain. With node numbers in random order,
+    such as hashes, the rounds are at most logarithmic in number.
     """
     rounds = []
     edges, count = _distinct_edges(edges)
     while count:
         # Busy nodes are looked for, and salted, only where there are enough edges for one.
         busy = None if count > MIN_PIECES * ROWS_PER_PIECE else {}
-        ends = edges.select(F.explode(F.array("low", "high")).alias("node"), "low")
-        leaders = checkpointed(ends.groupBy("node").agg(F.min("low").alias("leader")))
+        parts = edges.coalesce(math.ceil(count / edges_at_once))
+        reached = parts.mapInArrow(lambda batches: _contract(batches, edges_at_once), "node long, leader long")
+        leaders = checkpointed(reached.groupBy("node").agg(F.min("leader").alias("leader")))
         rounds.append((leaders, busy))
         for end in ("low", "high"):
             edges = lookup(edges, leaders.toDF(end, f"{end}_leader"), [end], busy)
@@ -35,6 +44,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def lowest_reachable(nodes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For each of some distinct nodes, the lowest that the given pairs of their places connect it to."""
+    root = np.arange(len(nodes))
+    while len(first):
+        ascending = nodes[first] < nodes[second]
+        lower, higher = np.where(ascending, first, second), np.where(ascending, second, first)
+        lowest = nodes.copy()
+        np.minimum.at(lowest, higher, nodes[lower])
+        wins = nodes[lower] == lowest[higher]
+        root[higher[wins]] = lower[wins]
+        while ((further := root[root]) != root).any():
+            root = further
+        apart = root[first] != root[second]
+        first, second = root[first[apart]], root[second[apart]]
+    return nodes[root]
+
+
+def _contract(batches: Iterator[pa.RecordBatch], edges_at_once: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        held = [batch]
+        while sum(map(len, held)) < edges_at_once and (further := next(batches, None)) is not None:
+            held.append(further)
+        for part in pa.Table.from_batches(held).combine_chunks().to_batches(edges_at_once):
+            nodes, places = np.unique([part["low"].to_numpy(), part["high"].to_numpy()], return_inverse=True)
+            yield pa.record_batch({"node": nodes, "leader": lowest_reachable(nodes, *places)})
+
+
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     """The edges between different nodes, once each and checkpointed, and their number."""
     ordered = edges.select(F.least(*edges.columns).alias("low"), F.greatest(*edges.columns).alias("high"))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsieve.llm.arrays import padded_matrix_of, runs, whole_groups
-from chainsieve.llm.components import connected_components
+from chainsieve.llm.components import connected_components, lowest_reachable
 from chainsieve.llm.frames import in_slices, spare_name, with_fields
 from chainsieve.operators.lookups import MIN_PIECES, ROWS_PER_PIECE, BusyKeys, busy_keys, lookup
 from chainsieve.sources.workspace import checkpointed
@@ -127,10 +127,13 @@ def link_rows(
     # Hashing one long is one to one, so node numbers are distinct, and in the random order that components need.
     nodes = checkpointed(nodes.withColumn("node", F.xxhash64(F.monotonically_increasing_id())))
 
-    postings, busy_lists = _shared_postings(nodes, tile_nodes)
+    postings, lists = _shared_postings(nodes, tile_nodes)
+    crowds = _crowds(postings, _longer_than_a_tile(lists, "leader", tile_nodes))
+    postings = postings.join(crowds.drop("size"), "node", "left")
     if isinstance(index, ScreeningIndex):
         postings = _screened(postings, nodes, index, tile_nodes)
-    cells = _cells_by_node(_in_tiles(postings, busy_lists, tile_nodes))
+    in_lists = _list_tiles(checkpointed(postings), _longer_than_a_tile(lists, "list", tile_nodes), tile_nodes)
+    cells = _cells_by_node(in_lists.unionByName(_crowd_tiles(crowds, tile_nodes), allowMissingColumns=True))
     wanted = cells.join(nodes.select("node", "key", "id", "copies", "lists"), "node")
     description = in_slices(spark, index.describe, "binary", F.col("content"))
     members = _with_content(wanted, items).withColumn("description", description)
@@ -150,89 +153,88 @@ def _sketch(index: Index, contents: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([lists, signatures, sizes], ["lists", "signature", "size"])
 
 
-def _shared_postings(nodes: DataFrame, tile_nodes: int) -> tuple[DataFrame, BusyKeys]:
-    """A row for each node in each list that has others, with the node's crowd; and the lists too long for one task."""
+def _shared_postings(nodes: DataFrame, tile_nodes: int) -> tuple[DataFrame, DataFrame]:
+    """The lists with several ``members``, of which the lowest is the ``leader``: a row per member, and per list."""
     listed = nodes.select("scope", F.explode("lists").alias("name"), F.size("lists").alias("of"), "node", "size")
     listed = listed.withColumn("list", F.struct("name", "scope")).drop("name", "scope")
     counts = listed.groupBy("list").agg(F.count("*").alias("members"), F.min("node").alias("leader"))
-    shared = checkpointed(counts.where("members > 1"))
-    busy = _longer_than_a_tile(shared, "list", tile_nodes)
-    postings = checkpointed(lookup(listed, shared, ["list"], busy).where("members > 1"))
-    return postings.join(_crowds(postings.where(F.col("members") >= CROWD_NODES)), "node", "left"), busy
+    lists = checkpointed(counts.where("members > 1"))
+    postings = lookup(listed, lists, ["list"], _longer_than_a_tile(lists, "list", tile_nodes))
+    return checkpointed(postings.where("members > 1")), lists
 
 
-def _crowds(postings: DataFrame) -> DataFrame:
-    """The ``crowd`` of the nodes that have one. Any choice would be right; this one saves work.
+def _crowds(postings: DataFrame, busy_leaders: BusyKeys) -> DataFrame:
+    """The ``crowd`` and ``size`` of the nodes that have one. Any choice would be right; this one saves work.
 
     A node *follows* the lowest node that leads a quarter of its lists, which only a near copy is likely to do. A list
     joins the crowd that its own leader follows, with all its members, if that is at least half its size.
     """
-    ties = postings.groupBy("node", "of", "leader").count().where(4 * F.col("count") >= F.col("of"))
-    followers = checkpointed(ties.groupBy("node").agg(F.min("leader").alias("crowd")))
-    leaders = postings.where("node = leader").select("node").distinct().join(followers, "node").toDF("leader", "crowd")
+    long_lists, leader = postings.where(F.col("members") >= CROWD_NODES), F.col("leader")
+    ties = long_lists.repartition("node").groupBy("node", "of", leader).count()
+    followed = F.min(F.when(4 * F.col("count") >= F.col("of"), leader)).alias("crowd")
+    followers = ties.groupBy("node").agg(followed, F.bool_or(leader == F.col("node")).alias("leads"))
+    leaders = followers.where("leads").select(F.col("node").alias("leader"), "crowd")
     offers = leaders.join(followers.groupBy("crowd").count(), "crowd")
-    joining = lookup(postings, offers, ["leader"]).where(2 * F.col("count") >= F.col("members"))
-    return checkpointed(joining.groupBy("node").agg(F.min("crowd").alias("crowd")))
+    joining = lookup(long_lists, offers, ["leader"], busy_leaders).where(2 * F.col("count") >= F.col("members"))
+    return checkpointed(joining.groupBy("node", "size").agg(F.min("crowd").alias("crowd")))
 
 
 def _screened(postings: DataFrame, nodes: DataFrame, index: ScreeningIndex, tile_nodes: int) -> DataFrame:
     """Without the members that resemble no other of their list. Lists longer than a tile are verified whole."""
-    fits, number = F.col("members") <= tile_nodes, F.xxhash64("list").alias("number")
-    signed = postings.where(fits).join(nodes.select("node", "signature"), "node").select("*", number)
-    by_list = signed.repartition("number").sortWithinPartitions("number")
-    kept = by_list.mapInArrow(partial(_screen, index), signed.schema).drop("signature", "number")
-    return checkpointed(kept.unionByName(postings.where(~fits)))
+    too_long = F.col("members") > tile_nodes
+    group = F.xxhash64("list", F.when(too_long, F.col("node")))
+    signed = postings.join(nodes.select("node", "signature"), "node").withColumns({"group": group, "passes": too_long})
+    by_list = signed.repartition("group").sortWithinPartitions("group")
+    return by_list.mapInArrow(partial(_screen, index), signed.schema).select(postings.columns)
 
 
 def _screen(index: ScreeningIndex, postings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Many lists at once: each member meets the next, then the one after that, until both have found a partner."""
-    for rows in whole_groups(postings, ["number"], _SCREENED_BYTES):
-        firsts, counts = runs(rows["number"].to_numpy())
-        ends, has_partner = np.repeat(firsts + counts, counts), np.zeros(len(rows), bool)
+    """Many lists at once: each member meets the next, then the one after that, unless both have passed already."""
+    for rows in whole_groups(postings, ["group"], _SCREENED_BYTES):
+        firsts, counts = runs(rows["group"].to_numpy())
+        ends, passes = np.repeat(firsts + counts, counts), rows["passes"].to_numpy(zero_copy_only=False)
         members = np.arange(len(rows))
         for distance in range(1, counts.max()):
             members = members[members + distance < ends[members]]
-            asking = members[~(has_partner[members] & has_partner[members + distance])]
+            asking = members[~(passes[members] & passes[members + distance])]
             alike = asking[index.resemble(rows["signature"], asking, asking + distance)]
-            has_partner[alike] = has_partner[alike + distance] = True
-        yield rows.filter(has_partner)
+            passes[alike] = passes[alike + distance] = True
+        yield rows.filter(passes)
 
 
-def _in_tiles(postings: DataFrame, busy_lists: BusyKeys, tile_nodes: int) -> DataFrame:
-    """Each node's ``tile`` in each of its lists and in its crowd, and the number of tiles that it ``meets`` there.
+def _list_tiles(postings: DataFrame, busy_lists: BusyKeys, tile_nodes: int) -> DataFrame:
+    """Each node's ``tile`` in each of its lists, and the number of tiles that it ``meets`` there.
 
     The members of a list's main crowd need not meet each other, so they get the last tiles and meet only the first.
     """
-
-    def tile_count(members: Column, size: Column) -> Column:
-        return F.ceil(F.greatest(members / tile_nodes, F.least(size / TILE_BYTES, members)))
-
     members, size, main = F.col("members"), F.col("size"), F.col("main")
-    totals = F.count("*").alias("members"), F.sum("size").alias("size")
     largest = F.max(F.when(F.isnotnull("crowd"), F.struct(members, size, "crowd"))).alias("main")
-    parts = postings.groupBy("list", "crowd").agg(*totals)
+    parts = postings.groupBy("list", "crowd").agg(F.count("*").alias("members"), F.sum(size).alias("size"))
     lists = parts.groupBy("list").agg(F.sum(members).alias("members"), F.sum(size).alias("size"), largest)
     others = members - F.zeroifnull(main["members"])
     layouts = lists.where((others > 0) & (members > 1)).select(
         "list",
         main["crowd"].alias("main"),
-        tile_count(others, size - F.zeroifnull(main["size"])).alias("first_tiles"),
-        F.zeroifnull(tile_count(main["members"], main["size"])).alias("last_tiles"),
+        _tile_count(others, size - F.zeroifnull(main["size"]), tile_nodes).alias("first_tiles"),
+        F.zeroifnull(_tile_count(main["members"], main["size"], tile_nodes)).alias("last_tiles"),
     )
     first_tiles, last_tiles, in_main = F.col("first_tiles"), F.col("last_tiles"), F.col("crowd") == main
-    in_lists = lookup(postings, layouts, ["list"], busy_lists).where(first_tiles > 0).select(
-        "node",
-        "crowd",
-        "list",
-        F.when(in_main, first_tiles + F.pmod("node", last_tiles)).otherwise(F.pmod("node", first_tiles)).alias("tile"),
-        F.when(in_main, first_tiles).otherwise(first_tiles + last_tiles).alias("meets"),
-    )
+    tile = F.when(in_main, first_tiles + F.pmod("node", last_tiles)).otherwise(F.pmod("node", first_tiles))
+    meets = F.when(in_main, first_tiles).otherwise(first_tiles + last_tiles)
+    laid_out = lookup(postings, layouts, ["list"], busy_lists).where(first_tiles > 0)
+    return laid_out.select("node", "crowd", "list", tile.alias("tile"), meets.alias("meets"))
+
 
-    crowded = postings.where(F.isnotnull("crowd")).select("node", "crowd", "size").distinct()
-    crowds = checkpointed(crowded.groupBy("crowd").agg(*totals).withColumn("meets", tile_count(members, size)))
-    sized = lookup(crowded.drop("size"), crowds, ["crowd"], _longer_than_a_tile(crowds, "crowd", tile_nodes))
-    in_crowds = sized.select("node", "crowd", F.pmod("node", F.col("meets")).alias("tile"), "meets")
-    return in_lists.unionByName(in_crowds, allowMissingColumns=True)
+def _crowd_tiles(crowds: DataFrame, tile_nodes: int) -> DataFrame:
+    """Each node's ``tile`` in its crowd, all of whose tiles it ``meets``."""
+    tiles = _tile_count(F.count("*"), F.sum("size"), tile_nodes)
+    layouts = crowds.groupBy("crowd").agg(F.count("*").alias("members"), tiles.alias("meets"))
+    laid_out = lookup(crowds, layouts, ["crowd"], _longer_than_a_tile(layouts, "crowd", tile_nodes))
+    return laid_out.select("node", "crowd", F.pmod("node", F.col("meets")).alias("tile"), "meets")
+
+
+def _tile_count(members: Column, size: Column, tile_nodes: int) -> Column:
+    return F.ceil(F.greatest(members / tile_nodes, F.least(size / TILE_BYTES, members)))
 
 
 def _longer_than_a_tile(groups: DataFrame, key: str, tile_nodes: int) -> BusyKeys:
@@ -279,7 +281,7 @@ def _verify(index: Index, members: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         first, second = _across_crowds(rows["crowd"], *index.links(cell)) if len(judged) else index.all_links(cell)
 
         links = np.bincount(first, copies[second], len(rows)) + np.bincount(second, copies[first], len(rows))
-        reports.append(np.stack([nodes, links.astype(np.int64), _lowest_reachable(nodes, first, second)])[:, links > 0])
+        reports.append(np.stack([nodes, links.astype(np.int64), lowest_reachable(nodes, first, second)])[:, links > 0])
         held += len(rows)
         if held > _REPORTED_AT_ONCE:
             yield pa.record_batch(list(np.hstack(reports)), ["node", "links", "neighbour"])
@@ -294,19 +296,6 @@ def _across_crowds(crowds: pa.Array, first: np.ndarray, second: np.ndarray) -> t
     return first[apart], second[apart]
 
 
-def _lowest_reachable(nodes: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each of a cell's nodes, the lowest that the given pairs connect it to."""
-    root = np.arange(len(nodes))
-    while len(first):
-        ascending = nodes[first] < nodes[second]
-        root[np.where(ascending, second, first)[::-1]] = np.where(ascending, first, second)[::-1]
-        while ((further := root[root]) != root).any():
-            root = further
-        apart = root[first] != root[second]
-        first, second = root[first[apart]], root[second[apart]]
-    return nodes[root]
-
-
 def _classes(nodes: DataFrame, verified: DataFrame) -> DataFrame:
     link_counts = verified.groupBy("node").agg(F.sum("links").alias("links"))
     linked = link_counts.join(connected_components(verified.select("node", "neighbour")), "node")

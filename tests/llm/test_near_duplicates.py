@@ -198,10 +198,12 @@ def test_empty_tables_have_no_classes(spark):
     assert embedding_duplicates(small_table(spark, [], EMBEDDING)).annotated().collect() == []
 
 
-def test_a_long_path_is_one_component(spark):
+@pytest.mark.parametrize("edges_at_once", [3, 100])
+def test_a_long_path_is_one_component(spark, edges_at_once):
     nodes = random.Random(1).sample(range(10**6), 40)
     edges = small_table(spark, [*zip(nodes, nodes[1:]), (-1, -2), (-3, -3)], "one long, other long")
-    assert dict(connected_components(edges).collect()) == dict.fromkeys(nodes, min(nodes)) | {-1: -2, -2: -2}
+    components = connected_components(edges, edges_at_once)
+    assert dict(components.collect()) == dict.fromkeys(nodes, min(nodes)) | {-1: -2, -2: -2}
 
 
 def test_groups_come_whole_across_batches():
