@@ -33,6 +33,8 @@ TILE_NODES = 1_024
 TILE_BYTES = 1 << 23
 # Crowds are looked for among the lists with so many members or more.
 CROWD_NODES = 32
+# When the copies of a content are spread over tasks, a larger one counts as several rows.
+_USUAL_ROW_BYTES = 2_000
 _REPORTED_AT_ONCE = 10_000
 _SCREENED_BYTES = 1 << 22
 
@@ -140,7 +142,8 @@ def link_rows(
     members = members.select("node", "crowd", "copies", "lists", "description", F.inline("cells"))
     by_cell = members.repartition("cell").sortWithinPartitions("cell", "is_right", "node")
     verified = checkpointed(by_cell.mapInArrow(partial(_verify, index), "node long, links long, neighbour long"))
-    return DuplicateClasses(rows, row_id, key, _classes(nodes, verified), busy_keys(nodes, ["key"], F.col("copies")))
+    load = F.col("copies") * F.greatest(F.col("size") / _USUAL_ROW_BYTES, F.lit(1))
+    return DuplicateClasses(rows, row_id, key, _classes(nodes, verified), busy_keys(nodes, ["key"], load))
 
 
 def _sketch(index: Index, contents: pa.Array) -> pa.Array:
