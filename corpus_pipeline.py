@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept and the folder of the input tables, in which
 the classifiers find their labelled examples. All but the last return the columns of ``documents``.
+
+In every stage a text of any length is read whole, further columns do no harm whatever their names, and no rows
+give none. Repeated rows fare alike, except that ``drop_near_duplicates`` keeps just one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +31,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every 50 bytes that an earlier document holds, and drop the documents that this leaves blank."""
+    """Cut every 50 bytes that an earlier document holds, and drop the documents that this leaves blank.
+
+    The rows need an ``n_chars`` column, which follows the cut. A null text stays.
+    """
     others = F.struct(*(named(name) for name in docs.columns if name != "text"))
     cut = remove_repeated_spans(docs.select("doc_id", "text", others.alias("others")))
     untouched = F.size("removed_spans") == 0
@@ -44,7 +50,10 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``token_ids`` and their number, and whether they decode to its text. A null text is empty."""
+    """Each document's id, language, source, ``token_ids`` and their number, and whether they decode to its text.
+
+    A null text is empty. All other columns are dropped.
+    """
     decoded = bpe.encode_and_decode(docs, bpe.Vocabulary.load(queries.TOKENIZER_FILE))
     round_trips = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trips")
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
