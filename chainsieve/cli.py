@@ -40,12 +40,13 @@ from chainsieve.streaming.chain_monitor import start_chain_monitor
 from chainsieve.streaming.feature_refresh import REFRESH_SECONDS, keep_features_fresh, refresh_features
 from chainsieve.streaming.fraud_rate import fraud_rate_table, start_fraud_rate
 from chainsieve.streaming.health import SILENT_SECONDS, stream_health, watching
-from chainsieve.streaming.live_scoring import StartingPoint, start_live_scoring
+from chainsieve.streaming.live_scoring import start_live_scoring
 from chainsieve.streaming.message_scoring import start_message_scoring
 from chainsieve.streaming.network_windows import network_window_table, start_network_windows
 from chainsieve.streaming.request_scoring import start_scoring_with_active_model
 from chainsieve.streaming.retraining import Retraining, keep_model_current
 from chainsieve.streaming.runner import BLOCK_SECONDS, UNTIL_CAUGHT_UP
+from chainsieve.streaming.starting_point import StartingPoint
 
 _FOREST = RandomForest().settings
 # For each stream that needs no model: what it reads and how it starts.

@@ -4,10 +4,7 @@ Blocks that had landed before the first start are not news. They are never score
 profiles give the new transactions their context.
 """
 
-import json
-import uuid
 from collections.abc import Callable
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainsieve.functions.times import processing_time
 from chainsieve.jobs.scoring import scoring_trail
-from chainsieve.jobs.stored_profiles import load_profiles, store_profiles
+from chainsieve.jobs.stored_profiles import load_profiles
 from chainsieve.ml.model import FraudModel
 from chainsieve.operators.audit import input_json, transaction_prediction_events
-from chainsieve.operators.blocks import block_transactions, head_number
+from chainsieve.operators.blocks import block_transactions
 from chainsieve.operators.features import features_from_history
 from chainsieve.operators.profiles import History
 from chainsieve.operators.validation import invalid_rows, valid_rows
 from chainsieve.schemas import BOOLEAN, DOUBLE, FEATURES, INT, LONG, STRING, TRANSACTION, UTC_TIME, record
 from chainsieve.session import cached, concurrently
-from chainsieve.sources import files
 from chainsieve.sources.chain_tables import quarantine_table, table_by_block, with_block_bucket
 from chainsieve.sources.stores import AppendOnlyTable
 from chainsieve.streaming.runner import BLOCK_SECONDS, start_batches
+from chainsieve.streaming.starting_point import StartingPoint
 
 LIVE_PREDICTION = record(
     record(block_number=LONG, input_digest=STRING),
@@ -36,29 +33,6 @@ LIVE_PREDICTION = record(
 )
 
 
-class StartingPoint(NamedTuple):
-    """The greatest number landed at a stream's first start, if any, and the folder of the profiles made then."""
-
-    head: int | None
-    profiles: str | None
-
-    @classmethod
-    def of(cls, output: str, landed: DataFrame, with_profiles: bool = False) -> "StartingPoint":
-        """Settle it from the ``landed`` blocks at the first start, and recall it at every later one."""
-        spark, path = landed.sparkSession, f"{output}/starting_point.json"
-        if not files.exists(spark, path):
-            # The record comes last. A first start that stopped before it is made anew, in a folder of its own.
-            point = cls(head_number(landed), f"profiles-{uuid.uuid4().hex}" if with_profiles else None)
-            if with_profiles:
-                store_profiles(block_transactions(landed), f"{output}/{point.profiles}")
-            files.write_text(spark, path, json.dumps(point._asdict()))
-        return cls(**json.loads(files.read_text(spark, path)))
-
-    def later(self, blocks: DataFrame) -> DataFrame:
-        """The blocks above the head, whenever they land."""
-        return blocks if self.head is None else blocks.where(F.col("number") > self.head)
-
-
 def live_prediction_table(spark: SparkSession, output: str) -> AppendOnlyTable:
     return table_by_block(spark, f"{output}/predictions", LIVE_PREDICTION, ["input_digest"])
 

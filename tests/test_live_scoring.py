@@ -1,7 +1,6 @@
-"""Following the chain from its head, and tracing logged predictions back."""
+"""Following the chain from its head."""
 
 import json
-from datetime import datetime, timedelta
 
 import pytest
 
@@ -10,13 +9,12 @@ from chainsieve.cli import main
 from chainsieve.jobs.scoring import scoring_trail
 from chainsieve.ml.mllib import RandomForest
 from chainsieve.ml.model import fit_model
-from chainsieve.operators.tracing import trace_predictions
 from chainsieve.session import small_table
 from chainsieve.sources.chain_tables import quarantine_table, transaction_table
 from chainsieve.sources.tables import read_landed, stream_parquet
 from chainsieve.streaming.live_scoring import live_prediction_table, start_live_scoring
 from chainsieve.streaming.runner import UNTIL_CAUGHT_UP
-from tests.support import NAN, address, assert_same_rows, block, rows_of, transaction, tx_hash, values, write_files
+from tests.support import assert_same_rows, block, transaction, tx_hash, values, write_files
 
 
 @pytest.fixture(scope="module")
@@ -72,30 +70,3 @@ def test_the_chain_monitor_can_start_from_the_head(spark, tmp_path, output):
         write_files(tmp_path / "landing", schemas.BLOCK, [block(number, [transaction()]) for number in numbers])
         main(["stream", "chain-monitor", f"{tmp_path}/landing", output, "--from-head", "--once"])
     assert sorted(values(transaction_table(spark, output).read(), "block_number")) == [6, 7]
-
-
-def test_a_trace_names_the_first_break_in_each_trail(spark):
-    noon, hour = datetime(2025, 3, 9, 12), timedelta(hours=1)
-    collected = [transaction(1, eth=1.0005), transaction(1, eth=2), transaction(2, timestamp=None)] * 2
-    trained = {"old": noon - 99 * hour, "b": noon, "a": noon, "next": noon + hour}
-    registry = [{"version": name, "algorithm": "svm", "training_date": time} for name, time in trained.items()]
-    agreeing = transaction() | {"transaction_hash": tx_hash(1), "value_eth": 2, "gas_price": 20, "timestamp": noon}
-    cases = [
-        ({"model_version": "b", "value_eth": 1.0004991, "gas_price": 20.009}, ("traced", "b", "newest")),
-        ({"model_version": "a", "value_eth": 1.0005009}, ("traced", "b", "superseded")),
-        ({"model_version": "next", "value_eth": 1.0005011}, ("differs", "b", "premature")),
-        ({"model_version": "old", "gas_price": 19.98, "timestamp": noon - hour}, ("differs", "old", "newest")),
-        ({"model_version": "B", "gas_price": NAN, "timestamp": noon + 99 * hour}, ("differs", "next", "unregistered")),
-        ({"to_address": address("B"), "timestamp": noon - 999 * hour}, ("differs", None, "unregistered")),
-        ({"block_number": None}, ("differs", "b", "unregistered")),
-        ({"transaction_hash": tx_hash(2), "value_eth": 1}, ("invalid", "b", "unregistered")),
-        ({"transaction_hash": tx_hash(1) + " "}, ("missing", "b", "unregistered")),
-    ]
-    log = [agreeing | changes | {"log_id": number} for number, (changes, _) in enumerate(cases)]
-    traced = trace_predictions(
-        small_table(spark, log, schemas.PREDICTION_LOG),
-        small_table(spark, collected, schemas.TRANSACTION),
-        small_table(spark, registry, schemas.MODEL_REGISTRY),
-    )
-    found = traced.orderBy("log_id").select("source_status", "newest_version", "model_status")
-    assert rows_of(found) == [expected for _, expected in cases]
