@@ -63,15 +63,19 @@ def train_toxicity(
     label_column: str = "toxic",
     text_column: str = "text",
     *,
+    max_features: int | None = 20_000,
     max_rows_per_class: int = 10_000,
     penalty: float = 10.0,
 ) -> ToxicityModel:
     """Learn from the rows whose label is 0 or 1. Other rows are ignored, and a null text counts as empty.
 
-    Every n-gram with enough evidence in all those rows, repeated ones included, is a feature. The coefficients are
-    fitted on at most ``max_rows_per_class`` distinct texts of each class, weighted back to the classes' true sizes,
-    under an L2 ``penalty``. Unless both classes occur, every text gets the same score: near 1 if all are toxic, and
-    else, as without any row, near 0.
+    The ratios and the evidence of every n-gram rest on all those rows, repeated ones included. The ``max_features``
+    with the most evidence become features, or with ``None`` all that have enough. Large groups of copies lend evidence
+    to all of their n-grams, which then takes about ten times the memory where this is called.
+
+    The coefficients are fitted on at most ``max_rows_per_class`` distinct texts of each class, weighted back to the
+    classes' true sizes, under an L2 ``penalty``. Unless both classes occur, every text gets the same score: near 1 if
+    all are toxic, and else, as without any row, near 0.
     """
     label, text = named(label_column).cast("double"), text_of(text_column)
     examples = labelled.where(label.isin(0, 1)).select(label.cast("int").alias("label"), text.alias("text"))
@@ -79,7 +83,7 @@ def train_toxicity(
     if len(sizes) < 2:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.empty(0), 10.0 if 1 in sizes else -10.0)
 
-    features, ratios = _log_count_ratios(examples, sizes)
+    features, ratios = _log_count_ratios(examples, sizes, max_features)
     finder, sample = _FeatureFinder(features), sample_per_class(examples, max_rows_per_class)
     present = in_slices(labelled.sparkSession, lambda texts: pack(*finder(texts)), "binary", F.col("text"))
     rows = sample.select("label", present.alias("present")).toArrow()
@@ -88,13 +92,16 @@ def train_toxicity(
     return ToxicityModel(features, ratios, solution[:-1], float(solution[-1]))
 
 
-def _log_count_ratios(examples: DataFrame, sizes: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+def _log_count_ratios(examples: DataFrame, sizes: dict[int, int], limit: int | None) -> tuple[np.ndarray, np.ndarray]:
     """The telling n-grams, and for each the log of how much likelier a toxic text is to hold it than another."""
     ship_library(examples.sparkSession)
     partial_counts = examples.mapInArrow(_count_texts, "shelf int, cells binary, texts binary")
-    weighed = partial_counts.groupBy("shelf").applyInArrow(lambda own: _weigh(own, sizes), "feature long, ratio double")
-    # At most one row for each value of the hash.
-    chosen = weighed.toArrow().sort_by("feature")
+    weighed = partial_counts.groupBy("shelf").applyInArrow(
+        lambda shelf: _weigh(shelf, sizes), "feature long, ratio double, evidence double"
+    )
+    # Even without a limit, there is at most one row for each value of the hash.
+    strongest = weighed if limit is None else weighed.orderBy(F.desc("evidence"), "feature").limit(limit)
+    chosen = strongest.toArrow().sort_by("feature")
     return chosen["feature"].to_numpy(), chosen["ratio"].to_numpy()
 
 
@@ -114,7 +121,7 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _weigh(shelf: pa.Table, sizes: dict[int, int]) -> pa.Table:
-    """The log-count ratio of each n-gram of a shelf that has enough evidence."""
+    """The log-count ratio and the G statistic of each n-gram of a shelf that has enough evidence."""
     cells, texts = unpack(shelf["cells"], np.uint16)[0], unpack(shelf["texts"], np.uint32)[0]
     holding, totals = np.bincount(cells, texts, 2 << _SHELF_BITS).reshape(-1, 2), np.array([sizes[0], sizes[1]])
     shares = totals / totals.sum()
@@ -126,7 +133,7 @@ def _weigh(shelf: pa.Table, sizes: dict[int, int]) -> pa.Table:
     rates = (holding + 2 * shares) / totals
     kept = np.flatnonzero(evidence >= MIN_EVIDENCE)
     features = (shelf["shelf"][0].as_py() << _SHELF_BITS) + kept
-    return pa.table({"feature": features, "ratio": np.log(rates[kept, 1] / rates[kept, 0])})
+    return pa.table({"feature": features, "ratio": np.log(rates[kept, 1] / rates[kept, 0]), "evidence": evidence[kept]})
 
 
 def _fit(

@@ -30,12 +30,12 @@ def plain_ngrams(text: str, orders, bits: int) -> Counter:
     return Counter(hashed(padded[at : at + order]) for order in orders for at in range(len(padded) - order + 1))
 
 
-def test_toxicity_equals_plain_counting_and_keeps_every_telling_ngram(spark):
+def test_toxicity_equals_plain_counting_and_can_keep_every_telling_ngram(spark):
     generator = random.Random(2)
     # A made-up tirade with more different n-grams than 16 bits can number.
     tirade = "".join(chr(generator.randrange(0x4E00, 0x9000)) for _ in range(18_000))
     examples = [(at % 2, prose(generator, 20) + tirade * (at % 2)) for at in range(16)]
-    model = train_toxicity(small_table(spark, examples, "toxic int, text string"))
+    model = train_toxicity(small_table(spark, examples, "toxic int, text string"), max_features=None)
 
     counted = [(label, plain_ngrams(text, toxicity.ORDERS, toxicity.HASH_BITS)) for label, text in examples]
     clean, toxic = (Counter(ngram for own, ngrams in counted if own == label for ngram in ngrams) for label in (0, 1))
