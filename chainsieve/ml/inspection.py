@@ -11,7 +11,7 @@ from chainsieve.session import small_table
 def feature_importance(spark: SparkSession, model: FraudModel) -> DataFrame:
     """A random forest's inputs, ranked by their share of its decrease in impurity."""
     _require(model, RandomForest.name)
-    shares = model.classifier.model.featureImportances.toArray().tolist()
+    shares = model.classifier.featureImportances.toArray().tolist()
     ranked = sorted(zip(model.feature_names, shares, strict=True), key=lambda entry: (-entry[1], entry[0]))
     rows = [(*entry, position) for position, entry in enumerate(ranked, start=1)]
     return small_table(spark, rows, "feature string, importance double, position int")
@@ -20,7 +20,7 @@ def feature_importance(spark: SparkSession, model: FraudModel) -> DataFrame:
 def coefficients(model: FraudModel, labelled: DataFrame) -> DataFrame:
     """A logistic model's weights on the scaled inputs, and the ``objective`` that they reach on some rows."""
     _require(model, LogisticRegression.name)
-    weights, intercept = model.classifier.model.coefficients.toArray().tolist(), model.classifier.model.intercept
+    weights, intercept = model.classifier.coefficients.toArray().tolist(), model.classifier.intercept
     terms = (weight * value for weight, value in zip(weights, model.preparation.scaled(), strict=True))
     margins = labelled.select((sum(terms, F.lit(intercept)) * (2 * F.col("label") - 1)).alias("margin"))
     # ln(1 + exp(-margin)), in a form that cannot overflow.
