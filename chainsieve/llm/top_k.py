@@ -80,7 +80,9 @@ def top_k_products(
         """Queries that go about equally far share a block, which gets just the vectors up to its ``last_block``."""
         cell = ["dimension", "block", "query_block"]
         ranged = asking.repartitionByRange(query_blocks, "dimension", "last_block", "id")
-        asking = checkpointed(ranged.withColumn("query_block", F.spark_partition_id()))
+        ranged = checkpointed(ranged.withColumn("range", F.spark_partition_id()))
+        range_count = (ranged.agg(F.max("range")).first()[0] or 0) + 1
+        asking = ranged.withColumn("query_block", F.floor(F.col("range") * (query_blocks / range_count)))
         visitors = asking.withColumn("block", F.explode(F.sequence(F.lit(0), "last_block")))
         left = _copies_for(asking, chosen.withColumn("block", F.floor(F.col("place") / block_rows)))
         left = left.select(*cell, "id", "vector")
