@@ -28,6 +28,13 @@ def radial_kernel(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np
     return np.nan_to_num(np.exp(-gamma * np.maximum(squared, 0)), copy=False)
 
 
+def fraud_share(leaves: np.ndarray, votes: np.ndarray) -> np.ndarray:
+    """Per point and forest, from each point's leaf in each tree and the ``votes`` by leaf, forest and label."""
+    summed = sum(votes[in_tree] for in_tree in leaves.T)
+    totals = summed.sum(axis=2)
+    return summed[:, :, 1:].sum(axis=2) / np.where(totals > 0, totals, 1)
+
+
 def expected_depth(size: int) -> float:
     """The mean number of random cuts that isolate one of ``size`` points."""
     return 2 * float(np.sum(1 / np.arange(1, size))) - 2 * (size - 1) / size if size else 0.0

@@ -4,6 +4,7 @@ The rows are dealt into folds of exact sizes and laid out once. Fill values and
 they are fitted anew without each fold.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import product
@@ -17,8 +18,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from chainsieve.functions.times import utc_now
+from chainsieve.ml.mllib import FRAUD_PROBABILITY_ABOVE, RandomForest
 from chainsieve.ml.model import DEFAULT_ALGORITHM, FraudModel, choose_algorithm, fraud_pipeline
-from chainsieve.ml.preparation import TrainingSet, training_set
+from chainsieve.ml.preparation import INPUTS, InputPreparer, TrainingSet, training_set
+from chainsieve.ml.shallow_forests import score_at_depths
 from chainsieve.ml.stages import Algorithm, Setting, Stage
 from chainsieve.ml.training import with_known_labels
 from chainsieve.operators.evaluation import metrics_with_auc
@@ -28,6 +31,8 @@ from chainsieve.session import concurrently, small_table
 
 FOLDS = 5
 
+_NO_ROWS = Row(samples=0, auc=None)
+
 # For each setting to vary, the values to try.
 Grid = Mapping[str, Sequence[float]]
 
@@ -86,7 +91,8 @@ def cross_validate(
     """The held-out ROC AUC of each combination of settings on each of the folds that ``tune`` uses.
 
     ``is_best`` marks the combination with the highest ``mean_auc``, the first in the grid on a tie. Unlike
-    ``CrossValidator``, this runs the folds side by side, keeps each one's figure and fits no final model.
+    ``CrossValidator``, this runs the folds side by side, keeps each one's figure and fits no final model. Of random
+    forests that differ only in depth it grows just the deepest, so further depths cost next to nothing.
     """
     algorithm, combinations = choose_algorithm(algorithm).with_settings(seed=seed), _combine(grid)
     training = _in_folds(features, folds, seed)
@@ -119,12 +125,32 @@ def _in_folds(features: DataFrame, folds: int, seed: int) -> TrainingSet:
 def _hold_out(training: TrainingSet, fold: int, algorithm: Algorithm, combinations: Sequence[dict]) -> list[Row]:
     """Each combination's metrics on one fold, when fitted to the others. They share the fitted preparation."""
     others, unseen = training.rows.where(F.col("fold") != fold), training.rows.where(F.col("fold") == fold)
-    preparer, *learning = fraud_pipeline(algorithm, training.inputs).getStages()
-    pipeline = Pipeline(stages=[preparer.fit(others), *learning])
-    models = pipeline.fit(others, [_param_map(algorithm, settings) for settings in combinations])
+    prepare = InputPreparer(featuresCol=INPUTS, inputs=training.inputs).fit(others).transform
+    trials = _try_forests if isinstance(algorithm, RandomForest) else _try_each
+    return trials(algorithm.with_settings(featuresCol=INPUTS), combinations, prepare(others), prepare(unseen))
+
+
+def _try_each(algorithm: Algorithm, combinations: Sequence[dict], seen: DataFrame, unseen: DataFrame) -> list[Row]:
+    models = Pipeline(stages=algorithm.stages()).fit(seen, [_param_map(algorithm, each) for each in combinations])
     return [metrics_with_auc(model.transform(unseen), score=algorithm.ranking_column).first() for model in models]
 
 
+def _try_forests(forest: RandomForest, combinations: Sequence[dict], seen: DataFrame, unseen: DataFrame) -> list[Row]:
+    """Combinations that agree but for their depth share one fit and one pass over the unseen rows."""
+    families, results = defaultdict(dict), {}
+    for place, settings in enumerate(combinations):
+        shared = tuple(setting for setting in settings.items() if setting[0] != "max_depth")
+        families[shared][place] = settings.get("max_depth", forest.settings.max_depth)
+    for shared, depth_by_place in families.items():
+        places, depths = zip(*depth_by_place.items(), strict=True)
+        deepest = forest.with_settings(**dict(shared), max_depth=max(depths)).fit(seen)
+        per_depth = F.posexplode_outer("confidences").alias("member", "confidence")
+        scored = score_at_depths(deepest, unseen, depths).select("label", per_depth)
+        judged = scored.withColumn("prediction", (F.col("confidence") > FRAUD_PROBABILITY_ABOVE).cast("int"))
+        results |= {places[result.member]: result for result in metrics_with_auc(judged, ["member"]).collect()}
+    return [results.get(place, _NO_ROWS) for place in range(len(combinations))]
+
+
 def _mean_auc(results: Sequence[Row]) -> float | None:
     known = [result.auc for result in results if result.auc is not None]
     return fmean(known) if known else None

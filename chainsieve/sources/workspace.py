@@ -40,6 +40,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def transient_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``scratch_folder`` for an intermediate result."""
+    folder = scratch_folder(spark, purpose)
+    _made.get([]).append(folder)
+    return folder
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, for a plan that reads them several times."""
     shared_folder(rows.sparkSession)
@@ -51,14 +58,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: dearer to write, and far cheaper to read in part."""
-    folder = scratch_folder(rows.sparkSession, "stored")
-    _made.get([]).append(folder)
-    return write_parquet(rows, folder)
+    return write_parquet(rows, transient_folder(rows.sparkSession, "stored"))
 
 
 @contextmanager
 def transient_results(spark: SparkSession) -> Iterator[None]:
-    """At the end of the block, remove the folders that ``checkpointed`` and ``stored`` made within it."""
+    """At the end of the block, remove the checkpoints and transient folders that were made within it."""
     made = []
     token = _made.set(made)
     try:
