@@ -1,6 +1,7 @@
 """JSON files: one record per line for writing, lines or whole arrays for reading."""
 
 import re
+from codecs import BOM_UTF8
 from collections import defaultdict
 from functools import partial, reduce
 from urllib.parse import unquote
@@ -13,6 +14,7 @@ from chainsieve.functions.numeric import column
 from chainsieve.schemas import STRING, record
 from chainsieve.session import concurrently, small_table
 from chainsieve.sources import files
+from chainsieve.sources.json_runs import PIECE_SEPARATOR, runs_of
 from chainsieve.sources.large_files import comes_from, file_uri, large_files
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -41,12 +43,12 @@ def read_json_if_written(spark: SparkSession, path: str, schema: StructType) ->
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType, split: bool = True) -> DataFrame:
     """Read files that each hold one JSON array, as one row per element. An unreadable file fails the job by name.
 
-    Several tasks share a large file if it is indented: a string cannot hold a bare line break, so the text that
-    begins the first element's line begins no nested object. Any other file is one task's. So is every file without
-    ``split``, for those whose indentation does not follow their nesting.
+    Several tasks share a large file. If it is indented, that takes a single pass: a string cannot hold a bare line
+    break, so the text that begins the first element's line begins no nested object. In any other layout, the nesting
+    is traced first. Without ``split`` each file is one task's, for those whose indentation belies their nesting.
     """
     large, by_separator = large_files(spark, path) if split else [], defaultdict(list)
-    separators = concurrently(spark, *(partial(_element_separator, spark, uri) for uri in large), at_once=32)
+    separators = concurrently(spark, *(partial(_separator, spark, uri) for uri in large), at_once=32)
     for uri, separator in zip(large, separators, strict=True):
         if separator:
             by_separator[separator].append(uri)
@@ -54,32 +56,45 @@ def read_json_arrays(spark: SparkSession, path: str, schema: StructType, split:
     whole, shared = spark.read.json(path, schema, multiLine=True, mode="FAILFAST"), []
     for separator, uris in by_separator.items():
         whole = whole.where(~comes_from(uris))
-        shared.append(_elements(spark.read.text(path, lineSep=separator).where(comes_from(uris)), schema))
+        pieces = spark.read.text(path, lineSep=separator).where(comes_from(uris))
+        shared.append(_elements(runs_of(pieces) if separator == PIECE_SEPARATOR else _indented_runs(pieces), schema))
     return reduce(DataFrame.union, shared, whole.select(*map(column, schema.names)))
 
 
-def _element_separator(spark: SparkSession, uri: str) -> str | None:
-    """What stands before each element's first member, judged from the two ends of a file, if it is indented."""
+def _separator(spark: SparkSession, uri: str) -> str | None:
+    """Where to cut an array, judged from its file's two ends: if it is indented, before each element's first member."""
     head, tail = files.read_ends(spark, unquote(uri), _END_BYTES)
-    layout = _INDENTED_ARRAY.match(head)
+    head = head.removeprefix(BOM_UTF8)
+    if not head.lstrip().startswith(b"["):
+        return None
     # No single piece would show that a file was cut off just between two elements.
-    if layout and not tail.rstrip().endswith(b"]"):
+    if not tail.rstrip().endswith(b"]"):
         raise ValueError(f"The JSON array in {uri} is cut off")
-    return layout and layout[1].decode() + "{"
+    layout = _INDENTED_ARRAY.match(head)
+    return layout[1].decode() + "{" if layout else PIECE_SEPARATOR
+
+
+def _indented_runs(pieces: DataFrame) -> DataFrame:
+    """Each piece between separators is a run that lacks its first brace, but for the array's opening bracket."""
+    is_opening = (F.btrim("value", F.lit(_WHITE_SPACE)) == "[") & (F.col("_metadata.file_block_start") == 0)
+    text = F.concat(F.lit("{"), "value")
+    return pieces.where(~is_opening).select(file_uri().alias("file"), text.alias("text"), F.lit(False).alias("opens"))
 
 
-def _elements(pieces: DataFrame, schema: StructType) -> DataFrame:
-    """Parse the pieces between separators. Each lacks its opening brace, and ends in a comma or the closing bracket."""
-    piece, parsed = F.btrim("value", F.lit(_WHITE_SPACE)), F.col("parsed")
-    is_opening = (piece == "[") & (F.col("_metadata.file_block_start") == 0)
+def _elements(runs: DataFrame, schema: StructType) -> DataFrame:
+    """Parse runs that end in a comma or the closing bracket. An empty object stands in for the rest on either side."""
+    run, opens, parsed = F.btrim("text", F.lit(_WHITE_SPACE)), F.col("opens"), F.col("parsed")
+    start, end = F.when(opens, "").otherwise("[{},"), F.when(run.endswith(","), "{}]").otherwise("")
     # Only within an object does the parser say whether it has read everything.
-    wrapped = F.concat(F.lit('{"elements": [{'), piece, F.when(piece.endswith(","), "{}]}").otherwise("}"))
+    wrapped = F.concat(F.lit('{"elements": '), start, run, end, F.lit("}"))
     wrapper = record(elements=ArrayType(schema), unreadable=STRING)
-    tried = pieces.where(~is_opening).select(
-        file_uri().alias("file"),
-        piece.endswith(",").cast("int").alias("fillers"),
+    tried = runs.select(
+        "file",
+        (~opens).cast("int").alias("before"),
+        run.endswith(",").cast("int").alias("after"),
         F.from_json(wrapped, wrapper, {"columnNameOfCorruptRecord": "unreadable"}).alias("parsed"),
     )
-    elements = F.slice(parsed["elements"], 1, F.size(parsed["elements"]) - F.col("fillers"))
+    before, after = F.col("before"), F.col("after")
+    elements = F.slice(parsed["elements"], before + 1, F.size(parsed["elements"]) - before - after)
     complaint = F.format_string("An element of the JSON array in %s is malformed or does not fit the schema", "file")
     return tried.select(F.inline(F.when(parsed["unreadable"].isNull(), elements).otherwise(F.raise_error(complaint))))

@@ -12,6 +12,7 @@ from chainsieve import schemas
 from chainsieve.jobs.feature_files import load_features
 from chainsieve.operators import lookups
 from chainsieve.schemas import LONG, STRING, record
+from chainsieve.sources import json_runs
 from chainsieve.sources.csv_files import read_csv, write_csv
 from chainsieve.sources.json_files import read_json_arrays
 from chainsieve.sources.tables import read_table
@@ -98,13 +99,36 @@ def test_arrays_of_every_layout_keep_every_digit(spark, tmp_path, split_every):
     split_every(30_011)
     loaded = read_json_arrays(spark, str(tmp_path), schemas.TRANSACTION)
     assert_same_rows(loaded, [row.values() for row in rows] * 6)
-    for name in list(layouts)[:4]:
+    for name in list(layouts)[:6]:
         assert task_count(read_json_arrays(spark, str(tmp_path / name), schemas.TRANSACTION)) > 4
 
 
-def test_nested_objects_stay_in_their_element(spark, tmp_path, split_every):
+@pytest.mark.parametrize(("chunk_bytes", "broadcast_rows"), [(1, 100_000), (700, 10)])
+def test_elements_on_one_line_are_found_wherever_it_is_cut(
+    spark, tmp_path, split_every, monkeypatch, chunk_bytes, broadcast_rows
+):
+    monkeypatch.setattr(json_runs, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", broadcast_rows)
+    random, pieces = Random(2), [*'{}[],"\\ \n', "é😀", '\\"', '"},{"key":7},{']
+    rows = [(key, *("".join(random.choices(pieces, k=random.randrange(8))) for _ in "ab")) for key in range(400)]
+    # This value spans whole splits, which look just like runs of elements.
+    rows[100] = (100, "{},{}," * 1_000, "\\")
+    objects = [{"nested": [{"key": -1}, [{}, {}]] * (row[0] % 3), **dict(zip(NOTE.names, row))} for row in rows]
+    (tmp_path / "tight%.json").write_text(json.dumps(objects[:200], separators=(",", ":")))
+    (tmp_path / "marked.json").write_bytes(f" {json.dumps(objects[200:], ensure_ascii=False)}\n".encode("utf-8-sig"))
+    (tmp_path / "single.json").write_text(json.dumps([objects[100]]))
+    (tmp_path / "blank.json").write_text("[" + " " * 5_000 + "]")
+    split_every(1_999)
+    loaded = read_json_arrays(spark, str(tmp_path), NOTE)
+    # The cuts of a later scan must not matter.
+    split_every(50_000)
+    assert_same_rows(loaded, [*rows, rows[100]])
+
+
+@pytest.mark.parametrize("indent", [2, None])
+def test_nested_objects_stay_in_their_element(spark, tmp_path, split_every, as_if_large, indent):
     blocks = [block(number, [transaction(place) for place in range(number % 7)]) for number in range(30)]
-    (tmp_path / "blocks.json").write_text(json.dumps(blocks, indent=2))
+    (tmp_path / "blocks.json").write_text(json.dumps(blocks, indent=indent))
     split_every(1_009)
     shared, whole = (read_json_arrays(spark, str(tmp_path), schemas.BLOCK, split) for split in (True, False))
     assert_same_rows(shared, whole)
@@ -129,3 +153,35 @@ def test_a_faulty_large_array_fails_by_name(spark, tmp_path, split_every, spoil)
     split_every(5_000)
     with pytest.raises(Exception, match=r"faulty\.json is"):
         read_json_arrays(spark, str(tmp_path), schemas.BLOCK).count()
+
+
+@pytest.mark.parametrize(
+    "spoil",
+    [
+        lambda text: text[: text.rindex('{"number"')],
+        lambda text: text[: text.rindex("]", 0, -1) + 1],
+        lambda text: text.replace('}, {"number": 9', '} {"number": 9'),
+        lambda text: text.replace('}, {"number": 9', '},, {"number": 9'),
+        lambda text: text[:-1] + ",]",
+        lambda text: text.replace('"number": 9', '"number: 9'),
+        lambda text: text.replace('"number": 9', '"number": "nine"'),
+        lambda text: text + text,
+        lambda text: text + "}" + text,
+    ],
+    ids=[
+        "cut after a comma",
+        "cut after a list",
+        "no comma",
+        "two commas",
+        "trailing comma",
+        "lost quote",
+        "wrong type",
+        "two arrays",
+        "stray brace",
+    ],
+)
+def test_a_faulty_array_on_one_line_fails_by_name(spark, tmp_path, split_every, spoil):
+    (tmp_path / "faulty.json").write_text(spoil(json.dumps([block(number, [transaction()]) for number in range(20)])))
+    split_every(3_000)
+    with pytest.raises(Exception, match=r"faulty\.json is"):
+        read_json_arrays(spark, str(tmp_path), schemas.BLOCK).count()
