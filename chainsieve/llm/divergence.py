@@ -7,7 +7,7 @@ billionths, so every sum is exact and no result depends on how the corpus is div
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from chainsieve.llm.frames import text_of
@@ -28,6 +28,7 @@ def source_divergence(
     source_column: str = "source",
     text_column: str = "text",
     counts_per_shard: int = 200_000,
+    sources_per_block: int = 250,
 ) -> DataFrame:
     """Rows of ``lang``, ``source``, ``part``, ``item``, ``value`` and ``rank``.
 
@@ -41,11 +42,14 @@ def source_divergence(
     Ranks count from 1 per source and part, by falling value and then by the item's bytes. A null language, source or
     text is an empty one. A source without terms is still compared, and without a vocabulary all values are 0. Repeated
     rows count each time, texts and terms of any length count whole, and other columns are ignored. No rows give none.
+
+    A task holds two blocks of sources at a time, with about ``counts_per_shard`` counts of each, however many sources
+    and terms a language has. Neither setting changes the result.
     """
     columns = {"lang": lang_column, "source": source_column, "text": text_column}
     texts = docs.select(*(text_of(column).alias(name) for name, column in columns.items()))
     counts = stored(_in_vocabulary(count_terms(texts), min_documents))
-    groups = checkpointed(_group_totals(texts, counts, smoothing, counts_per_shard))
+    groups = checkpointed(_in_blocks(_group_totals(texts, counts, smoothing), counts_per_shard, sources_per_block))
 
     used = lookup_small(counts, groups, GROUP).withColumn("p", _frequency(F.col("occurrences") + smoothing, "mass"))
     unused = groups.withColumn("p", _frequency(F.lit(smoothing), "mass"))
@@ -69,8 +73,8 @@ def _in_vocabulary(counts: DataFrame, min_documents: int) -> DataFrame:
     return totalled.where(F.col("lang_documents") >= min_documents).drop("lang_documents")
 
 
-def _group_totals(texts: DataFrame, counts: DataFrame, smoothing: int, counts_per_shard: int) -> DataFrame:
-    """For every source its smoothed total and its language's, and the number of ``shards`` of that vocabulary."""
+def _group_totals(texts: DataFrame, counts: DataFrame, smoothing: int) -> DataFrame:
+    """For every source its number of ``counts``, its smoothed total, and its language's total and ``vocabulary``."""
     totals = (
         counts.unionByName(texts.select(GROUP), allowMissingColumns=True)
         .groupBy(GROUP)
@@ -86,10 +90,21 @@ def _group_totals(texts: DataFrame, counts: DataFrame, smoothing: int, counts_pe
         *GROUP,
         (F.col("occurrences") + added).alias("mass"),
         (F.sum("occurrences").over(language) + added).alias("lang_mass"),
-        (F.floor(F.sum("counts").over(language) / counts_per_shard) + 1).alias("shards"),
+        F.sum("terms").over(language).alias("vocabulary"),
+        "counts",
     )
 
 
+def _in_blocks(groups: DataFrame, counts_per_shard: int, sources_per_block: int) -> DataFrame:
+    """Deal a language's sources, largest first, into ``blocks``. The fullest sets the ``shards`` of its vocabulary."""
+    language = Window.partitionBy("lang")
+    blocks = F.ceil(F.count("*").over(language) / sources_per_block)
+    turn = F.row_number().over(language.orderBy(F.desc("counts"), "source"))
+    dealt = groups.withColumns({"blocks": blocks, "block": turn % blocks})
+    filled = dealt.withColumn("counts", F.sum("counts").over(Window.partitionBy("lang", "block")))
+    return filled.withColumn("shards", F.floor(F.max("counts").over(language) / counts_per_shard) + 1).drop("counts")
+
+
 def _frequency(smoothed_count: Column, mass: str) -> Column:
     """The product is a decimal, since it outgrows 64 bits at nine billion occurrences."""
     return 1 + _quotient(smoothed_count.cast("decimal(19, 0)") * SCALE, F.greatest(mass, F.lit(1)))
@@ -100,35 +115,46 @@ def _quotient(dividend: Column, divisor: Column) -> Column:
 
 
 def _pair_sums(used: DataFrame, unused: DataFrame) -> DataFrame:
-    """Sum shard by shard of the vocabulary, so that neither a large language nor a large source fills one task."""
-    entries = used.select(*GROUP, F.pmod(F.xxhash64("term"), F.col("shards")).alias("shard"), "term", "p")
-    sources = unused.select(*GROUP, F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"), "p")
-    by_shard = entries.groupBy("lang", "shard").cogroup(sources.groupBy("lang", "shard"))
-    sums = by_shard.applyInArrow(_compare_sources, "lang string, source string, item string, value long")
-    return sums.where(F.col("source") != F.col("item")).groupBy(*GROUP, "item").agg(F.sum("value").alias("value"))
+    """Sum cell by cell, so that neither a large vocabulary, nor a large source, nor many sources fill one task."""
+    entries = used.withColumn("shard", F.pmod(F.xxhash64("term"), F.col("shards")))
+    sources = unused.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    counted_once = F.when(F.col("shard") == 0, F.col("vocabulary")).otherwise(0).alias("vocabulary")
+    cells = _by_cell(entries, "term").cogroup(_by_cell(sources, "block", counted_once))
+    sums = cells.applyInArrow(_compare_sources, "lang string, source string, item string, value long")
+    return sums.groupBy(*GROUP, "item").agg(F.sum("value").alias("value"))
+
+
+def _by_cell(rows: DataFrame, *columns: Column | str) -> GroupedData:
+    """A cell is one shard of the vocabulary for two blocks of sources, or for one block with itself."""
+    met = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    meeting = F.least("block", "partner") * F.col("blocks") + F.greatest("block", "partner")
+    return met.select(*GROUP, "shard", meeting.alias("meeting"), "p", *columns).groupBy("lang", "shard", "meeting")
 
 
 def _compare_sources(entries: pa.Table, sources: pa.Table) -> pa.Table:
-    """One shard's sums. ``sources`` has each one's frequency of a term that it lacks, and ``entries`` all others.
+    """One cell's sums. ``sources`` has each one's frequency of a term that it lacks, and ``entries`` all others.
 
     Each sum is first taken as if the source lacked every term, and then corrected by its entries. So the work follows
-    the counts that exist, not the vocabulary times the pairs of sources.
+    the counts that exist, not the vocabulary times the pairs of sources. The terms that no source here has are those
+    left when each shard takes the ones that it sees from the ``vocabulary``, which only the first is given.
     """
     names, lacking = sources["source"].combine_chunks(), sources["p"].to_numpy()
     terms = entries["term"].combine_chunks().dictionary_encode()
     term, owner, p = terms.indices.to_numpy(), pc.index_in(entries["source"], names).to_numpy(), entries["p"].to_numpy()
 
-    sums = np.empty((len(names), len(names)), np.int64)
+    sums = (sources["vocabulary"][0].as_py() - len(terms.dictionary)) * _gap(lacking, lacking[:, None])
     for other, against_other in enumerate(sums):
         q = np.full(len(terms.dictionary), lacking[other])
         q[term[owner == other]] = p[owner == other]
         levels, terms_at_level = np.unique(q, return_counts=True)
-        against_other[:] = _gap(lacking[:, None], levels) @ terms_at_level
+        against_other += _gap(lacking[:, None], levels) @ terms_at_level
         np.add.at(against_other, owner, _gap(p, q[term]) - _gap(lacking[owner], q[term]))
 
-    others, owners = np.divmod(np.arange(sums.size), len(names))
+    block = sources["block"].to_numpy()
+    side = block if np.ptp(block) else np.arange(len(names))
+    others, owners = np.nonzero(side[:, None] != side)
     compared = sources.select(GROUP).take(owners)
-    return compared.append_column("item", names.take(others)).append_column("value", pa.array(sums.ravel()))
+    return compared.append_column("item", names.take(others)).append_column("value", pa.array(sums[others, owners]))
 
 
 def _gap(p: np.ndarray, q: np.ndarray) -> np.ndarray:

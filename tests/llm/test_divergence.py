@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from chainsieve.llm import queries, queries_sql
+from chainsieve.llm import divergence, queries, queries_sql
 from chainsieve.llm.divergence import SCALE, _frequency, source_divergence
 from chainsieve.llm.term_counts import count_terms
 from chainsieve.session import small_table
@@ -76,6 +76,20 @@ def test_the_audit_equals_plain_arithmetic_however_it_is_sharded(spark, rows, se
     assert_same_rows(source_divergence(docs, counts_per_shard=150, **settings), plain_audit(rows, **settings))
 
 
+@pytest.mark.parametrize("sources_per_block", [1, 3])
+def test_no_task_holds_more_than_two_blocks_of_sources(spark, rows, monkeypatch, sources_per_block):
+    compare = divergence._compare_sources
+
+    def bounded(entries, sources):
+        if len(sources) > 2 * sources_per_block:
+            raise ValueError(f"{len(sources)} sources met in one task")
+        return compare(entries, sources)
+
+    monkeypatch.setattr(divergence, "_compare_sources", bounded)
+    sizes = {"counts_per_shard": 40, "sources_per_block": sources_per_block}
+    assert_same_rows(source_divergence(small_table(spark, rows, SCHEMA), **sizes), plain_audit(rows))
+
+
 def test_frequencies_stay_exact_beyond_64_bits(spark):
     count, mass = 3 * 10**12 + 1, 9 * 10**12 + 4
     totals = small_table(spark, [(count, mass)], "occurrences long, mass long")
