@@ -14,12 +14,17 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from chainsieve.ml.batch_math import fraud_share, to_lists, to_matrix
+from chainsieve.schemas import DOUBLE, INT, record
 from chainsieve.sources.workspace import transient_folder, transient_results
 
 # The part that is needed of MLlib's saved nodes, which it numbers in pre-order within each tree, as it does leaves.
-_SAVED_NODE = "treeID int, nodeData struct<id: int, leftChild: int, rightChild: int, impurityStats: array<double>>"
+_SAVED_NODE = record(
+    treeID=INT,
+    nodeData=record(id=INT, leftChild=INT, rightChild=INT, impurityStats=ArrayType(DOUBLE), prediction=DOUBLE),
+)
 _ONLY_LEAVES = {"leafCol": "_leaves", "rawPredictionCol": "", "probabilityCol": "", "predictionCol": ""}
 
 
@@ -29,6 +34,7 @@ class Nodes(NamedTuple):
     roots: np.ndarray
     children: np.ndarray
     votes: np.ndarray
+    predictions: np.ndarray
 
     @classmethod
     def of(cls, spark: SparkSession, forest: RandomForestClassificationModel) -> "Nodes":
@@ -42,7 +48,7 @@ class Nodes(NamedTuple):
         within_tree = np.column_stack([saved["leftChild"], saved["rightChild"]])
         children = np.where(within_tree < 0, -1, within_tree + roots[saved["treeID"].to_numpy(), None])
         totals = weights.sum(axis=1, keepdims=True)
-        return cls(roots, children, weights / np.where(totals > 0, totals, 1))
+        return cls(roots, children, weights / np.where(totals > 0, totals, 1), saved["prediction"].to_numpy())
 
     @property
     def leaves(self) -> np.ndarray:
@@ -51,12 +57,14 @@ class Nodes(NamedTuple):
     def voters(self, depth: int) -> np.ndarray:
         """For each leaf, the node that is a leaf in its place if trees end at ``depth``.
 
-        As when MLlib grows a tree, two leaves that favour the same label are merged into their parent.
+        As when MLlib grows a tree, two leaves that predict the same are merged into their parent, which then does too.
         """
-        levels, favoured, ends = self._inner_levels(), self.votes.argmax(axis=1), self.children[:, 0] < 0
+        levels, predicted, ends = self._inner_levels(), self.predictions.copy(), self.children[:, 0] < 0
         for level, parents in reversed(list(enumerate(levels))):
-            left, right = self.children[parents].T
-            ends[parents] = (level >= depth) | (ends[left] & ends[right] & (favoured[left] == favoured[right]))
+            children = self.children[parents]
+            left, right = (self.votes[children].argmax(axis=2) if level + 1 == depth else predicted[children]).T
+            ends[parents] = (level >= depth) | (ends[children].all(axis=1) & (left == right))
+            predicted[parents] = left
         voter = np.arange(len(ends))
         for parents in levels:
             ended = parents[ends[parents]]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chainsieve.ml.mllib import LogisticRegression, RandomForest
 from chainsieve.ml.preparation import InputPreparer, training_set
-from chainsieve.ml.shallow_forests import score_at_depths
+from chainsieve.ml.shallow_forests import Nodes, score_at_depths
 from chainsieve.ml.tuning import cross_validate, tune
 from chainsieve.sources import files
 from chainsieve.sources.workspace import shared_folder
@@ -42,6 +42,13 @@ def test_each_depth_gives_the_probabilities_of_a_forest_grown_to_it(spark, prepa
     assert not [name for name in files.children(spark, shared_folder(spark)) if name.startswith("forest")]
 
 
+def test_a_merged_leaf_predicts_as_its_children_did_whatever_its_own_votes():
+    children = np.array([[1, 4], [2, 3], [-1, -1], [-1, -1], [-1, -1]])
+    fraud = np.array([0.6, 0.4, 0.7, 0.8, 0.9])
+    nodes = Nodes(np.array([0]), children, np.column_stack([1 - fraud, fraud]), fraud.round())
+    assert (nodes.voters(2).tolist(), nodes.voters(1).tolist()) == ([0, 0, 0], [1, 1, 4])
+
+
 def test_a_forest_that_saw_no_fraud_gives_none_and_holds_no_deeper_one(prepared):
     forest = FOREST.fit(prepared.withColumn("label", F.lit(0)))
     assert values(score_at_depths(forest, prepared, [1, 8]).select("confidences").distinct(), "confidences") == [[0, 0]]
