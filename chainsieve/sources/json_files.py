@@ -17,6 +17,9 @@ from chainsieve.sources import files
 from chainsieve.sources.json_runs import PIECE_SEPARATOR, runs_of
 from chainsieve.sources.large_files import comes_from, file_uri, large_files
 
+# Tracing a file's nesting takes about so many times the work of parsing it in one piece.
+TRACING_COST = 16
+
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _WHITE_SPACE = " \t\r\n"
 # An array whose first object begins a line, with its members either on that line or indented further.
@@ -44,13 +47,15 @@ def read_json_arrays(spark: SparkSession, path: str, schema: StructType, split:
     """Read files that each hold one JSON array, as one row per element. An unreadable file fails the job by name.
 
     Several tasks share a large file. If it is indented, that takes a single pass: a string cannot hold a bare line
-    break, so the text that begins the first element's line begins no nested object. In any other layout, the nesting
-    is traced first. Without ``split`` each file is one task's, for those whose indentation belies their nesting.
+    break, so the text that begins the first element's line begins no nested object. In any other layout the nesting
+    must be traced first, which is done if the file is so large that the cluster gains by it. Without ``split`` each
+    file is one task's, for those whose indentation belies their nesting.
     """
     large, by_separator = large_files(spark, path) if split else [], defaultdict(list)
     separators = concurrently(spark, *(partial(_separator, spark, uri) for uri in large), at_once=32)
+    worth_tracing = set(large_files(spark, path, TRACING_COST) if PIECE_SEPARATOR in separators else ())
     for uri, separator in zip(large, separators, strict=True):
-        if separator:
+        if separator and (separator != PIECE_SEPARATOR or uri in worth_tracing):
             by_separator[separator].append(uri)
 
     whole, shared = spark.read.json(path, schema, multiLine=True, mode="FAILFAST"), []
@@ -76,14 +81,14 @@ def _separator(spark: SparkSession, uri: str) -> str | None:
 
 def _indented_runs(pieces: DataFrame) -> DataFrame:
     """Each piece between separators is a run that lacks its first brace, but for the array's opening bracket."""
-    is_opening = (F.btrim("value", F.lit(_WHITE_SPACE)) == "[") & (F.col("_metadata.file_block_start") == 0)
-    text = F.concat(F.lit("{"), "value")
+    piece = F.btrim("value", F.lit(_WHITE_SPACE))
+    is_opening, text = (piece == "[") & (F.col("_metadata.file_block_start") == 0), F.concat(F.lit("{"), piece)
     return pieces.where(~is_opening).select(file_uri().alias("file"), text.alias("text"), F.lit(False).alias("opens"))
 
 
 def _elements(runs: DataFrame, schema: StructType) -> DataFrame:
     """Parse runs that end in a comma or the closing bracket. An empty object stands in for the rest on either side."""
-    run, opens, parsed = F.btrim("text", F.lit(_WHITE_SPACE)), F.col("opens"), F.col("parsed")
+    run, opens, parsed = map(F.col, ("text", "opens", "parsed"))
     start, end = F.when(opens, "").otherwise("[{},"), F.when(run.endswith(","), "{}]").otherwise("")
     # Only within an object does the parser say whether it has read everything.
     wrapped = F.concat(F.lit('{"elements": '), start, run, end, F.lit("}"))

@@ -12,7 +12,7 @@ from chainsieve import schemas
 from chainsieve.jobs.feature_files import load_features
 from chainsieve.operators import lookups
 from chainsieve.schemas import LONG, STRING, record
-from chainsieve.sources import json_runs
+from chainsieve.sources import json_files, json_runs
 from chainsieve.sources.csv_files import read_csv, write_csv
 from chainsieve.sources.json_files import read_json_arrays
 from chainsieve.sources.tables import read_table
@@ -31,6 +31,12 @@ def split_every(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+@pytest.fixture
+def always_trace(monkeypatch):
+    """Share arrays that are not indented as a cluster with many idle cores would."""
+    monkeypatch.setattr(json_files, "TRACING_COST", 0)
+
+
 def as_csv(rows, line_end: str) -> bytes:
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC).writerows([NOTE.names, *rows])
@@ -83,7 +89,7 @@ def test_a_faulty_large_csv_file_fails_by_name(spark, tmp_path, split_every, tex
         read_csv(spark, str(tmp_path), NOTE).collect()
 
 
-def test_arrays_of_every_layout_keep_every_digit(spark, tmp_path, split_every):
+def test_arrays_of_every_layout_keep_every_digit(spark, tmp_path, split_every, always_trace):
     rows = awkward_tables()["chain_transactions"] + [transaction(value=10**38 - 1, input='},\n  {"hash": "]"')]
     layouts = {
         "two spaces%.json": json.dumps(rows, indent=2),
@@ -105,7 +111,7 @@ def test_arrays_of_every_layout_keep_every_digit(spark, tmp_path, split_every):
 
 @pytest.mark.parametrize(("chunk_bytes", "broadcast_rows"), [(1, 100_000), (700, 10)])
 def test_elements_on_one_line_are_found_wherever_it_is_cut(
-    spark, tmp_path, split_every, monkeypatch, chunk_bytes, broadcast_rows
+    spark, tmp_path, split_every, always_trace, monkeypatch, chunk_bytes, broadcast_rows
 ):
     monkeypatch.setattr(json_runs, "CHUNK_BYTES", chunk_bytes)
     monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", broadcast_rows)
@@ -125,8 +131,19 @@ def test_elements_on_one_line_are_found_wherever_it_is_cut(
     assert_same_rows(loaded, [*rows, rows[100]])
 
 
+def test_only_an_array_that_would_keep_the_cluster_waiting_is_traced(spark, tmp_path, split_every, monkeypatch):
+    monkeypatch.setattr(json_files, "TRACING_COST", spark.sparkContext.defaultParallelism / 2)
+    for name, count in (("minor.json", 20), ("major.json", 80)):
+        (tmp_path / name).write_text(json.dumps([transaction()] * count))
+    traced = []
+    monkeypatch.setattr(json_files, "runs_of", lambda pieces: traced.append(json_runs.runs_of(pieces)) or traced[0])
+    split_every(3_000)
+    assert read_json_arrays(spark, str(tmp_path), schemas.TRANSACTION).count() == 100
+    assert {run.file.rpartition("/")[2] for run in traced[0].collect()} == {"major.json"}
+
+
 @pytest.mark.parametrize("indent", [2, None])
-def test_nested_objects_stay_in_their_element(spark, tmp_path, split_every, as_if_large, indent):
+def test_nested_objects_stay_in_their_element(spark, tmp_path, split_every, always_trace, as_if_large, indent):
     blocks = [block(number, [transaction(place) for place in range(number % 7)]) for number in range(30)]
     (tmp_path / "blocks.json").write_text(json.dumps(blocks, indent=indent))
     split_every(1_009)
@@ -180,7 +197,7 @@ def test_a_faulty_large_array_fails_by_name(spark, tmp_path, split_every, spoil)
         "stray brace",
     ],
 )
-def test_a_faulty_array_on_one_line_fails_by_name(spark, tmp_path, split_every, spoil):
+def test_a_faulty_array_on_one_line_fails_by_name(spark, tmp_path, split_every, always_trace, spoil):
     (tmp_path / "faulty.json").write_text(spoil(json.dumps([block(number, [transaction()]) for number in range(20)])))
     split_every(3_000)
     with pytest.raises(Exception, match=r"faulty\.json is"):
