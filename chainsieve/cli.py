@@ -1,13 +1,6 @@
-"""The command line: ``python -m chainsieve COMMAND --help``.
+"""The command line: ``python -m chainsieve COMMAND --help``. Each command is a function."""
 
-Each command is a function. Its parameters without a default are the positional arguments, and the
-others are the options.
-"""
-
-import argparse
-import inspect
 import json
-import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -16,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chainsieve import schemas
+from chainsieve.commands import run_command
 from chainsieve.jobs import archive_rebuild, backfill, collection, history, retention, stored_profiles
 from chainsieve.jobs.audit import load_audit_trail
 from chainsieve.jobs.feature_run import RunSettings, run_features
@@ -32,7 +26,6 @@ from chainsieve.operators.blocks import LOOK_BACK_HOURS, block_transactions
 from chainsieve.operators.profiles import History
 from chainsieve.operators.splitting import SEED, TEST_SHARE
 from chainsieve.plans.catalog import all_queries
-from chainsieve.session import build_session
 from chainsieve.sources.json_files import read_json_arrays
 from chainsieve.sources.tables import read_landed, read_parquet, stream_parquet
 from chainsieve.streaming.address_profiles import address_profile_table, start_address_profiles
@@ -390,37 +383,8 @@ COMMANDS = (
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="chainsieve", description="Fraud analytics for blockchain transactions")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
     names = {query: list(all_queries()), stream: list(_STREAMS), export_table: list(_UPSERTED_TABLES)}
-    for command in COMMANDS:
-        about = command.__doc__
-        command_parser = commands.add_parser(command.__name__.replace("_", "-"), help=about, description=about)
-        _add_arguments(command_parser, command, names.get(command))
-    options = vars(parser.parse_args(arguments))
-
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("chainsieve").setLevel(logging.INFO)
-    command = options.pop("command")
-    if "spark" in inspect.signature(command).parameters:
-        options["spark"] = SparkSession.getActiveSession() or build_session()
-    command(**options)
-
-
-def _add_arguments(parser: argparse.ArgumentParser, command: Callable, names: Sequence[str] | None) -> None:
-    parser.set_defaults(command=command)
-    parameters = [parameter for name, parameter in inspect.signature(command).parameters.items() if name != "spark"]
-    for parameter in parameters:
-        option, default = "--" + parameter.name.replace("_", "-"), parameter.default
-        if parameter.name == "name":
-            parser.add_argument("name", choices=names, metavar="name", help=", ".join(names))
-        elif default is parameter.empty:
-            parser.add_argument(parameter.name, type=parameter.annotation)
-        elif parameter.annotation is bool:
-            parser.add_argument(option, action="store_true")
-        else:
-            about = f"default: {default}" if default else None
-            parser.add_argument(option, type=parameter.annotation, default=default, help=about)
+    run_command("chainsieve", "Fraud analytics for blockchain transactions", COMMANDS, arguments, names)
 
 
 def _print_json(report: dict) -> None:
