@@ -1,73 +1,121 @@
 """The records of CSV files whose values may span lines, found by many tasks at once.
 
-A task that starts in the middle of a file cannot see whether it starts within a quoted value. But quotes come in pairs,
-so a line with an odd number of them leads into or out of one. Through a file such lines alternate: the first opens a
-record, the second closes it, the third opens another. Each split counts its own, and a running sum over the splits
-numbers them all. Only the lines of those records are then brought together; every other line is a record as it is.
+A task that starts in the middle of a file cannot see whether it starts within a quoted value. So it judges each line
+for both cases: begun outside, the line may *open* a value, and begun within, it may *close* one. A whole split opens
+or closes in just the same sense, so a running parity over a file's splits tells how each of them really starts. Only
+the lines between an opening and its closing are then brought together; every other line is a record as it is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chainsieve.operators.lookups import lookup_small
 from chainsieve.sources.large_files import file_uri
-from chainsieve.sources.workspace import stored
+from chainsieve.sources.tables import read_parquet
+from chainsieve.sources.workspace import transient_folder
 
-# Whole values, each followed by a comma, and then a quoted one that does not end.
-_ENDS_WITHIN_VALUE = r'\A(?:(?:(?:"[^"]*+")++|[^",]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'
+ROW_GROUP_BYTES = 1 << 23
+
+# A quote means something only at the start of a value. Within an unquoted one it is a character like any other.
+_QUOTED = r'(?:"[^"]*+")*+'
+_VALUE = rf'{_QUOTED}(?:[^",\n][^,\n]*+)?+'
+_OPENS = rf'\A(?:{_VALUE},)*+{_QUOTED}"[^"]*+\z'
+_CLOSES = rf'\A[^"]*+"{_QUOTED}(?:,{_VALUE})*+\r?\z'
+_RECORD = rf"\A{_VALUE}(?:,{_VALUE})*+\z"
 _SPLIT = ["file", "split"]
 
 
-def has_odd_quotes(line: Column) -> Column:
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def has_quoted_break(line: Column) -> Column:
+    """Whether the line ends within a quoted value or holds a carriage return there, which line readers also cut at."""
+    return line.contains('"') & F.exists(F.split(line, "\r"), lambda piece: piece.rlike(_OPENS))
 
 
 def records_of(lines: DataFrame) -> DataFrame:
     """From a text scan, each record's ``file``, the number of its first ``line`` from 0, and its ``text``.
 
-    A quote within an unquoted value, or a file that ends within a quoted one, fails the job and names the place.
+    A value of several lines that is never closed, or has text after its last quote, fails the job and names the place.
     """
     numbered = _numbered(lines)
     placed = lookup_small(numbered.select("file", "line", "text"), _lines_of_long_records(numbered), ["file", "line"])
-    in_order = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
-    joined = placed.where(F.isnotnull("first")).groupBy("file", "first").agg(F.array_join(in_order, "\n"))
-    return placed.where(F.isnull("first")).drop("first").union(joined)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line", "text")))["text"], "\n")
+    joined = placed.where(F.isnotnull("first")).groupBy("file", "first").agg(text.alias("text"))
+    checked = joined.where(F.when(F.col("text").rlike(_RECORD), True).otherwise(_refusal()))
+    return placed.where(F.isnull("first")).drop("first").union(checked)
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Each line with its number in its file, and the number of odd lines in the file's earlier splits."""
+    """Each line with its number in its file, and whether it ``opens`` and ``closes``."""
     text = F.col("value")
-    # Stored, because another scan may cut the files elsewhere, as it does when executors have come or gone.
-    scanned = stored(
+    scanned = _in_row_groups(
         lines.select(
             file_uri().alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("place"),
-            has_odd_quotes(text).alias("is_odd"),
-            (has_odd_quotes(text) & text.rlike(_ENDS_WITHIN_VALUE)).alias("can_open"),
+            (text.contains('"') & text.rlike(_OPENS)).alias("opens"),
+            (text.contains('"') & text.rlike(_CLOSES)).alias("closes"),
             text.alias("text"),
         )
     )
-    splits = scanned.groupBy(_SPLIT).agg(
-        F.min("place").alias("first_place"), F.count("*").alias("lines"), F.count_if("is_odd").alias("odd_lines")
-    )
+    splits = scanned.groupBy(_SPLIT).agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        *_SPLIT,
-        (F.zeroifnull(F.sum("lines").over(earlier)) - F.col("first_place")).alias("shift"),
-        F.zeroifnull(F.sum("odd_lines").over(earlier)).alias("odd_before"),
-    )
+    offsets = splits.select(*_SPLIT, (F.zeroifnull(F.sum("lines").over(earlier)) - F.col("first_place")).alias("shift"))
     return lookup_small(scanned, offsets, _SPLIT).withColumn("line", F.col("place") + F.col("shift"))
 
 
+def _in_row_groups(scan: DataFrame) -> DataFrame:
+    """Stored, because another scan may cut the files elsewhere, as it does when executors have come or gone.
+
+    Small row groups let many tasks go on with what a single one has unpacked from a compressed file.
+    """
+    spark = scan.sparkSession
+    folder, size = transient_folder(spark, "lines"), min(ROW_GROUP_BYTES, spark._jconf.filesMaxPartitionBytes())
+    scan.write.option("parquet.block.size", size).parquet(folder)
+    return read_parquet(spark, folder, scan.schema)
+
+
 def _lines_of_long_records(numbered: DataFrame) -> DataFrame:
-    """For each ``line`` of a record that has several, that record's ``first``."""
-    ordinal = F.col("odd_before") + F.row_number().over(Window.partitionBy(_SPLIT).orderBy("place"))
-    ends = numbered.where("is_odd").select("file", "line", "can_open", F.ceil(ordinal / 2).alias("record"))
-    spans = ends.groupBy("file", "record").agg(
-        F.min("line").alias("first"), F.max("line").alias("last"), F.min_by("can_open", "line").alias("opens")
-    )
-    complaint = F.format_string("A quote in line %d of %s is out of place or never closed", F.col("first") + 1, "file")
-    is_sound = F.col("opens") & (F.col("first") < F.col("last"))
-    covered = F.when(is_sound, F.sequence("first", "last")).otherwise(F.raise_error(complaint))
+    """For each ``line`` of a record that has several, that record's ``first``.
+
+    Turns pair up within their split. Only those left over, two per split at most, meet the others of their file.
+    """
+    in_split, in_file = (Window.partitionBy(keys).orderBy("line") for keys in (_SPLIT, ["file"]))
+    leads_in, last = F.col("leads_in"), F.col("last")
+    partner = F.when(leads_in, F.lead("line").over(in_split)).otherwise(F.lag("line").over(in_split))
+    turns = _turns(numbered).withColumn("last", partner)
+    left_over = turns.where(last.isNull()).withColumn("last", F.lead("line").over(in_file))
+    spans = turns.where(last.isNotNull()).union(left_over).where(leads_in).withColumnRenamed("line", "first")
+    covered = F.when(last.isNotNull(), F.sequence("first", last)).otherwise(_refusal())
     return spans.select("file", F.explode(covered).alias("line"), "first")
+
+
+def _turns(numbered: DataFrame) -> DataFrame:
+    """The lines that really pass between the outside and the inside of values, and whether each ``leads_in``."""
+    in_split, in_file = Window.partitionBy(_SPLIT).orderBy("line"), Window.partitionBy("file").orderBy("split")
+    traced = numbered.where("opens OR closes").select(
+        *_SPLIT,
+        "line",
+        _ends_within(in_split, starts_within=False).alias("from_outside"),
+        _ends_within(in_split, starts_within=True).alias("from_within"),
+    )
+    splits = traced.groupBy(_SPLIT).agg(
+        F.max_by("from_outside", "line").alias("opens"), (~F.max_by("from_within", "line")).alias("closes")
+    )
+    carried_over = F.lag(_ends_within(in_file, starts_within=False), default=False).over(in_file)
+    settled = traced.join(splits.select(*_SPLIT, carried_over.alias("starts_within")), _SPLIT)
+
+    after = F.when(F.col("starts_within"), F.col("from_within")).otherwise(F.col("from_outside"))
+    before = F.coalesce(F.lag(after).over(in_split), "starts_within")
+    return settled.select(*_SPLIT, "line", after.alias("leads_in"), (before != after).alias("turns")).where("turns")
+
+
+def _ends_within(order: WindowSpec, starts_within: bool) -> Column:
+    """A row that both opens and closes flips the state. One that does only either sets it, whatever came before."""
+    opens, closes = F.col("opens"), F.col("closes")
+    flips = F.count_if(opens & closes).over(order)
+    last_set = F.last(F.when(opens != closes, opens.cast("int") + flips), ignorenulls=True).over(order)
+    return (F.coalesce(last_set, F.lit(int(starts_within))) + flips) % 2 == 1
+
+
+def _refusal() -> Column:
+    complaint = "A quote in line %d of %s is out of place or never closed"
+    return F.raise_error(F.format_string(complaint, F.col("first") + 1, "file"))

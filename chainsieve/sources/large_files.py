@@ -8,19 +8,19 @@ from pyspark.sql import functions as F
 _COMPRESSED = (".gz", ".gzip", ".bz2", ".deflate", ".lz4", ".snappy", ".zst", ".zstd")
 
 
-def large_files(spark: SparkSession, path: str, min_shares: float = 0) -> list[str]:
-    """The URIs of the uncompressed files that exceed a task's usual input, or an even share of the cluster's.
+def large_files(spark: SparkSession, path: str, min_shares: float = 0, *, compressed: bool = False) -> list[str]:
+    """The URIs of the plain files, or else the ``compressed`` ones, that exceed a task's usual input or an even share.
 
     With ``min_shares``, only of those that also exceed so many even shares, and so would keep the cluster waiting.
     """
     listing = spark.read.format("binaryFile").load(path)
-    if all(name.endswith(_COMPRESSED) for name in listing.inputFiles()):
+    if all(name.endswith(_COMPRESSED) != compressed for name in listing.inputFiles()):
         return []
     sizes, settings = dict(listing.select(file_uri(), "length").collect()), spark._jconf
     even_share = sum(sizes.values()) / spark.sparkContext.defaultParallelism
     usual_input = min(settings.filesMaxPartitionBytes(), max(even_share, settings.filesOpenCostInBytes()))
     limit = max(usual_input, min_shares * even_share)
-    return [uri for uri, size in sizes.items() if size > limit and not uri.endswith(_COMPRESSED)]
+    return [uri for uri, size in sizes.items() if size > limit and uri.endswith(_COMPRESSED) == compressed]
 
 
 def file_uri() -> Column:

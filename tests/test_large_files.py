@@ -17,7 +17,7 @@ from chainsieve.sources.csv_files import read_csv, write_csv
 from chainsieve.sources.json_files import read_json_arrays
 from chainsieve.sources.tables import read_table
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, block, task_count, transaction
+from tests.support import assert_same_rows, block, plan_of, task_count, transaction
 
 NOTE = record(key=LONG, **{"the text": STRING, "a.b": STRING})
 HEADER = "key,the text,a.b\n"
@@ -62,11 +62,40 @@ def test_records_are_found_wherever_a_file_is_cut(spark, tmp_path, split_every,
     assert task_count(loaded) > 1
 
 
-def test_one_plain_file_of_exported_features_is_shared_without_loss(spark, large_dir, output, split_every):
+def test_quotes_within_unquoted_values_are_read_alike_at_every_size(spark, tmp_path, split_every, as_if_large):
+    random, cells = Random(3), ['5" disk', 'inch"', 'a""b"', '"\n"', '",x"', '"a\n,b"', '"a,\n""\n"', '"x,"', "plain"]
+    lines = [f"{key},{random.choice(cells)},{random.choice(cells)}\n" for key in range(900)]
+    (tmp_path / "loose.csv").write_text(HEADER + "".join(lines))
+    expected = [(int(key), *texts) for key, *texts in csv.reader(io.StringIO("".join(lines)))]
+    for size in (1_000_000, 499):
+        split_every(size)
+        assert_same_rows(read_csv(spark, str(tmp_path), NOTE), expected)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_quoted_carriage_return_does_not_end_its_record(spark, tmp_path, split_every, line_end):
+    rows = [(1, "plain", "line")] * 300 + [(2, "x", "y\r3,looks,whole")]
+    (tmp_path / "returns.csv").write_bytes(as_csv(rows, line_end))
+    split_every(997)
+    assert_same_rows(read_csv(spark, str(tmp_path), NOTE), rows)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_a_file_without_quoted_breaks_is_read_in_place(spark, tmp_path, split_every, line_end):
+    rows = [(key, 'a "b", c', "") for key in range(300)]
+    (tmp_path / "simple.csv").write_bytes(as_csv(rows, line_end))
+    split_every(997)
+    loaded = read_csv(spark, str(tmp_path), NOTE)
+    assert_same_rows(loaded, rows)
+    assert task_count(loaded) > 4 and "Scan parquet" not in plan_of(loaded)
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_one_file_of_exported_features_is_shared_without_loss(spark, large_dir, output, split_every, compress):
     features = read_table(spark, large_dir, "feature_exports")
     assert features.where("contains(from_address, '\n') OR contains(to_address, '\n')").count()
-    write_csv(features.coalesce(1), output)
-    split_every(500_000)
+    write_csv(features.coalesce(1), output, compress)
+    split_every(200_000 if compress else 500_000)
     assert task_count(read_csv(spark, output, schemas.FEATURES)) >= 8
     assert_same_rows(load_features(spark, output, schemas.FEATURES), features, tolerance=0)
 
@@ -75,12 +104,12 @@ def test_one_plain_file_of_exported_features_is_shared_without_loss(spark, large
     ("text", "complaint"),
     [
         (HEADER + PLAIN_LINES + '2,"cut\noff', r"line 302 of \S+faulty\.csv is out of place or never closed"),
-        (HEADER + '2,5" disk,x\n' + PLAIN_LINES + '3,3" disk,x\n', r"line 2 of \S+faulty\.csv is out of place"),
+        (HEADER + '2,"a\nb"c,x\n' + PLAIN_LINES + '3,d",x\n', r"line 2 of \S+faulty\.csv is out of place"),
         (HEADER + '2,"a\nb",c\n' + PLAIN_LINES + "three,a,b\n", r"line 304 of \S+faulty\.csv does not fit"),
         (HEADER + '2,"a\nb",c,surplus\n' + PLAIN_LINES, r"line 2 of \S+faulty\.csv does not fit"),
         ('key,a.b,the text\n2,"a\nb",c\n' + PLAIN_LINES, r"header does not conform.*faulty\.csv"),
     ],
-    ids=["cut off", "stray quotes", "wrong type", "surplus value", "wrong header"],
+    ids=["cut off", "text after the last quote", "wrong type", "surplus value", "wrong header"],
 )
 def test_a_faulty_large_csv_file_fails_by_name(spark, tmp_path, split_every, text, complaint):
     (tmp_path / "faulty.csv").write_text(text)
