@@ -27,12 +27,13 @@ from chainsieve.operators.profiles import History
 from chainsieve.operators.splitting import SEED, TEST_SHARE
 from chainsieve.plans.catalog import all_queries
 from chainsieve.sources.json_files import read_json_arrays
-from chainsieve.sources.tables import read_landed, read_parquet, stream_parquet
+from chainsieve.sources.tables import read_landed, read_parquet, stream_parquet, write_parquet
 from chainsieve.streaming.address_profiles import address_profile_table, start_address_profiles
 from chainsieve.streaming.chain_monitor import start_chain_monitor
 from chainsieve.streaming.feature_refresh import REFRESH_SECONDS, keep_features_fresh, refresh_features
 from chainsieve.streaming.fraud_rate import fraud_rate_table, start_fraud_rate
 from chainsieve.streaming.health import SILENT_SECONDS, stream_health, watching
+from chainsieve.streaming.landing_report import LOST, landed_files, landing_summary
 from chainsieve.streaming.live_scoring import start_live_scoring
 from chainsieve.streaming.message_scoring import start_message_scoring
 from chainsieve.streaming.network_windows import network_window_table, start_network_windows
@@ -346,6 +347,19 @@ def health(spark: SparkSession, output: str, silent_seconds: float = SILENT_SECO
         raise SystemExit(1)
 
 
+def landing_report(spark: SparkSession, landing: str, output: str, target: str = "") -> None:
+    """Count the landed files that a stream has read or has yet to read, and fail if any was replaced or has vanished.
+
+    With --target, a row for every file is written there as a new Parquet table.
+    """
+    landed = landed_files(spark, landing, output)
+    summary = landing_summary(write_parquet(landed, target) if target else landed).orderBy("status")
+    by_status = {row.pop("status"): row for row in summary.toArrow().to_pylist()}
+    _print_json(by_status)
+    if any(status in by_status for status in LOST):
+        raise SystemExit(1)
+
+
 def export_table(spark: SparkSession, name: str, output: str, target: str) -> None:
     """Write the current rows of an upserted table as a new Parquet table. Its writer may keep running."""
     _UPSERTED_TABLES[name](spark, output).read().write.parquet(target)
@@ -378,6 +392,7 @@ COMMANDS = (
     score_chain,
     stream,
     health,
+    landing_report,
     export_table,
 )
 

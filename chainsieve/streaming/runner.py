@@ -12,6 +12,10 @@ BLOCK_SECONDS = 12
 UNTIL_CAUGHT_UP = None
 
 
+def checkpoint_folder(output: str) -> str:
+    return f"{output}/checkpoint"
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -23,12 +27,12 @@ def start_batches(
 
     The batch that was under way at a stop is handed over again, so ``handle`` must be idempotent.
     """
-    writer = stream.writeStream.queryName(output).outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
+    writer = stream.writeStream.queryName(output).outputMode(mode)
     if interval_seconds is UNTIL_CAUGHT_UP:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{interval_seconds} seconds")
-    return writer.foreachBatch(handle).start()
+    return writer.foreachBatch(handle).start(checkpointLocation=checkpoint_folder(output))
 
 
 def start_upserts(

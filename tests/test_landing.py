@@ -1,13 +1,17 @@
 """Which landed files a stream reads, and what becomes of them."""
 
+import json
+import os
 from pathlib import Path
 
 import pytest
 
+from chainsieve.cli import main
 from chainsieve.schemas import LONG, record
 from chainsieve.sources.tables import read_landed, stream_parquet
+from chainsieve.streaming.landing_report import landed_files
 from chainsieve.streaming.runner import UNTIL_CAUGHT_UP, start_batches
-from tests.support import values, write_files
+from tests.support import assert_same_rows, values, write_files
 
 NUMBER = record(number=LONG)
 
@@ -64,3 +68,46 @@ def test_the_files_of_a_failed_batch_are_not_archived(spark, deliver, landing, t
 def test_an_archive_within_the_landing_folder_is_refused(spark, landing):
     with pytest.raises(ValueError, match="read again"):
         stream_parquet(spark, str(landing), NUMBER, archive=f"{landing}/done")
+
+
+def test_the_report_follows_files_from_waiting_to_read(spark, tmp_path, output):
+    landing = tmp_path / "landing é 100% full"
+    write_files(landing / "node=1", NUMBER, *([{"number": number}] for number in range(11)))
+    stream = stream_parquet(spark, str(landing), NUMBER, files_per_batch=1)
+
+    def assert_report(expected: list[tuple]) -> None:
+        assert_same_rows(landed_files(spark, str(landing), output).select("status", "batch_id"), expected)
+
+    assert_report([("waiting", None)] * 11)
+    # By its tenth batch the stream has merged its notes once.
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        start_batches(stream, lambda _, batch_id: 1 / (10 - batch_id), output, UNTIL_CAUGHT_UP).awaitTermination()
+    assert_report([*(("read", batch_id) for batch_id in range(10)), ("in_progress", 10)])
+    start_batches(stream, lambda *_: None, output, UNTIL_CAUGHT_UP).awaitTermination()
+    assert_report([("read", batch_id) for batch_id in range(11)])
+
+
+def test_the_report_accepts_archived_files_and_fails_on_lost_ones(spark, deliver, landing, tmp_path, output, capsys):
+    archive, command = f"{tmp_path}/archive", ["landing-report", str(landing), output]
+
+    def printed() -> dict[str, int]:
+        return {status: found["files"] for status, found in json.loads(capsys.readouterr().out).items()}
+
+    deliver(1, archive=archive)
+    (first,) = landing.rglob("*.parquet")
+    deliver(2, archive=archive)
+    (second,) = landing.rglob("*.parquet")
+    main(command)
+    assert printed() == {"read": 2}
+
+    first.write_bytes(second.read_bytes())
+    os.utime(first, (1, 1))
+    write_files(landing / "other", NUMBER, [{"number": 3}])
+    stream = stream_parquet(spark, str(landing), NUMBER)
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        start_batches(stream, lambda *_: 1 / 0, output, UNTIL_CAUGHT_UP).awaitTermination()
+    (landing / "other").rename(tmp_path / "mislaid")
+    with pytest.raises(SystemExit, match="1"):
+        main([*command, "--target", f"{tmp_path}/report"])
+    assert printed() == {"read": 1, "replaced": 1, "vanished": 1}
+    assert values(spark.read.parquet(f"{tmp_path}/report").where("status = 'replaced'"), "file") == [f"file:{first}"]
