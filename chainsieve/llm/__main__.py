@@ -1,4 +1,6 @@
 from chainsieve.commands import run_command
-from chainsieve.llm.curation import audit_sources, draw_like_target, filter_quality
+from chainsieve.llm.curation import audit_sources, draw_like_target, draw_with_model, filter_quality
 
-run_command("chainsieve.llm", "Curation of text corpora", [filter_quality, draw_like_target, audit_sources])
+COMMANDS = (filter_quality, draw_like_target, draw_with_model, audit_sources)
+
+run_command("chainsieve.llm", "Curation of text corpora", COMMANDS)

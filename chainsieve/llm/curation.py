@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from chainsieve.llm import quantile_sketch
 from chainsieve.llm.divergence import source_divergence
 from chainsieve.llm.frames import named
-from chainsieve.llm.importance import fit_importance, resample
+from chainsieve.llm.importance import ImportanceModel, fit_importance, resample
 from chainsieve.llm.quality_rules import fit_thresholds, judge, sketch_signals
+from chainsieve.llm.term_counts import Tally
 from chainsieve.llm.text_measures import measure
+from chainsieve.session import small_table
 from chainsieve.sources.tables import write_parquet
 from chainsieve.sources.workspace import stored, transient_results
 
@@ -52,28 +54,41 @@ def draw_like_target(
     """Draw the share of the documents that most resembles the target's texts, and record every document's score.
 
     Drawn rows are unchanged, and of repeated rows just as many are written as were drawn. Only scores are sorted. A
-    text is shuffled only if its weight reaches the lowest that was drawn.
+    text is shuffled only if its weight reaches the lowest that was drawn. The distances say how far from the target the
+    fitted corpus and the drawn rows are, and the model is saved for later crawls.
     """
     docs = spark.read.parquet(documents)
     model = fit_importance(docs, spark.read.parquet(target), with_pairs=not single_words)
-    wrapped = docs.select(F.struct("*").alias("document"), named(id_column).alias("doc_id"), "text")
-    with transient_results(spark):
-        weighed = stored(model.weigh(wrapped).drop("text").withColumn("row", F.monotonically_increasing_id()))
-        scores = resample(weighed.drop("document"), share, seed=seed)
-        write_parquet(scores.drop("row"), f"{output}/scores")
+    _draw(docs, model, output, share, seed, id_column)
+    model.save(spark, f"{output}/model.json")
 
-        drawn = scores.where(F.isnotnull("rank"))
-        contenders = weighed.where(F.col("weight") >= F.lit(drawn.agg(F.min("weight")).first()[0]))
-        write_parquet(contenders.join(drawn, "row", "left_semi").select("document.*"), f"{output}/drawn")
+
+def draw_with_model(
+    spark: SparkSession,
+    documents: str,
+    model: str,
+    output: str,
+    share: float = 0.1,
+    seed: int = 0,
+    id_column: str = "doc_id",
+) -> None:
+    """Draw from a later crawl by the model.json of an earlier draw, so that the weights of both compare."""
+    _draw(spark.read.parquet(documents), ImportanceModel.load(spark, model), output, share, seed, id_column)
 
 
-def audit_sources(spark: SparkSession, documents: str, output: str, min_documents: int = 3, terms: int = 200) -> None:
+def audit_sources(
+    spark: SparkSession, documents: str, output: str, min_documents: int = 3, terms: int = 200, earlier: str = ""
+) -> None:
     """Write how the sources of each language diverge, and for each its nearest and farthest peer and telling terms.
 
     The overview has a row for each source with a peer or a telling term. On a tie it names the first peer by bytes.
+    With --earlier, the audit also covers the crawls behind that output, from its tally and without their texts.
     """
+    tally = Tally.of(spark.read.parquet(documents))
+    if earlier:
+        tally = tally.merged(Tally.load(spark, f"{earlier}/tally"))
     with transient_results(spark):
-        audit = source_divergence(spark.read.parquet(documents), min_documents=min_documents, top_terms=terms)
+        audit = source_divergence(tally.save(f"{output}/tally"), min_documents=min_documents, top_terms=terms)
         written = write_parquet(audit, f"{output}/divergences")
     is_pair, value, item, rank = F.col("part") == "pair", F.col("value"), F.col("item"), F.col("rank")
     leading_terms = F.collect_list(F.when(~is_pair & (rank <= OVERVIEW_TERMS), F.struct(rank, item)))
@@ -84,3 +99,19 @@ def audit_sources(spark: SparkSession, documents: str, output: str, min_document
         F.sort_array(leading_terms)["item"].alias("telling_terms"),
     )
     write_parquet(overview, f"{output}/overview")
+
+
+def _draw(docs: DataFrame, model: ImportanceModel, output: str, share: float, seed: int, id_column: str) -> None:
+    spark = docs.sparkSession
+    wrapped = docs.select(F.struct("*").alias("document"), named(id_column).alias("doc_id"), "text")
+    with transient_results(spark):
+        weighed = stored(model.weigh(wrapped).drop("text").withColumn("row", F.monotonically_increasing_id()))
+        scores = resample(weighed.drop("document"), share, seed=seed)
+        write_parquet(scores.drop("row"), f"{output}/scores")
+
+        drawn = scores.where(F.isnotnull("rank"))
+        contenders = weighed.where(F.col("weight") >= F.lit(drawn.agg(F.min("weight")).first()[0]))
+        written = write_parquet(contenders.join(drawn, "row", "left_semi").select("document.*"), f"{output}/drawn")
+    figures = written.count(), model.distance(), model.distance(written)
+    columns = "drawn_documents long, corpus_distance double, drawn_distance double"
+    write_parquet(small_table(spark, [figures], columns), f"{output}/distances")

@@ -10,8 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from chainsieve.llm.frames import text_of
-from chainsieve.llm.term_counts import GROUP, count_terms
+from chainsieve.llm.term_counts import GROUP, Tally
 from chainsieve.operators.lookups import lookup_small
 from chainsieve.sources.workspace import checkpointed, stored
 
@@ -19,7 +18,7 @@ SCALE = 1_000_000_000
 
 
 def source_divergence(
-    docs: DataFrame,
+    docs: DataFrame | Tally,
     *,
     min_documents: int = 3,
     smoothing: int = 1,
@@ -30,7 +29,7 @@ def source_divergence(
     counts_per_shard: int = 200_000,
     sources_per_block: int = 250,
 ) -> DataFrame:
-    """Rows of ``lang``, ``source``, ``part``, ``item``, ``value`` and ``rank``.
+    """Rows of ``lang``, ``source``, ``part``, ``item``, ``value`` and ``rank``, from documents or their tally.
 
     A language's vocabulary is the ``V`` terms that ``min_documents`` of its documents hold. A source with ``N``
     occurrences of those gives each the frequency ``p = 1 + floor(SCALE * (count + smoothing) / (N + smoothing * V))``,
@@ -46,10 +45,10 @@ def source_divergence(
     A task holds two blocks of sources at a time, with about ``counts_per_shard`` counts of each, however many sources
     and terms a language has. Neither setting changes the result.
     """
-    columns = {"lang": lang_column, "source": source_column, "text": text_column}
-    texts = docs.select(*(text_of(column).alias(name) for name, column in columns.items()))
-    counts = stored(_in_vocabulary(count_terms(texts), min_documents))
-    groups = checkpointed(_in_blocks(_group_totals(texts, counts, smoothing), counts_per_shard, sources_per_block))
+    tally = docs if isinstance(docs, Tally) else Tally.of(docs, lang_column, source_column, text_column)
+    counts = stored(_in_vocabulary(tally.terms, min_documents))
+    totals = _group_totals(tally.sources, counts, smoothing)
+    groups = checkpointed(_in_blocks(totals, counts_per_shard, sources_per_block))
 
     used = lookup_small(counts, groups, GROUP).withColumn("p", _frequency(F.col("occurrences") + smoothing, "mass"))
     unused = groups.withColumn("p", _frequency(F.lit(smoothing), "mass"))
@@ -73,10 +72,10 @@ def _in_vocabulary(counts: DataFrame, min_documents: int) -> DataFrame:
     return totalled.where(F.col("lang_documents") >= min_documents).drop("lang_documents")
 
 
-def _group_totals(texts: DataFrame, counts: DataFrame, smoothing: int) -> DataFrame:
+def _group_totals(sources: DataFrame, counts: DataFrame, smoothing: int) -> DataFrame:
     """For every source its number of ``counts``, its smoothed total, and its language's total and ``vocabulary``."""
     totals = (
-        counts.unionByName(texts.select(GROUP), allowMissingColumns=True)
+        counts.unionByName(sources.select(GROUP), allowMissingColumns=True)
         .groupBy(GROUP)
         .agg(
             F.zeroifnull(F.sum("occurrences")).alias("occurrences"),

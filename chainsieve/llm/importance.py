@@ -7,9 +7,10 @@ the highest weights after adding Gumbel noise then samples without replacement,
 Logarithms are whole numbers of ``1 / UNITS``, so weights are exact sums that no order of addition changes.
 """
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import accumulate
@@ -17,7 +18,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsieve.llm.arrays import slabs
@@ -25,6 +26,7 @@ from chainsieve.llm.frames import in_slices, named, ship_library, spare_name, te
 from chainsieve.llm.hashed_features import ALPHABET, FeatureHasher
 from chainsieve.llm.words import Words
 from chainsieve.session import concurrently, small_table
+from chainsieve.sources import files
 from chainsieve.sources.workspace import checkpointed
 
 UNITS = 1_000
@@ -36,10 +38,33 @@ _PLACE_BITS = 33
 
 @dataclass(frozen=True)
 class ImportanceModel:
-    """``gains`` holds, for each bucket, what a feature in it adds to a document's weight."""
+    """For each bucket: the ``gains`` to a document's weight by a feature in it, and its totals in both tables."""
 
     hasher: Broadcast[FeatureHasher]
     gains: np.ndarray
+    in_corpus: np.ndarray
+    in_target: np.ndarray
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ImportanceModel":
+        """A saved model. It gives every text the same weight as before, so weights compare across crawls."""
+        saved = json.loads(files.read_text(spark, path))
+        hasher = spark.sparkContext.broadcast(FeatureHasher(**saved.pop("hasher")))
+        return cls(hasher, **{name: np.array(numbers, np.int64) for name, numbers in saved.items()})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file, whose size is bounded by the buckets and the head and not by the corpus."""
+        tables = {name: getattr(self, name).tolist() for name in ("gains", "in_corpus", "in_target")}
+        files.write_text(spark, path, json.dumps({"hasher": asdict(self.hasher.value)} | tables))
+
+    def distance(self, docs: DataFrame | None = None, text_column: str = "text") -> float:
+        """How far some documents, or else the fitted corpus, are from the target: KL(target || them), in nats.
+
+        A good draw is nearer than the corpus. Buckets are smoothed by one, so no features at all count as uniform.
+        """
+        totals = self.in_corpus if docs is None else bucket_totals(_texts(docs, text_column), self.hasher)
+        wanted, found = ((counts + 1) / (counts + 1).sum() for counts in (self.in_target, totals))
+        return float(wanted @ np.log(wanted / found))
 
     def weigh(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add ``n_words``, ``n_features`` and ``weight`` of each whole text, in place of columns of those names.
@@ -67,17 +92,17 @@ def fit_importance(
     which changes no result.
     """
     spark = docs.sparkSession
-    ship_library(spark)
-    corpus, wanted = (rows.select(text_of(text_column).alias("text")) for rows in (docs, target))
+    corpus, wanted = _texts(docs, text_column), _texts(target, text_column)
     hasher = spark.sparkContext.broadcast(FeatureHasher.fit(corpus, buckets, with_pairs, head_sample))
     totals = concurrently(spark, *(partial(bucket_totals, texts, hasher) for texts in (corpus, wanted)))
     in_corpus, in_target = (counts + 1.0 for counts in totals)
     ratios = in_target * in_corpus.sum() / (in_corpus * in_target.sum())
-    return ImportanceModel(hasher, np.floor(UNITS * np.log(ratios)).astype(np.int64))
+    return ImportanceModel(hasher, np.floor(UNITS * np.log(ratios)).astype(np.int64), *totals)
 
 
 def bucket_totals(texts: DataFrame, hasher: Broadcast[FeatureHasher]) -> np.ndarray:
     """How many features of a ``text`` column fall into each bucket. A task sends on one row per bucket at most."""
+    ship_library(texts.sparkSession)
     per_task = texts.mapInArrow(partial(_count_buckets, hasher), "bucket long, features long")
     summed = per_task.groupBy("bucket").agg(F.sum("features").alias("features")).toArrow()
     totals = np.zeros(hasher.value.buckets, np.int64)
@@ -114,6 +139,10 @@ def resample(
     return ranked.drop(place, part, before)
 
 
+def _texts(docs: DataFrame, text_column: str) -> DataFrame:
+    return docs.select(text_of(text_column).alias("text"))
+
+
 def _gumbel_noise(row_id: Column, seed: int) -> Column:
     digest = F.sha2(F.concat_ws("", F.lit(f"{seed}:"), row_id.cast("string")), 256)
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") + 0.5) / 2.0**32

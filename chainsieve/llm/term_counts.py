@@ -7,15 +7,17 @@ padding never takes more room than the terms. Equal terms are then runs, and onl
 
 from collections.abc import Iterator
 from string import ascii_lowercase
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsieve.llm.arrays import offsets_of, pack, runs, slabs
-from chainsieve.llm.frames import ship_library
+from chainsieve.llm.frames import ship_library, text_of
 from chainsieve.llm.words import Words
+from chainsieve.sources.tables import write_parquet
 
 GROUP = ["lang", "source"]
 
@@ -24,6 +26,39 @@ _WIDEST_RADIX_KEY = 2
 _COUNTS = ["occurrences", "documents"]
 
 
+class Tally(NamedTuple):
+    """All that an audit needs of a corpus: the rows of ``count_terms``, and each source's number of ``documents``.
+
+    Rare terms are in it too, since a later crawl may make them frequent. So merging gives exactly the tally of both
+    corpora, and no text is ever read twice.
+    """
+
+    terms: DataFrame
+    sources: DataFrame
+
+    @classmethod
+    def of(
+        cls, docs: DataFrame, lang_column: str = "lang", source_column: str = "source", text_column: str = "text"
+    ) -> "Tally":
+        """A null language, source or text is an empty one. A source without any term is still among the sources."""
+        columns = {"lang": lang_column, "source": source_column, "text": text_column}
+        texts = docs.select(*(text_of(column).alias(name) for name, column in columns.items()))
+        return cls(count_terms(texts), texts.groupBy(GROUP).agg(F.count("*").alias("documents")))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Tally":
+        return cls(*(spark.read.parquet(f"{path}/{name}") for name in cls._fields))
+
+    def save(self, path: str) -> "Tally":
+        """Write two new tables, and return the tally as stored."""
+        return Tally(*(write_parquet(rows, f"{path}/{name}") for name, rows in self._asdict().items()))
+
+    def merged(self, other: "Tally") -> "Tally":
+        """A document that is in both corpora counts twice, like any repeated row."""
+        terms, sources = self.terms.unionByName(other.terms), self.sources.unionByName(other.sources)
+        return Tally(_summed(terms, [*GROUP, "term"]), _summed(sources, GROUP))
+
+
 def count_terms(texts: DataFrame) -> DataFrame:
     """For rows of ``lang``, ``source`` and ``text``, none null: each term's ``occurrences`` and ``documents`` there.
 
@@ -31,8 +66,11 @@ def count_terms(texts: DataFrame) -> DataFrame:
     """
     ship_library(texts.sparkSession)
     schema = "lang string, source string, term string, occurrences long, documents long"
-    per_slab = texts.select(*GROUP, "text").mapInArrow(_count_slabs, schema)
-    return per_slab.groupBy(*GROUP, "term").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    return _summed(texts.select(*GROUP, "text").mapInArrow(_count_slabs, schema), [*GROUP, "term"])
+
+
+def _summed(counts: DataFrame, keys: list[str]) -> DataFrame:
+    return counts.groupBy(keys).agg(*(F.sum(name).alias(name) for name in counts.columns if name not in keys))
 
 
 def _count_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,16 +1,18 @@
 """The curation jobs, from Parquet to Parquet, on made-up texts."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from chainsieve.llm.curation import audit_sources, draw_like_target, filter_quality
+from chainsieve.llm.curation import audit_sources, draw_like_target, draw_with_model, filter_quality
 from chainsieve.session import small_table
 from tests.llm.samples import SYLLABLES, prose
 from tests.llm.test_divergence import plain_audit
-from tests.llm.test_importance import plain_resampling
+from tests.llm.test_importance import plain_buckets, plain_resampling
 from tests.support import assert_same_rows, values
 
 CLASHING = ("document", "row", "weight", "kept", "a.b")
@@ -76,6 +78,43 @@ def test_the_overview_names_each_sources_peers_and_terms(spark, landed, output):
     )
 
 
+def test_an_audit_built_crawl_by_crawl_equals_that_of_all_texts(spark, landed, output):
+    # Only the second crawl brings "rare" into three documents, and it lacks the source without terms.
+    first = [(1, "the rare vote", "en", "daily"), (2, "the the law", "en", "shop"), (3, None, "en", None)] * 2
+    second = [(4, "The RARE law", "en", "weekly"), first[1], (5, "", None, "daily")]
+    audit_sources(spark, landed("first", first), f"{output}/1")
+    audit_sources(spark, landed("second", second), f"{output}/2", earlier=f"{output}/1")
+    expected = plain_audit([(*row[2:], row[1]) for row in first + second])
+    assert "rare" in {row[3] for row in expected}
+    assert_same_rows(spark.read.parquet(f"{output}/2/divergences"), expected)
+    assert sum(values(spark.read.parquet(f"{output}/2/tally/sources"), "documents")) == 9
+
+
+def plain_distance(targets: list[str], texts: list[str | None]) -> float:
+    def shares(among: list[str | None]) -> list[float]:
+        counts = Counter(bucket for text in among for bucket in plain_buckets(text, with_pairs=True))
+        mass = counts.total() + 10_000
+        return [(counts[bucket] + 1) / mass for bucket in range(10_000)]
+
+    return sum(p * math.log(p / q) for p, q in zip(shares(targets), shares(texts), strict=True))
+
+
+def test_a_draw_nears_the_target_and_its_model_weighs_a_later_crawl_alike(spark, landed, output):
+    generator = random.Random(23)
+    targets = [prose(generator, 200, SYLLABLES[:2]) for _ in range(300)]
+    texts = [prose(generator, 200, SYLLABLES if at % 10 else SYLLABLES[:2]) for at in range(200)] + [None, ""]
+    rows = [(at, text, "en", None) for at, text in enumerate(texts)]
+    draw_like_target(spark, landed("corpus", rows), landed("target", [(0, text, "", "") for text in targets]), output)
+    distances = plain_distance(targets, texts), plain_distance(targets, texts[:200:10])
+    assert_same_rows(spark.read.parquet(f"{output}/distances"), [(20, *distances)])
+    assert distances[1] < distances[0]
+
+    draw_with_model(spark, landed("later", rows[150:]), f"{output}/model.json", f"{output}/later")
+    before, later = (spark.read.parquet(f"{folder}/scores").drop("rank") for folder in (output, f"{output}/later"))
+    assert_same_rows(later, before.where("doc_id >= 150"))
+    assert sorted(values(spark.read.parquet(f"{output}/later/drawn"), "doc_id")) == [150, 160, 170, 180, 190]
+
+
 def test_an_empty_corpus_gives_empty_tables(spark, landed, output):
     nothing = landed("nothing", [])
     filter_quality(spark, nothing, output)
