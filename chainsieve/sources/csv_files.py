@@ -4,7 +4,6 @@ The dialect is RFC 4180. Null is an empty field and the empty string is ``""``.
 """
 
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +14,6 @@ from chainsieve.schemas import STRING, record
 from chainsieve.sources.csv_records import has_quoted_break, records_of
 from chainsieve.sources.large_files import comes_from, large_files
 
-# Storing a compressed file's lines for many tasks to parse takes about so many times the work of parsing it in one.
-UNPACKING_COST = 4
-
 _DIALECT = {
     "escape": '"',
     # Empty fields are null in any case. A marker that no file holds keeps "" from being null too.
@@ -41,21 +37,21 @@ def write_csv(rows: DataFrame, path: str, compress: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read plain or gzip files. Several tasks share a large one, even if its values hold line breaks.
+    """Read plain or gzip files. Several tasks share a large plain one, even if its values hold line breaks.
 
-    A compressed file can be unpacked only by a single task. If it would keep the cluster waiting, others parse it.
     A header that differs from the schema, or a value that does not fit its type, fails the job and names the file.
     """
-    plain, packed = large_files(spark, path), large_files(spark, path, UNPACKING_COST, compressed=True)
-    lines, parts = spark.read.text(path, lineSep="\n"), [_reader(spark).csv(path, schema, multiLine=True)]
-    if shared := plain + packed:
-        parts[0] = parts[0].where(~comes_from(shared))
-    if plain and lines.where(comes_from(plain) & has_quoted_break(F.col("value"))).isEmpty():
-        parts.append(_reader(spark).csv(path, schema).where(comes_from(plain)))
-        shared = packed
-    if shared:
-        parts.append(_parsed(records_of(lines.where(comes_from(shared))), schema))
-    return reduce(DataFrame.union, (part.select(*map(column, schema.names)) for part in parts))
+    columns, large = [column(name) for name in schema.names], large_files(spark, path)
+    by_file = _reader(spark).csv(path, schema, multiLine=True)
+    if not large:
+        return by_file.select(columns)
+    is_large = comes_from(large)
+    lines = spark.read.text(path, lineSep="\n").where(is_large)
+    if lines.where(has_quoted_break(F.col("value"))).isEmpty():
+        shared = _reader(spark).csv(path, schema).where(is_large)
+    else:
+        shared = _parsed(records_of(lines), schema)
+    return by_file.where(~is_large).select(columns).union(shared.select(columns))
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:

@@ -11,10 +11,7 @@ from pyspark.sql import functions as F
 
 from chainsieve.operators.lookups import lookup_small
 from chainsieve.sources.large_files import file_uri
-from chainsieve.sources.tables import read_parquet
-from chainsieve.sources.workspace import transient_folder
-
-ROW_GROUP_BYTES = 1 << 23
+from chainsieve.sources.workspace import stored
 
 # A quote means something only at the start of a value. Within an unquoted one it is a character like any other.
 _QUOTED = r'(?:"[^"]*+")*+'
@@ -46,7 +43,8 @@ def records_of(lines: DataFrame) -> DataFrame:
 def _numbered(lines: DataFrame) -> DataFrame:
     """Each line with its number in its file, and whether it ``opens`` and ``closes``."""
     text = F.col("value")
-    scanned = _in_row_groups(
+    # Stored, because another scan may cut the files elsewhere, as it does when executors have come or gone.
+    scanned = stored(
         lines.select(
             file_uri().alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -62,17 +60,6 @@ def _numbered(lines: DataFrame) -> DataFrame:
     return lookup_small(scanned, offsets, _SPLIT).withColumn("line", F.col("place") + F.col("shift"))
 
 
-def _in_row_groups(scan: DataFrame) -> DataFrame:
-    """Stored, because another scan may cut the files elsewhere, as it does when executors have come or gone.
-
-    Small row groups let many tasks go on with what a single one has unpacked from a compressed file.
-    """
-    spark = scan.sparkSession
-    folder, size = transient_folder(spark, "lines"), min(ROW_GROUP_BYTES, spark._jconf.filesMaxPartitionBytes())
-    scan.write.option("parquet.block.size", size).parquet(folder)
-    return read_parquet(spark, folder, scan.schema)
-
-
 def _lines_of_long_records(numbered: DataFrame) -> DataFrame:
     """For each ``line`` of a record that has several, that record's ``first``.
 

@@ -63,7 +63,8 @@ def test_records_are_found_wherever_a_file_is_cut(spark, tmp_path, split_every,
 
 
 def test_quotes_within_unquoted_values_are_read_alike_at_every_size(spark, tmp_path, split_every, as_if_large):
-    random, cells = Random(3), ['5" disk', 'inch"', 'a""b"', '"\n"', '",x"', '"a\n,b"', '"a,\n""\n"', '"x,"', "plain"]
+    random = Random(3)
+    cells = ['5" disk', 'inch"', 'a""b"', '"\n"', '",x"', '"a\n,b"', '"a,\n""\n"', '"x,"', "plain"]
     lines = [f"{key},{random.choice(cells)},{random.choice(cells)}\n" for key in range(900)]
     (tmp_path / "loose.csv").write_text(HEADER + "".join(lines))
     expected = [(int(key), *texts) for key, *texts in csv.reader(io.StringIO("".join(lines)))]
@@ -90,12 +91,11 @@ def test_a_file_without_quoted_breaks_is_read_in_place(spark, tmp_path, split_ev
     assert task_count(loaded) > 4 and "Scan parquet" not in plan_of(loaded)
 
 
-@pytest.mark.parametrize("compress", [False, True])
-def test_one_file_of_exported_features_is_shared_without_loss(spark, large_dir, output, split_every, compress):
+def test_one_plain_file_of_exported_features_is_shared_without_loss(spark, large_dir, output, split_every):
     features = read_table(spark, large_dir, "feature_exports")
     assert features.where("contains(from_address, '\n') OR contains(to_address, '\n')").count()
-    write_csv(features.coalesce(1), output, compress)
-    split_every(200_000 if compress else 500_000)
+    write_csv(features.coalesce(1), output)
+    split_every(500_000)
     assert task_count(read_csv(spark, output, schemas.FEATURES)) >= 8
     assert_same_rows(load_features(spark, output, schemas.FEATURES), features, tolerance=0)
 
