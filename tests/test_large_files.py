@@ -108,8 +108,9 @@ def test_one_plain_file_of_exported_features_is_shared_without_loss(spark, large
         (HEADER + '2,"a\nb",c\n' + PLAIN_LINES + "three,a,b\n", r"line 304 of \S+faulty\.csv does not fit"),
         (HEADER + '2,"a\nb",c,surplus\n' + PLAIN_LINES, r"line 2 of \S+faulty\.csv does not fit"),
         ('key,a.b,the text\n2,"a\nb",c\n' + PLAIN_LINES, r"header does not conform.*faulty\.csv"),
+        ((HEADER + '2,"a\nb",c\n' + PLAIN_LINES).replace("\n", "\r"), r"header does not conform.*faulty\.csv"),
     ],
-    ids=["cut off", "text after the last quote", "wrong type", "surplus value", "wrong header"],
+    ids=["cut off", "text after the last quote", "wrong type", "surplus value", "wrong header", "no line feeds"],
 )
 def test_a_faulty_large_csv_file_fails_by_name(spark, tmp_path, split_every, text, complaint):
     (tmp_path / "faulty.csv").write_text(text)
