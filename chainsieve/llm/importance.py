@@ -60,7 +60,8 @@ class ImportanceModel:
     def distance(self, docs: DataFrame | None = None, text_column: str = "text") -> float:
         """How far some documents, or else the fitted corpus, are from the target: KL(target || them), in nats.
 
-        A good draw is nearer than the corpus. Buckets are smoothed by one, so no features at all count as uniform.
+        A good draw is nearer than the corpus, unless it has so few features that chance leaves its buckets uneven.
+        Buckets are smoothed by one, so no features at all count as uniform.
         """
         totals = self.in_corpus if docs is None else bucket_totals(_texts(docs, text_column), self.hasher)
         wanted, found = ((counts + 1) / (counts + 1).sum() for counts in (self.in_target, totals))
