@@ -4,13 +4,19 @@ from abc import abstractmethod
 
 from pyspark.ml import Estimator, Transformer, classification
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsieve.ml.stages import Algorithm, Setting, Stage
 
 FRAUD_PROBABILITY_ABOVE = 0.5
+# On fewer rows, caching their node ids costs about as much as it saves.
+MIN_ROWS_TO_CACHE = 50_000
+# With node ids, a growing forest claims some 18 bytes of cache per row and tree, so this is about a gigabyte.
+CACHED_ROW_TREES_PER_CORE = 60_000_000
 
+# Writing out the node ids pays only for forests that take many passes.
+_PASSES_PER_CHECKPOINT = 20
 _OUTPUTS = {"rawPredictionCol": "_raw", "probabilityCol": "_probability", "predictionCol": "_class"}
 
 
@@ -53,7 +59,11 @@ class RandomForest(MllibAlgorithm):
     max_depth = Setting("limit on the depth of a tree", 10)
     min_leaf_rows = Setting("fewest training rows in a leaf", 1)
     max_bins = Setting("limit on the cut points that are tried per input", 64)
-    cache_node_ids = Setting("whether executors keep each row's node in each tree instead of finding it anew", False)
+    cache_node_ids = Setting("whether executors keep each row's node in each tree; by default, if that pays and fits")
+
+    def fits_in_cache(self, spark: SparkSession, rows: int) -> int:
+        """How many such forests, each growing on so many rows, the executors can keep node ids for at once."""
+        return CACHED_ROW_TREES_PER_CORE * spark.sparkContext.defaultParallelism // max(rows * self.settings.trees, 1)
 
     def _classifier_for(self, dataset: DataFrame) -> classification.RandomForestClassifier:
         settings = self.settings
@@ -62,11 +72,19 @@ class RandomForest(MllibAlgorithm):
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
             maxBins=settings.max_bins,
-            cacheNodeIds=settings.cache_node_ids,
+            cacheNodeIds=self._caches_node_ids(dataset),
+            checkpointInterval=_PASSES_PER_CHECKPOINT,
             featureSubsetStrategy="sqrt",
             seed=settings.seed,
         )
 
+    def _caches_node_ids(self, dataset: DataFrame) -> bool:
+        """Without them, every pass walks each row down each tree from its root. The trees are the same either way."""
+        if self.settings.cache_node_ids is not None:
+            return self.settings.cache_node_ids
+        rows = dataset.count()
+        return rows >= MIN_ROWS_TO_CACHE and self.fits_in_cache(dataset.sparkSession, rows) > 0
+
 
 class LogisticRegression(MllibAlgorithm):
     """The linear model with a log loss and a penalty on its squared weights."""

@@ -30,6 +30,7 @@ from chainsieve.schemas import BOOLEAN, DOUBLE, INT, LONG, record
 from chainsieve.session import concurrently, small_table
 
 FOLDS = 5
+MAX_FOLDS_AT_ONCE = 8
 
 _NO_ROWS = Row(samples=0, auc=None)
 
@@ -92,12 +93,14 @@ def cross_validate(
 
     ``is_best`` marks the combination with the highest ``mean_auc``, the first in the grid on a tie. Unlike
     ``CrossValidator``, this runs the folds side by side, keeps each one's figure and fits no final model. Of random
-    forests that differ only in depth it grows just the deepest, so further depths cost next to nothing.
+    forests that differ only in depth it grows just the deepest, so further depths cost next to nothing, and it grows
+    no more at once than the executors' cache holds.
     """
     algorithm, combinations = choose_algorithm(algorithm).with_settings(seed=seed), _combine(grid)
     training = _in_folds(features, folds, seed)
     trials = [partial(_hold_out, training, fold, algorithm, combinations) for fold in range(1, folds + 1)]
-    per_candidate = list(zip(*concurrently(features.sparkSession, *trials), strict=True))
+    at_once = _folds_at_once(training, folds, algorithm, combinations)
+    per_candidate = list(zip(*concurrently(features.sparkSession, *trials, at_once=at_once), strict=True))
 
     means = [_mean_auc(results) for results in per_candidate]
     report = [
@@ -122,6 +125,15 @@ def _in_folds(features: DataFrame, folds: int, seed: int) -> TrainingSet:
     return training_set(with_known_labels(with_folds(with_draws(features, seed), folds, seed)), seed=seed)
 
 
+def _folds_at_once(training: TrainingSet, folds: int, algorithm: Algorithm, combinations: Sequence[dict]) -> int:
+    """Each forest caches its own copy of the rows. Too many would push each other to disk, and read it every pass."""
+    if not isinstance(algorithm, RandomForest):
+        return MAX_FOLDS_AT_ONCE
+    spark, rows = training.rows.sparkSession, training.size - training.size // folds
+    room = [algorithm.with_settings(**settings).fits_in_cache(spark, rows) for settings in combinations]
+    return max(min([*room, MAX_FOLDS_AT_ONCE]), 1)
+
+
 def _hold_out(training: TrainingSet, fold: int, algorithm: Algorithm, combinations: Sequence[dict]) -> list[Row]:
     """Each combination's metrics on one fold, when fitted to the others. They share the fitted preparation."""
     others, unseen = training.rows.where(F.col("fold") != fold), training.rows.where(F.col("fold") == fold)

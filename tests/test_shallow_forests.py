@@ -1,11 +1,14 @@
 """Forests read off a deeper one, against those that MLlib grows to the same depth."""
 
+import threading
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
+from chainsieve.ml import mllib
 from chainsieve.ml.mllib import LogisticRegression, RandomForest
 from chainsieve.ml.preparation import InputPreparer, training_set
 from chainsieve.ml.shallow_forests import Nodes, score_at_depths
@@ -70,6 +73,25 @@ def test_shared_fits_give_the_figures_of_separate_ones(noisy, monkeypatch, algor
     assert len(fits) == 2 * fits_per_fold
 
 
+def test_node_ids_are_cached_where_that_pays_and_fits_and_change_no_tree(spark, prepared, monkeypatch):
+    small = FOREST.fit(prepared)
+    monkeypatch.setattr(mllib, "MIN_ROWS_TO_CACHE", 900)
+    large, declined = FOREST.fit(prepared), FOREST.with_settings(cache_node_ids=False).fit(prepared)
+    monkeypatch.setattr(mllib, "CACHED_ROW_TREES_PER_CORE", 1)
+    too_large = FOREST.fit(prepared)
+    assert [forest.getCacheNodeIds() for forest in (small, large, declined, too_large)] == [False, True, False, False]
+    np.testing.assert_equal(Nodes.of(spark, large), Nodes.of(spark, small))
+
+
+def test_folds_that_would_overfill_the_cache_take_turns_and_give_the_same_figures(noisy, monkeypatch):
+    side_by_side = rows_of(cross_validate(noisy, {"max_depth": [2, 4]}, FOREST, folds=2))
+    threads, fit = [], RandomForest._fit
+    monkeypatch.setattr(RandomForest, "_fit", lambda *given: threads.append(threading.get_ident()) or fit(*given))
+    monkeypatch.setattr(mllib, "CACHED_ROW_TREES_PER_CORE", 1)
+    assert rows_of(cross_validate(noisy, {"max_depth": [2, 4]}, FOREST, folds=2)) == side_by_side
+    assert (len(threads), len(set(threads))) == (2, 1)
+
+
 def test_a_fold_without_rows_has_no_auc(noisy):
     report = cross_validate(noisy.limit(2), {"max_depth": [1, 2]}, FOREST, folds=3)
     assert sorted(values(report, "holdout_rows")) == [0, 0, 1, 1, 1, 1]
