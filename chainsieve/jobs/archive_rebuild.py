@@ -4,15 +4,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from chainsieve.functions.packing import pack_columns, unpack_columns
 from chainsieve.jobs.feature_files import report_on
 from chainsieve.jobs.runs import recorded_run
 from chainsieve.operators.features import DEFAULT_SETTINGS, FeatureSettings, features_and_metadata
-from chainsieve.schemas import FEATURES, SECURED_TRANSACTION
+from chainsieve.schemas import FEATURES, IDENTIFIERS, SECURED_TRANSACTION
 from chainsieve.session import small_table
 from chainsieve.sources.csv_files import read_csv, write_csv
 from chainsieve.sources.json_files import read_json, read_json_arrays
 from chainsieve.sources.workspace import stored
 
+# These tell records apart, but enter no feature.
+_UNUSED_FIELDS = ("block_number", "nonce", "audit_hash", "encrypted_at")
+
 
 def rebuild_features(
     spark: SparkSession,
@@ -29,11 +33,11 @@ def rebuild_features(
 
     def rebuild(folder: str, _: datetime) -> dict:
         read = read_json if json_lines else read_json_arrays
-        records = stored(read(spark, archives, SECURED_TRANSACTION).distinct())
+        records = _distinct_records(read(spark, archives, SECURED_TRANSACTION))
         if records.isEmpty():
             return {"status": "no_data", "total_transactions": 0, "paths": {}}
         features, metadata = features_and_metadata(records, settings)
-        features, path = stored(features), f"{folder}/features"
+        features, path = unpack_columns(stored(features), IDENTIFIERS), f"{folder}/features"
         report = report_on(features, path)
         write_csv(features, path, compress=True)
         return metadata | report | {"status": "success", "paths": {"archives": archives, "features": path}}
@@ -45,3 +49,10 @@ def read_rebuilt_features(spark: SparkSession, manifest: dict | Row) -> DataFram
     if manifest["status"] != "success":
         return small_table(spark, [], FEATURES)
     return read_csv(spark, manifest["paths"]["features"], FEATURES)
+
+
+def _distinct_records(records: DataFrame) -> DataFrame:
+    """Records are compared in all their fields. What features need of each is stored, its identifiers packed."""
+    texts = [name for name, kind in records.dtypes if kind == "string"]
+    kept = stored(pack_columns(records, texts).distinct().drop(*_UNUSED_FIELDS))
+    return unpack_columns(kept, ["input"])

@@ -17,6 +17,9 @@ from chainsieve.sources.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
+# Up to so many 64-bit fingerprints of repeated rows are broadcast.
+MAX_REPEATED_FINGERPRINTS = 500_000
+
 
 class Fill(NamedTuple):
     """What replaces a column's nulls and NaN, and what its infinities. ``None`` without finite values."""
@@ -63,6 +66,25 @@ def count_copies(table: DataFrame, name: str = "copies") -> DataFrame:
     return table.groupBy(*map(column, table.columns)).agg(F.count("*").alias(name))
 
 
+def count_rare_copies(table: DataFrame, name: str = "copies") -> DataFrame:
+    """The result of ``count_copies``, with far less shuffled where most rows occur once.
+
+    A first pass shuffles only fingerprints. A row with a fingerprint of its own has no copy and stays where it is; the
+    others are compared in full. If too many fingerprints repeat to be broadcast, all rows are.
+    """
+    hashed = [*numeric_columns(table), *(own for own, kind in table.dtypes if kind == "string")]
+    fingerprint = F.xxhash64(F.lit(0), *map(column, hashed))
+    shared = table.groupBy(fingerprint.alias("_fingerprint")).count().where(F.col("count") > 1).drop("count")
+    head = shared.limit(MAX_REPEATED_FINGERPRINTS + 1).toArrow()
+    if not head.num_rows:
+        return table.withColumn(name, F.lit(1).cast("bigint"))
+    if head.num_rows > MAX_REPEATED_FINGERPRINTS:
+        return count_copies(table, name)
+    repeated = F.broadcast(table.sparkSession.createDataFrame(head, shared.schema))
+    single, alike = (table.join(repeated, fingerprint == F.col("_fingerprint"), how) for how in ("anti", "semi"))
+    return single.withColumn(name, F.lit(1).cast("bigint")).union(count_copies(alike, name))
+
+
 def deduplicate(table: DataFrame) -> Cleaned:
     """The distinct rows with their ``copies``, and the number of rows removed."""
     rows = checkpointed(count_copies(table))

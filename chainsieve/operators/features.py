@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsieve import schemas
 from chainsieve.functions.numeric import ratio
+from chainsieve.functions.packing import pack_columns, unpack_columns
 from chainsieve.functions.rules import RISK_RULES, Rule, rule_score
 from chainsieve.functions.times import HOUR_SECONDS
 from chainsieve.functions.units import to_eth, to_gwei
@@ -39,6 +40,7 @@ ANOMALY_FEATURES = (
 # The columns of the network profile that a feature row needs. The mean value only enters a ratio.
 _NETWORK_STATISTICS = ("avg_gas_price", "transaction_frequency", "contract_interaction_rate", "avg_transaction_value")
 NETWORK_CONTEXT = tuple(f"network_{name}" for name in _NETWORK_STATISTICS)
+_IDENTIFIER_FEATURES = {"hash": "transaction_hash", "from_address": "from_address", "to_address": "to_address"}
 
 
 @dataclass(frozen=True)
@@ -61,9 +63,9 @@ def basic_features(
     gas_used = F.zeroifnull("gas_used").cast("double")
     return transactions.select(
         *keep,
-        F.coalesce("hash", F.lit("")).alias("transaction_hash"),
-        F.coalesce("from_address", F.lit("")).alias("from_address"),
-        F.coalesce("to_address", F.lit("")).alias("to_address"),
+        _or_empty(transactions, "hash").alias("transaction_hash"),
+        _or_empty(transactions, "from_address").alias("from_address"),
+        _or_empty(transactions, "to_address").alias("to_address"),
         amount.alias("transaction_amount"),
         to_gwei(F.zeroifnull("gas_price")).alias("gas_price"),
         gas_used.alias("gas_used"),
@@ -135,16 +137,24 @@ def fraud_features(
 def features_and_metadata(
     transactions: DataFrame, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> tuple[DataFrame, dict]:
-    """The ``fraud_features`` of one transaction or more, and their ``run_metadata``, from one set of profiles."""
+    """The ``fraud_features`` of one transaction or more, and their ``run_metadata``, from one set of profiles.
+
+    Identifiers are most of what the profiles and joins shuffle, so they are packed on the way. Those that come packed
+    stay so.
+    """
+    texts = [name for name in _IDENTIFIER_FEATURES if (name, "string") in transactions.dtypes]
+    compact = pack_columns(transactions, texts)
 
     def profiles() -> tuple[History, int]:
-        found = summarize_history(transactions, window_hours=settings.window_hours)
+        found = summarize_history(compact, window_hours=settings.window_hours)
         return found, found.addresses.count()
 
-    totals = run_metadata(transactions, window_hours=settings.window_hours, strict=False).drop("address_count")
+    totals = run_metadata(compact, window_hours=settings.window_hours, strict=False).drop("address_count")
     (history, address_count), metadata = concurrently(transactions.sparkSession, profiles, totals.first)
     warn_of_overflow(metadata)
-    return _in_own_context(transactions, history, settings), metadata.asDict() | {"address_count": address_count}
+    scored = _in_own_context(compact, history, settings)
+    features = unpack_columns(scored, [_IDENTIFIER_FEATURES[name] for name in texts])
+    return features, metadata.asDict() | {"address_count": address_count}
 
 
 def features_from_history(
@@ -171,6 +181,11 @@ def context_free_features(
     return _scored(basic_features(transactions, keep, settings).withColumns(zeros), keep, settings)
 
 
+def _or_empty(rows: DataFrame, identifier: str) -> Column:
+    """An identifier, packed or not, with null as the empty one."""
+    return F.coalesce(identifier, F.lit(b"" if (identifier, "binary") in rows.dtypes else ""))
+
+
 def _in_own_context(transactions: DataFrame, history: History, settings: FeatureSettings) -> DataFrame:
     """The history is that of these very transactions, so it knows which addresses are busy."""
     busy_senders, busy_receivers = (

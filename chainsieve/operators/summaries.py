@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from chainsieve.functions.numeric import column, is_finite, is_infinite, known_value, numeric_columns
-from chainsieve.operators.cleaning import count_copies
+from chainsieve.functions.packing import packed, unpacked
+from chainsieve.operators.cleaning import count_rare_copies
 from chainsieve.operators.distributions import describe_columns, exact_quantiles, stacked_values
 from chainsieve.schemas import DOUBLE, LONG, STRING, record
 from chainsieve.session import small_table
@@ -58,7 +59,7 @@ def table_findings(table: DataFrame, expected_columns: Sequence[str] = ()) -> Da
         *(finding("infinite_values", name, rows_where(is_infinite(column(name)))) for name in numeric_columns(table)),
     ]
     known = table.select(*(known_value(field).alias(field.name) for field in table.schema))
-    counted = count_copies(known, "_copies").agg(F.array(*findings).alias("findings"))
+    counted = count_rare_copies(known, "_copies").agg(F.array(*findings).alias("findings"))
     return counted.select(F.inline("findings")).where(F.col("occurrences") > 0)
 
 
@@ -96,7 +97,9 @@ def categorical_summary(table: DataFrame) -> DataFrame:
     """The exact number of distinct values and the most common one, per text column. The least wins a tie."""
     columns = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
     cells = F.array(*map(column, columns)).cast("array<string>")
-    frequencies = table.select(F.posexplode(cells).alias("place", "value")).dropna().groupBy("place", "value").count()
+    known = table.select(F.posexplode(cells).alias("place", "value")).dropna()
+    counted = known.groupBy("place", packed(F.col("value")).alias("value")).count()
+    frequencies = counted.withColumn("value", unpacked(F.col("value")))
     mode = F.min(F.struct((-F.col("count")).alias("negated_count"), "value"))
     statistics = frequencies.groupBy("place").agg(
         F.count("*").alias("unique_count"),
