Measure texts before the shuffle in rendezvous_sharding

Symptom: rendezvous_sharding shuffled more than its whole input to return a few numbers per document.
Evidence: on 0.51 GB, 570 of 573 MB came from the exchange that numbers the slots, which carried every text because size and CRC were taken after it.
Fix: take size and CRC in the scan, and give assign_shards only those and the id.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 205 -> 149 s, shuffle 0.70 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 36 MB; at 6 GB of input CPU 598 -> 330 s, shuffle 6.95 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 102 -> 42 MB; with hot keys, at 0.6 GB of input CPU 165 -> 147 s, shuffle 0.21 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -48,10 +48,14 @@ def rendezvous_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     A null text has the size 1 and the CRC 0 of an empty one.
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
-    return assign_shards(read(spark, data_dir, "documents"), "doc_id", SHARDS).select(
+    # Numbering the slots shuffles every column, so the texts are measured first and left behind.
+    measured = read(spark, data_dir, "documents").select(
         "doc_id",
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
+    )
+    return assign_shards(measured, "doc_id", SHARDS).select(
+        *measured.columns,
         F.lit("key").alias("law"),
         "shard",
         "slot",

@@ -1,4 +1,5 @@
 import math
+import re
 import struct
 import zlib
 from collections import Counter
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from chainsieve.llm.queries import rendezvous_sharding
 from chainsieve.llm.sharding import assign_shards, shard_of, write_shards
 from tests.llm.samples import documents
+from tests.support import plan_of
 
 
 def assert_gapless(rows):
@@ -46,6 +48,23 @@ def test_the_query_measures_null_empty_and_very_long_texts(spark, tmp_path):
         assert row == (key, len(data) + 1, zlib.crc32(data), *(plain_shard(key, layout) for layout in layouts))
 
 
+def test_the_query_keeps_null_ids_and_repeated_ids_each_with_its_own_text(spark, tmp_path):
+    rows = [(1, "a"), (1, "a"), (1, "bb"), (None, "ccc"), (None, None), (2, "")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rendezvous_sharding(spark, str(tmp_path)).collect()
+    expected = [(key, len(text or "") + 1, zlib.crc32((text or "").encode())) for key, text in rows]
+    assert Counter(row[:3] for row in found) == Counter(expected)
+    assert len({(row.doc_id, row.shard, row.grown_shard) for row in found}) == 3
+    assert_gapless(found)
+
+
+def test_the_query_shuffles_no_text(spark, tmp_path):
+    documents(spark, [(1, "a"), (2, "b")]).write.parquet(f"{tmp_path}/documents.parquet")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(rendezvous_sharding(spark, str(tmp_path))))
+    assert shuffled
+    assert "text#" not in "".join(shuffled)
+
+
 def test_shares_follow_the_weights_and_a_change_moves_only_its_own_keys(spark):
     weights = {0: 1, 1: 2, 7: 5}
     layouts = [weights, weights | {9: 2}, weights | {1: 0}, weights | {0: 3}]
