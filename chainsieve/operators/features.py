@@ -1,7 +1,7 @@
 """The feature row of a transaction: its own figures, its context, anomaly ratios and a risk score."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from chainsieve.operators.profiles import (
     summarize_history,
     warn_of_overflow,
 )
-from chainsieve.session import concurrently
+from chainsieve.session import concurrently, small_table
 
 SENDER_FEATURES = (
     "sender_total_sent",
@@ -152,7 +152,9 @@ def features_and_metadata(
     totals = run_metadata(compact, window_hours=settings.window_hours, strict=False).drop("address_count")
     (history, address_count), metadata = concurrently(transactions.sparkSession, profiles, totals.first)
     warn_of_overflow(metadata)
-    scored = _in_own_context(compact, history, settings)
+    # The metadata holds the network statistics already, so the profiles need not be summed for them.
+    network = small_table(transactions.sparkSession, [metadata], totals.schema)
+    scored = _in_own_context(compact, replace(history, network=network), settings)
     features = unpack_columns(scored, [_IDENTIFIER_FEATURES[name] for name in texts])
     return features, metadata.asDict() | {"address_count": address_count}
 
