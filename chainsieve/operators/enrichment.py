@@ -1,9 +1,18 @@
 """What was fetched from a node besides blocks: receipts and account balances."""
 
+from itertools import permutations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsieve.operators.lookups import estimate_busy_keys, lookup
+from chainsieve.session import small_table
+
+# The balances of up to so many addresses are broadcast: about 2 MB, whatever the size of the tables.
+MAX_FREQUENT_ADDRESSES = 20_000
+ADDRESS_SAMPLE_FRACTION = 0.05
+
+_BALANCE_OF = {"from_address": "sender_balance", "to_address": "receiver_balance"}
 
 
 def receipt_summary(receipts: DataFrame) -> DataFrame:
@@ -33,9 +42,45 @@ def current_balances(snapshots: DataFrame) -> DataFrame:
 
 
 def with_balances(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add ``sender_balance`` and ``receiver_balance`` in Wei, 0 where none is known."""
-    balances, enriched = current_balances(snapshots), rows
-    for address, balance in (("from_address", "sender_balance"), ("to_address", "receiver_balance")):
-        enriched = lookup(enriched, balances.toDF(address, balance), [address], estimate_busy_keys(rows, [address]))
-        enriched = enriched.withColumn(balance, F.zeroifnull(balance))
-    return enriched
+    """Add ``sender_balance`` and ``receiver_balance`` in Wei, 0 where none is known.
+
+    Few addresses, such as exchanges and popular contracts, take part in much of a chain's traffic. Their balances are
+    broadcast, and a row is shuffled once for each other address it has. ``rows`` is read several times, and must be the
+    same each time.
+    """
+    addresses = rows.select(F.explode(F.array(*_BALANCE_OF)).alias("address")).dropna()
+    balances, frequent = current_balances(snapshots), F.broadcast(_frequent_balances(addresses, snapshots))
+    busy = estimate_busy_keys(addresses.join(frequent, "address", "anti"), ["address"])
+
+    def looked_up(part: DataFrame, address: str) -> DataFrame:
+        balance = _BALANCE_OF[address]
+        return lookup(part.drop(balance), balances.toDF(address, balance), [address], busy)
+
+    marked = rows
+    for address, balance in _BALANCE_OF.items():
+        marked = lookup(marked, frequent.toDF(address, balance), [address], busy={})
+    lacks_sender, lacks_receiver = (F.isnotnull(address) & F.isnull(own) for address, own in _BALANCE_OF.items())
+    complete = marked.where(~lacks_sender & ~lacks_receiver)
+    lacking_both = looked_up(marked.where(lacks_sender & lacks_receiver), "from_address")
+    # Rows that lack only the sender's balance swap sides, so that one join serves all that lack a last balance.
+    lacking_one = _swap_sides(marked.where(lacks_sender != lacks_receiver).withColumn("_swap", lacks_sender))
+    completed = looked_up(lacking_one.unionByName(lacking_both.withColumn("_swap", F.lit(False))), "to_address")
+    enriched = complete.unionByName(_swap_sides(completed).drop("_swap"))
+    return enriched.withColumns({balance: F.zeroifnull(balance) for balance in _BALANCE_OF.values()})
+
+
+def _frequent_balances(addresses: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The balances, never null, of the addresses most frequent in a sample. The choice affects cost, not results."""
+    spark = addresses.sparkSession
+    repeated = addresses.sample(ADDRESS_SAMPLE_FRACTION, seed=1).groupBy("address").count().where(F.col("count") > 1)
+    chosen = repeated.orderBy(F.desc("count"), "address").limit(MAX_FREQUENT_ADDRESSES).select("address").collect()
+    theirs = snapshots.join(F.broadcast(small_table(spark, chosen, addresses.schema)), "address", "semi")
+    balances = current_balances(theirs)
+    found = dict(balances.collect())
+    return small_table(spark, [(address, found.get(address) or 0) for (address,) in chosen], balances.schema)
+
+
+def _swap_sides(rows: DataFrame) -> DataFrame:
+    """Exchange sender and recipient, with their balances, in the rows where ``_swap`` holds."""
+    pairs = [*permutations(_BALANCE_OF), *permutations(_BALANCE_OF.values())]
+    return rows.withColumns({own: F.when(F.col("_swap"), F.col(other)).otherwise(F.col(own)) for own, other in pairs})
