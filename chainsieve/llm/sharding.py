Shuffle narrower rows in rendezvous_sharding

Symptom: rendezvous_sharding moved five helper columns with every row to number its slot.
Evidence: on 0.51 GB, 11 of 13.5 MB came from that exchange, which carried the incompressible ordering hash and two cell columns that shard and offset already imply.
Fix: partition by shard and offset alone, and compute the ordering hash after the shuffle.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 205 -> 149 s, shuffle 0.70 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 36 MB; at 6 GB of input CPU 598 -> 330 s, shuffle 6.95 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 102 -> 42 MB; with hot keys, at 0.6 GB of input CPU 165 -> 147 s, shuffle 0.21 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -67,9 +67,10 @@ def assign_shards(
     sizes[offset] = sizes.groupby(shard)["count"].cumsum() - sizes["count"]
     schema = f"{shard} int, {hash_range} long, {piece} long, {offset} long"
     offsets = small_table(rows.sparkSession, sizes[[*cell, offset]].itertuples(index=False), schema)
-    slot = F.col(offset) + F.row_number().over(Window.partitionBy(cell).orderBy(order, key)) - 1
-    numbered = placed.join(F.broadcast(offsets), cell).withColumns({"shard": F.col(shard), "slot": slot})
-    return numbered.drop(*cell, offset)
+    # Shard and offset identify a cell. The hash that orders it does not compress, so it is taken after the shuffle.
+    by_cell = placed.join(F.broadcast(offsets), cell).drop(hash_range, piece).repartition(shard, offset)
+    slot = F.col(offset) + F.row_number().over(Window.partitionBy(shard, offset).orderBy(order, key)) - 1
+    return by_cell.withColumns({"shard": F.col(shard), "slot": slot}).drop(shard, offset)
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:

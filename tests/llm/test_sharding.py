@@ -7,8 +7,10 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 import xxhash
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from chainsieve.llm import sharding
 from chainsieve.llm.queries import rendezvous_sharding
 from chainsieve.llm.sharding import assign_shards, shard_of, write_shards
 from tests.llm.samples import documents
@@ -65,6 +67,20 @@ def test_the_query_shuffles_no_text(spark, tmp_path):
     assert "text#" not in "".join(shuffled)
 
 
+def test_numbering_shuffles_only_a_shard_and_an_offset_with_each_row(spark):
+    plan = plan_of(assign_shards(spark.range(100), "id", 3))
+    assert re.findall(r"\) Exchange\nInput \[(\d+)\]", plan) == ["3"]
+
+
+def test_slots_follow_range_and_hash_also_for_null_and_repeated_keys(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "RANGES", 12)
+    docs = documents(spark, [(key, None) for key in [*range(200), 7, 7, None, None]]).select("doc_id")
+    order = F.xxhash64(F.col("doc_id").cast("string"), F.lit(0))
+    slot = F.row_number().over(Window.partitionBy("shard").orderBy(F.pmod(order, F.lit(4)), order)) - 1
+    expected = docs.withColumn("shard", shard_of(F.col("doc_id"), 3)).withColumn("slot", slot)
+    assert Counter(assign_shards(docs, "doc_id", 3).collect()) == Counter(expected.collect())
+
+
 def test_shares_follow_the_weights_and_a_change_moves_only_its_own_keys(spark):
     weights = {0: 1, 1: 2, 7: 5}
     layouts = [weights, weights | {9: 2}, weights | {1: 0}, weights | {0: 3}]
